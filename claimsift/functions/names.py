@@ -1,0 +1,11 @@
+"""Columns whose names come from the data."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(name: str) -> Column:
+    """The top-level column called exactly ``name``, even if that holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
