@@ -26,6 +26,8 @@ def one_per_key(df: DataFrame, key: Key) -> DataFrame:
 
 def count_copies(df: DataFrame, key: Key) -> DataFrame:
     """One row per key, with ``n_copies`` telling how often it occurred."""
+    if reserved := {N_COPIES, COPY_NO} & set(df.columns):
+        raise ValueError(f"rename the column(s) {', '.join(sorted(reserved))}, as counting copies needs the name")
     key = key_columns(key)
     others = [F.first(named(name)).alias(name) for name in df.columns if name not in key]
     counted = df.groupBy(*map(named, key)).agg(F.count("*").alias(N_COPIES), *others)

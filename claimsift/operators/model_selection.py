@@ -93,8 +93,8 @@ def quality_by_train_size(
     """
     spark = examples.sparkSession
     with (
-        cached(expand_copies(filter_split(examples, TRAIN))) as train,
-        lottery(train, ["id", COPY_NO], seed, "train size") as draw,
+        cached(expand_copies(filter_split(examples, TRAIN)).withColumnRenamed(COPY_NO, "copy")) as train,
+        lottery(train, ["id", "copy"], seed, "train size") as draw,
     ):
         sizes = {percent: -(-percent * draw.size() // 100) for percent in percents}
         drawn = dict(zip(sizes, draw.winners([Quota(n) for n in sizes.values()]), strict=True))

@@ -16,7 +16,7 @@ from claimsift.schemas import queue_schema
 from claimsift.sources.tables import replacing
 
 # The common CSV dialect. Spark's own escapes quotes with backslashes and trims outer spaces.
-CSV_DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
+CSV_DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 CSV_WRITING = CSV_DIALECT | {"emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CSV_READING = CSV_DIALECT | {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 

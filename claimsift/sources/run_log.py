@@ -18,7 +18,7 @@ from claimsift.sources.review_csv import CSV_READING, CSV_WRITING
 from claimsift.sources.tables import empty_table
 
 LOG_HEADER = ("timestamp", "run_type", "precision", "recall", "f1_score")
-_STORED_SCHEMA = "timestamp string, run_type string, precision double, recall double, f1_score double, entry string"
+_FILE_SCHEMA = "timestamp string, run_type string, precision double, recall double, f1_score double"
 
 
 def append_metrics_log(records: DataFrame, path: PathLike, entry: Column | str | None = None) -> None:
@@ -29,17 +29,17 @@ def append_metrics_log(records: DataFrame, path: PathLike, entry: Column | str |
     require_columns(records, LOG_COLUMNS, "the log record")
     name = F.lit(uuid4().hex if entry is None else entry).cast("string")
     named = records.select(*LOG_COLUMNS, name).toDF(*LOG_HEADER, "entry")
-    unlogged = named.join(_stored(records.sparkSession, path), "entry", "left_anti")
+    unlogged = named.join(_stored(records.sparkSession, path, f"{_FILE_SCHEMA}, entry string"), "entry", "left_anti")
     one_file_each = unlogged.repartition("entry").sortWithinPartitions("entry", "timestamp")
     one_file_each.write.mode("append").partitionBy("entry").options(**CSV_WRITING).csv(str(path))
 
 
 def read_metrics_log(spark: SparkSession, path: PathLike) -> DataFrame:
     """All records of a log folder, or of a single CSV file with the log's header."""
-    return _stored(spark, path).select(*LOG_HEADER).toDF(*LOG_COLUMNS).fillna("", ["logged_at", "run_type"])
+    return _stored(spark, path, _FILE_SCHEMA).select(*LOG_HEADER).toDF(*LOG_COLUMNS).fillna("")
 
 
-def _stored(spark: SparkSession, path: PathLike) -> DataFrame:
+def _stored(spark: SparkSession, path: PathLike, schema: str) -> DataFrame:
     if not Location(spark, path).exists():
-        return empty_table(spark, StructType.fromDDL(_STORED_SCHEMA))
-    return spark.read.schema(_STORED_SCHEMA).options(**CSV_READING).csv(str(path))
+        return empty_table(spark, StructType.fromDDL(schema))
+    return spark.read.schema(schema).options(**CSV_READING).csv(str(path))
