@@ -4,7 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # The little Python that runs on executors travels with its tasks, so this package need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

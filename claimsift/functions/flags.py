@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.names import named
+from claimsift.functions.columns import quoted
 from claimsift.schemas import FLAG_PREFIX
 
 
@@ -20,13 +20,13 @@ def flag_columns(df: DataFrame, prefix: str = FLAG_PREFIX) -> list[str]:
 
 
 def flag_is_missing(flag: str) -> Column:
-    value = named(flag).cast("double")
+    value = F.col(quoted(flag)).cast("double")
     return value.isNull() | F.isnan(value)
 
 
 def flag_value(flag: str) -> Column:
     """A numeric or boolean flag as a number, with null and NaN as 0."""
-    return F.coalesce(F.nanvl(named(flag).cast("double"), F.lit(0.0)), F.lit(0.0))
+    return F.expr(f"coalesce(nanvl(double({quoted(flag)}), 0D), 0D)")
 
 
 def flag_is_set(flag: str) -> Column:

@@ -1,7 +1,8 @@
 """Frozen text encoders.
 
 An encoder is a small description that is sent to the executors. Each task calls ``load`` once and then passes
-batches of texts to the function it got, so model weights never travel with a task.
+batches of texts to the function it got, so model weights never travel with a task. Texts are first spread over
+the whole cluster, unless the encoder has a true attribute ``is_cheap`` to say that this is not worth a shuffle.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 import numpy as np
 
@@ -38,6 +39,7 @@ class HashingEncoder:
     """
 
     width: int = VECTOR_WIDTH
+    is_cheap: ClassVar[bool] = True
 
     def load(self) -> EncodeBatch:
         @lru_cache(maxsize=_REMEMBERED_WORDS)
@@ -56,6 +58,9 @@ class HashingEncoder:
         return encode
 
 
+DEFAULT_ENCODER = HashingEncoder()
+
+
 @dataclass(frozen=True)
 class SentenceTransformerEncoder:
     """A pretrained model run by the optional ``sentence-transformers`` package, given by name or folder.

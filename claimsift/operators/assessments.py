@@ -11,10 +11,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.functions.columns import computed_once
 from claimsift.functions.replies import CONFIDENCE_LEVELS, json_integer, json_string, reply_fields
 from claimsift.operators.copies import first_per_key, last_per_key, one_per_key
 from claimsift.operators.joins import attach_results
 from claimsift.operators.ordering import running_minima, top_k
+from claimsift.runtime.workspace import checkpoint
 from claimsift.schemas import ASSESSMENT_COLUMNS, Key, key_columns
 
 VALID = "valid"
@@ -40,8 +42,7 @@ def parse_assessments(df: DataFrame, raw: str = "raw_response", error: str = "er
     ``status`` is the first that applies of ``call_failed``, ``not_object``, ``bad_label``, ``bad_confidence``,
     ``bad_rationale`` and ``valid``. The label may be any whole 32-bit number, also as digit string or boolean.
     """
-    # A generator is a barrier to the optimiser, which would otherwise parse the reply again in every later filter.
-    parsed = df.withColumn("_reply", F.explode(F.array(reply_fields(F.col(raw)))))
+    parsed = df.withColumn("_reply", computed_once(reply_fields(F.col(raw))))
     label, confidence, rationale = ASSESSMENT_COLUMNS
     reply = F.col("_reply")
     extracted = parsed.withColumns(
@@ -66,9 +67,7 @@ def parse_assessments(df: DataFrame, raw: str = "raw_response", error: str = "er
 def fallback_on_error(df: DataFrame, error: Column | str = "error") -> DataFrame:
     """Keep rows without a valid reply, with no label, low confidence and the reason as their rationale."""
     reason = F.concat(F.lit(FALLBACK_PREFIX), F.coalesce(error, F.lit(INVALID_REPLY)))
-    return df.withColumns(
-        {"llm_confidence": F.coalesce("llm_confidence", F.lit("low")), "llm_rationale": F.coalesce("llm_rationale", reason)}
-    )
+    return df.fillna("low", "llm_confidence").withColumn("llm_rationale", F.coalesce("llm_rationale", reason))
 
 
 def valid_replies(replies: DataFrame) -> DataFrame:
@@ -131,8 +130,9 @@ def answer_in_time(queue: DataFrame, verdicts: DataFrame, deadline: timedelta =
         "doc_id", F.unix_micros("replied_at").alias("at"), F.col("reply_id").alias("tie_break"), answer.alias("answer")
     )
     is_queue_row = F.col("queued").isNotNull()
-    time_line = asked.unionByName(answered, allowMissingColumns=True)
-    scanned = running_minima(time_line, ["doc_id"], [-F.col("at"), is_queue_row, "tie_break"], {"next": F.col("answer")})
+    time_line = checkpoint(asked.unionByName(answered, allowMissingColumns=True))
+    backwards = [-F.col("at"), is_queue_row, "tie_break"]
+    scanned = running_minima(time_line, ["doc_id"], backwards, {"next": F.col("answer")})
     in_time = F.unix_micros("next.replied_at") - F.col("at") <= deadline // timedelta(microseconds=1)
     matched = scanned.where(is_queue_row).withColumn("next", F.when(in_time, F.col("next")))
     return fallback_on_error(matched.select("queued.*", "next.*"), F.lit(NO_REPLY_IN_TIME))

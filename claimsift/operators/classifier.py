@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
@@ -27,12 +28,27 @@ PARALLEL_FITS = 8
 # Tighter than MLlib's default, since small shifts in the weights reorder the claims near one half.
 _TOLERANCE = 1e-10
 _MIN_ROWS_PER_TASK = 2_500
+# Each running fit has its own copy of its rows, so fits only run side by side while cores would otherwise idle.
+_ROWS_THAT_FILL_A_CORE = 250_000
 
 
 class MissingClassError(ValueError):
     """The training rows do not hold both labels."""
 
 
+@dataclass(frozen=True, eq=False)
+class Variant:
+    """What sets one fit apart from others on the same table: its label column, its penalty and its rows."""
+
+    label: str = LABEL
+    c: float = 1.0
+    rows: Column = field(default_factory=lambda: F.lit(True))
+
+    def __post_init__(self) -> None:
+        if not self.c > 0:
+            raise ValueError(f"c must be positive, not {self.c}")
+
+
 def fit_classifier(
     df: DataFrame,
     features: str = "embedding",
@@ -46,28 +62,63 @@ def fit_classifier(
     The intercept is not penalised and features are not rescaled. A row counts as often as its ``weight`` column
     says, or once. Stops unless both labels occur.
     """
-    if c <= 0:
-        raise ValueError(f"c must be positive, not {c}")
-    columns = F.col(features), F.col(label), F.col(weight) if weight else F.lit(1)
-    with cached(df.select(*columns).toDF("vector", "label", "weight")) as rows:
-        totals = [F.sum(F.when(F.col("label") == value, F.col("weight"))) for value in (0, 1)]
-        n_rows, n_other, n_green = rows.agg(F.count("*"), *totals).first()
-        if not (n_other and n_green):
-            raise MissingClassError(f"training needs both labels, but has {n_other or 0} of 0 and {n_green or 0} of 1")
-        n_train = n_other + n_green
-        # MLlib averages the loss instead of summing it, so the penalty shrinks with the number of rows.
-        estimator = LogisticRegression(
-            family="binomial",
-            weightCol="weight",
-            regParam=1 / (c * n_train),
-            standardization=False,
-            maxIter=max_iter,
-            tol=_TOLERANCE,
-        )
+    return fit_variants(df, {label: Variant(label, c)}, features, max_iter, weight)[label]
+
+
+def fit_variants[K](
+    df: DataFrame,
+    variants: Mapping[K, Variant],
+    features: str = "embedding",
+    max_iter: int = MAX_ITERATIONS,
+    weight: str | None = None,
+    skip_missing_class: bool = False,
+) -> dict[K, FittedModel]:
+    """Do ``fit_classifier`` for each variant, computing ``df`` only once for all of them.
+
+    A variant whose rows lack a label stops the job, or with ``skip_missing_class`` is left out of the result.
+    """
+    spark = df.sparkSession
+    targets = {key: f"target{index}" for index, key in enumerate(variants)}
+    columns = [F.when(variant.rows, F.col(variant.label)).alias(targets[key]) for key, variant in variants.items()]
+    row_weight = F.col(weight) if weight else F.lit(1)
+
+    with cached(df.select(F.col(features).alias("vector"), row_weight.alias("weight"), *columns)) as rows:
+        census = rows.agg(F.count("*").alias("n_rows"), *map(_class_sizes, targets.values())).first()
+        one_sided = {key: census[target] for key, target in targets.items() if not all(census[target])}
+        if one_sided and not skip_missing_class:
+            raise MissingClassError(f"training needs both labels, but the rows with 0 and with 1 number {one_sided}")
+
         # Every iteration is a job, which nearly empty partitions would only slow down.
-        packed = rows.coalesce(1 + math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-        fit = estimator.fit(packed.withColumn("features", array_to_vector("vector")))
+        packed = rows.coalesce(1 + math.ceil(census["n_rows"] / _MIN_ROWS_PER_TASK))
+
+        def fit(key: K) -> FittedModel:
+            return _fit(packed, targets[key], census[targets[key]], variants[key].c, max_iter)
+
+        fittable = [key for key in variants if key not in one_sided]
+        room = spark.sparkContext.defaultParallelism * _ROWS_THAT_FILL_A_CORE // max(census["n_rows"], 1)
+        with ThreadPoolExecutor(min(max(room, 1), PARALLEL_FITS)) as pool:
+            fits = {key: pool.submit(inheritable_thread_target(spark)(fit), key) for key in fittable}
+        return {key: future.result() for key, future in fits.items()}
+
 
+def _class_sizes(target: str) -> Column:
+    sizes = [f"coalesce(sum(weight) FILTER (WHERE {target} = {value}), 0)" for value in (0, 1)]
+    return F.expr(f"array({', '.join(sizes)}) AS {target}")
+
+
+def _fit(rows: DataFrame, target: str, class_sizes: list[int], c: float, max_iter: int) -> FittedModel:
+    n_train = sum(class_sizes)
+    estimator = LogisticRegression(
+        family="binomial",
+        labelCol=target,
+        weightCol="weight",
+        # MLlib averages the loss instead of summing it, so the penalty shrinks with the number of rows.
+        regParam=1 / (c * n_train),
+        standardization=False,
+        maxIter=max_iter,
+        tol=_TOLERANCE,
+    )
+    fit = estimator.fit(rows.where(F.isnotnull(target)).withColumn("features", array_to_vector("vector")))
     iterations = fit.summary.totalIterations
     converged = iterations < max_iter
     outcome, level = ("converged", logging.INFO) if converged else ("did not converge", logging.WARNING)
@@ -75,26 +126,16 @@ def fit_classifier(
     return FittedModel(fit.intercept, tuple(fit.coefficients.toArray().tolist()), n_train, iterations, converged)
 
 
-def fit_each[K](
-    spark: SparkSession, keys: Sequence[K], fit: Callable[[K], FittedModel], skip_missing_class: bool = False
-) -> dict[K, FittedModel]:
-    """Call ``fit`` for every key, several at a time, so that one fit's jobs fill the gaps between another's."""
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        fits = {key: pool.submit(inheritable_thread_target(spark)(fit), key) for key in keys}
-    return {
-        key: future.result()
-        for key, future in fits.items()
-        if not (skip_missing_class and isinstance(future.exception(), MissingClassError))
-    }
+def log_odds(model: LinearModel, features: str = "embedding") -> Column:
+    return model.intercept + dot(F.col(features), constant_vector(model.weights))
 
 
 def predict_probability(
     df: DataFrame, model: LinearModel, out: str = "p_green", features: str = "embedding"
 ) -> DataFrame:
     """Add the probability of label 1. It is null where the vector does not hold one finite number per weight."""
-    vector = F.col(features)
-    margin = model.intercept + dot(vector, constant_vector(model.weights))
-    return df.withColumn(out, F.when(is_usable(vector, len(model.weights)), sigmoid(margin)))
+    usable = is_usable(F.col(features), len(model.weights))
+    return df.withColumn(out, F.when(usable, sigmoid(log_odds(model, features))))
 
 
 def predict_label(df: DataFrame, model: LinearModel, out: str = "predicted", features: str = "embedding") -> DataFrame:
@@ -102,21 +143,19 @@ def predict_label(df: DataFrame, model: LinearModel, out: str = "predicted", fea
     return predict_probability(df, model, "_p", features).withColumn(out, predicted_label("_p")).drop("_p")
 
 
+def with_decision(df: DataFrame) -> DataFrame:
+    """Add what follows from ``p_green``: the label ``predicted`` and the uncertainty ``u``."""
+    return df.withColumns({"predicted": predicted_label(), "u": uncertainty_of()})
+
+
 def score_vectors(df: DataFrame, model: LinearModel, features: str = "embedding") -> DataFrame:
-    """Replace the vector by ``p_green``, ``predicted`` and the uncertainty ``u``."""
-    scored = predict_probability(df, model, features=features).drop(features)
-    return scored.withColumns({"predicted": predicted_label(), "u": uncertainty_of()})
+    """Replace the vector by ``p_green``, ``predicted`` and ``u``."""
+    return with_decision(predict_probability(df, model, features=features).drop(features))
 
 
 def margins_by_model(df: DataFrame, models: Mapping[object, LinearModel], name: str) -> DataFrame:
     """Replace ``embedding`` by one row per model, with the model's key in ``name`` and its log odds in ``margin``."""
-    entries = [
-        F.struct(
-            F.lit(key).alias(name),
-            (model.intercept + dot(F.col("embedding"), constant_vector(model.weights))).alias("margin"),
-        )
-        for key, model in models.items()
-    ]
+    entries = [F.struct(F.lit(key).alias(name), log_odds(model).alias("margin")) for key, model in models.items()]
     return df.select("*", F.inline(F.array(*entries))).drop("embedding")
 
 

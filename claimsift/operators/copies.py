@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.names import named
+from claimsift.functions.columns import quoted
 from claimsift.runtime.session import shuffle_partitions
 from claimsift.schemas import Key, key_columns
 
@@ -29,9 +29,9 @@ def count_copies(df: DataFrame, key: Key) -> DataFrame:
     if reserved := {N_COPIES, COPY_NO} & set(df.columns):
         raise ValueError(f"rename the column(s) {', '.join(sorted(reserved))}, as counting copies needs the name")
     key = key_columns(key)
-    others = [F.first(named(name)).alias(name) for name in df.columns if name not in key]
-    counted = df.groupBy(*map(named, key)).agg(F.count("*").alias(N_COPIES), *others)
-    return counted.select(*map(named, df.columns), N_COPIES)
+    others = [F.expr(f"first({quoted(name)}) AS {quoted(name)}") for name in df.columns if name not in key]
+    counted = df.groupBy(*map(quoted, key)).agg(F.count("*").alias(N_COPIES), *others)
+    return counted.select(*map(quoted, df.columns), N_COPIES)
 
 
 def expand_copies(counted: DataFrame, most_copies: int | None = None) -> DataFrame:
@@ -68,6 +68,6 @@ def last_per_key(df: DataFrame, key: Key, order: Sequence[Column | str]) -> Data
 def _pick_per_key(
     df: DataFrame, key: list[str], order: Sequence[Column | str], pick: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    others = F.struct(*(named(name) for name in df.columns if name not in key))
+    others = F.struct(*(quoted(name) for name in df.columns if name not in key))
     picked = df.groupBy(*key).agg(pick(others, F.struct(*order)).alias("_picked"))
-    return picked.select(*key, "_picked.*").select(*map(named, df.columns))
+    return picked.select(*key, "_picked.*").select(*map(quoted, df.columns))

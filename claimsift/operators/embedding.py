@@ -1,16 +1,19 @@
-"""Turning texts into vectors, and pairing stored vectors with claims."""
+"""Turning texts into vectors or scores, and pairing stored vectors with claims."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.vectors import is_usable, vector_defect
+from claimsift.functions.vectors import is_usable, sigmoid, vector_defect
 from claimsift.models.encoders import EncodeBatch, TextEncoder
+from claimsift.models.linear import LinearModel
 from claimsift.operators.copies import count_copies, one_per_key
+from claimsift.operators.joins import broadcast_if_small
+from claimsift.runtime.session import shuffle_partitions
 from claimsift.schemas import LABEL, VECTOR_WIDTH
 
 BATCH_SIZE = 32
@@ -20,50 +23,69 @@ def embed_text(
     df: DataFrame, encoder: TextEncoder, text: str = "text", batch_size: int = BATCH_SIZE, out: str = "embedding"
 ) -> DataFrame:
     """Add each row's vector. The encoder is loaded once per task and gets whole texts, with null as empty."""
-    if batch_size < 1:
-        raise ValueError(f"the batch size must be at least 1, not {batch_size}")
 
-    @F.arrow_udf("array<float>")
-    def embed(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = None
-        for chunk in chunks:
-            encode = encode or encoder.load()
-            yield _encode_chunk(encode, chunk.fill_null("").to_pylist(), batch_size)
+    def as_lists(vectors: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1], vectors.ravel())
 
-    return df.withColumn(out, embed(text))
+    return _spread_for(encoder, df).withColumn(out, _encoded(text, encoder, batch_size, as_lists, "array<float>"))
 
 
-def _encode_chunk(encode: EncodeBatch, texts: list[str], batch_size: int) -> pa.Array:
-    matrices = []
-    for batch in batched(texts, batch_size):
-        matrix = np.asarray(encode(list(batch)), dtype=np.float32)
-        if matrix.ndim != 2 or len(matrix) != len(batch):
-            raise ValueError(f"the encoder must return one row per text, but gave {matrix.shape} for {len(batch)}")
-        matrices.append(matrix)
-    vectors = np.concatenate(matrices)
-    offsets = np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1]
-    return pa.ListArray.from_arrays(offsets, vectors.ravel())
+def score_text(
+    df: DataFrame, encoder: TextEncoder, model: LinearModel, text: str = "text", batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """Add ``p_green`` as ``embed_text`` and ``predict_probability`` would, but without moving the vectors."""
+
+    def as_log_odds(vectors: np.ndarray) -> pa.Array:
+        # Unlike a matrix product, a sum per row adds in the same order wherever the row stands, so equal texts tie.
+        margins = model.intercept + (vectors * np.array(model.weights)).sum(axis=1)
+        return pa.array(margins, mask=~np.isfinite(margins))
+
+    margin = _encoded(text, encoder, batch_size, as_log_odds, "double")
+    return _spread_for(encoder, df).withColumn("p_green", sigmoid(margin))
 
 
 def claims_without_vector(corpus: DataFrame, vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
     """The claims that have no usable vector, each once, with the text to encode and the ``reason``."""
-    checked = vectors.select("id", F.lit(True).alias("stored"), vector_defect(F.col("embedding"), width).alias("defect"))
-    return (
-        one_per_key(corpus.select("id", "text"), "id")
-        .join(checked, "id", "left")
-        .where(F.col("stored").isNull() | F.col("defect").isNotNull())
-        .select(
-            "id",
-            F.coalesce("text", F.lit("")).alias("text"),
-            F.coalesce("defect", F.lit("missing")).alias("reason"),
-        )
-    )
+    checked = vectors.select("id", F.coalesce(vector_defect(F.col("embedding"), width), F.lit("none")).alias("reason"))
+    claims = one_per_key(corpus.select("id", "text"), "id").join(checked, "id", "left")
+    return claims.fillna({"text": "", "reason": "missing"}).where(F.col("reason") != "none")
 
 
 def vector_examples(working: DataFrame, vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
     """The working set's rows that have a usable stored vector: ``id``, ``split``, label, ``n_copies``, ``embedding``.
 
-    Repeated rows are folded into ``n_copies``, which fitting and evaluation take as a weight.
+    Repeated rows are folded into ``n_copies``, which fitting and evaluation take as a weight. The vectors are not
+    shuffled if the working set is small.
     """
-    rows = count_copies(working.select("id", "split", LABEL), ["id", "split"])
+    rows = broadcast_if_small(count_copies(working.select("id", "split", LABEL), ["id", "split"]), working.count())
     return rows.join(vectors.select("id", "embedding").where(is_usable(F.col("embedding"), width)), "id")
+
+
+def _spread_for(encoder: TextEncoder, df: DataFrame) -> DataFrame:
+    """Spark sizes tasks by bytes, which would leave hours of a neural model's work on a few cores."""
+    return df if getattr(encoder, "is_cheap", False) else df.repartition(shuffle_partitions(df.sparkSession))
+
+
+def _encoded(
+    text: str, encoder: TextEncoder, batch_size: int, finish: Callable[[np.ndarray], pa.Array], result_type: str
+) -> Column:
+    if batch_size < 1:
+        raise ValueError(f"the batch size must be at least 1, not {batch_size}")
+
+    @F.arrow_udf(result_type)
+    def encode_texts(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = None
+        for chunk in chunks:
+            encode = encode or encoder.load()
+            batches = batched(chunk.fill_null("").to_pylist(), batch_size)
+            yield finish(np.concatenate([_encode_batch(encode, list(batch)) for batch in batches]))
+
+    # Declared non-deterministic so that the optimiser never runs the model a second time for a filter.
+    return encode_texts.asNondeterministic()(text)
+
+
+def _encode_batch(encode: EncodeBatch, texts: list[str]) -> np.ndarray:
+    vectors = np.asarray(encode(texts), dtype=np.float32)
+    if vectors.ndim != 2 or len(vectors) != len(texts):
+        raise ValueError(f"the encoder must return one row per text, but gave {vectors.shape} for {len(texts)}")
+    return vectors

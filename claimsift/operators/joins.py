@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.names import named
+from claimsift.functions.columns import quoted
 from claimsift.operators.copies import one_per_key
 from claimsift.schemas import Key, key_columns
 
@@ -23,7 +23,7 @@ def attach_results(df: DataFrame, results: DataFrame, key: Key, how: str = "left
     """Give each row of ``df`` the other columns of ``results``, which has at most one row per key."""
     key = key_columns(key)
     added = [name for name in results.columns if name not in key]
-    return df.join(_splittable(results, key), key, how).select(*map(named, [*df.columns, *added]))
+    return df.join(_splittable(results, key), key, how).select(*map(quoted, [*df.columns, *added]))
 
 
 def exclude_rows(df: DataFrame, taken: DataFrame, key: Key) -> DataFrame:
@@ -36,13 +36,16 @@ def restrict_rows(df: DataFrame, wanted: DataFrame, key: Key) -> DataFrame:
     return _filter_by_keys(df, wanted, key_columns(key), "left_semi")
 
 
-def fetch_rows(table: DataFrame, wanted: DataFrame, key: Key) -> DataFrame:
-    """One row of ``table`` for each key in ``wanted`` that it has. Few keys cost a scan of the table but no shuffle."""
-    key = key_columns(key)
-    keys = wanted.select(*key).distinct()
-    if wanted.count() <= BROADCAST_ROWS:
-        return one_per_key(table.join(F.broadcast(keys), key, "left_semi"), key)
-    return one_per_key(table, key).join(keys, key, "left_semi")
+def fetch_rows(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """One row of ``table`` for each key in ``wanted`` that it has.
+
+    The scan skips what lies outside the range of the keys, and if they are few, only their rows are shuffled.
+    """
+    n_rows, lowest, highest = wanted.agg(F.count("*"), F.min(key), F.max(key)).first()
+    in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    if n_rows <= BROADCAST_ROWS:
+        return one_per_key(in_range.join(F.broadcast(wanted.select(key)), key, "left_semi"), key)
+    return one_per_key(in_range, key).join(wanted.select(key).distinct(), key, "left_semi")
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 
 def _filter_by_keys(df: DataFrame, other: DataFrame, key: list[str], how: str) -> DataFrame:
     keys = broadcast_if_small(_splittable(other.select(*key).distinct(), key), other.count())
-    return df.join(keys, key, how).select(*map(named, df.columns))
+    return df.join(keys, key, how).select(*map(quoted, df.columns))
 
 
 def _splittable(right: DataFrame, key: list[str]) -> DataFrame:

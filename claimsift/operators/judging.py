@@ -82,7 +82,8 @@ def llm_judge(
             for batch in batches:
                 outcomes = pool.map(partial(_call, client, prompt), batch["messages"].to_pylist())
                 results = pa.RecordBatch.from_pylist(list(outcomes), _CALL_RESULT)
-                yield pa.record_batch(batch.select(kept.names).columns + results.columns, kept.names + results.schema.names)
+                columns = batch.select(kept.names).columns + results.columns
+                yield pa.record_batch(columns, kept.names + _CALL_RESULT.names)
 
     return requests.drop("text").mapInArrow(ask, StructType(kept.fields + from_arrow_schema(_CALL_RESULT).fields))
 

@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.clock import utc_date
+from claimsift.functions.columns import quoted
 from claimsift.functions.flags import flag_columns, flag_is_missing, flag_value, label_from_values, set_flag_names
 from claimsift.functions.metrics import share
-from claimsift.functions.names import named
 from claimsift.operators.copies import one_per_key
 from claimsift.schemas import FLAG_PREFIX, LABEL, Key, key_columns
 
 
 def select_flags(df: DataFrame, prefix: str = FLAG_PREFIX, key: Key = "id") -> DataFrame:
     """The ``key`` columns and every flag column. Stops if no name starts with ``prefix``."""
-    return df.select(*key_columns(key), *map(named, flag_columns(df, prefix)))
+    return df.select(*key_columns(key), *map(quoted, flag_columns(df, prefix)))
 
 
 def silver_label(df: DataFrame, prefix: str = FLAG_PREFIX, out: str = LABEL) -> DataFrame:

@@ -17,8 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from claimsift.functions.columns import quoted
 from claimsift.functions.draws import random_bits
-from claimsift.functions.names import named
 from claimsift.operators.copies import COPY_NO, N_COPIES, count_copies, expand_copies
 from claimsift.operators.joins import BROADCAST_ROWS
 from claimsift.runtime.workspace import cached, checkpoint
@@ -43,11 +43,12 @@ class Lottery:
 
     def __init__(self, df: DataFrame, key: list[str], stratum: Column, counted: DataFrame, seed: int, purpose: str):
         self._df, self._key, self._stratum, self._counted = df, key, stratum, counted
-        identity = [*map(named, key), COPY_NO]
+        # Hashing skips nulls, so their places are hashed as well.
+        identity = [*map(quoted, key), *(F.isnull(quoted(name)) for name in key), COPY_NO]
         # 64 bits alone would give some equal tickets among billions of rows, and a cut cannot separate those.
         self._ticket = F.struct(
             random_bits(seed, purpose, *identity).alias("number"),
-            random_bits(seed, f"{purpose}:tie", *(named(name).isNull() for name in key), *identity).alias("tie_break"),
+            random_bits(seed, f"{purpose}:tie", *identity).alias("tie_break"),
         )
         census = counted.groupBy("_stratum").agg(F.sum(N_COPIES), F.max(N_COPIES)).collect()
         self._sizes = {value: n_rows for value, n_rows, _ in census}
@@ -68,12 +69,15 @@ class Lottery:
     def draw(self, quotas: Sequence[Quota]) -> DataFrame:
         """The rows that fill the quotas."""
         drawn = reduce(operator.or_, self.winners(quotas))
-        rows = self._df
-        if self._most_copies > 1 and sum(quota.n for quota in quotas) <= BROADCAST_ROWS:
-            # Numbering copies takes a shuffle. For a small draw, only rows with a winning key need to go through it.
-            key_hash = F.xxhash64(*map(named, self._key))
-            winning = checkpoint(self._unfold(self._counted).where(drawn).select(key_hash.alias("_winner")))
-            rows = rows.join(F.broadcast(winning), key_hash == F.col("_winner"), "left_semi")
+        if sum(quota.n for quota in quotas) > BROADCAST_ROWS:
+            return self.tickets().where(drawn).drop(TICKET)
+        if self._most_copies == 1:
+            # Left as they are, the few drawn rows would be strewn over all the partitions of the input.
+            return self.tickets().where(drawn).drop(TICKET).hint("rebalance")
+        # Numbering copies takes a shuffle. For a small draw, only rows with a winning key need to go through it.
+        key_hash = F.xxhash64(*map(quoted, self._key))
+        winning = checkpoint(self._unfold(self._counted).where(drawn).select(key_hash.alias("_winner")))
+        rows = self._df.join(F.broadcast(winning), key_hash == F.col("_winner"), "left_semi")
         return self._with_tickets(rows).where(drawn).drop(TICKET)
 
     def _with_tickets(self, rows: DataFrame) -> DataFrame:
@@ -137,7 +141,7 @@ def lottery(df: DataFrame, key: Key, seed: int, purpose: str, strata: str | None
     ``strata`` names a column with a few values, such as a class label, that are drawn from separately.
     """
     key = key_columns(key)
-    stratum = named(strata) if strata else F.lit(WHOLE_TABLE)
-    narrow = df.select(*map(named, dict.fromkeys([*key, strata] if strata else key)))
+    stratum = F.col(quoted(strata)) if strata else F.lit(WHOLE_TABLE)
+    narrow = df.select(*map(quoted, dict.fromkeys([*key, strata] if strata else key)))
     with cached(count_copies(narrow, key).withColumn("_stratum", stratum)) as counted:
         yield Lottery(df, key, stratum, counted, seed, purpose)

@@ -12,12 +12,13 @@ from itertools import batched
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsift.functions.columns import quoted
 from claimsift.functions.flags import flag_columns, flag_is_set
 from claimsift.functions.metrics import CONFUSION_CELLS, confusion_cells, log_loss, quality_metrics
 from claimsift.functions.scores import uncertainty_of
-from claimsift.functions.vectors import constant_vector, dot, sigmoid
+from claimsift.functions.vectors import sigmoid
 from claimsift.models.linear import FittedModel, LinearModel
-from claimsift.operators.classifier import fit_classifier, fit_each, margins_by_model
+from claimsift.operators.classifier import Variant, fit_classifier, fit_variants, log_odds, margins_by_model
 from claimsift.operators.copies import COPY_NO, N_COPIES, expand_copies, one_per_key
 from claimsift.operators.evaluation import metrics_or_zeros
 from claimsift.operators.joins import union_all
@@ -37,7 +38,7 @@ def fit_baseline(examples: DataFrame) -> FittedModel:
 
 
 def evaluate_models(examples: DataFrame, models: Mapping[object, LinearModel], name: str) -> DataFrame:
-    """One row per model, keyed by ``name``: ``n_eval``, ``log_loss``, confusion counts and metrics on the eval split."""
+    """Each model's key in ``name``, with ``n_eval``, ``log_loss``, confusion counts and metrics on the eval split."""
     margin, label, weight = F.col("margin"), F.col(LABEL), F.col(N_COPIES)
     measured = (
         margins_by_model(filter_split(examples, EVAL), models, name)
@@ -64,8 +65,7 @@ def rank_models(examples: DataFrame, models: Iterable[tuple[int, LinearModel]])
 
 def sweep_penalty(examples: DataFrame, c_values: Sequence[float] = C_VALUES) -> DataFrame:
     """Fit at each ``c_value``, where larger means a weaker penalty, and measure on the eval split."""
-    with cached(filter_split(examples, TRAIN)) as train:
-        models = fit_each(train.sparkSession, c_values, lambda c: fit_classifier(train, c=c, weight=N_COPIES))
+    models = fit_variants(filter_split(examples, TRAIN), {float(c): Variant(c=c) for c in c_values}, weight=N_COPIES)
     return evaluate_models(examples, models, "c_value").select("c_value", "n_eval", "log_loss", *METRIC_COLUMNS)
 
 
@@ -73,13 +73,8 @@ def out_of_fold_scores(examples: DataFrame, folds: int = 5) -> DataFrame:
     """Score every training row with the model fitted on the other folds. Copies of a claim share a fold."""
     fold = F.col("fold")
     train = filter_split(examples, TRAIN).withColumn("fold", F.pmod("id", F.lit(folds)).cast("int"))
-    with cached(train):
-        models = fit_each(
-            train.sparkSession, range(folds), lambda held: fit_classifier(train.where(fold != held), weight=N_COPIES)
-        )
-    intercept = constant_vector([model.intercept for model in models.values()])[fold]
-    weights = F.array(*(constant_vector(model.weights) for model in models.values()))[fold]
-    p_green = sigmoid(intercept + dot(F.col("embedding"), weights))
+    models = fit_variants(train, {held: Variant(rows=fold != held) for held in range(folds)}, weight=N_COPIES)
+    p_green = sigmoid(F.coalesce(*(F.when(fold == held, log_odds(model)) for held, model in models.items())))
     scored = train.select("id", "fold", LABEL, p_green.alias("p_green"), N_COPIES)
     return expand_copies(scored).drop(COPY_NO).withColumn("u", uncertainty_of())
 
@@ -91,19 +86,19 @@ def quality_by_train_size(
 
     Both are null for a draw that lacks a label.
     """
-    spark = examples.sparkSession
     with (
         cached(expand_copies(filter_split(examples, TRAIN)).withColumnRenamed(COPY_NO, "copy")) as train,
         lottery(train, ["id", "copy"], seed, "train size") as draw,
     ):
         sizes = {percent: -(-percent * draw.size() // 100) for percent in percents}
-        drawn = dict(zip(sizes, draw.winners([Quota(n) for n in sizes.values()]), strict=True))
-        rows = draw.tickets()
-        models = fit_each(
-            spark, percents, lambda percent: fit_classifier(rows.where(drawn[percent])), skip_missing_class=True
-        )
-
-    steps = [F.struct(F.lit(p).alias("train_percent"), F.lit(n).cast("bigint").alias("n_train")) for p, n in sizes.items()]
+        drawn = draw.winners([Quota(n) for n in sizes.values()])
+        variants = {percent: Variant(rows=rows) for percent, rows in zip(sizes, drawn, strict=True)}
+        models = fit_variants(draw.tickets(), variants, skip_missing_class=True)
+
+    steps = [
+        F.struct(F.lit(percent).alias("train_percent"), F.lit(n).cast("bigint").alias("n_train"))
+        for percent, n in sizes.items()
+    ]
     n_eval = filter_split(examples, EVAL).agg(F.coalesce(F.sum(N_COPIES), F.lit(0)).alias("n_eval"))
     curve = n_eval.select(F.inline(F.array(*steps)), "n_eval")
     if not models:
@@ -117,15 +112,11 @@ def flag_probabilities(examples: DataFrame, corpus: DataFrame, prefix: str = FLA
 
     A flag that is always or never set on the training rows gives no rows.
     """
-    targets = {flag: f"target{index}" for index, flag in enumerate(flag_columns(corpus, prefix))}
-    flags = corpus.select("id", *(flag_is_set(flag).cast("int").alias(target) for flag, target in targets.items()))
-    with cached(filter_split(examples, TRAIN).join(one_per_key(flags, "id"), "id")) as train:
-        models = fit_each(
-            train.sparkSession,
-            list(targets),
-            lambda flag: fit_classifier(train, label=targets[flag], weight=N_COPIES),
-            skip_missing_class=True,
-        )
+    flags = flag_columns(corpus, prefix)
+    targets = corpus.select("id", *(flag_is_set(flag).cast("int").alias(flag) for flag in flags))
+    train = filter_split(examples, TRAIN).join(one_per_key(targets, "id"), "id")
+    variants = {flag: Variant(label=quoted(flag)) for flag in flags}
+    models = fit_variants(train, variants, weight=N_COPIES, skip_missing_class=True)
     pool = filter_split(examples, POOL).select("id", "embedding")
     if not models:
         return pool.select("id", F.lit("").alias("flag"), F.lit(0.0).alias("p_flag")).where(F.lit(False))

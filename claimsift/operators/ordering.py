@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from claimsift.functions.names import named
+from claimsift.functions.columns import as_column, quoted
 from claimsift.runtime.session import shuffle_partitions
 
 type SortKeys = Sequence[Column | str]
@@ -36,7 +36,7 @@ def order_slices(df: DataFrame, keys: SortKeys) -> Column:
     any table with the same columns, so ``df`` may be a cheaper stand-in, such as the input before a join.
     """
     bits = slice_bits(df.sparkSession)
-    fields = [(F.col(key) if isinstance(key, str) else key).alias(f"key{index}") for index, key in enumerate(keys)]
+    fields = [as_column(key).alias(f"key{index}") for index, key in enumerate(keys)]
     values = df.select(*fields)
     lot = F.xxhash64(*values.columns)
     chosen = values.groupBy(F.pmod(lot, F.lit(2**bits))).agg(*(F.min_by(c, lot).alias(c) for c in values.columns))
@@ -108,4 +108,4 @@ def _running(
     own = F.struct(*(aggregate(value).over(so_far).alias(name) for name, value in values.items()))
     joined = sliced.withColumn("_own", own).join(F.broadcast(carried), F.struct(*piece) == F.col("_piece"), "left")
     results = [combine(F.col("_own")[name], F.col("_earlier")[name]).alias(name) for name in values]
-    return joined.select(*map(named, df.columns), *results)
+    return joined.select(*map(quoted, df.columns), *results)

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsift.operators.joins import attach_results, exclude_rows
-from claimsift.operators.labeling import claim_labels, silver_label
+from claimsift.operators.joins import attach_results, exclude_rows, fetch_rows
+from claimsift.operators.labeling import silver_label
 from claimsift.schemas import FLAG_PREFIX, LABEL, POOL, Key, key_columns
 
 
@@ -66,7 +66,8 @@ def relabel(working: DataFrame, corpus: DataFrame, prefix: str = FLAG_PREFIX) ->
     ``status`` is ``same``, ``changed`` or, if the claim has left the corpus and so keeps its label, ``missing``.
     """
     old, new = F.col("old_label"), F.col(LABEL)
-    compared = attach_results(working.withColumnRenamed(LABEL, "old_label"), claim_labels(corpus, prefix=prefix), "id")
+    labels = fetch_rows(silver_label(corpus, prefix).select("id", LABEL), working, "id")
+    compared = attach_results(working.withColumnRenamed(LABEL, "old_label"), labels, "id")
     status = F.when(new.isNull(), "missing").when(new == old, "same").otherwise("changed")
     return compared.withColumns({LABEL: F.coalesce(new, old), "status": status})
 

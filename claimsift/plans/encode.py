@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from claimsift.models.encoders import TextEncoder
-from claimsift.operators.classifier import fit_classifier, score_vectors
+from claimsift.operators.classifier import fit_classifier, with_decision
 from claimsift.operators.copies import one_per_key
-from claimsift.operators.embedding import BATCH_SIZE, embed_text
+from claimsift.operators.embedding import BATCH_SIZE, embed_text, score_text
 from claimsift.operators.labeling import silver_label
 from claimsift.operators.working_set import filter_split, model_inputs
 from claimsift.runtime.locations import PathLike
@@ -55,6 +55,6 @@ def run_classify_corpus(
     train = model_inputs(filter_split(working, TRAIN))
     model = fit_classifier(embed_text(train, encoder, batch_size=batch_size))
     claims = silver_label(corpus, flag_prefix).select("id", "source_split", LABEL, "text")
-    # Repeats are dropped after scoring, so only a few numbers per claim are shuffled and never its text.
-    scored = score_vectors(embed_text(claims, encoder, batch_size=batch_size).drop("text"), model)
-    return write_table(one_per_key(scored, "id"), scores_path)
+    # Repeats are dropped after scoring, when a claim is a few numbers instead of a text.
+    scored = score_text(claims, encoder, model, batch_size=batch_size).drop("text")
+    return write_table(with_decision(one_per_key(scored, "id")), scores_path)

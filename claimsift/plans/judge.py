@@ -59,22 +59,23 @@ class ClientAnswers:
     """Answers claims by calling a client, and saves every raw reply at ``replies_path`` before anything reads it.
 
     Saved replies count as attempts made, so a restart asks only what is left. Queue rows with the same claim and
-    text share their calls.
+    text share their calls. Use one table per judge.
     """
 
     settings: JudgeSettings
     replies_path: PathLike
 
     def __call__(self, queue: DataFrame) -> DataFrame:
-        key = ["doc_id", "text_hash"]
-        rows = queue.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+        key = ["doc_id", "request_hash"]
+        rows = queue.withColumn("request_hash", F.xxhash64(F.lit(repr(self.settings.prompt)), "text"))
         questions = one_per_key(rows.select(*key, "text"), key)
         for attempt in range(1, self.settings.attempts + 1):
-            settled = settle_attempts(self._saved(questions), key, attempt)
-            finished = settled.where(is_valid() | (F.col("attempts") == attempt))
+            finished = self._saved(questions)
+            if attempt > 1:
+                finished = settle_attempts(finished, key, attempt).where(is_valid() | (F.col("attempts") == attempt))
             self._ask(questions.join(finished, key, "left_anti"))
         answers = settle_attempts(self._saved(questions), key, self.settings.attempts)
-        return attach_assessments(rows, answers, key).drop("text_hash")
+        return attach_assessments(rows, answers, key).drop("request_hash")
 
     def resume(self, queue: DataFrame, earlier_replies: DataFrame) -> DataFrame:
         """Finish a run that stopped after ``earlier_replies``, which are read but never changed.
@@ -142,5 +143,5 @@ def run_judge(
 
 
 def _first_responses(replies: DataFrame) -> DataFrame:
-    responses = replies.where(F.isnull("error") & F.isnotnull("raw_response")).select("doc_id", *TIME_ORDER, "raw_response")
+    responses = replies.where(F.isnull("error") & F.isnotnull("raw_response"))
     return first_per_key(responses, "doc_id", TIME_ORDER).select("doc_id", "raw_response")

@@ -70,6 +70,8 @@ def run_relabel(spark: SparkSession, path: PathLike, corpus: DataFrame, flag_pre
     return compared.select("id", "split", "old_label", LABEL, "status")
 
 
-def run_extend_pool(spark: SparkSession, path: PathLike, corpus: DataFrame, flag_prefix: str = FLAG_PREFIX) -> DataFrame:
+def run_extend_pool(
+    spark: SparkSession, path: PathLike, corpus: DataFrame, flag_prefix: str = FLAG_PREFIX
+) -> DataFrame:
     """Add the claims of ``corpus`` that a saved working set lacks to its pool, and return the added rows."""
     return add_to_working_set(undrawn_claims(read_working_set(spark, path), corpus, flag_prefix), path)

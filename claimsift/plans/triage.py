@@ -9,14 +9,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.models.encoders import HashingEncoder, TextEncoder
+from claimsift.models.encoders import DEFAULT_ENCODER, TextEncoder
 from claimsift.models.linear import FittedModel
-from claimsift.operators.classifier import MAX_ITERATIONS, fit_classifier, predict_label, predict_probability
+from claimsift.operators.classifier import MAX_ITERATIONS, fit_classifier, predict_label, with_decision
 from claimsift.operators.copies import N_COPIES
-from claimsift.operators.embedding import BATCH_SIZE, embed_text
+from claimsift.operators.embedding import BATCH_SIZE, embed_text, score_text
 from claimsift.operators.evaluation import classification_metrics, run_record
 from claimsift.operators.model_selection import fit_baseline
-from claimsift.operators.review import review_queue, top_uncertain, uncertainty
+from claimsift.operators.review import review_queue, top_uncertain
 from claimsift.operators.working_set import filter_split, model_inputs
 from claimsift.runtime.locations import PathLike
 from claimsift.runtime.workspace import checkpoint
@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 class TriageSettings:
     """The frozen encoder, the classifier's penalty and iteration cap, the queue's length and the name in the log."""
 
-    encoder: TextEncoder = HashingEncoder()
+    encoder: TextEncoder = DEFAULT_ENCODER
     batch_size: int = BATCH_SIZE
     c: float = 1.0
     max_iter: int = MAX_ITERATIONS
@@ -60,13 +60,15 @@ def train_and_triage(
 
     With ``scores_path``, the scores of the whole pool are stored there as well.
     """
+    train = embed_text(model_inputs(filter_split(working, TRAIN)), settings.encoder, batch_size=settings.batch_size)
+    model = fit_classifier(train, c=settings.c, max_iter=settings.max_iter)
 
-    def encoded(split: str) -> DataFrame:
-        return embed_text(model_inputs(filter_split(working, split)), settings.encoder, batch_size=settings.batch_size)
+    def scored(split: str) -> DataFrame:
+        rows = model_inputs(filter_split(working, split))
+        return with_decision(score_text(rows, settings.encoder, model, batch_size=settings.batch_size))
 
-    model = fit_classifier(encoded(TRAIN), c=settings.c, max_iter=settings.max_iter)
-    record = run_record(classification_metrics(predict_label(encoded(EVAL), model)), settings.run_type, at)
-    pool = uncertainty(predict_probability(encoded(POOL), model)).drop("embedding")
+    record = run_record(classification_metrics(scored(EVAL)), settings.run_type, at)
+    pool = scored(POOL)
     if scores_path:
         pool = write_table(pool, scores_path)
     return Triage(model, checkpoint(record), checkpoint(review_queue(top_uncertain(pool, k=settings.queue_size))))

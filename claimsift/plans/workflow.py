@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
-import zlib
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -90,7 +90,7 @@ class Workflow:
             self.log_path or self._path("evaluation_log"),
             self._path("queue"),
             self.triage,
-            log_entry=f"{run_id.read_note()}-{zlib.crc32(self._settings('triage').encode()):08x}",
+            log_entry=f"{run_id.read_note()}-{self._fingerprint('triage')}",
             scores_path=self._path("pool_scores"),
         )
 
@@ -101,13 +101,13 @@ class Workflow:
     def _run_unless_finished(self, stage: str) -> bool:
         note = self._note(stage)
         if note.exists():
-            if note.read_note() != self._settings(stage):
-                raise ValueError(f"{stage} was finished with other settings, so use a new folder: {note.read_note()}")
+            if note.read_note() != self._fingerprint(stage):
+                raise ValueError(f"{stage} was finished with other settings, so this run needs a new folder")
             log.info("Skipping %s, which is finished", stage)
             return False
         self._require_finished(STAGES[: STAGES.index(stage)])
         {"prepare": self._prepare, "triage": self._triage, "judge": self._judge}[stage]()
-        note.write_note(self._settings(stage))
+        note.write_note(self._fingerprint(stage))
         return True
 
     def _require_finished(self, stages: tuple[str, ...]) -> None:
@@ -115,15 +115,15 @@ class Workflow:
             if not self._note(stage).exists():
                 raise ValueError(f"the stage {stage} has not finished in {self.folder}")
 
-    def _settings(self, stage: str) -> str:
-        """What decides a stage's result, as text that is the same in every process."""
+    def _fingerprint(self, stage: str) -> str:
+        """A digest of what decides a stage's result. It leaves out memory addresses, which differ on a restart."""
         if stage == "prepare":
             deciding = (str(self.corpus_path), self.source_split, self.prepare)
         elif stage == "triage":
             deciding = self.triage
         else:
             deciding = (self.judge.client, self.judge.prompt, self.judge.attempts)
-        return re.sub(r" at 0x[0-9a-fA-F]+", "", repr(deciding))
+        return hashlib.sha256(re.sub(r" at 0x\w+", "", repr(deciding)).encode()).hexdigest()[:16]
 
     def _id_type(self) -> DataType:
         return read_working_set(self.spark, self._path("working_set")).schema["id"].dataType

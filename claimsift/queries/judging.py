@@ -67,7 +67,8 @@ def validate_judge_replies(spark: SparkSession, tables: str) -> DataFrame:
 def upsert_assessments(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the replies, delivery by delivery, into a stored table of one assessment per claim."""
     table = assessment_table(spark, scratch_folder(spark, "assessments"))
-    for delivery in in_waves(_replies(spark, tables), min_waves=3):
+    replies = _replies(spark, tables)
+    for delivery in list(in_waves(replies, min_waves=3)) or [replies]:
         merge_replies(table, delivery)
     return table.read().select("doc_id", "reply_id", *ASSESSMENT_COLUMNS)
 

@@ -4,7 +4,8 @@ from claimsift.queries.shared_sql import CONFUSION_COUNTS, LABELLED_SCORES, METR
 
 RUN_METRICS = f"""
 SELECT *, {METRICS} FROM (
-    SELECT run_id, run_type, {CONFUSION_COUNTS} FROM scoring_runs LEFT JOIN {LABELLED_SCORES} USING (run_id) GROUP BY ALL
+    SELECT run_id, run_type, {CONFUSION_COUNTS}
+    FROM scoring_runs LEFT JOIN {LABELLED_SCORES} USING (run_id) GROUP BY ALL
 )
 """
 

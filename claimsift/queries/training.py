@@ -22,7 +22,7 @@ from claimsift.sources.tables import read_table, table_path
 
 # A fixed clock makes the log the same on every run.
 EVALUATION_TIME = datetime(2026, 1, 1)
-CORPUS_ENCODER = HashingEncoder(width=256)
+CORPUS_ENCODER = HashingEncoder(width=512)
 
 
 def train_and_triage(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.models.encoders import HashingEncoder
+from claimsift.models.encoders import DEFAULT_ENCODER, TextEncoder
 from claimsift.operators.classifier import score_vectors
 from claimsift.operators.embedding import claims_without_vector, vector_examples
 from claimsift.operators.model_selection import rank_models
@@ -14,9 +14,9 @@ from claimsift.sources.model_store import all_models, newest_model
 from claimsift.sources.tables import read_table
 
 
-def embed_claim_texts(spark: SparkSession, tables: str) -> DataFrame:
-    """Encode every claim once with the hashing encoder, and store the vectors by id."""
-    return run_encode(read_table(spark, tables, "patent_claims"), scratch_folder(spark, "vectors"), HashingEncoder())
+def embed_claim_texts(spark: SparkSession, tables: str, encoder: TextEncoder = DEFAULT_ENCODER) -> DataFrame:
+    """Encode every claim once with a frozen encoder, and store the vectors by id."""
+    return run_encode(read_table(spark, tables, "patent_claims"), scratch_folder(spark, "vectors"), encoder)
 
 
 def encoding_backlog(spark: SparkSession, tables: str) -> DataFrame:

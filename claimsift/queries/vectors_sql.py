@@ -24,7 +24,8 @@ WHERE id NOT IN (SELECT id FROM {USABLE_VECTORS})
 """
 
 SCORE_WITH_SAVED_MODEL = f"""
-SELECT id, p_green, (p_green > 0.5)::INTEGER AS predicted, u FROM claim_vectors LEFT JOIN {NEWEST_MODEL_SCORES} USING (id)
+SELECT id, p_green, (p_green > 0.5)::INTEGER AS predicted, u
+FROM claim_vectors LEFT JOIN {NEWEST_MODEL_SCORES} USING (id)
 """
 
 COMPARE_SAVED_MODELS = f"""

@@ -7,12 +7,22 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_APPLICATION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Long-running streams would otherwise keep every batch's checkpoints.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs here are many and short, and these three cut what each costs before its first task starts.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def start_session(
     app_name: str = "claimsift", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Whatever is not given here is left to ``spark-submit`` and the cluster."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**_APPLICATION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

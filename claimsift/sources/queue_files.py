@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.functions.columns import computed_once
 from claimsift.functions.csv_text import csv_cells, csv_records, decimal_number, quotes_are_closed, whole_number
 from claimsift.runtime.locations import PathLike
 from claimsift.schemas import QUEUE_COLUMNS, queue_schema
@@ -20,7 +21,7 @@ def read_queue_records(files: DataFrame, file_id: str = "file_id", content: str
     ``defect``: ``open_quote``, ``wrong_cell_count`` or ``bad_doc_id``. One file's damage never reaches another.
     """
     records = files.select(file_id, F.posexplode(csv_records(F.col(content))).alias("record_no", "raw_record"))
-    split = records.where(F.col("record_no") > 0).withColumn("cells", csv_cells(F.col("raw_record")))
+    split = records.where(F.col("record_no") > 0).withColumn("cells", computed_once(csv_cells(F.col("raw_record"))))
     typed = {
         field.name: _CELL_READERS[field.dataType.simpleString()](F.get("cells", position))
         for position, field in enumerate(queue_schema())

@@ -8,16 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from claimsift.functions.columns import as_column
 from claimsift.functions.scores import least_certain_first
 from claimsift.operators.copies import COPY_NO, count_copies, expand_copies
-from claimsift.runtime.session import shuffle_partitions
 from claimsift.runtime.locations import PathLike
+from claimsift.runtime.session import default_settings, shuffle_partitions
 from claimsift.schemas import queue_schema
 from claimsift.sources.tables import replacing
 
 # The common CSV dialect. Spark's own escapes quotes with backslashes and trims outer spaces.
 CSV_DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
-CSV_WRITING = CSV_DIALECT | {"emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_WRITING = CSV_DIALECT | {
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    # On a local or mounted disk, a hidden checksum file would make each file unreadable once a person has edited it.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 CSV_READING = CSV_DIALECT | {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
 # What a spreadsheet can open below its header row.
@@ -37,7 +45,7 @@ def write_review_csv(
     rows is written by many tasks, as files of at most that size whose names are in the same order as their rows.
     """
     group = [per] if per else []
-    order = [F.col(key) if isinstance(key, str) else key for key in order_by or (least_certain_first(), "doc_id")]
+    order = [as_column(key) for key in order_by or (least_certain_first(), "doc_id")]
     oversized = df.groupBy(*group).count().where(F.col("count") > max_rows)
     if not oversized.isEmpty():
         arranged = _spread_oversized(df, group, order, oversized)
@@ -59,7 +67,10 @@ def read_review_csv(
     """
     schema = schema or queue_schema()
     declared = StructType([StructField(per, LongType()), *schema]) if per else schema
-    return spark.read.schema(declared).options(**CSV_READING).csv(str(path)).select(*declared.names)
+    # Spark would otherwise start a task for listing each of these one-file folders.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
+    with default_settings(spark, listing):
+        return spark.read.schema(declared).options(**CSV_READING).csv(str(path)).select(*declared.names)
 
 
 def _spread_oversized(df: DataFrame, group: list[str], order: list[Column], oversized: DataFrame) -> DataFrame:

@@ -39,11 +39,16 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The table now, or as it was before the version ``before``; ``None`` if there was none."""
-        folders = [f"{self._root}/{version.folder}" for version in self._live(before)]
-        if not folders:
-            return None
+        parts = self.parts(before)
+        return self.read_parts(parts) if parts else None
+
+    def parts(self, before: int | None = None) -> list[Location]:
+        """The folders that make up the table: the one it started from, then what was appended."""
+        return [self._root / version.folder for version in self._live(before)]
+
+    def read_parts(self, parts: Sequence[Location]) -> DataFrame:
         reader = self._root.spark.read
-        return (reader.schema(self._schema) if self._schema else reader).parquet(*folders)
+        return (reader.schema(self._schema) if self._schema else reader).parquet(*map(str, parts))
 
     def replace(self, df: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make ``df`` the whole table. It may be computed from the current version.
@@ -62,11 +67,6 @@ class VersionedTable:
                 return self._root.spark.read.schema(df.schema).parquet(f"{self._root}/{version.folder}")
         return self._commit(df, number, "added", ())
 
-    def additions_outweigh_base(self) -> bool:
-        """Whether more bytes have been appended than the table had to begin with."""
-        base, *additions = [(self._root / version.folder).size() for version in self._live(None)] or [0]
-        return sum(additions) > base
-
     def _commit(self, df: DataFrame, number: int | None, kind: str, partition_by: Sequence[str]) -> DataFrame:
         if number is None:
             number = max(self.numbers(), default=-1) + 1
@@ -104,14 +104,17 @@ class KeyedTable:
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert new keys and update known ones."""
-        if self._table.additions_outweigh_base():
+        base, *deliveries = [part.size() for part in self._table.parts()] or [0]
+        if sum(deliveries) > base:
             self._table.replace(self._resolve(self._table.read().unionByName(delivery)))
         else:
             self._table.append(self._resolve(delivery))
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
         """One row per key, or ``None`` before the first merge. ``narrow`` may choose keys before they are resolved."""
-        stored = self._table.read()
-        if stored is None:
+        parts = self._table.parts()
+        if not parts:
             return None
-        return self._resolve(narrow(stored) if narrow else stored)
+        stored = self._table.read_parts(parts)
+        rows = narrow(stored) if narrow else stored
+        return self._resolve(rows) if len(parts) > 1 else rows

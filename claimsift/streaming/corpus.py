@@ -11,6 +11,7 @@ from claimsift.operators.labeling import monthly_class_counts, silver_label
 from claimsift.operators.sampling import sample_distinct, stable_split
 from claimsift.operators.working_set import model_inputs
 from claimsift.schemas import CLASS_SIZE, FLAG_PREFIX, LABEL, SEED
+from claimsift.sources.tables import read_or_empty
 from claimsift.sources.versioned import KeyedTable, VersionedTable
 from claimsift.streaming.runner import RunningJob, StreamTarget, start_batches, with_previous
 
@@ -25,7 +26,8 @@ def label_arrivals(claims: DataFrame, target: StreamTarget, prefix: str = FLAG_P
 def count_arrivals(claims: DataFrame, target: StreamTarget, prefix: str = FLAG_PREFIX) -> RunningJob:
     """Keep the table ``counts`` of delivered rows per source split, publication month and label."""
     table = VersionedTable(claims.sparkSession, target.path("counts"))
-    return RunningJob(start_batches(monthly_class_counts(claims, prefix), target, table.replace, "complete"), table.read)
+    counts = monthly_class_counts(claims, prefix)
+    return RunningJob(start_batches(counts, target, table.replace, "complete"), table.read)
 
 
 def sample_arrivals(
@@ -42,7 +44,11 @@ def sample_arrivals(
 
 
 def split_arrivals(claims: DataFrame, target: StreamTarget, seed: int = SEED, prefix: str = FLAG_PREFIX) -> RunningJob:
-    """Append every delivered row to the table ``working_set``, with its label and a split that never changes."""
-    table = VersionedTable(claims.sparkSession, target.path("working_set"))
+    """Append every delivered row to ``working_set``, with its label and a split that never changes.
+
+    The triage stage can read that folder like any saved working set, even while it grows.
+    """
+    path = target.path("working_set")
     assigned = stable_split(model_inputs(silver_label(claims, prefix)), seed=seed)
-    return RunningJob(start_batches(assigned, target, table.append), table.read)
+    query = target.writer(assigned).format("parquet").partitionBy("split").start(path)
+    return RunningJob(query, partial(read_or_empty, claims.sparkSession, path, assigned.schema))

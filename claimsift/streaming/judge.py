@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,6 @@ from claimsift.operators.copies import count_copies, expand_copies, first_per_ke
 from claimsift.operators.joins import restrict_rows
 from claimsift.operators.judge_audit import outcome_counts
 from claimsift.operators.review import review_sheet
-from claimsift.runtime.workspace import cached
 from claimsift.schemas import QUEUE_COLUMNS
 from claimsift.sources.versioned import KeyedTable, VersionedTable
 from claimsift.streaming.runner import RunningJob, StreamTarget, first_deliveries, running_counts, start_batches
@@ -47,25 +47,33 @@ def follow_review_sheet(
     sheet = KeyedTable(queue.sparkSession, target.path("sheet"), _earliest_answers)
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        first, last = batch.agg(F.min("second"), F.max("second")).first()
+        slack = math.ceil(deadline.total_seconds())
+        # Parquet keeps statistics on numbers, so stored files from other times are skipped without being read.
+        in_reach = F.col("second").between((first or 0) - slack, (last or 0) + slack)
+
         new_verdicts = verdicts.append(valid_replies(_unpacked(batch, "reply")), batch_id)
         rows = count_copies(_unpacked(batch, "queued"), _QUEUE_ROW).withColumn("delivery", F.lit(batch_id))
-        revisited = sheet.read(lambda stored: restrict_rows(stored, new_verdicts, "doc_id"))
+        revisited = sheet.read(lambda stored: restrict_rows(stored.where(in_reach), new_verdicts, "doc_id"))
         if revisited is not None:
             rows = revisited.where(F.col("delivery") < batch_id).select(*rows.columns).unionByName(rows)
-        with cached(rows):
-            sheet.merge(answer_in_time(rows, restrict_rows(verdicts.read(), rows, "doc_id"), deadline))
+        sheet.merge(answer_in_time(rows, restrict_rows(verdicts.read().where(in_reach), batch, "doc_id"), deadline))
 
     def current() -> DataFrame | None:
         stored = sheet.read()
         return None if stored is None else review_sheet(expand_copies(stored), keep=["queue_id", "reply_id"])
 
-    queued = queue.select(F.struct(*_QUEUE_ROW).alias("queued"))
-    arrivals = queued.unionByName(replies.select(F.struct("*").alias("reply")), allowMissingColumns=True)
+    queued = _packed(queue.select(*_QUEUE_ROW), "queued", "queued_at")
+    arrivals = queued.unionByName(_packed(replies, "reply", "replied_at"), allowMissingColumns=True)
     return RunningJob(start_batches(arrivals, target, update), current)
 
 
+def _packed(stream: DataFrame, kind: str, instant: str) -> DataFrame:
+    return stream.select("doc_id", F.unix_seconds(instant).alias("second"), F.struct("*").alias(kind))
+
+
 def _unpacked(arrivals: DataFrame, kind: str) -> DataFrame:
-    return arrivals.where(F.isnotnull(kind)).select(f"{kind}.*")
+    return arrivals.where(F.isnotnull(kind)).select(f"{kind}.*", "second")
 
 
 def _earliest_answers(rows: DataFrame) -> DataFrame:

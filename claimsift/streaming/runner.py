@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimsift.runtime.locations import PathLike
 from claimsift.runtime.session import default_settings
@@ -35,6 +35,10 @@ class StreamTarget:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return stream.writeStream.trigger(**trigger).option("checkpointLocation", self.path("progress"))
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -57,10 +61,8 @@ def start_batches(
     large_state: bool = False,
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and its number. After a failure it gets the last batch again."""
-    trigger = {"processingTime": target.interval} if target.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
     with default_settings(stream.sparkSession, _STATE_ON_DISK if large_state else {}):
-        return writer.option("checkpointLocation", target.path("progress")).start()
+        return target.writer(stream).outputMode(output_mode).foreachBatch(handle).start()
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

@@ -134,6 +134,10 @@ def _table(rng, rows, types, hot):
     return pa.Table.from_pylist(rows, pa.schema(types))
 
 
+def _types_of(rows):
+    return {name: pa.array([row[name] for row in rows]).type for name in rows[0]}
+
+
 def _near_new_year(rng):
     return NEW_YEAR + timedelta(minutes=30 * rng.randint(-8, 8), microseconds=rng.choice([0, 0, 0, 1, -1]))
 
@@ -184,7 +188,11 @@ def _claim_vectors(rng, claims):
 def _saved_models(rng):
     weights = [rng.gauss(0.1, 0.1) for _ in range(64)]
     return pa.table(
-        {"model_id": [5, 2**40, 3, 4], "intercept": [-0.1, -0.1, 0.0, 900.0], "weights": [weights] * 2 + [[0.0] * 64] * 2}
+        {
+            "model_id": [5, 2**40, 3, 4],
+            "intercept": [-0.1, -0.1, 0.0, 900.0],
+            "weights": [weights] * 2 + [[0.0] * 64] * 2,
+        }
     )
 
 
@@ -207,8 +215,7 @@ def _claim_scores(rng):
         for claim_id in [*IDS, 101, 103]
         if rng.random() < chance
     ]
-    types = {"id": pa.int64(), "run_id": pa.int64(), "split": pa.string(), "p_green": pa.float64(), "scored_at": INSTANT}
-    return _table(rng, rows, types, hot=next(row for row in rows if row["p_green"] == 0.5))
+    return _table(rng, rows, _types_of(rows), hot=next(row for row in rows if row["p_green"] == 0.5))
 
 
 def _evaluation_log():
@@ -233,8 +240,7 @@ def _review_queue(rng):
                 "queued_at": _near_new_year(rng),
             }
         )
-    types = {name: pa.array([row[name] for row in rows]).type for name in rows[0]}
-    return _table(rng, rows, types, hot=next(row for row in rows if (row["text"] or "").startswith("x")))
+    return _table(rng, rows, _types_of(rows), hot=next(row for row in rows if (row["text"] or "").startswith("x")))
 
 
 def _queue_files(rng):
@@ -242,7 +248,8 @@ def _queue_files(rng):
 
     def written(**dialect):
         file = io.StringIO()
-        csv.writer(file, **dialect).writerows([n, text, rng.random(), 1e-7, "", "NA"] for n, text in enumerate(ODD_TEXTS))
+        records = [[n, text, rng.random(), 1e-7, "", "NA"] for n, text in enumerate(ODD_TEXTS)]
+        csv.writer(file, **dialect).writerows(records)
         return file.getvalue()
 
     texts = [
@@ -271,9 +278,10 @@ def _judge_replies(rng):
                 "reply_id": reply_id,
                 "doc_id": rng.choice([HOT_ID, rng.choice(IDS[10:120]), rng.choice([*IDS[10:120], 101])]),
                 "replied_at": _near_new_year(rng),
-                "raw_response": rng.choice(NOT_OBJECTS) if rng.random() < 0.15 else reply_text(label, confidence, rationale),
+                "raw_response": (
+                    rng.choice(NOT_OBJECTS) if rng.random() < 0.15 else reply_text(label, confidence, rationale)
+                ),
                 "error": rng.choice([None] * 14 + ["timeout", "", 'status 500: "stopped"\nretry']),
             }
         )
-    types = {name: pa.array([row[name] for row in rows]).type for name in rows[0]}
-    return _table(rng, rows, types, hot=rows[0])
+    return _table(rng, rows, _types_of(rows), hot=rows[0])

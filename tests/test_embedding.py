@@ -11,14 +11,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimsift.models.encoders import HashingEncoder, OnnxSentenceEncoder, SentenceTransformerEncoder
-from claimsift.operators.embedding import embed_text
+from claimsift.models.linear import LinearModel
+from claimsift.operators.classifier import predict_probability
+from claimsift.operators.embedding import embed_text, score_text
 from claimsift.plans.encode import run_encode
-from tests.helpers import hashed_vector, rows_of
+from tests.helpers import assert_same_rows, executed_plan, hashed_vector, rows_of
 from tests.toy_model import write_toy_model
 
 
-def encoder_of(encode):
-    return SimpleNamespace(load=lambda: encode)
+def encoder_of(encode, is_cheap=True):
+    return SimpleNamespace(load=lambda: encode, is_cheap=is_cheap)
 
 
 def numbered_claims(spark, n):
@@ -42,6 +44,19 @@ def test_a_callers_encoder_gets_batches_of_32_with_null_as_empty(spark):
     assert vectors == [[32 if n < 64 else 6, len(str(n or ""))] for n in range(70)]
 
 
+def test_a_costly_encoder_runs_on_every_core_and_only_once(spark):
+    vectors = embed_text(numbered_claims(spark, 80), encoder_of(lambda texts: [[len(texts)]] * len(texts), False))
+    assert [row.embedding for row in vectors.collect()] == [[10]] * 80
+    assert executed_plan(vectors.where("embedding[0] > 0")).count("ArrowEvalPython") == 1
+
+
+def test_scoring_texts_equals_scoring_their_vectors(spark):
+    encoder = encoder_of(lambda texts: [[0.1 * int(text), np.inf if text == "3" else 0.7] for text in texts])
+    claims, model = numbered_claims(spark, 40), LinearModel(-1.0, (0.3, 0.9))
+    by_vector = predict_probability(embed_text(claims, encoder), model).drop("embedding")
+    assert_same_rows(score_text(claims, encoder, model).collect(), by_vector.collect())
+
+
 def test_an_encoder_that_loses_rows_stops_the_job(spark):
     with pytest.raises(PySparkException, match="one row per text"):
         embed_text(numbered_claims(spark, 3), encoder_of(lambda texts: [[1.0]])).collect()
@@ -67,10 +82,13 @@ def test_after_a_stop_only_claims_without_a_vector_are_encoded(spark, tmp_path):
 def test_an_onnx_model_averages_all_tokens_of_texts_longer_than_its_window(spark, tmp_path):
     token_vectors = write_toy_model(tmp_path, ["solar", "wind", "gear"], width=5)
     texts = ["solar wind", "gear " * 100 + "solar unheard-of", "wind", "", None]
-    claims = spark.createDataFrame(enumerate(texts), "id long, text string").coalesce(1)
-    vectors = [row.embedding for row in embed_text(claims, OnnxSentenceEncoder(str(tmp_path), max_tokens=8)).collect()]
-    means = [np.mean([token_vectors.get(w, token_vectors["[UNK]"]) for w in text.split()], axis=0) for text in texts[:3]]
+    claims = spark.createDataFrame(enumerate(texts), "id long, text string")
+    encoder = OnnxSentenceEncoder(str(tmp_path), max_tokens=8)
+    vectors = [vector for *_, vector in rows_of(embed_text(claims, encoder))]
+    unknown = token_vectors["[UNK]"]
+    means = [np.mean([token_vectors.get(word, unknown) for word in text.split()], axis=0) for text in texts[:3]]
     assert np.allclose(vectors, [*means, np.zeros(5), np.zeros(5)], atol=1e-5)
+    assert np.allclose(encoder.load()(texts[:4]), vectors[:4], atol=1e-5)
 
 
 def test_a_sentence_transformer_sees_every_token_in_windows_that_fit(monkeypatch):

@@ -73,7 +73,8 @@ def test_a_log_kept_as_one_file_can_be_read(spark, tmp_path):
 
 def test_a_restart_logs_no_run_twice(spark, awkward_tables, tmp_path):
     history, all_runs, scores, corpus = (
-        read_table(spark, awkward_tables, name) for name in ("evaluation_log", "scoring_runs", "claim_scores", "patent_claims")
+        read_table(spark, awkward_tables, name)
+        for name in ("evaluation_log", "scoring_runs", "claim_scores", "patent_claims")
     )
     for known_runs in (all_runs.where("run_id < 4"), all_runs, all_runs):
         append_metrics_log(history, tmp_path, entry="history")
@@ -83,7 +84,8 @@ def test_a_restart_logs_no_run_twice(spark, awkward_tables, tmp_path):
 
 def test_f1_intervals_agree_with_resampling_the_rows(spark, tables):
     outcomes = defaultdict(list)
-    for run_id, *outcome in sql_rows(tables, f"SELECT run_id, is_green_silver, predicted FROM {LABELLED_SCORES} ORDER BY ALL"):
+    statement = f"SELECT run_id, is_green_silver, predicted FROM {LABELLED_SCORES} ORDER BY ALL"
+    for run_id, *outcome in sql_rows(tables, statement):
         outcomes[run_id].append(outcome)
     rows = rows_of(runs.f1_confidence_intervals(spark, tables))
     assert rows == rows_of(runs.f1_confidence_intervals(spark, tables))

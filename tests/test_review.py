@@ -23,6 +23,7 @@ from claimsift.sources.review_csv import read_review_csv, write_review_csv
 from claimsift.sources.tables import read_table
 from tests.helpers import bag, csv_files, executed_plan, rows_of, sql_rows
 
+DECIMAL = re.compile(r"[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?")
 CSV_CHARACTERS = st.sampled_from('",\\\r\n\t #\0\N{BYTE ORDER MARK}a1')
 CELLS = st.lists(st.text(CSV_CHARACTERS, max_size=6) | st.text(), min_size=150, max_size=150)
 FEW_LARGE_EXAMPLES = settings(max_examples=8, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
@@ -50,7 +51,7 @@ def parse_with_python(file_id, text):
     good, broken = [], [] if last == [end] or not records else [(file_id, len(records))]
     for number, cells in enumerate(records[1:], start=1):
         if len(cells) == 6 and re.fullmatch("[0-9]+", cells[0]) and int(cells[0]) < 2**63:
-            scores = [float(c) if re.fullmatch(r"[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?", c) else None for c in cells[2:4]]
+            scores = [float(cell) if DECIMAL.fullmatch(cell) else None for cell in cells[2:4]]
             good.append((file_id, int(cells[0]), cells[1] or None, *scores, cells[4] or None, cells[5] or None))
         else:
             broken.append((file_id, number))
@@ -59,7 +60,8 @@ def parse_with_python(file_id, text):
 
 @pytest.mark.parametrize("operator", [top_uncertain, rank_by_uncertainty])
 def test_ties_go_to_the_smaller_id_and_missing_scores_come_last(spark, operator):
-    scores = spark.createDataFrame(enumerate([0.0, 0.25, 0.5, 0.75, 1.0, math.nan, None, 1.5], 1), "id long, p_green double")
+    probabilities = [0.0, 0.25, 0.5, 0.75, 1.0, math.nan, None, 1.5]
+    scores = spark.createDataFrame(enumerate(probabilities, start=1), "id long, p_green double")
     ranked = rows_of(operator(uncertainty(scores)).select("review_rank", "id", "u"))
     assert [row[1:] for row in ranked] == [(3, 1), (2, 0.5), (4, 0.5), (1, 0), (5, 0), (6, None), (7, None), (8, None)]
 
@@ -72,7 +74,8 @@ def test_the_overall_top_k_needs_no_sort(spark):
 def test_uncertainty_quantiles(spark, tables):
     values = pool_uncertainties(tables)
     rows = rows_of(review.uncertainty_quantiles(spark, tables))
-    assert [row[:3] for row in rows] == [(run, pct, len(values[run])) for run in sorted(values) for pct in (10, 50, 90, 95, 99)]
+    expected = [(run_id, percent, len(values[run_id])) for run_id in sorted(values) for percent in (10, 50, 90, 95, 99)]
+    assert [row[:3] for row in rows] == expected
     assert rows == sorted(rows, key=lambda row: (row[0], row[3]))
     for run_id, percent, _, cut in rows:
         assert_near_percentile(cut, values[run_id], percent)
@@ -88,7 +91,7 @@ def test_approximate_review_share(spark, tables):
 
 
 def test_exported_queues_are_one_file_per_run_in_rank_order(spark, awkward_tables, tmp_path):
-    scores, corpus = read_table(spark, awkward_tables, "claim_scores"), read_table(spark, awkward_tables, "patent_claims")
+    scores, corpus = (read_table(spark, awkward_tables, name) for name in ("claim_scores", "patent_claims"))
     export_run_queues(scores, corpus, tmp_path)
     rows = rows_of(export_run_queues(scores.where("run_id <= 2"), corpus, tmp_path))
     assert len(csv_files(tmp_path)) == 2
@@ -129,6 +132,14 @@ def test_any_text_and_score_survive_csv(spark, tmp_path_factory, texts, score):
     assert list(map(tuple, read_review_csv(spark, folder, schema).collect())) == expected
 
 
+def test_a_queue_file_can_be_read_after_a_person_has_edited_it(spark, tmp_path):
+    write_review_csv(spark.createDataFrame([(1, "a\nb", 0.5, 1.0, "", "")], queue_schema()), tmp_path)
+    [path], [[header, cells]] = tmp_path.glob("*.csv"), csv_files(tmp_path)
+    with path.open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, dialect="excel").writerows([header, [*cells[:4], "1", "sure"]])
+    assert rows_of(read_review_csv(spark, tmp_path)) == [(1, "a\nb", 0.5, 1.0, "1", "sure")]
+
+
 def test_a_queue_file_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "queue.csv").write_text("doc_id,text,u,p_green,human_label_is_green,human_notes\n1,a,1,0.5,,\n")
     with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
@@ -161,9 +172,9 @@ def test_broken_records_are_quarantined_with_their_file(spark, tmp_path):
     # The damage is made up for the test.
     texts = ['header\n1,a\n2E+10,a,,,,\n3,"cut\noff', "header\n4,whole,,,,\n"]
     good, _ = import_queue_files(spark.createDataFrame(enumerate(texts), "file_id long, csv_text string"), tmp_path)
-    quarantine = spark.read.parquet(str(tmp_path / "quarantined=true")).select("file_id", "record_no", "defect", "raw_record")
+    quarantine = spark.read.parquet(str(tmp_path / "quarantined=true"))
     assert rows_of(good) == [(1, 4, "whole", None, None, None, None)]
-    assert rows_of(quarantine) == [
+    assert rows_of(quarantine.select("file_id", "record_no", "defect", "raw_record")) == [
         (0, 1, "wrong_cell_count", "1,a"),
         (0, 2, "bad_doc_id", "2E+10,a,,,,"),
         (0, 3, "open_quote", '3,"cut\noff'),

@@ -77,14 +77,17 @@ def test_rows_with_unique_keys_are_split_without_a_shuffle(spark):
     assert "Exchange" not in executed_plan(sampling.three_way_split(claims(spark, 400)))
 
 
-@pytest.mark.parametrize(("n", "sizes"), [(0, [0, 0, 0]), (1, [1, 0, 0]), (5, [4, 0, 1]), (10, [7, 2, 1]), (15, [10, 2, 3])])
+@pytest.mark.parametrize(
+    ("n", "sizes"), [(0, [0, 0, 0]), (1, [1, 0, 0]), (5, [4, 0, 1]), (10, [7, 2, 1]), (15, [10, 2, 3])]
+)
 def test_split_sizes_take_halves_to_even(spark, n, sizes):
     counts = Counter(row.split for row in sampling.three_way_split(claims(spark, n)).collect())
     assert [counts[TRAIN], counts[EVAL], counts[POOL]] == sizes
 
 
 def test_a_key_may_have_several_columns_and_nulls(spark):
-    df = spark.createDataFrame([("a", None), (None, "a"), ("a", "b"), ("a", "b"), (None, None)], "id string, text string")
+    rows = [("a", None), (None, "a"), ("a", "b"), ("a", "b"), (None, None)]
+    df = spark.createDataFrame(rows, "id string, text string")
     for n in range(1, 5):
         drawn = bag(sampling.sample_exact(df, n, key=["id", "text"]))
         assert drawn.total() == n and drawn <= bag(df)
@@ -104,7 +107,8 @@ def test_impossible_draws_are_refused(spark):
 
 
 def test_shuffled_rows_come_in_the_order_of_their_positions(spark):
-    assert [row.row_position for row in sampling.shuffle_rows(claims(spark, 200, hot=100)).collect()] == list(range(300))
+    shuffled = sampling.shuffle_rows(claims(spark, 200, hot=100))
+    assert [row.row_position for row in shuffled.collect()] == list(range(300))
 
 
 def test_positions_within_groups(spark):

@@ -40,7 +40,7 @@ def tied(spark, tied_rows):
 @pytest.fixture
 def hot_left(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(30_000, numPartitions=12).select(key.alias("key"), F.md5(F.col("id").cast("string")).alias("text"))
+    return spark.range(30_000, numPartitions=12).select(key.alias("key"), F.expr("md5(string(id)) AS text"))
 
 
 def test_running_values_equal_those_of_a_full_sort(tied, tied_rows):
@@ -49,7 +49,11 @@ def test_running_values_equal_those_of_a_full_sort(tied, tied_rows):
         ids, values = zip(*(row[2:] for row in group), strict=True)
         expected += zip(ids, range(1, len(ids) + 1), accumulate(values), accumulate(values, min), strict=True)
     by, order, value = ["grp"], ["score", "id"], {"result": F.col("value")}
-    results = row_rank(tied, by, order, "result"), running_sums(tied, by, order, value), running_minima(tied, by, order, value)
+    results = [
+        row_rank(tied, by, order, "result"),
+        running_sums(tied, by, order, value),
+        running_minima(tied, by, order, value),
+    ]
     for position, result in enumerate(results, start=1):
         assert rows_of(result.select("id", "result")) == sorted((row[0], row[position]) for row in expected)
 
@@ -64,7 +68,7 @@ def test_ranking_nothing_gives_nothing(tied):
 
 def test_top_k_is_the_same_on_either_side_of_the_window_limit(spark, tied):
     limited_early = top_k(tied, ["grp"], ["score", "id"], 20, "rank")
-    assert "Partial" in next(line for line in reversed(executed_plan(limited_early).splitlines()) if "GroupLimit" in line)
+    assert "row_number(), 20, Partial" in executed_plan(limited_early)
     with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "10"}):
         assert bag(top_k(tied, ["grp"], ["score", "id"], 20, "rank")) == bag(limited_early)
 

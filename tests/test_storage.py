@@ -82,7 +82,7 @@ def test_a_failed_merge_leaves_the_previous_table(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, lambda df: df.distinct())
     table.merge(spark.range(3))
     with pytest.raises(PySparkException, match="stop"):
-        table.merge(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stop")).alias("id")))
+        table.merge(spark.range(9).selectExpr("if(id < 8, id, raise_error('stop')) AS id"))
     assert ids(table.read()) == [0, 1, 2]
     table.merge(spark.range(2, 4))
     assert ids(table.read()) == [0, 1, 2, 3]

@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from claimsift.schemas import ASSESSMENT_COLUMNS, EVAL, POOL, SHEET_COLUMNS, TRA
 from claimsift.sources.batches import replay
 from claimsift.sources.model_store import newest_model
 from claimsift.sources.tables import read_table, table_path
+from claimsift.sources.working_set import read_working_set
 from claimsift.streaming import corpus, judge, scores
 from claimsift.streaming.runner import StreamTarget, start_batches
 from tests.awkward_tables import reply_text
@@ -78,18 +80,26 @@ def test_class_counts_survive_a_restart(run_with_stops, awkward_tables):
 
 
 def test_the_sample_survives_a_restart_and_equals_a_batch_draw(run_with_stops, stored):
-    result = run_with_stops(lambda claims, target: corpus.sample_arrivals(claims, target, 20), "patent_claims")
+    result = run_with_stops(partial(corpus.sample_arrivals, n_per_class=20), "patent_claims")
     assert bag(result) == bag(sample_distinct(model_inputs(silver_label(stored("patent_claims"))), n_per_class=20))
 
 
-def test_splits_survive_a_restart_and_equal_a_batch_assignment(run_with_stops, stored):
-    result = run_with_stops(corpus.split_arrivals, "patent_claims")
-    assert bag(result) == bag(stable_split(model_inputs(silver_label(stored("patent_claims")))))
+def test_splits_survive_a_restart_and_equal_a_batch_assignment(spark, stored, awkward_tables, tmp_path):
+    claims = replay(spark, table_path(awkward_tables, "patent_claims"))
+    corpus.split_arrivals(claims, StreamTarget(tmp_path)).finish()
+    # Without its commit record the last batch looks like one that crashed after writing, and is run again.
+    records = [path for path in (tmp_path / "progress" / "commits").iterdir() if path.name.lstrip(".").startswith("2")]
+    for path in records:
+        path.unlink()
+    restarted = corpus.split_arrivals(claims, StreamTarget(tmp_path))
+    expected = bag(stable_split(model_inputs(silver_label(stored("patent_claims")))))
+    assert bag(restarted.finish()) == bag(read_working_set(spark, tmp_path / "working_set")) == expected
+    assert records and all(path.exists() for path in records)
 
 
 def test_scores_survive_a_restart(run_with_stops, stored, awkward_tables):
     model, claims = newest_model(stored("saved_models")), stored("patent_claims")
-    result = run_with_stops(lambda vectors, target: scores.score_arrivals(vectors, model, claims, target), "claim_vectors")
+    result = run_with_stops(partial(scores.score_arrivals, model=model, corpus=claims), "claim_vectors")
     assert_matches_sql(result, awkward_tables, streams_sql.STREAM_SCORE_CLAIMS)
 
 
@@ -100,7 +110,7 @@ def test_queues_survive_a_restart(run_with_stops, awkward_tables):
 
 def test_run_metrics_survive_a_restart(run_with_stops, stored, awkward_tables):
     claims = stored("patent_claims")
-    result = run_with_stops(lambda arriving, target: scores.follow_run_metrics(arriving, claims, target), "claim_scores")
+    result = run_with_stops(partial(scores.follow_run_metrics, corpus=claims), "claim_scores")
     assert_matches_sql(result, awkward_tables, streams_sql.STREAM_RUN_METRICS)
 
 
@@ -132,7 +142,8 @@ def test_a_reply_that_is_delivered_late_corrects_the_sheet(spark, stored, tmp_pa
         return [(reply_id, 1, at, reply_text(), None) for reply_id, at in times.items()]
 
     row = (1, "text", 0.5, 1.0, None, None, 1, noon)
-    assert answers_after(review_queue=[row], judge_replies=replies({1: noon - tick, 2: noon + hour + tick})) == [(None,)]
+    just_outside = replies({1: noon - tick, 2: noon + hour + tick})
+    assert answers_after(review_queue=[row], judge_replies=just_outside) == [(None,)]
     assert answers_after(review_queue=[], judge_replies=replies({3: noon + hour})) == [(3,)]
     assert answers_after(review_queue=[row], judge_replies=replies({5: noon, 4: noon})) == [(4,), (4,)]
 

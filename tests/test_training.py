@@ -97,7 +97,8 @@ def test_triage_logs_its_metrics_and_writes_its_queue(spark, awkward_tables, tmp
     [[_, record]], [[header, *queue]] = csv_files(tmp_path / "log"), csv_files(tmp_path / "queue")
     assert record[1:] == ["tuned", *(str(round(float(metric), 4)) for metric in metrics)]
     assert tuple(header) == QUEUE_COLUMNS
-    assert [int(cells[0]) for cells in queue] == [e.id for e, _, _ in scored(terms, hashed_examples(awkward_tables, POOL))[:7]]
+    least_certain = scored(terms, hashed_examples(awkward_tables, POOL))[:7]
+    assert [int(cells[0]) for cells in queue] == [example.id for example, _, _ in least_certain]
 
 
 def test_regularization_sweep(spark, tables):
@@ -127,10 +128,11 @@ def test_learning_curve(spark, tables):
 
 
 def test_a_draw_with_one_label_has_no_quality(examples):
-    lone_green = examples.withColumn(LABEL, (F.col("id") == 100).cast("int")).withColumn("n_copies", F.lit(1).cast("bigint"))
+    lone_green = examples.withColumns({LABEL: (F.col("id") == 100).cast("int"), "n_copies": F.lit(1).cast("bigint")})
     smallest, whole = rows_of(model_selection.quality_by_train_size(lone_green, [1, 100]))
     assert smallest[3:] == (None, None) and None not in whole
-    assert rows_of(model_selection.quality_by_train_size(examples.withColumn(LABEL, F.lit(0)), [50]))[0][3:] == (None, None)
+    [no_green] = rows_of(model_selection.quality_by_train_size(examples.withColumn(LABEL, F.lit(0)), [50]))
+    assert no_green[3:] == (None, None)
 
 
 def test_per_flag_classifiers(spark, tables):

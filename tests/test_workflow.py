@@ -32,7 +32,8 @@ def dry_run_assessment(text):
 
 @pytest.fixture
 def workflow(spark, awkward_tables, tmp_path):
-    return Workflow(spark, table_path(awkward_tables, "patent_claims"), tmp_path / "run", JudgeSettings(unreliable_judge))
+    corpus_path = table_path(awkward_tables, "patent_claims")
+    return Workflow(spark, corpus_path, tmp_path / "run", JudgeSettings(unreliable_judge))
 
 
 def test_run_all_stages(spark, tables):

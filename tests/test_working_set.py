@@ -31,7 +31,8 @@ def saved(working, tmp_path):
 
 @pytest.fixture
 def new_release(spark):
-    return spark.createDataFrame([(1, "x", 0), (1, "x", 0), (2, "y", 0), (4, "a", 1), (4, "a", 1)], "id long, text string, y02a int")
+    rows = [(1, "x", 0), (1, "x", 0), (2, "y", 0), (4, "a", 1), (4, "a", 1)]
+    return spark.createDataFrame(rows, "id long, text string, y02a int")
 
 
 def test_prepare_working_set(spark, tables):
@@ -92,7 +93,7 @@ def test_relabelling_keeps_texts_and_a_second_run_changes_nothing(spark, saved,
 
 
 def test_a_failed_revision_leaves_the_previous_set(spark, saved):
-    failing = read_working_set(spark, saved).withColumn(LABEL, F.when(F.col("id") < 3, 0).otherwise(F.raise_error("stop")))
+    failing = read_working_set(spark, saved).withColumn(LABEL, F.expr("if(id < 3, 0, raise_error('stop'))"))
     with pytest.raises(PySparkException, match="stop"):
         revise_working_set(failing, saved)
     assert bag(read_working_set(spark, saved)) == Counter(ROWS)
