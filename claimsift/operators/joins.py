@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.columns import quoted
 from claimsift.operators.copies import one_per_key
+from claimsift.runtime.session import bucket_bits
 from claimsift.schemas import Key, key_columns
 
 BROADCAST_ROWS = 1_000_000
 
+_AVERAGE_BUCKETS_PER_SALT = 4
+_MIN_ROWS_PER_SALT = 1_000
+
 
 def broadcast_if_small(narrow: DataFrame, n_rows: int) -> DataFrame:
     """Mark a table of keys and numbers for broadcast if ``n_rows``, a bound on its size, allows it."""
@@ -20,10 +24,13 @@ def broadcast_if_small(narrow: DataFrame, n_rows: int) -> DataFrame:
 
 
 def attach_results(df: DataFrame, results: DataFrame, key: Key, how: str = "left") -> DataFrame:
-    """Give each row of ``df`` the other columns of ``results``, which has at most one row per key."""
+    """Give each row of ``df`` the other columns of ``results``, which has at most one row per key.
+
+    With ``how="inner"``, rows without a result are left out.
+    """
     key = key_columns(key)
     added = [name for name in results.columns if name not in key]
-    return df.join(_splittable(results, key), key, how).select(*map(quoted, [*df.columns, *added]))
+    return _salted_join(df, results, key, how).select(*map(quoted, [*df.columns, *added]))
 
 
 def exclude_rows(df: DataFrame, taken: DataFrame, key: Key) -> DataFrame:
@@ -54,14 +61,34 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 
 
 def _filter_by_keys(df: DataFrame, other: DataFrame, key: list[str], how: str) -> DataFrame:
-    keys = broadcast_if_small(_splittable(other.select(*key).distinct(), key), other.count())
-    return df.join(keys, key, how).select(*map(quoted, df.columns))
+    keys = other.select(*key)
+    few = keys.count() <= BROADCAST_ROWS
+    joined = df.join(F.broadcast(keys), key, how) if few else _salted_join(df, keys.distinct(), key, how)
+    return joined.select(*map(quoted, df.columns))
 
 
-def _splittable(right: DataFrame, key: list[str]) -> DataFrame:
-    """Let adaptive execution split a hot key of the left side over many tasks.
+def _salted_join(many: DataFrame, one: DataFrame, key: list[str], how: str) -> DataFrame:
+    """A many-to-one join in which the rows of a hot key go to many tasks, each with a copy of their partner.
 
-    It only does so where both sides come straight from a shuffle, which a side that was just grouped by the join key
-    does not. Passing the key through a function that changes nothing gives that side a shuffle of its own.
+    Keys are hashed into at most 65,536 buckets and counted in one pass over the key columns. Only overfull
+    buckets are salted, so without a hot key this is a plain join.
     """
-    return right.withColumns({name: F.greatest(name, name) for name in key})
+    n_buckets = 2 ** bucket_bits(many.sparkSession)
+    # Equal numbers of different types hash differently, so both sides use the same types.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(many.schema[name].dataType) for name in key))
+    bucket = F.pmod(key_hash, F.lit(n_buckets))
+    sizes = dict(many.groupBy(bucket).count().collect())
+    rows_per_salt = max(_AVERAGE_BUCKETS_PER_SALT * sum(sizes.values()) // n_buckets, _MIN_ROWS_PER_SALT)
+    salts = {number: -(-size // rows_per_salt) for number, size in sizes.items() if size > 2 * rows_per_salt}
+    if not salts:
+        return many.join(one, key, how)
+
+    n_salts = F.coalesce(_look_up(salts, bucket), F.lit(1))
+    # The input partition tells even identical rows apart and, unlike a random number, is the same on a retry.
+    salted = many.withColumn("_salt", F.spark_partition_id() % n_salts)
+    repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+
+
+def _look_up(values: dict[int, int], key: Column) -> Column:
+    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), key.cast("int"))

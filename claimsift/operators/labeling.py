@@ -79,7 +79,7 @@ def applicant_class_counts(corpus: DataFrame, prefix: str = FLAG_PREFIX) -> Data
         F.count("*").alias("n_claims"), F.sum(LABEL).alias("n_green")
     )
     # One row per calendar year, whatever the size of the corpus.
-    years = claims.groupBy(F.col("pub_year").alias("year")).agg(F.sum(LABEL).alias("green_in_year"))
+    years = groups.groupBy(F.col("pub_year").alias("year")).agg(F.sum("n_green").alias("green_in_year"))
     return groups.join(F.broadcast(years), F.col("pub_year").eqNullSafe(F.col("year"))).select(
         *groups.columns,
         share(F.col("n_green"), F.col("n_claims")).alias("green_share"),

@@ -11,23 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from claimsift.functions.columns import as_column, quoted
-from claimsift.runtime.session import shuffle_partitions
+from claimsift.runtime.session import bucket_bits
 
 type SortKeys = Sequence[Column | str]
 
-SLICES_PER_PARTITION = 16
-MAX_SLICE_BITS = 16
-
-
-def slice_bits(spark: SparkSession) -> int:
-    """An order is cut into 2 to the power of this many slices: enough for hashing to spread them evenly."""
-    return min((SLICES_PER_PARTITION * shuffle_partitions(spark) - 1).bit_length(), MAX_SLICE_BITS)
-
 
 def order_slices(df: DataFrame, keys: SortKeys) -> Column:
     """A slice number that never falls along ``keys`` and cuts ``df`` into slices of similar size.
@@ -35,7 +27,7 @@ def order_slices(df: DataFrame, keys: SortKeys) -> Column:
     The boundaries are a random choice of at most 65,536 distinct keys, found in one pass. The expression is valid for
     any table with the same columns, so ``df`` may be a cheaper stand-in, such as the input before a join.
     """
-    bits = slice_bits(df.sparkSession)
+    bits = bucket_bits(df.sparkSession)
     fields = [as_column(key).alias(f"key{index}") for index, key in enumerate(keys)]
     values = df.select(*fields)
     lot = F.xxhash64(*values.columns)

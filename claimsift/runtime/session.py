@@ -31,6 +31,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bucket_bits(spark: SparkSession) -> int:
+    """Work is cut into 2 to this power buckets: 16 per shuffle task, so that they spread evenly, and 65,536 at most."""
+    return min((16 * shuffle_partitions(spark) - 1).bit_length(), 16)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``settings`` that the session has no value of its own for, until the block ends."""

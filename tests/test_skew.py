@@ -8,16 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsift.operators import joins
-from claimsift.operators.copies import COPY_NO, count_copies, expand_copies, one_per_key
+from claimsift.operators.copies import COPY_NO, count_copies, expand_copies
 from claimsift.operators.ordering import order_slices, row_rank, running_minima, running_sums, top_k
 from tests.helpers import bag, executed_plan, rows_of, session_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-SMALL_PARTITIONS_ARE_SKEWED = NO_BROADCASTS | {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.shuffle.partitions": "40",
-}
+NO_HELP_FROM_SPARK = NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"}
 
 
 def largest_share(df, group):
@@ -86,15 +82,19 @@ def test_counting_and_unfolding_copies_restores_the_table(hot_left):
     assert bag(expand_copies(count_copies(keys, "key")).drop(COPY_NO)) == bag(keys)
 
 
-@pytest.mark.parametrize("join", [joins.attach_results, joins.exclude_rows, joins.restrict_rows])
-def test_a_hot_join_key_is_split_over_tasks(spark, hot_left, monkeypatch, join):
-    right = one_per_key(spark.range(0, 30_000, 2).select((F.col("id") + 0).alias("key"), F.lit(1).alias("n")), "key")
-    by_broadcast = bag(join(hot_left, right, "key"))
+@pytest.mark.parametrize(
+    ("join", "how", "first_key"),
+    [(joins.attach_results, "left", 0), (joins.restrict_rows, "left_semi", 0), (joins.exclude_rows, "left_anti", 1)],
+)
+def test_a_hot_join_key_is_split_over_tasks(spark, hot_left, monkeypatch, join, how, first_key):
+    right = spark.range(first_key, 30_000, 2).select(F.col("id").cast("int").alias("key"), "id")
+    expected = bag(hot_left.join(right, "key", how))
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
-    with session_settings(spark, SMALL_PARTITIONS_ARE_SKEWED):
-        by_shuffle = join(hot_left, right, "key")
-        assert "skew=true" in executed_plan(by_shuffle)
-        assert bag(by_shuffle) == by_broadcast
+    with session_settings(spark, NO_HELP_FROM_SPARK):
+        salted = join(hot_left, right, "key")
+        assert bag(salted) == expected
+        assert largest_share(hot_left.join(right, "key", how), F.spark_partition_id()) > 0.33
+        assert largest_share(salted, F.spark_partition_id()) < 0.2
 
 
 @pytest.mark.parametrize("limit", [3, 4])
