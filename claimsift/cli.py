@@ -22,7 +22,7 @@ from claimsift.plans.workflow import STAGES, Workflow
 from claimsift.queries import corpus, judging, review, runs, sampling, streams, training, vectors, working_set
 from claimsift.runtime.session import start_session
 from claimsift.schemas import FLAG_PREFIX, QUEUE_SIZE, SEED, VECTOR_WIDTH
-from claimsift.sources.corpus import read_corpus
+from claimsift.sources.corpus import CORPUS_FORMATS, read_corpus
 from claimsift.sources.tables import write_table
 
 type Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -68,8 +68,18 @@ def _judge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all stages, or one, in a folder from which a stopped run can be continued."""
-    settings = _judge_settings(args), _prepare_settings(args), _triage_settings(args)
-    Workflow(spark, args.corpus, args.output, *settings, args.source_split or None, args.log).run(args.stage)
+    workflow = Workflow(
+        spark,
+        args.corpus,
+        args.output,
+        judge=_judge_settings(args),
+        prepare=_prepare_settings(args),
+        triage=_triage_settings(args),
+        source_split=args.source_split or None,
+        corpus_format=args.format,
+        log_path=args.log,
+    )
+    workflow.run(args.stage)
 
 
 def _encode(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,7 +107,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _corpus(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_corpus(spark, args.corpus, args.source_split or None)
+    return read_corpus(spark, args.corpus, args.source_split or None, args.format)
 
 
 def _prepare_settings(args: argparse.Namespace) -> PrepareSettings:
@@ -132,7 +142,8 @@ def _encoder(spec: str) -> TextEncoder:
 
 
 def _corpus_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--corpus", required=True, help="Parquet table, or a folder with one folder per source split")
+    parser.add_argument("--corpus", required=True, help="a table, or a folder with files or folders per source split")
+    parser.add_argument("--format", choices=CORPUS_FORMATS, default="parquet", help="default: %(default)s")
     parser.add_argument("--source-split", default="train", help="empty for all (default: '%(default)s')")
 
 

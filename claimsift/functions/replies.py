@@ -39,7 +39,7 @@ REPLY_SCHEMA = json.dumps(
 )
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEALED_REPLY = f"array<struct<{', '.join(f'{name}: variant' for name in ASSESSMENT_COLUMNS)}, seal: bigint>>"
+_SEALED_REPLY = f"array<struct<{', '.join(f'{name}: variant' for name in ASSESSMENT_COLUMNS)}, seal: string>>"
 
 
 def reply_fields(raw: Column) -> Column:
@@ -48,8 +48,8 @@ def reply_fields(raw: Column) -> Column:
     Spark's JSON reader stops after the first value and ignores the rest. So the reply is put in an array, followed
     by a seal that it cannot forge (its own hash), and only counts if the seal comes out as the very next element.
     """
-    seal = F.xxhash64(raw)
-    sealed = F.concat(F.lit("["), raw, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    seal = F.xxhash64(raw).cast("string")
+    sealed = F.concat(F.lit("["), raw, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     parsed_once = F.array(F.from_json(sealed, _SEALED_REPLY, _STRICT_JSON))
     return F.transform(parsed_once, lambda items: F.when(F.get(items, 1)["seal"] == seal, F.get(items, 0)))[0]
 

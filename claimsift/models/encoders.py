@@ -30,6 +30,10 @@ class TextEncoder(Protocol):
         """Return a function that maps n texts to a matrix of n rows, each of which depends on its own text only."""
 
 
+def is_costly(encoder: TextEncoder) -> bool:
+    return not getattr(encoder, "is_cheap", False)
+
+
 @dataclass(frozen=True)
 class HashingEncoder:
     """A bag of words that needs no model files.

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.vectors import is_usable, sigmoid, vector_defect
-from claimsift.models.encoders import EncodeBatch, TextEncoder
+from claimsift.models.encoders import EncodeBatch, TextEncoder, is_costly
 from claimsift.models.linear import LinearModel
 from claimsift.operators.copies import count_copies, one_per_key
 from claimsift.operators.joins import broadcast_if_small
@@ -63,7 +63,7 @@ def vector_examples(working: DataFrame, vectors: DataFrame, width: int = VECTOR_
 
 def _spread_for(encoder: TextEncoder, df: DataFrame) -> DataFrame:
     """Spark sizes tasks by bytes, which would leave hours of a neural model's work on a few cores."""
-    return df if getattr(encoder, "is_cheap", False) else df.repartition(shuffle_partitions(df.sparkSession))
+    return df.repartition(shuffle_partitions(df.sparkSession)) if is_costly(encoder) else df
 
 
 def _encoded(

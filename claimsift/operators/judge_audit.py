@@ -41,14 +41,12 @@ def failures_by_queue(queue: DataFrame, replies: DataFrame) -> DataFrame:
 
 def check_citations(replies: DataFrame, corpus: DataFrame) -> DataFrame:
     """Per valid reply about a corpus claim: how many phrases its rationale quotes, and how many are in the claim."""
-    quoting = valid_replies(one_per_key(replies, "reply_id")).select(
-        "reply_id", "doc_id", quoted_phrases(comparable(F.col("llm_rationale"))).alias("quotes")
-    )
     claims = fetch_rows(corpus.select(F.col("id").alias("doc_id"), "text"), replies, "doc_id")
     claims = claims.withColumn("text", comparable(F.coalesce("text", F.lit(""))))
     found = F.filter("quotes", lambda quote: F.contains("text", quote))
     return (
-        attach_results(quoting, claims, "doc_id", "inner")
+        valid_replies(attach_results(one_per_key(replies, "reply_id"), claims, "doc_id", "inner"))
+        .withColumn("quotes", quoted_phrases(comparable(F.col("llm_rationale"))))
         .select("reply_id", "doc_id", F.size("quotes").alias("n_quotes"), F.size(found).alias("n_found"))
         .withColumn("cites_claim", F.col("n_found") > 0)
     )

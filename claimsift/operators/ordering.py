@@ -53,6 +53,14 @@ def running_minima(df: DataFrame, by: Sequence[str], order: SortKeys, values: Ma
     return _running(df, by, order, values, None, F.min, F.least)
 
 
+def previous_values(df: DataFrame, by: Sequence[str], order: SortKeys, value: Column, out: str) -> DataFrame:
+    """Add ``value`` as it is on the group's row just before this one, or null on its first row."""
+    # The row just before is the greatest of all earlier ones.
+    placed = F.struct(F.struct(*order).alias("place"), value.alias("value"))
+    scanned = _running(df, by, order, {out: placed}, None, F.max, F.greatest, last_row=-1)
+    return scanned.withColumn(out, F.col(out)["value"])
+
+
 def row_rank(df: DataFrame, by: Sequence[str], order: SortKeys, out: str, slices: Column | None = None) -> DataFrame:
     """Number each group's rows from 1 without gaps."""
     return running_sums(df, by, order, {out: F.lit(1)}, slices)
@@ -78,7 +86,9 @@ def _running(
     slices: Column | None,
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
+    last_row: int = Window.currentRow,
 ) -> DataFrame:
+    """``aggregate`` within each slice, and ``combine`` that with the aggregate of the group's earlier slices."""
     sliced = df.withColumn("_slice", order_slices(df, [*by, *order]) if slices is None else slices)
     piece = [*by, "_slice"]
 
@@ -96,7 +106,7 @@ def _running(
         .where(F.col("_n_earlier") > 0)
     )
 
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
     own = F.struct(*(aggregate(value).over(so_far).alias(name) for name, value in values.items()))
     joined = sliced.withColumn("_own", own).join(F.broadcast(carried), F.struct(*piece) == F.col("_piece"), "left")
     results = [combine(F.col("_own")[name], F.col("_earlier")[name]).alias(name) for name in values]

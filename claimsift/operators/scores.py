@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from claimsift.functions.scores import is_probability, predicted_label
 from claimsift.operators.copies import last_per_key, one_per_key
 from claimsift.operators.joins import broadcast_if_small
+from claimsift.operators.ordering import previous_values
+
+MAX_RUNS_PER_WINDOW = 10_000
 
 # Sketches of 2**16 registers have a standard error of 0.4 percent.
 _SKETCH_BITS = 16
@@ -25,19 +28,19 @@ def latest_scores(scores: DataFrame) -> DataFrame:
 
 def prediction_flips(scores: DataFrame) -> DataFrame:
     """The scores whose predicted label differs from that of the same claim's score just before."""
-    # With repeats gone, a claim has at most one row per run, so no window grows with the data.
-    history = Window.partitionBy("id").orderBy("scored_at", "run_id")
-    return (
-        usable_scores(scores)
-        .select(
-            "id",
-            "run_id",
-            "p_green",
-            predicted_label().alias("predicted"),
-            F.lag("run_id").over(history).alias("previous_run_id"),
-            F.lag("p_green").over(history).alias("previous_p_green"),
-        )
-        .where(F.col("predicted") != predicted_label("previous_p_green"))
+    usable, order, score = usable_scores(scores), ["scored_at", "run_id"], F.struct("run_id", "p_green")
+    # With repeats gone, a claim has at most one row per run. So while runs are few, a plain window is safe.
+    if scores.select("run_id").distinct().count() <= MAX_RUNS_PER_WINDOW:
+        paired = usable.withColumn("previous", F.lag(score).over(Window.partitionBy("id").orderBy(*order)))
+    else:
+        paired = previous_values(usable, ["id"], order, score, "previous")
+    return paired.where(predicted_label() != predicted_label("previous.p_green")).select(
+        "id",
+        "run_id",
+        "p_green",
+        predicted_label().alias("predicted"),
+        F.col("previous.run_id").alias("previous_run_id"),
+        F.col("previous.p_green").alias("previous_p_green"),
     )
 
 

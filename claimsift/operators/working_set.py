@@ -74,7 +74,7 @@ def relabel(working: DataFrame, corpus: DataFrame, prefix: str = FLAG_PREFIX) ->
 
 def undrawn_claims(working: DataFrame, corpus: DataFrame, prefix: str = FLAG_PREFIX) -> DataFrame:
     """The rows of ``corpus`` whose id is in no split of ``working``, as pool rows with the working set's columns."""
-    candidates = tag_split(silver_label(corpus, prefix), POOL).to(working.schema)
+    candidates = tag_split(silver_label(corpus, prefix), POOL).to(working.schema.toNullable())
     return exclude_rows(candidates, working, "id")
 
 

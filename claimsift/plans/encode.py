@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from claimsift.models.encoders import TextEncoder
+from claimsift.models.encoders import TextEncoder, is_costly
 from claimsift.operators.classifier import fit_classifier, with_decision
 from claimsift.operators.copies import one_per_key
 from claimsift.operators.embedding import BATCH_SIZE, embed_text, score_text
@@ -15,7 +15,9 @@ from claimsift.schemas import FLAG_PREFIX, LABEL, TRAIN, require_columns
 from claimsift.sources.batches import in_waves
 from claimsift.sources.tables import read_or_empty, write_table
 
-CLAIMS_PER_CORE_AND_SAVE = 500_000
+# Claims that a core encodes between two saves.
+_COSTLY_WAVE = 50_000
+_CHEAP_WAVE = 10_000_000
 
 
 def run_encode(
@@ -27,8 +29,8 @@ def run_encode(
 ) -> DataFrame:
     """Encode each claim that the table at ``vectors_path`` lacks, and return the whole table of id and vector.
 
-    Vectors are saved after about every ``save_every`` claims, by default half a million per core, so a run that
-    stops can be started again for the rest. Use one table per encoder.
+    Vectors are saved after about every ``save_every`` claims, by default a number that grows with the cluster, so a
+    run that stops can be started again for the rest. Use one table per encoder.
     """
     spark = corpus.sparkSession
     claims = one_per_key(require_columns(corpus, ["id", "text"], "the corpus").select("id", "text"), "id")
@@ -38,7 +40,8 @@ def run_encode(
 
     schema = vectors_of(claims).schema
     pending = claims.join(read_or_empty(spark, vectors_path, schema), "id", "left_anti")
-    for wave in in_waves(pending, save_every or CLAIMS_PER_CORE_AND_SAVE * spark.sparkContext.defaultParallelism):
+    per_core = _COSTLY_WAVE if is_costly(encoder) else _CHEAP_WAVE
+    for wave in in_waves(pending, save_every or per_core * spark.sparkContext.defaultParallelism):
         vectors_of(wave).write.mode("append").parquet(str(vectors_path))
     return read_or_empty(spark, vectors_path, schema)
 

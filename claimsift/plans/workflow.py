@@ -45,6 +45,7 @@ class Workflow:
     prepare: PrepareSettings = DEFAULT_PREPARATION
     triage: TriageSettings = DEFAULT_TRIAGE
     source_split: str | None = "train"
+    corpus_format: str = "parquet"
     log_path: PathLike | None = None
 
     def run(self, stage: str | None = None) -> list[str]:
@@ -77,7 +78,7 @@ class Workflow:
         return others.unionByName(tag_split(pool_outcomes, POOL), allowMissingColumns=True)
 
     def _prepare(self) -> None:
-        corpus = read_corpus(self.spark, self.corpus_path, self.source_split)
+        corpus = read_corpus(self.spark, self.corpus_path, self.source_split, self.corpus_format)
         run_prepare(corpus, self._path("working_set"), self.prepare)
 
     def _triage(self) -> None:

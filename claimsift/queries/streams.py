@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.functions.flags import flag_columns
+from claimsift.runtime.locations import Location
+from claimsift.runtime.session import shuffle_partitions
 from claimsift.runtime.workspace import scratch_folder
 from claimsift.schemas import ASSESSMENT_COLUMNS, LABEL
 from claimsift.sources.batches import replay
@@ -15,6 +17,8 @@ from claimsift.streaming.judge import follow_judge_health, follow_review_sheet
 from claimsift.streaming.runner import StreamTarget
 from claimsift.streaming.scores import follow_run_metrics, follow_top_uncertain, score_arrivals
 
+_INPUT_BYTES_PER_STATE_PARTITION = 2**20
+
 
 def stream_silver_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Label claims as they arrive, keeping a stored table with each claim once."""
@@ -50,13 +54,14 @@ def stream_top_uncertain(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_run_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Follow each run's precision, recall and F1 while its eval scores arrive."""
-    corpus = read_table(spark, tables, "patent_claims")
-    return follow_run_metrics(_arriving(spark, tables, "claim_scores"), corpus, _target(spark)).finish()
+    corpus, target = read_table(spark, tables, "patent_claims"), _target_with_state(spark, tables, "claim_scores")
+    return follow_run_metrics(_arriving(spark, tables, "claim_scores"), corpus, target).finish()
 
 
 def stream_judge_health(spark: SparkSession, tables: str) -> DataFrame:
     """Watch the judge's replies hour by hour, and flag hours in which nothing usable came back."""
-    return follow_judge_health(_arriving(spark, tables, "judge_replies"), _target(spark)).finish()
+    target = _target_with_state(spark, tables, "judge_replies")
+    return follow_judge_health(_arriving(spark, tables, "judge_replies"), target).finish()
 
 
 def stream_review_sheet(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,3 +82,9 @@ def _arriving_claims(spark: SparkSession, tables: str, *columns: str) -> DataFra
 
 def _target(spark: SparkSession) -> StreamTarget:
     return StreamTarget(scratch_folder(spark, "stream"))
+
+
+def _target_with_state(spark: SparkSession, tables: str, name: str) -> StreamTarget:
+    """A target with as many partitions of state as the table ``name`` needs, since even empty ones take time."""
+    needed = 2 + Location(spark, table_path(tables, name)).size() // _INPUT_BYTES_PER_STATE_PARTITION
+    return StreamTarget(scratch_folder(spark, "stream"), partitions=min(needed, shuffle_partitions(spark)))

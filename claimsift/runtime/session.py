@@ -37,13 +37,21 @@ def bucket_bits(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that the session has no value of its own for, until the block ends."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` until the block ends."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` for which the session has no value of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}

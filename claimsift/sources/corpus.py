@@ -2,37 +2,50 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.runtime.locations import Location, PathLike
 from claimsift.schemas import require_columns
+from claimsift.sources.review_csv import CSV_READING, CSV_WRITING
 from claimsift.sources.tables import replacing
 
 SOURCE_SPLIT = "source_split"
+CORPUS_FORMATS = ("parquet", "orc", "json", "csv")
 
 
 def stage_corpus(corpus: DataFrame, root: PathLike, format: str = "parquet") -> None:
     """Write all columns to one folder per source split, in place of earlier output."""
     require_columns(corpus, ["id", "text", SOURCE_SPLIT], "the corpus")
-    replacing(corpus, root).partitionBy(SOURCE_SPLIT).format(format).save(str(root))
+    options = CSV_WRITING if format == "csv" else {}
+    replacing(corpus, root).partitionBy(SOURCE_SPLIT).format(format).save(str(root), **options)
 
 
 def read_corpus(spark: SparkSession, root: PathLike, split: str | None = "train", format: str = "parquet") -> DataFrame:
     """All columns of one source split, or of the whole corpus if ``split`` is ``None``.
 
-    ``root`` has a folder per split, named ``source_split=<split>`` or just ``<split>``, of which only that one is
-    opened. Or it is a single table with a ``source_split`` column. Stops if the split, ``id`` or ``text`` is missing.
+    If ``root`` has folders or files named after the split, such as ``source_split=train``, ``train`` or
+    ``train-00000.parquet``, only those are opened. Otherwise it must be a table with a ``source_split`` column.
+    Stops if the split, ``id`` or ``text`` is missing.
     """
-    reader = spark.read.format(format)
-    folders = [name for name in Location(spark, root).children() if name in (split, f"{SOURCE_SPLIT}={split}")]
+    # The flag columns are not known in advance, so text formats cost one more pass to find their types.
+    options = CSV_READING | {"inferSchema": "true"} if format == "csv" else {}
+    reader = spark.read.format(format).options(**options)
     if split is None:
         corpus = reader.load(str(root))
-    elif folders:
-        corpus = reader.load(f"{root}/{folders[0]}").withColumn(SOURCE_SPLIT, F.lit(split))
+    elif paths := _paths_named_after(split, Location(spark, root)):
+        corpus = reader.load(paths).withColumn(SOURCE_SPLIT, F.lit(split))
     else:
-        corpus = require_columns(reader.load(str(root)), [SOURCE_SPLIT], "the corpus")
-        corpus = corpus.where(F.col(SOURCE_SPLIT) == split)
+        corpus = reader.load(str(root))
+        in_split = F.col(SOURCE_SPLIT) == split if SOURCE_SPLIT in corpus.columns else F.lit(False)
+        corpus = corpus.where(in_split)
         if corpus.isEmpty():
             raise ValueError(f"the corpus at {root} has no split {split!r}")
     return require_columns(corpus, ["id", "text"], "the corpus")
+
+
+def _paths_named_after(split: str, root: Location) -> list[str]:
+    pattern = re.compile(rf"{SOURCE_SPLIT}={re.escape(split)}|{re.escape(split)}(-\d.*|\..+)?")
+    return [f"{root}/{name}" for name in root.children() if pattern.fullmatch(name)]

@@ -12,7 +12,7 @@ from claimsift.functions.columns import as_column
 from claimsift.functions.scores import least_certain_first
 from claimsift.operators.copies import COPY_NO, count_copies, expand_copies
 from claimsift.runtime.locations import PathLike
-from claimsift.runtime.session import default_settings, shuffle_partitions
+from claimsift.runtime.session import session_settings, shuffle_partitions, unless_set
 from claimsift.schemas import queue_schema
 from claimsift.sources.tables import replacing
 
@@ -69,7 +69,7 @@ def read_review_csv(
     declared = StructType([StructField(per, LongType()), *schema]) if per else schema
     # Spark would otherwise start a task for listing each of these one-file folders.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
-    with default_settings(spark, listing):
+    with session_settings(spark, unless_set(spark, listing)):
         return spark.read.schema(declared).options(**CSV_READING).csv(str(path)).select(*declared.names)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -26,8 +27,10 @@ def label_arrivals(claims: DataFrame, target: StreamTarget, prefix: str = FLAG_P
 def count_arrivals(claims: DataFrame, target: StreamTarget, prefix: str = FLAG_PREFIX) -> RunningJob:
     """Keep the table ``counts`` of delivered rows per source split, publication month and label."""
     table = VersionedTable(claims.sparkSession, target.path("counts"))
-    counts = monthly_class_counts(claims, prefix)
-    return RunningJob(start_batches(counts, target, table.replace, "complete"), table.read)
+    # The state is a few counters per month at any size of corpus, and each partition of it costs a file per batch.
+    few_partitions = replace(target, partitions=target.partitions or 2)
+    query = start_batches(monthly_class_counts(claims, prefix), few_partitions, table.replace, "complete")
+    return RunningJob(query, table.read)
 
 
 def sample_arrivals(

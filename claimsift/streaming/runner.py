@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimsift.runtime.locations import PathLike
-from claimsift.runtime.session import default_settings
+from claimsift.runtime.session import session_settings, unless_set
 from claimsift.sources.versioned import VersionedTable
 
 # State with one entry per claim or reply outgrows the heap, so it goes to disk unless the session says otherwise.
@@ -27,10 +27,13 @@ class StreamTarget:
     """Where a job keeps its progress and output, and how often it looks for input.
 
     Without an ``interval`` such as ``"1 minute"``, the job works through what has arrived and then stops.
+    ``partitions`` is the number of tasks for its shuffles and state, by default the session's. For a job with state
+    it is fixed at the first start.
     """
 
     folder: PathLike
     interval: str | None = None
+    partitions: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -61,7 +64,11 @@ def start_batches(
     large_state: bool = False,
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and its number. After a failure it gets the last batch again."""
-    with default_settings(stream.sparkSession, _STATE_ON_DISK if large_state else {}):
+    settings = unless_set(stream.sparkSession, _STATE_ON_DISK) if large_state else {}
+    if target.partitions:
+        settings["spark.sql.shuffle.partitions"] = str(target.partitions)
+    # A stream copies the session's settings when it starts.
+    with session_settings(stream.sparkSession, settings):
         return target.writer(stream).outputMode(output_mode).foreachBatch(handle).start()
 
 

@@ -12,7 +12,9 @@ from tests.awkward_tables import write_awkward_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
+        # Tiny tables never run long enough to repay the optimising compiler or a concurrent collector.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

@@ -5,7 +5,6 @@ import hashlib
 import math
 import unicodedata
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime
 from itertools import groupby
 from pathlib import Path
@@ -88,20 +87,6 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name)
-            if value is not None:
-                spark.conf.set(name, value)
-
-
 def hashed_vector(text, width=64):
     vector = np.zeros(width)
     for is_token, characters in groupby((text or "").lower(), lambda c: unicodedata.category(c)[0] in "LN"):

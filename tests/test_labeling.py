@@ -64,6 +64,21 @@ def test_a_split_may_be_a_plainly_named_folder(spark, corpus, tmp_path):
     assert read_corpus(spark, tmp_path).count() == corpus.count()
 
 
+@pytest.mark.parametrize("file_format", ["json", "csv"])
+def test_a_corpus_in_a_text_format_gives_the_same_labels(spark, corpus, tmp_path, file_format):
+    stage_corpus(corpus, tmp_path, file_format)
+    loaded, expected = read_corpus(spark, tmp_path, "train", file_format), corpus.where("source_split = 'train'")
+    labels = [bag(silver_label(df).select("id", "text", "is_green_silver").fillna("")) for df in (loaded, expected)]
+    assert labels[0] == labels[1]
+
+
+def test_a_split_may_be_files_named_after_it(spark, tmp_path):
+    for claim_id, name in enumerate(["train-00000-of-00002", "train-00001-of-00002", "test", "train-extra"]):
+        (tmp_path / f"{name}.json").write_text(f'{{"id": {claim_id}, "text": "a"}}')
+    assert rows_of(read_corpus(spark, tmp_path, "train", "json").select("id")) == [(0,), (1,)]
+    assert rows_of(read_corpus(spark, tmp_path, "test", "json").select("id")) == [(2,)]
+
+
 def test_a_missing_split_or_column_stops_the_load(spark, corpus, tmp_path):
     corpus.drop("text").write.partitionBy("source_split").parquet(str(tmp_path / "corpus"))
     with pytest.raises(ValueError, match="no split 'validation'"):

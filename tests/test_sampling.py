@@ -11,8 +11,9 @@ from claimsift.operators import lottery, sampling
 from claimsift.operators.lottery import TICKET, Quota
 from claimsift.queries import sampling as queries
 from claimsift.queries.shared_sql import CLAIMS, LABELLED_ROWS
+from claimsift.runtime.session import session_settings
 from claimsift.schemas import EVAL, LABEL, POOL, TRAIN
-from tests.helpers import bag, executed_plan, session_settings, sql_rows
+from tests.helpers import bag, executed_plan, sql_rows
 
 
 def claims(spark, n, hot=0):

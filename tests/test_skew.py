@@ -7,10 +7,13 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from claimsift.operators import joins
+from claimsift.operators import joins, scores
 from claimsift.operators.copies import COPY_NO, count_copies, expand_copies
 from claimsift.operators.ordering import order_slices, row_rank, running_minima, running_sums, top_k
-from tests.helpers import bag, executed_plan, rows_of, session_settings
+from claimsift.queries.runs import run_prediction_changes
+from claimsift.queries.runs_sql import RUN_PREDICTION_CHANGES
+from claimsift.runtime.session import session_settings
+from tests.helpers import assert_matches_sql, bag, executed_plan, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_HELP_FROM_SPARK = NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"}
@@ -54,6 +57,11 @@ def test_running_values_equal_those_of_a_full_sort(tied, tied_rows):
         assert rows_of(result.select("id", "result")) == sorted((row[0], row[position]) for row in expected)
 
 
+def test_prediction_changes_are_the_same_with_too_many_runs_for_a_window(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(scores, "MAX_RUNS_PER_WINDOW", 2)
+    assert_matches_sql(run_prediction_changes(spark, awkward_tables), awkward_tables, RUN_PREDICTION_CHANGES)
+
+
 def test_slices_cut_through_a_hot_group_of_tied_scores(tied):
     assert largest_share(tied, order_slices(tied, ["grp", "score", "id"])) < 0.08
 

@@ -6,11 +6,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimsift.operators.copies import last_per_key
+from claimsift.runtime.session import session_settings
 from claimsift.runtime.workspace import CHECKPOINT_SETTING, cached, scratch_folder, shared_folder
 from claimsift.sources.batches import in_waves
 from claimsift.sources.tables import write_table
 from claimsift.sources.versioned import KeyedTable, VersionedTable
-from tests.helpers import rows_of, session_settings
+from tests.helpers import rows_of
 
 
 def ids(df):

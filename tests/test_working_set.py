@@ -10,10 +10,11 @@ from claimsift.operators.working_set import label_counts, split_counts, split_la
 from claimsift.plans.prepare import PrepareSettings, run_extend_pool, run_prepare, run_relabel
 from claimsift.queries.shared_sql import LABELLED_ROWS
 from claimsift.queries.working_set import prepare_working_set
+from claimsift.runtime.session import session_settings
 from claimsift.schemas import EVAL, LABEL, POOL, TRAIN
 from claimsift.sources.tables import read_table
 from claimsift.sources.working_set import read_working_set, revise_working_set, write_working_set
-from tests.helpers import bag, executed_plan, file_contents, rows_of, session_settings, sql_rows
+from tests.helpers import bag, executed_plan, file_contents, rows_of, sql_rows
 
 ROWS = [(1, "a", 1, TRAIN), (1, "a", 1, TRAIN), (1, "a", 1, EVAL), (2, "", 0, TRAIN), (3, None, 1, POOL)]
 
