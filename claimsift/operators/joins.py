@@ -14,6 +14,9 @@ from claimsift.schemas import Key, key_columns
 
 BROADCAST_ROWS = 1_000_000
 
+# A bitmap of keys has at most 2 to this power bits: about four million rows of 64.
+BITMAP_BITS = 28
+
 _AVERAGE_BUCKETS_PER_SALT = 4
 _MIN_ROWS_PER_SALT = 1_000
 
@@ -46,13 +49,28 @@ def restrict_rows(df: DataFrame, wanted: DataFrame, key: Key) -> DataFrame:
 def fetch_rows(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """One row of ``table`` for each key in ``wanted`` that it has.
 
-    The scan skips what lies outside the range of the keys, and if they are few, only their rows are shuffled.
+    The scan skips what lies outside the range of the keys, and few rows but theirs are shuffled.
     """
     n_rows, lowest, highest = wanted.agg(F.count("*"), F.min(key), F.max(key)).first()
     in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
     if n_rows <= BROADCAST_ROWS:
         return one_per_key(in_range.join(F.broadcast(wanted.select(key)), key, "left_semi"), key)
-    return one_per_key(in_range, key).join(wanted.select(key).distinct(), key, "left_semi")
+    candidates = one_per_key(likely_matches(in_range, wanted, key, n_rows), key)
+    return candidates.join(wanted.select(key).distinct(), key, "left_semi")
+
+
+def likely_matches(df: DataFrame, wanted: DataFrame, key: Key, n_wanted: int) -> DataFrame:
+    """All rows of ``df`` whose key is among the ``n_wanted`` of ``wanted``, and some others, without shuffling ``df``.
+
+    This thins a wide table before an exact join with keys that are too many to broadcast. What is broadcast instead
+    is a bitmap of their hashes, of fixed size. If it would be too full to help, ``df`` is returned as it is.
+    """
+    if n_wanted > 2**BITMAP_BITS:
+        return df
+    position = F.pmod(_key_hash(df, key_columns(key)), F.lit(2**BITMAP_BITS)).cast("int")
+    word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), position % 64)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return df.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:
@@ -74,21 +92,21 @@ def _salted_join(many: DataFrame, one: DataFrame, key: list[str], how: str) -> D
     buckets are salted, so without a hot key this is a plain join.
     """
     n_buckets = 2 ** bucket_bits(many.sparkSession)
-    # Equal numbers of different types hash differently, so both sides use the same types.
-    key_hash = F.xxhash64(*(F.col(name).try_cast(many.schema[name].dataType) for name in key))
-    bucket = F.pmod(key_hash, F.lit(n_buckets))
+    bucket = F.pmod(_key_hash(many, key), F.lit(n_buckets)).cast("int")
     sizes = dict(many.groupBy(bucket).count().collect())
     rows_per_salt = max(_AVERAGE_BUCKETS_PER_SALT * sum(sizes.values()) // n_buckets, _MIN_ROWS_PER_SALT)
     salts = {number: -(-size // rows_per_salt) for number, size in sizes.items() if size > 2 * rows_per_salt}
     if not salts:
         return many.join(one, key, how)
 
-    n_salts = F.coalesce(_look_up(salts, bucket), F.lit(1))
+    salts_by_bucket = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+    n_salts = F.coalesce(F.try_element_at(salts_by_bucket, bucket), F.lit(1))
     # The input partition tells even identical rows apart and, unlike a random number, is the same on a retry.
     salted = many.withColumn("_salt", F.spark_partition_id() % n_salts)
     repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
-def _look_up(values: dict[int, int], key: Column) -> Column:
-    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), key.cast("int"))
+def _key_hash(df: DataFrame, key: list[str]) -> Column:
+    """A hash for both sides of a join. Equal numbers of different types hash differently, so it uses ``df``'s types."""
+    return F.xxhash64(*(F.col(quoted(name)).try_cast(df.schema[name].dataType) for name in key))

@@ -2,7 +2,7 @@
 
 Every row holds a ticket: a hash of the seed, its key and its number among its copies. "Draw n rows" means "keep the
 n smallest tickets", and all that takes is the value of the n-th smallest. That is found on the key columns alone.
-The rows themselves then pass a plain filter, so a table with unique keys is never shuffled.
+The rows themselves then pass a plain filter, so a table with unique keys is never shuffled as a whole.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from claimsift.functions.columns import quoted
 from claimsift.functions.draws import random_bits
 from claimsift.operators.copies import COPY_NO, N_COPIES, count_copies, expand_copies
-from claimsift.operators.joins import BROADCAST_ROWS
+from claimsift.operators.joins import likely_matches
 from claimsift.runtime.workspace import cached, checkpoint
 from claimsift.schemas import Key, key_columns
 
@@ -29,6 +29,7 @@ WHOLE_TABLE = 0
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _BAND_SIGMAS = 10
+_LARGE_SHARE = 0.5
 
 
 class Quota(NamedTuple):
@@ -69,16 +70,15 @@ class Lottery:
     def draw(self, quotas: Sequence[Quota]) -> DataFrame:
         """The rows that fill the quotas."""
         drawn = reduce(operator.or_, self.winners(quotas))
-        if sum(quota.n for quota in quotas) > BROADCAST_ROWS:
+        n_drawn = sum(quota.n for quota in quotas)
+        if n_drawn > _LARGE_SHARE * sum(self._sizes.values()):
             return self.tickets().where(drawn).drop(TICKET)
         if self._most_copies == 1:
-            # Left as they are, the few drawn rows would be strewn over all the partitions of the input.
+            # Left as they are, the drawn rows would be strewn thinly over all the partitions of the input.
             return self.tickets().where(drawn).drop(TICKET).hint("rebalance")
-        # Numbering copies takes a shuffle. For a small draw, only rows with a winning key need to go through it.
-        key_hash = F.xxhash64(*map(quoted, self._key))
-        winning = checkpoint(self._unfold(self._counted).where(drawn).select(key_hash.alias("_winner")))
-        rows = self._df.join(F.broadcast(winning), key_hash == F.col("_winner"), "left_semi")
-        return self._with_tickets(rows).where(drawn).drop(TICKET)
+        # Numbering copies takes a shuffle, which only rows with a winning key need to go through.
+        winning = checkpoint(self._unfold(self._counted).where(drawn).select(*map(quoted, self._key)))
+        return self._with_tickets(likely_matches(self._df, winning, self._key, n_drawn)).where(drawn).drop(TICKET)
 
     def _with_tickets(self, rows: DataFrame) -> DataFrame:
         if self._most_copies == 1:

@@ -15,7 +15,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: PathLike) -> None:
         self.spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from claimsift.operators import lottery, sampling
+from claimsift.operators import joins, lottery, sampling
 from claimsift.operators.lottery import TICKET, Quota
 from claimsift.queries import sampling as queries
 from claimsift.queries.shared_sql import CLAIMS, LABELLED_ROWS
@@ -65,12 +65,13 @@ def test_only_the_seed_decides(spark, operator):
     assert bag(operator(df, seed=43)) != first
 
 
-def test_a_draw_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch):
+@pytest.mark.parametrize(("bitmap_bits", "broadcasts"), [(7, True), (6, False)])
+def test_a_draw_that_fills_or_exceeds_the_bitmap_gives_the_same_rows(spark, monkeypatch, bitmap_bits, broadcasts):
     df = claims(spark, 400, hot=200)
     small = bag(sampling.balanced_sample(df, n_per_class=50))
-    monkeypatch.setattr(lottery, "BROADCAST_ROWS", 99)
+    monkeypatch.setattr(joins, "BITMAP_BITS", bitmap_bits)
     large = sampling.balanced_sample(df, n_per_class=50)
-    assert "Broadcast" not in executed_plan(large)
+    assert ("Broadcast" in executed_plan(large)) == broadcasts
     assert bag(large) == small
 
 

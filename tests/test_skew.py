@@ -110,6 +110,7 @@ def test_keys_are_broadcast_only_if_they_are_few(spark, monkeypatch, limit):
     table = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "id long, text string")
     wanted = spark.createDataFrame([(1,), (1,), (2,), (9,)], "id long")
     monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
+    monkeypatch.setattr(joins, "BITMAP_BITS", 1)
     expected = {
         joins.fetch_rows: [(1, "a"), (2, None)],
         joins.restrict_rows: [(1, "a"), (1, "a"), (2, None)],
@@ -121,6 +122,15 @@ def test_keys_are_broadcast_only_if_they_are_few(spark, monkeypatch, limit):
             assert rows_of(join(table, wanted, "id")) == rows
 
 
+def test_a_bitmap_keeps_every_match_and_few_other_rows(spark, monkeypatch):
+    table, wanted = spark.range(50_000), spark.range(0, 50_000, 100).select(F.col("id").cast("int"))
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(joins, "BITMAP_BITS", 14)
+    candidates = bag(joins.likely_matches(table, wanted, "id", 500))
+    assert bag(wanted) < candidates and candidates.total() < 2_500
+    assert bag(joins.fetch_rows(table, wanted, "id")) == bag(wanted)
+
+
 def test_stacking_goes_by_name_and_keeps_repeats(spark):
     df = spark.createDataFrame([(1, 2)], "a int, b int")
     assert bag(joins.union_all(df, df.select("b", "a"), df)) == Counter({(1, 2): 3})
