@@ -1,8 +1,8 @@
 """Frozen text encoders.
 
-An encoder is a small description that is sent to the executors. Each task calls ``load`` once and then passes
-batches of texts to the function it got, so model weights never travel with a task. Texts are first spread over
-the whole cluster, unless the encoder has a true attribute ``is_cheap`` to say that this is not worth a shuffle.
+An encoder is a small description that is sent to the executors. There ``load`` is called, and batches of texts go
+to the function it returns, so model weights never travel with a task. Texts are first spread over the whole cluster,
+unless the encoder has a true attribute ``is_cheap`` to say that this is not worth a shuffle.
 """
 
 from __future__ import annotations

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from itertools import batched
+from uuid import UUID, uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ BATCH_SIZE = 32
 def embed_text(
     df: DataFrame, encoder: TextEncoder, text: str = "text", batch_size: int = BATCH_SIZE, out: str = "embedding"
 ) -> DataFrame:
-    """Add each row's vector. The encoder is loaded once per task and gets whole texts, with null as empty."""
+    """Add each row's vector. The encoder gets whole texts, ``batch_size`` at a time, with null as empty."""
 
     def as_lists(vectors: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1], vectors.ravel())
@@ -71,12 +72,13 @@ def _encoded(
 ) -> Column:
     if batch_size < 1:
         raise ValueError(f"the batch size must be at least 1, not {batch_size}")
+    model_key = uuid4()
 
     @F.arrow_udf(result_type)
     def encode_texts(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = None
         for chunk in chunks:
-            encode = encode or encoder.load()
+            encode = encode or _loaded(encoder, model_key)
             batches = batched(chunk.fill_null("").to_pylist(), batch_size)
             yield finish(np.concatenate([_encode_batch(encode, list(batch)) for batch in batches]))
 
@@ -84,6 +86,18 @@ def _encoded(
     return encode_texts.asNondeterministic()(text)
 
 
+def _loaded(encoder: TextEncoder, model_key: UUID) -> EncodeBatch:
+    """The encoder's function. A costly one stays in its Python worker from one task to the next."""
+    if not is_costly(encoder):
+        return encoder.load()
+    # Imported here so that workers with a cheap encoder need not import all of MLlib.
+    from pyspark.ml.model_cache import ModelCache
+
+    if ModelCache.get(model_key) is None:
+        ModelCache.add(model_key, encoder.load())
+    return ModelCache.get(model_key)
+
+
 def _encode_batch(encode: EncodeBatch, texts: list[str]) -> np.ndarray:
     vectors = np.asarray(encode(texts), dtype=np.float32)
     if vectors.ndim != 2 or len(vectors) != len(texts):

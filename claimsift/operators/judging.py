@@ -11,7 +11,6 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimsift.functions.replies import REPLY_SCHEMA
@@ -27,6 +26,7 @@ USER_TEMPLATE = f"Claim Text:\n{TEXT_SLOT}"
 _CALL_RESULT = pa.schema(
     [("replied_at", pa.timestamp("us", "UTC")), ("raw_response", pa.string()), ("error", pa.string())]
 )
+_CALL_RESULT_IN_SPARK = "replied_at timestamp, raw_response string, error string"
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def llm_judge(
         raise ValueError(f"the concurrency must be at least 1, not {concurrency}")
     calls_per_task = -(-concurrency // df.sparkSession.sparkContext.defaultParallelism)
     requests = render_prompts(df.repartition(concurrency // calls_per_task), prompt.system, prompt.template)
-    kept = df.drop("text").schema
+    kept, added = df.drop("text").schema, StructType.fromDDL(_CALL_RESULT_IN_SPARK)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(calls_per_task) as pool:
@@ -85,7 +85,7 @@ def llm_judge(
                 columns = batch.select(kept.names).columns + results.columns
                 yield pa.record_batch(columns, kept.names + _CALL_RESULT.names)
 
-    return requests.drop("text").mapInArrow(ask, StructType(kept.fields + from_arrow_schema(_CALL_RESULT).fields))
+    return requests.drop("text").mapInArrow(ask, StructType(kept.fields + added.fields))
 
 
 def _call(client: JudgeClient, prompt: JudgePrompt, messages: list[dict[str, str]]) -> dict[str, object]:

@@ -48,7 +48,7 @@ def write_review_csv(
     order = [as_column(key) for key in order_by or (least_certain_first(), "doc_id")]
     oversized = df.groupBy(*group).count().where(F.col("count") > max_rows)
     if not oversized.isEmpty():
-        arranged = _spread_oversized(df, group, order, oversized)
+        arranged = _spread_oversized(df, per, order, oversized)
     elif per:
         arranged = df.repartition(shuffle_partitions(df.sparkSession), per)
     else:
@@ -73,11 +73,13 @@ def read_review_csv(
         return spark.read.schema(declared).options(**CSV_READING).csv(str(path)).select(*declared.names)
 
 
-def _spread_oversized(df: DataFrame, group: list[str], order: list[Column], oversized: DataFrame) -> DataFrame:
+def _spread_oversized(df: DataFrame, per: str | None, order: list[Column], oversized: DataFrame) -> DataFrame:
     """Partition by ranges that may end inside an oversized group, even between copies of a row, but in no other."""
-    # There is at most one oversized group for every spreadsheet's worth of rows.
-    marks = F.broadcast(oversized.select(F.struct(F.lit(True), *group).alias("_oversized")))
     numbered = expand_copies(count_copies(df, df.columns))
-    marked = numbered.join(marks, F.struct(F.lit(True), *group) == F.col("_oversized"), "left")
-    inner_keys = [F.when(F.col("_oversized").isNotNull(), key) for key in (*order, F.col(COPY_NO))]
-    return marked.repartitionByRange(shuffle_partitions(df.sparkSession), *group, *inner_keys).select(*df.columns)
+    range_keys = [*order, F.col(COPY_NO)]
+    if per:
+        # There is at most one oversized group for every spreadsheet's worth of rows.
+        marks = F.broadcast(oversized.toDF("_group", "_size"))
+        numbered = numbered.join(marks, F.col(per).eqNullSafe(F.col("_group")), "left")
+        range_keys = [per, *(F.when(F.isnotnull("_size"), key) for key in range_keys)]
+    return numbered.repartitionByRange(shuffle_partitions(df.sparkSession), *range_keys).select(*df.columns)

@@ -28,8 +28,12 @@ def append_metrics_log(records: DataFrame, path: PathLike, entry: Column | str |
     """
     require_columns(records, LOG_COLUMNS, "the log record")
     name = F.lit(uuid4().hex if entry is None else entry).cast("string")
-    named = records.select(*LOG_COLUMNS, name).toDF(*LOG_HEADER, "entry")
-    unlogged = named.join(_stored(records.sparkSession, path, f"{_FILE_SCHEMA}, entry string"), "entry", "left_anti")
+    unlogged = records.select(*LOG_COLUMNS, name).toDF(*LOG_HEADER, "entry")
+    logged = _stored(records.sparkSession, path, f"{_FILE_SCHEMA}, entry string")
+    if isinstance(entry, Column):
+        unlogged = unlogged.join(logged, "entry", "left_anti")
+    elif entry is not None and not logged.where(F.col("entry") == name).isEmpty():
+        return
     one_file_each = unlogged.repartition("entry").sortWithinPartitions("entry", "timestamp")
     one_file_each.write.mode("append").partitionBy("entry").options(**CSV_WRITING).csv(str(path))
 

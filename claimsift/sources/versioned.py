@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,33 +23,37 @@ _MARKER = re.compile(r"(?P<folder>(?P<number>\d+)-(?P<kind>whole|added)-\w+)\.do
 class _Version(NamedTuple):
     number: int
     is_whole: bool
-    folder: str
+    path: str
 
 
 class VersionedTable:
-    """A table with one writer that is replaced or appended to in numbered versions."""
+    """A table that is replaced or appended to in numbered versions.
+
+    It has one writer at a time. An object that has written therefore knows all versions without listing them again.
+    """
 
     def __init__(self, spark: SparkSession, path: PathLike) -> None:
         self._root = Location(spark, path)
         self._schema: StructType | None = None
-        self._written: list[tuple[int, OwnFolder]] = []
+        self._known: dict[int, _Version] | None = None
+        self._own_folders: dict[int, OwnFolder] = {}
 
     def numbers(self) -> list[int]:
         """The numbers of the finished versions, oldest first."""
-        return [version.number for version in self._versions()]
+        return sorted(self._versions())
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The table now, or as it was before the version ``before``; ``None`` if there was none."""
         parts = self.parts(before)
         return self.read_parts(parts) if parts else None
 
-    def parts(self, before: int | None = None) -> list[Location]:
+    def parts(self, before: int | None = None) -> list[str]:
         """The folders that make up the table: the one it started from, then what was appended."""
-        return [self._root / version.folder for version in self._live(before)]
+        return [version.path for version in self._live(before)]
 
-    def read_parts(self, parts: Sequence[Location]) -> DataFrame:
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
         reader = self._root.spark.read
-        return (reader.schema(self._schema) if self._schema else reader).parquet(*map(str, parts))
+        return (reader.schema(self._schema) if self._schema else reader).parquet(*parts)
 
     def replace(self, df: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make ``df`` the whole table. It may be computed from the current version.
@@ -57,34 +62,38 @@ class VersionedTable:
         """
         oldest_needed = min((version.number for version in self._live(number)), default=0)
         self._commit(df, number, "whole", partition_by)
-        while self._written[0][0] < oldest_needed:
-            self._written.pop(0)[1].remove()
+        outdated = [own for own in self._own_folders if own < oldest_needed]
+        self._known = {kept: version for kept, version in self._known.items() if kept not in outdated}
+        for own in outdated:
+            self._own_folders.pop(own).remove()
 
     def append(self, df: DataFrame, number: int | None = None) -> DataFrame:
         """Add rows and return them as stored. If version ``number`` exists already, its rows are returned instead."""
-        for version in self._versions():
-            if version.number == number:
-                return self._root.spark.read.schema(df.schema).parquet(f"{self._root}/{version.folder}")
-        return self._commit(df, number, "added", ())
+        existing = self._versions().get(number)
+        return self.read_parts([existing.path]) if existing else self._commit(df, number, "added", ())
 
     def _commit(self, df: DataFrame, number: int | None, kind: str, partition_by: Sequence[str]) -> DataFrame:
+        versions = self._versions()
         if number is None:
-            number = max(self.numbers(), default=-1) + 1
+            number = max(versions, default=-1) + 1
         folder = OwnFolder(self._root, f"{number:08d}-{kind}")
         stored = write_table(df, folder, partition_by)
         folder.mark_done()
         self._schema = stored.schema
-        self._written.append((number, folder))
+        self._known = versions | {number: _Version(number, kind == "whole", str(folder))}
+        self._own_folders[number] = folder
         return stored
 
-    def _versions(self) -> list[_Version]:
-        markers = filter(None, map(_MARKER.fullmatch, self._root.children()))
+    def _versions(self) -> dict[int, _Version]:
+        if self._known is not None:
+            return self._known
+        root, markers = str(self._root), filter(None, map(_MARKER.fullmatch, self._root.children()))
+        found = [_Version(int(m["number"]), m["kind"] == "whole", f"{root}/{m['folder']}") for m in markers]
         # A step that ran twice has left two equal versions under one number, of which either will do.
-        by_number = {int(m["number"]): _Version(int(m["number"]), m["kind"] == "whole", m["folder"]) for m in markers}
-        return sorted(by_number.values())
+        return {version.number: version for version in found}
 
     def _live(self, before: int | None) -> list[_Version]:
-        versions = [version for version in self._versions() if before is None or version.number < before]
+        versions = sorted(version for version in self._versions().values() if before is None or version.number < before)
         start = max((index for index, version in enumerate(versions) if version.is_whole), default=0)
         return versions[start:]
 
@@ -101,10 +110,11 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: PathLike, resolve: Callable[[DataFrame], DataFrame]) -> None:
         self._table = VersionedTable(spark, path)
         self._resolve = resolve
+        self._size_of = cache(lambda part: Location(spark, part).size())
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert new keys and update known ones."""
-        base, *deliveries = [part.size() for part in self._table.parts()] or [0]
+        base, *deliveries = [self._size_of(part) for part in self._table.parts()] or [0]
         if sum(deliveries) > base:
             self._table.replace(self._resolve(self._table.read().unionByName(delivery)))
         else:

@@ -1,3 +1,5 @@
+import os
+import random
 import re
 import sys
 from types import SimpleNamespace
@@ -15,6 +17,7 @@ from claimsift.models.linear import LinearModel
 from claimsift.operators.classifier import predict_probability
 from claimsift.operators.embedding import embed_text, score_text
 from claimsift.plans.encode import run_encode
+from claimsift.runtime.session import session_settings
 from tests.helpers import assert_same_rows, executed_plan, hashed_vector, rows_of
 from tests.toy_model import write_toy_model
 
@@ -50,6 +53,17 @@ def test_a_costly_encoder_runs_on_every_core_and_only_once(spark):
     assert executed_plan(vectors.where("embedding[0] > 0")).count("ArrowEvalPython") == 1
 
 
+def test_a_costly_encoder_is_loaded_once_per_worker(spark):
+    def load():
+        mark = random.SystemRandom().randrange(2**24)
+        return lambda texts: [[os.getpid(), mark]] * len(texts)
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        rows = embed_text(numbered_claims(spark, 100), SimpleNamespace(load=load)).collect()
+    loads = {tuple(row.embedding) for row in rows}
+    assert len(loads) == len({worker for worker, _ in loads}) < 100
+
+
 def test_scoring_texts_equals_scoring_their_vectors(spark):
     encoder = encoder_of(lambda texts: [[0.1 * int(text), np.inf if text == "3" else 0.7] for text in texts])
     claims, model = numbered_claims(spark, 40), LinearModel(-1.0, (0.3, 0.9))
