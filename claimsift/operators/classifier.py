@@ -25,8 +25,9 @@ log = logging.getLogger(__name__)
 MAX_ITERATIONS = 1_000
 PARALLEL_FITS = 8
 
-# Tighter than MLlib's default, since small shifts in the weights reorder the claims near one half.
-_TOLERANCE = 1e-10
+# Tighter than MLlib's default, since small shifts in the weights reorder the claims near one half. Much tighter, and
+# the line search wastes dozens of passes on gains that a double cannot hold.
+_TOLERANCE = 1e-7
 _MIN_ROWS_PER_TASK = 2_500
 # Each running fit has its own copy of its rows, so fits only run side by side while cores would otherwise idle.
 _ROWS_THAT_FILL_A_CORE = 250_000
@@ -116,7 +117,8 @@ def _fit(rows: DataFrame, target: str, class_sizes: list[int], c: float, max_ite
         regParam=1 / (c * n_train),
         standardization=False,
         maxIter=max_iter,
-        tol=_TOLERANCE,
+        # A weaker penalty flattens the objective, so the same gradient is further from the optimum.
+        tol=_TOLERANCE / max(c, 1),
     )
     fit = estimator.fit(rows.where(F.isnotnull(target)).withColumn("features", array_to_vector("vector")))
     iterations = fit.summary.totalIterations

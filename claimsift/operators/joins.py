@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from claimsift.functions.columns import quoted
 from claimsift.operators.copies import one_per_key
@@ -101,8 +102,10 @@ def _salted_join(many: DataFrame, one: DataFrame, key: list[str], how: str) -> D
 
     salts_by_bucket = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
     n_salts = F.coalesce(F.try_element_at(salts_by_bucket, bucket), F.lit(1))
-    # The input partition tells even identical rows apart and, unlike a random number, is the same on a retry.
-    salted = many.withColumn("_salt", F.spark_partition_id() % n_salts)
+    # A row's values and input partition spread even identical rows and, unlike a random number, survive a retry.
+    values = [quoted(field.name) for field in many.schema if isinstance(field.dataType, NumericType | StringType)]
+    spread = F.pmod(F.hash(*values).cast("bigint") + F.spark_partition_id(), n_salts).cast("int")
+    salted = many.withColumn("_salt", F.when(n_salts > 1, spread).otherwise(0))
     repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 

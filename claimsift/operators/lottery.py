@@ -141,7 +141,7 @@ def lottery(df: DataFrame, key: Key, seed: int, purpose: str, strata: str | None
     ``strata`` names a column with a few values, such as a class label, that are drawn from separately.
     """
     key = key_columns(key)
-    stratum = F.col(quoted(strata)) if strata else F.lit(WHOLE_TABLE)
+    stratum = F.col(quoted(strata)) if strata else F.lit(WHOLE_TABLE).cast("int")
     narrow = df.select(*map(quoted, dict.fromkeys([*key, strata] if strata else key)))
     with cached(count_copies(narrow, key).withColumn("_stratum", stratum)) as counted:
         yield Lottery(df, key, stratum, counted, seed, purpose)
