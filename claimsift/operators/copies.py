@@ -19,6 +19,9 @@ N_COPIES = "n_copies"
 COPY_NO = "copy_no"
 COPIES_PER_CHUNK = 10_000
 
+# More columns than this are faster to aggregate as one struct. Fewer stay apart, so that unused ones can be pruned.
+_FEW_COLUMNS = 8
+
 
 def one_per_key(df: DataFrame, key: Key) -> DataFrame:
     return df.dropDuplicates(key_columns(key))
@@ -29,8 +32,12 @@ def count_copies(df: DataFrame, key: Key) -> DataFrame:
     if reserved := {N_COPIES, COPY_NO} & set(df.columns):
         raise ValueError(f"rename the column(s) {', '.join(sorted(reserved))}, as counting copies needs the name")
     key = key_columns(key)
-    others = [F.expr(f"first({quoted(name)}) AS {quoted(name)}") for name in df.columns if name not in key]
-    counted = df.groupBy(*map(quoted, key)).agg(F.count("*").alias(N_COPIES), *others)
+    groups, n_copies = df.groupBy(*map(quoted, key)), F.count("*").alias(N_COPIES)
+    others = [quoted(name) for name in df.columns if name not in key]
+    if len(others) > _FEW_COLUMNS:
+        counted = groups.agg(n_copies, F.first(F.struct(*others)).alias("_others")).select("*", "_others.*")
+    else:
+        counted = groups.agg(n_copies, *(F.expr(f"first({name}) AS {name}") for name in others))
     return counted.select(*map(quoted, df.columns), N_COPIES)
 
 

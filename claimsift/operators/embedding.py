@@ -80,7 +80,7 @@ def _encoded(
         for chunk in chunks:
             encode = encode or _loaded(encoder, model_key)
             batches = batched(chunk.fill_null("").to_pylist(), batch_size)
-            yield finish(np.concatenate([_encode_batch(encode, list(batch)) for batch in batches]))
+            yield pa.concat_arrays([finish(_encode_batch(encode, list(batch))) for batch in batches])
 
     # Declared non-deterministic so that the optimiser never runs the model a second time for a filter.
     return encode_texts.asNondeterministic()(text)

@@ -9,6 +9,7 @@ All sort keys are ascending; negate a number for the opposite order. Together th
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,34 +19,43 @@ from pyspark.sql.types import ArrayType
 from claimsift.functions.columns import as_column, quoted
 from claimsift.runtime.session import bucket_bits
 
+SLICE = "_slice"
+
 type SortKeys = Sequence[Column | str]
+# Adds each row's slice number as the column SLICE.
+type Slicer = Callable[[DataFrame], DataFrame]
 
 
-def order_slices(df: DataFrame, keys: SortKeys) -> Column:
-    """A slice number that never falls along ``keys`` and cuts ``df`` into slices of similar size.
+def order_slicer(df: DataFrame, keys: SortKeys) -> Slicer:
+    """A slicer whose numbers never fall along ``keys`` and cut ``df`` into slices of similar size.
 
-    The boundaries are a random choice of at most 65,536 distinct keys, found in one pass. The expression is valid for
-    any table with the same columns, so ``df`` may be a cheaper stand-in, such as the input before a join.
+    The boundaries are a random choice of at most 65,536 distinct keys, found in one pass. The slicer is valid for any
+    table with the same columns, so ``df`` may be a cheaper stand-in, such as the input before its repeats are dropped.
     """
-    bits = bucket_bits(df.sparkSession)
     fields = [as_column(key).alias(f"key{index}") for index, key in enumerate(keys)]
     values = df.select(*fields)
     lot = F.xxhash64(*values.columns)
-    chosen = values.groupBy(F.pmod(lot, F.lit(2**bits))).agg(*(F.min_by(c, lot).alias(c) for c in values.columns))
-    as_json = chosen.agg(F.to_json(F.collect_list(F.struct(*values.columns)))).first()[0]
-    boundaries = F.sort_array(F.from_json(F.lit(as_json), ArrayType(values.schema)))
+    lots = values.groupBy(F.pmod(lot, F.lit(2 ** bucket_bits(df.sparkSession) - 1)))
+    chosen = lots.agg(F.struct(*(F.min_by(name, lot).alias(name) for name in values.columns)).alias("boundary"))
+    boundaries = json.loads(chosen.agg(F.to_json(F.sort_array(F.collect_list("boundary")))).first()[0])
 
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(boundaries, passed + step - 1) <= F.struct(*fields), passed + step).otherwise(passed)
+    def add_slices(rows: DataFrame) -> DataFrame:
+        # A binary search with one projection per halving, which unlike a loop in a lambda is compiled.
+        sliced = rows.withColumns({"_keys": F.struct(*fields), SLICE: F.lit(0)})
+        for bit in reversed(range(len(boundaries).bit_length())):
+            middles = F.from_json(F.lit(json.dumps(boundaries[2**bit - 1 :: 2 ** (bit + 1)])), ArrayType(values.schema))
+            upper_half = F.when(F.get(middles, F.col(SLICE)) <= F.col("_keys"), 1).otherwise(0)
+            sliced = sliced.withColumn(SLICE, 2 * F.col(SLICE) + upper_half)
+        return sliced.drop("_keys")
 
-    return F.aggregate(F.lit([2**bit for bit in reversed(range(bits))]), F.lit(0), bisect)
+    return add_slices
 
 
 def running_sums(
-    df: DataFrame, by: Sequence[str], order: SortKeys, values: Mapping[str, Column], slices: Column | None = None
+    df: DataFrame, by: Sequence[str], order: SortKeys, values: Mapping[str, Column], slicer: Slicer | None = None
 ) -> DataFrame:
     """Add, for each of ``values``, its sum over the group's rows up to and including this one."""
-    return _running(df, by, order, values, slices, F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
+    return _running(df, by, order, values, slicer, F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
 
 
 def running_minima(df: DataFrame, by: Sequence[str], order: SortKeys, values: Mapping[str, Column]) -> DataFrame:
@@ -61,9 +71,9 @@ def previous_values(df: DataFrame, by: Sequence[str], order: SortKeys, value: Co
     return scanned.withColumn(out, F.col(out)["value"])
 
 
-def row_rank(df: DataFrame, by: Sequence[str], order: SortKeys, out: str, slices: Column | None = None) -> DataFrame:
+def row_rank(df: DataFrame, by: Sequence[str], order: SortKeys, out: str, slicer: Slicer | None = None) -> DataFrame:
     """Number each group's rows from 1 without gaps."""
-    return running_sums(df, by, order, {out: F.lit(1)}, slices)
+    return running_sums(df, by, order, {out: F.lit(1)}, slicer)
 
 
 def top_k(df: DataFrame, by: Sequence[str], order: SortKeys, k: int, out: str) -> DataFrame:
@@ -83,18 +93,18 @@ def _running(
     by: Sequence[str],
     order: SortKeys,
     values: Mapping[str, Column],
-    slices: Column | None,
+    slicer: Slicer | None,
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
     last_row: int = Window.currentRow,
 ) -> DataFrame:
     """``aggregate`` within each slice, and ``combine`` that with the aggregate of the group's earlier slices."""
-    sliced = df.withColumn("_slice", order_slices(df, [*by, *order]) if slices is None else slices)
-    piece = [*by, "_slice"]
+    sliced = df.transform(slicer or order_slicer(df, [*by, *order]))
+    piece = [*by, SLICE]
 
     # Slices follow the order of group and sort keys together, so each continues at most one group from the slice
     # before. The carried values therefore have at most one row per slice, however many groups and rows there are.
-    earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*piece)
         .agg(*(aggregate(value).alias(name) for name, value in values.items()))

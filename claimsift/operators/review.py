@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimsift.functions.scores import least_certain_first, uncertainty_of
 from claimsift.operators.copies import one_per_key
 from claimsift.operators.joins import broadcast_if_small, fetch_rows
-from claimsift.operators.ordering import order_slices, row_rank, top_k
+from claimsift.operators.ordering import order_slicer, row_rank, top_k
 from claimsift.runtime.workspace import checkpoint
 from claimsift.schemas import HUMAN_COLUMNS, QUEUE_SIZE, SHEET_COLUMNS, Key, key_columns
 
@@ -37,7 +37,7 @@ def rank_by_uncertainty(df: DataFrame, key: Key = "id", per: Key = ()) -> DataFr
     """Number all distinct rows of each group in the order of ``top_uncertain``."""
     key, per = key_columns(key), key_columns(per)
     order = [least_certain_first(), *key]
-    return row_rank(one_per_key(df, [*per, *key]), per, order, "review_rank", order_slices(df, [*per, *order]))
+    return row_rank(one_per_key(df, [*per, *key]), per, order, "review_rank", order_slicer(df, [*per, *order]))
 
 
 def with_claim_text(df: DataFrame, corpus: DataFrame) -> DataFrame:

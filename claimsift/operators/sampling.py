@@ -15,7 +15,7 @@ from claimsift.functions.draws import random_bits, random_share
 from claimsift.operators.copies import one_per_key
 from claimsift.operators.joins import broadcast_if_small
 from claimsift.operators.lottery import TICKET, Quota, lottery
-from claimsift.operators.ordering import row_rank, top_k
+from claimsift.operators.ordering import SLICE, row_rank, top_k
 from claimsift.runtime.session import bucket_bits
 from claimsift.schemas import CLASS_SIZE, EVAL, LABEL, POOL, SEED, TRAIN, Key, key_columns
 
@@ -92,9 +92,13 @@ def row_position(df: DataFrame, key: Key = "id", seed: int = SEED, within: Key =
     within = key_columns(within)
     with lottery(df, key, seed, "shuffle") as draw:
         tickets = draw.tickets()
-    # Tickets are uniform, so over the whole table their leading bits are slices of equal size.
-    slices = None if within else F.shiftright(F.col(TICKET)["number"], 64 - bucket_bits(df.sparkSession))
-    ranked = row_rank(tickets, within, [f"{TICKET}.number", f"{TICKET}.tie_break"], "_rank", slices)
+
+    def by_leading_bits(rows: DataFrame) -> DataFrame:
+        """Tickets are uniform, so over the whole table their leading bits are slices of equal size."""
+        return rows.withColumn(SLICE, F.shiftright(f"{TICKET}.number", 64 - bucket_bits(df.sparkSession)))
+
+    order = [f"{TICKET}.number", f"{TICKET}.tie_break"]
+    ranked = row_rank(tickets, within, order, "_rank", None if within else by_leading_bits)
     return ranked.withColumn("row_position", F.col("_rank") - 1).drop(TICKET, "_rank")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimsift.operators import joins, scores
 from claimsift.operators.copies import COPY_NO, count_copies, expand_copies
-from claimsift.operators.ordering import order_slices, row_rank, running_minima, running_sums, top_k
+from claimsift.operators.ordering import SLICE, order_slicer, row_rank, running_minima, running_sums, top_k
 from claimsift.queries.runs import run_prediction_changes
 from claimsift.queries.runs_sql import RUN_PREDICTION_CHANGES
 from claimsift.runtime.session import session_settings
@@ -63,7 +63,7 @@ def test_prediction_changes_are_the_same_with_too_many_runs_for_a_window(spark,
 
 
 def test_slices_cut_through_a_hot_group_of_tied_scores(tied):
-    assert largest_share(tied, order_slices(tied, ["grp", "score", "id"])) < 0.08
+    assert largest_share(order_slicer(tied, ["grp", "score", "id"])(tied), F.col(SLICE)) < 0.08
 
 
 def test_ranking_nothing_gives_nothing(tied):
