@@ -31,6 +31,7 @@ class TextEncoder(Protocol):
 
 
 def is_costly(encoder: TextEncoder) -> bool:
+    """Whether the encoder is worth a shuffle and keeping loaded, which is assumed unless it says otherwise."""
     return not getattr(encoder, "is_cheap", False)
 
 

@@ -24,6 +24,7 @@ _FEW_COLUMNS = 8
 
 
 def one_per_key(df: DataFrame, key: Key) -> DataFrame:
+    """One row of each group of copies."""
     return df.dropDuplicates(key_columns(key))
 
 

@@ -13,7 +13,7 @@ from claimsift.functions.vectors import is_usable, sigmoid, vector_defect
 from claimsift.models.encoders import EncodeBatch, TextEncoder, is_costly
 from claimsift.models.linear import LinearModel
 from claimsift.operators.copies import count_copies, one_per_key
-from claimsift.operators.joins import broadcast_if_small
+from claimsift.operators.joins import BROADCAST_ROWS, broadcast_if_small, likely_matches
 from claimsift.runtime.session import shuffle_partitions
 from claimsift.schemas import LABEL, VECTOR_WIDTH
 
@@ -55,10 +55,13 @@ def claims_without_vector(corpus: DataFrame, vectors: DataFrame, width: int = VE
 def vector_examples(working: DataFrame, vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
     """The working set's rows that have a usable stored vector: ``id``, ``split``, label, ``n_copies``, ``embedding``.
 
-    Repeated rows are folded into ``n_copies``, which fitting and evaluation take as a weight. The vectors are not
-    shuffled if the working set is small.
+    Repeated rows are folded into ``n_copies``, which fitting and evaluation take as a weight. No vector is shuffled
+    for a small working set, and few but its own for a large one.
     """
-    rows = broadcast_if_small(count_copies(working.select("id", "split", LABEL), ["id", "split"]), working.count())
+    n_rows = working.count()
+    rows = broadcast_if_small(count_copies(working.select("id", "split", LABEL), ["id", "split"]), n_rows)
+    if n_rows > BROADCAST_ROWS:
+        vectors = likely_matches(vectors, working, "id", n_rows)
     return rows.join(vectors.select("id", "embedding").where(is_usable(F.col("embedding"), width)), "id")
 
 

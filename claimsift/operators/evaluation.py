@@ -21,14 +21,17 @@ def classification_metrics(
 
 
 def precision(df: DataFrame, label: str = LABEL, pred: str = "predicted") -> DataFrame:
+    """The share of predicted greens that are labelled green, as one row."""
     return classification_metrics(df, label, pred).select("precision_score")
 
 
 def recall(df: DataFrame, label: str = LABEL, pred: str = "predicted") -> DataFrame:
+    """The share of labelled greens that are predicted green, as one row."""
     return classification_metrics(df, label, pred).select("recall_score")
 
 
 def f1_score(df: DataFrame, label: str = LABEL, pred: str = "predicted") -> DataFrame:
+    """The harmonic mean of precision and recall, as one row."""
     return classification_metrics(df, label, pred).select("f1_score")
 
 

@@ -66,12 +66,7 @@ def likely_matches(df: DataFrame, wanted: DataFrame, key: Key, n_wanted: int) ->
     This thins a wide table before an exact join with keys that are too many to broadcast. What is broadcast instead
     is a bitmap of their hashes, of fixed size. If it would be too full to help, ``df`` is returned as it is.
     """
-    if n_wanted > 2**BITMAP_BITS:
-        return df
-    position = F.pmod(_key_hash(df, key_columns(key)), F.lit(2**BITMAP_BITS)).cast("int")
-    word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), position % 64)
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return df.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+    return _join_bitmap(df, wanted, key_columns(key), "left_semi") if n_wanted <= 2**BITMAP_BITS else df
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:
@@ -81,11 +76,24 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 
 def _filter_by_keys(df: DataFrame, other: DataFrame, key: list[str], how: str) -> DataFrame:
     keys = other.select(*key)
-    few = keys.count() <= BROADCAST_ROWS
-    joined = df.join(F.broadcast(keys), key, how) if few else _salted_join(df, keys.distinct(), key, how)
+    n_keys = keys.count()
+    if n_keys <= BROADCAST_ROWS:
+        joined = df.join(F.broadcast(keys), key, how)
+    else:
+        joined = _salted_join(likely_matches(df, keys, key, n_keys), keys.distinct(), key, how)
+        if how == "left_anti" and n_keys <= 2**BITMAP_BITS:
+            joined = joined.unionByName(_join_bitmap(df, keys, key, how))
     return joined.select(*map(quoted, df.columns))
 
 
+def _join_bitmap(df: DataFrame, keys: DataFrame, key: list[str], how: str) -> DataFrame:
+    """The rows whose bit is set (``left_semi``), which may match, or unset (``left_anti``), which cannot."""
+    position = F.pmod(_key_hash(df, key), F.lit(2**BITMAP_BITS)).cast("int")
+    word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), position % 64)
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return df.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
+
+
 def _salted_join(many: DataFrame, one: DataFrame, key: list[str], how: str) -> DataFrame:
     """A many-to-one join in which the rows of a hot key go to many tasks, each with a copy of their partner.
 

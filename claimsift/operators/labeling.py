@@ -24,6 +24,7 @@ def silver_label(df: DataFrame, prefix: str = FLAG_PREFIX, out: str = LABEL) ->
 
 
 def filter_class(df: DataFrame, label: str = LABEL, value: int = 1) -> DataFrame:
+    """The rows of one class."""
     return df.where(F.col(label) == value)
 
 

@@ -13,10 +13,12 @@ from claimsift.schemas import FLAG_PREFIX, LABEL, POOL, Key, key_columns
 
 
 def filter_split(df: DataFrame, name: str) -> DataFrame:
+    """The rows of one split, matched exactly."""
     return df.where(F.col("split") == name)
 
 
 def tag_split(df: DataFrame, name: str) -> DataFrame:
+    """Put all rows in one split."""
     return df.withColumn("split", F.lit(name))
 
 

@@ -26,6 +26,7 @@ def save_model(spark: SparkSession, model: LinearModel, path: PathLike) -> int:
 
 
 def newest_model(models: DataFrame) -> LinearModel:
+    """The model with the largest id. Stops if there is none."""
     row = models.orderBy(F.desc("model_id")).first()
     if row is None:
         raise ValueError("there is no saved model")

@@ -7,11 +7,15 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from claimsift.operators import joins, scores
+from claimsift.operators import embedding, joins, scores
 from claimsift.operators.copies import COPY_NO, count_copies, expand_copies
 from claimsift.operators.ordering import SLICE, order_slicer, row_rank, running_minima, running_sums, top_k
 from claimsift.queries.runs import run_prediction_changes
 from claimsift.queries.runs_sql import RUN_PREDICTION_CHANGES
+from claimsift.queries.vectors import compare_saved_models
+from claimsift.queries.vectors_sql import COMPARE_SAVED_MODELS
+from claimsift.queries.working_set import extend_pool, relabel_working_set
+from claimsift.queries.working_set_sql import EXTEND_POOL, RELABEL_WORKING_SET
 from claimsift.runtime.session import session_settings
 from tests.helpers import assert_matches_sql, bag, executed_plan, rows_of
 
@@ -131,6 +135,23 @@ def test_a_bitmap_keeps_every_match_and_few_other_rows(spark, monkeypatch):
     assert bag(joins.fetch_rows(table, wanted, "id")) == bag(wanted)
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (extend_pool, EXTEND_POOL),
+        (relabel_working_set, RELABEL_WORKING_SET),
+        (compare_saved_models, COMPARE_SAVED_MODELS),
+    ],
+    ids=["extend_pool", "relabel_working_set", "compare_saved_models"],
+)
+def test_a_working_set_too_large_to_broadcast_gives_the_same_rows(spark, sample_tables, monkeypatch, query, statement):
+    for module in (joins, embedding):
+        monkeypatch.setattr(module, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(joins, "BITMAP_BITS", 14)
+    with session_settings(spark, NO_BROADCASTS):
+        assert_matches_sql(query(spark, sample_tables), sample_tables, statement)
+
+
 def test_stacking_goes_by_name_and_keeps_repeats(spark):
     df = spark.createDataFrame([(1, 2)], "a int, b int")
     assert bag(joins.union_all(df, df.select("b", "a"), df)) == Counter({(1, 2): 3})
