@@ -1,6 +1,6 @@
 """The results of ``runs`` in DuckDB's SQL."""
 
-from claimsift.queries.shared_sql import CONFUSION_COUNTS, LABELLED_SCORES, METRICS, USABLE_SCORES
+from claimsift.queries.shared_sql import CLAIMS, CONFUSION_COUNTS, LABELLED_SCORES, METRICS, USABLE_SCORES
 
 RUN_METRICS = f"""
 SELECT *, {METRICS} FROM (
@@ -58,3 +58,10 @@ FROM {USABLE_SCORES}
 WINDOW history AS (PARTITION BY id ORDER BY scored_at, run_id)
 QUALIFY predicted <> lag(predicted) OVER history
 """
+
+# The counts that ``scoring_coverage_estimate`` estimates.
+EXACT_SCORING_COVERAGE = f"""
+SELECT run_type, count(*) AS n_deliveries, count(DISTINCT id) AS n_claims, count(DISTINCT applicant_id) AS n_applicants
+FROM claim_scores JOIN scoring_runs USING (run_id) LEFT JOIN {CLAIMS} USING (id)
+WHERE isfinite(p_green) AND p_green BETWEEN 0 AND 1 GROUP BY run_type
+"""

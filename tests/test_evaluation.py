@@ -13,8 +13,8 @@ from claimsift.operators.evaluation import classification_metrics, f1_score, pre
 from claimsift.operators.run_quality import bootstrap_f1
 from claimsift.plans.scoring_runs import log_scoring_runs
 from claimsift.queries import runs
-from claimsift.queries.runs_sql import APPEND_RUN_LOG
-from claimsift.queries.shared_sql import CLAIMS, LABELLED_SCORES
+from claimsift.queries.runs_sql import APPEND_RUN_LOG, EXACT_SCORING_COVERAGE
+from claimsift.queries.shared_sql import LABELLED_SCORES
 from claimsift.sources.run_log import append_metrics_log, read_metrics_log
 from claimsift.sources.tables import read_table
 from tests.helpers import assert_matches_sql, csv_files, file_contents, rows_of, sql_rows
@@ -105,14 +105,7 @@ def test_an_interval_over_equal_rows_is_a_point(spark, counts, f1):
 
 
 def test_coverage_estimates_are_close_to_exact_counts(spark, tables):
-    exact = sql_rows(
-        tables,
-        f"""
-        SELECT run_type, count(*), count(DISTINCT id), count(DISTINCT applicant_id)
-        FROM claim_scores JOIN scoring_runs USING (run_id) LEFT JOIN {CLAIMS} USING (id)
-        WHERE isfinite(p_green) AND p_green BETWEEN 0 AND 1 GROUP BY run_type
-        """,
-    )
+    exact = sql_rows(tables, EXACT_SCORING_COVERAGE)
     for estimated, true in zip(rows_of(runs.scoring_coverage_estimate(spark, tables)), sorted(exact), strict=True):
         assert estimated[:2] == true[:2]
         assert estimated[2:] == pytest.approx(true[2:], rel=0.02, abs=1)
