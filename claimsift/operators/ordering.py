@@ -20,24 +20,35 @@ from claimsift.functions.columns import as_column, quoted
 from claimsift.runtime.session import bucket_bits
 
 SLICE = "_slice"
+MAX_SLICES = 2**16
+
+# Keys drawn per slice where the slices must be even. Their sizes then vary by about a sixth.
+_DRAWS_PER_SLICE = 32
 
 type SortKeys = Sequence[Column | str]
 # Adds each row's slice number as the column SLICE.
 type Slicer = Callable[[DataFrame], DataFrame]
 
 
-def order_slicer(df: DataFrame, keys: SortKeys) -> Slicer:
+def order_slicer(df: DataFrame, keys: SortKeys, n_slices: int | None = None) -> Slicer:
     """A slicer whose numbers never fall along ``keys`` and cut ``df`` into slices of similar size.
 
     The boundaries are a random choice of at most 65,536 distinct keys, found in one pass. The slicer is valid for any
     table with the same columns, so ``df`` may be a cheaper stand-in, such as the input before its repeats are dropped.
+    By default there are several slices per shuffle task. With ``n_slices`` there are at most that many, of more even
+    size, and they depend on nothing but the keys.
     """
+    if n_slices is not None and not 1 <= n_slices <= MAX_SLICES:
+        raise ValueError(f"cannot cut a table into {n_slices} parts; the limits are 1 and {MAX_SLICES}")
     fields = [as_column(key).alias(f"key{index}") for index, key in enumerate(keys)]
     values = df.select(*fields)
     lot = F.xxhash64(*values.columns)
-    lots = values.groupBy(F.pmod(lot, F.lit(2 ** bucket_bits(df.sparkSession) - 1)))
+    n_lots = n_slices * _DRAWS_PER_SLICE if n_slices else 2 ** bucket_bits(df.sparkSession) - 1
+    lots = values.groupBy(F.pmod(lot, F.lit(n_lots)))
     chosen = lots.agg(F.struct(*(F.min_by(name, lot).alias(name) for name in values.columns)).alias("boundary"))
-    boundaries = json.loads(chosen.agg(F.to_json(F.sort_array(F.collect_list("boundary")))).first()[0])
+    drawn = chosen.agg(F.sort_array(F.collect_list("boundary")).alias("keys"))
+    cuts = _evenly_spaced(F.col("keys"), n_slices) if n_slices else F.col("keys")
+    boundaries = json.loads(drawn.select(F.to_json(cuts)).first()[0])
 
     def add_slices(rows: DataFrame) -> DataFrame:
         # A binary search with one projection per halving, which unlike a loop in a lambda is compiled.
@@ -88,6 +99,11 @@ def top_k(df: DataFrame, by: Sequence[str], order: SortKeys, k: int, out: str) -
     return ranked.where(F.col(out) <= k).withColumn(out, F.col(out).cast("int"))
 
 
+def _evenly_spaced(items: Column, n_parts: int) -> Column:
+    """The items at which the second to the last of ``n_parts`` equal parts of an array begin."""
+    return F.filter(items, lambda _, at: (at > 0) & (at.cast("bigint") * n_parts % F.size(items) < n_parts))
+
+
 def _running(
     df: DataFrame,
     by: Sequence[str],

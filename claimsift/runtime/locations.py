@@ -24,6 +24,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,9 +11,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.runtime.locations import Location, OwnFolder
+from claimsift.runtime.session import session_settings, unless_set
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a result is stored, the shuffles behind it are never read again and need not wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Computes a table now and returns its stored copy.
+type Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -48,6 +55,21 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: compressed, counted from its footers and read a column at a time."""
+    return _store_in(scratch_folder(df.sparkSession, "table"), df)
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Store]:
+    """A ``stored`` for the steps of a longer job. Its tables are removed when the block ends."""
+    folder = OwnFolder(Location(spark, shared_folder(spark)), "interim")
+    try:
+        yield lambda df: _store_in(OwnFolder(folder, "table"), df)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the passes inside the block. Lost parts are recomputed from its lineage."""
@@ -58,3 +80,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df.persist()
     finally:
         df.unpersist()
+
+
+def _store_in(folder: Location, df: DataFrame) -> DataFrame:
+    spark, path = df.sparkSession, f"{folder}/rows"
+    with session_settings(spark, unless_set(spark, _FREE_SHUFFLES)):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
