@@ -34,10 +34,10 @@ def fixed_weights(weights: Mapping[str | None, float], others: float = 0.0) -> W
     """The given weight for each named source, where ``None`` names the null source, and ``others`` for each other."""
     if not all(0 <= weight < math.inf for weight in [*weights.values(), others]):
         raise ValueError("weights must be finite and not negative")
-    entries = [F.lit(part) for name, weight in weights.items() if name is not None for part in (name, float(weight))]
-    table = F.create_map(*entries).cast("map<string, double>")
+    entries = [part for name, weight in weights.items() if name is not None for part in (name, float(weight))]
 
     def weight(source: Column, _size: Column) -> Column:
+        table = F.create_map(*map(F.lit, entries)).cast("map<string, double>")
         named = F.when(source.isNull(), weights.get(None)).otherwise(F.try_element_at(table, source))
         return F.coalesce(named, F.lit(float(others)))
 
