@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,7 +16,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: PathLike) -> None:
         self.spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._path = self._java("org.apache.hadoop.fs.Path")(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -24,6 +25,14 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+
     def uri(self) -> str:
         """The path with its file system spelled out, so that it means the same on every machine."""
         return self._fs.makeQualified(self._path).toString()
@@ -34,11 +43,25 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
-    def children(self) -> list[str]:
-        """Sorted names of the entries directly in this folder; none if it is not a folder."""
-        if not self.is_folder():
+    def count(self, pattern: str = "*") -> int:
+        """How many entries directly in this folder fit a glob pattern. Their names stay in the JVM."""
+        return len(self._entries(pattern))
+
+    def first(self, pattern: str) -> str | None:
+        """The name of one entry that fits a glob pattern, if there is any."""
+        entries = self._entries(pattern)
+        return entries[0].getPath().getName() if len(entries) else None
+
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that fit a glob pattern, fetched in one call however many they are."""
+        entries = self._entries(pattern)
+        if not len(entries):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        # A name may hold commas but no slash, so the folder's own path separates the entries safely.
+        folder = paths[0].getParent().toString().rstrip("/")
+        return sorted(f",{listed}".split(f",{folder}/")[1:])
 
     def size(self) -> int:
         """Bytes stored at or below this path."""
@@ -47,6 +70,11 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder to a name that is still free."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
     def read_note(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -65,13 +93,30 @@ class Location:
         if not self._fs.rename(draft, self._path):
             raise OSError(f"could not create {self}")
 
+    def append_note(self, text: str) -> None:
+        """Add to the end of a small text file, or create it. No checksum file is kept, so people may edit it."""
+        is_local = self._fs.getUri().getScheme() == "file"
+        files = self._fs.getLocal(self._fs.getConf()).getRaw() if is_local else self._fs
+        stream = files.append(self._path) if self.exists() else files.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def _entries(self, pattern: str) -> Sequence:
+        if not self.is_folder():
+            return ()
+        return self._fs.listStatus(self._path, self._java("org.apache.hadoop.fs.GlobFilter")(pattern))
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
 
 class OwnFolder(Location):
     """A folder with a new, unique name. Only these can be removed, so nothing that others made ever is."""
 
     def __init__(self, parent: Location, prefix: str) -> None:
-        self.name = f"{prefix}-{uuid4().hex}"
-        super().__init__(parent.spark, f"{parent}/{self.name}")
+        super().__init__(parent.spark, f"{parent}/{prefix}-{uuid4().hex}")
         self.make_folder()
 
     def mark_done(self) -> None:

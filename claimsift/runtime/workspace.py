@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from claimsift.runtime.locations import Location, OwnFolder
 from claimsift.runtime.session import session_settings, unless_set
@@ -60,6 +60,13 @@ def stored(df: DataFrame) -> DataFrame:
     return _store_in(scratch_folder(df.sparkSession, "table"), df)
 
 
+def observed(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, Callable[[], list]]:
+    """``df``, and a function that gives the aggregates over its rows once it has been written, at no further job."""
+    observation = Observation()
+    named = [aggregate.alias(f"value{index}") for index, aggregate in enumerate(aggregates)]
+    return df.observe(observation, *named), lambda: [observation.get[f"value{index}"] for index in range(len(named))]
+
+
 @contextmanager
 def interim_tables(spark: SparkSession) -> Iterator[Store]:
     """A ``stored`` for the steps of a longer job. Its tables are removed when the block ends."""

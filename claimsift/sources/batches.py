@@ -10,20 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsift.runtime.locations import Location, PathLike
 from claimsift.runtime.workspace import scratch_folder
 
+_DATA_FILES = "*.parquet"
 
-def in_waves(df: DataFrame, rows_per_wave: float = math.inf, min_waves: int = 1) -> Iterator[DataFrame]:
+
+def in_waves(
+    df: DataFrame, rows_per_wave: float = math.inf, min_waves: int = 1, n_rows: int | None = None
+) -> Iterator[DataFrame]:
     """Divide ``df`` into waves of about ``rows_per_wave`` rows, which together hold each row exactly once.
 
     A Spark write is all or nothing, so long and costly work saves after each wave. If there are several, ``df`` is
-    stored first: no wave computes it again or sees what the waves before it have written.
+    stored first: no wave computes it again or sees what the waves before it have written. ``n_rows`` saves counting it.
     """
-    n_rows = df.count()
+    n_rows = df.count() if n_rows is None else n_rows
     n_waves = min(n_rows, max(min_waves, math.ceil(n_rows / rows_per_wave)))
     if n_waves == 1:
         yield df
     elif n_waves > 1:
         folder = _stage(df, n_rows, n_waves)
-        files = [f"{folder}/{name}" for name in _data_files(folder)]
+        root = str(folder)
+        files = [f"{root}/{name}" for name in folder.names(_DATA_FILES)]
         for wave in range(min(n_waves, len(files))):
             yield df.sparkSession.read.schema(df.schema).parquet(*files[wave::n_waves])
 
@@ -35,9 +40,11 @@ def replay(spark: SparkSession, path: PathLike, columns: Sequence[str] = ("*",),
     """
     table = spark.read.parquet(str(path)).select(*columns)
     folder = Location(spark, path)
-    if len(_data_files(folder)) < batches:
+    n_files = folder.count(_DATA_FILES)
+    if n_files < batches:
         folder = _stage(table, table.count(), batches)
-    files_per_batch = max(math.ceil(len(_data_files(folder)) / (batches + 1)), len(_data_files(folder)) // batches, 1)
+        n_files = folder.count(_DATA_FILES)
+    files_per_batch = max(math.ceil(n_files / (batches + 1)), n_files // batches, 1)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
@@ -45,7 +52,3 @@ def _stage(df: DataFrame, n_rows: int, n_files: int) -> Location:
     folder = scratch_folder(df.sparkSession, "batches") / "rows"
     df.write.option("maxRecordsPerFile", math.ceil(n_rows / n_files)).parquet(str(folder))
     return folder
-
-
-def _data_files(folder: Location) -> list[str]:
-    return [name for name in folder.children() if name.endswith(".parquet")]

@@ -47,5 +47,7 @@ def read_corpus(spark: SparkSession, root: PathLike, split: str | None = "train"
 
 
 def _paths_named_after(split: str, root: Location) -> list[str]:
-    pattern = re.compile(rf"{SOURCE_SPLIT}={re.escape(split)}|{re.escape(split)}(-\d.*|\..+)?")
-    return [f"{root}/{name}" for name in root.children() if pattern.fullmatch(name)]
+    literal = re.sub(r"\W", r"\\\g<0>", split)
+    pattern = f"{{{SOURCE_SPLIT}={literal},{literal},{literal}-[0-9]*,{literal}.?*}}"
+    folder = str(root)
+    return [f"{folder}/{name}" for name in root.names(pattern)]

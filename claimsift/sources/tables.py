@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from claimsift.runtime.locations import Location, PathLike
 
-_WRITTEN_BY_SPARK = re.compile(r"_.*|part-.*|\w+=.*|\..*\.crc|\.spark-staging.*")
+_WRITTEN_BY_SPARK = "{_*,part-*,?*=*,.*.crc,.spark-staging*}"
 
 
 def table_path(tables: PathLike, name: str) -> str:
@@ -29,7 +28,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_or_empty(spark: SparkSession, path: PathLike, schema: StructType) -> DataFrame:
     """What has been appended to a table so far, which is nothing if it does not exist yet."""
-    if not Location(spark, path).exists():
+    table = Location(spark, path)
+    if not table.exists() or (table.is_folder() and not table.count()):
         return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(str(path))
 
@@ -40,8 +40,7 @@ def replacing(df: DataFrame, path: PathLike) -> DataFrameWriter:
     Refuses a folder that holds anything but Spark output, so that a mistyped path cannot cost unrelated files.
     """
     target = Location(df.sparkSession, path)
-    foreign = [name for name in target.children() if not _WRITTEN_BY_SPARK.fullmatch(name)]
-    if foreign or (target.exists() and not target.is_folder()):
+    if target.exists() and (not target.is_folder() or target.count() > target.count(_WRITTEN_BY_SPARK)):
         raise FileExistsError(f"{path} is not a folder of earlier output, so it is not replaced")
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
@@ -50,7 +49,7 @@ def write_table(df: DataFrame, path: PathLike, partition_by: Sequence[str] = ())
     """Write ``df`` as Parquet in place of earlier output, and return it as read back."""
     spark = df.sparkSession
     replacing(df, path).partitionBy(*partition_by).parquet(str(path))
-    if partition_by and not any("=" in name for name in Location(spark, path).children()):
+    if partition_by and not Location(spark, path).count("*=*"):
         # Without rows there are no partition folders, and so no file from which readers could learn the columns.
         empty_table(spark, df.schema).write.mode("append").parquet(str(path))
     return spark.read.schema(df.schema).parquet(str(path)).to(df.schema.toNullable())

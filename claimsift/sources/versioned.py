@@ -87,7 +87,7 @@ class VersionedTable:
     def _versions(self) -> dict[int, _Version]:
         if self._known is not None:
             return self._known
-        root, markers = str(self._root), filter(None, map(_MARKER.fullmatch, self._root.children()))
+        root, markers = str(self._root), filter(None, map(_MARKER.fullmatch, self._root.names("*.done")))
         found = [_Version(int(m["number"]), m["kind"] == "whole", f"{root}/{m['folder']}") for m in markers]
         # A step that ran twice has left two equal versions under one number, of which either will do.
         return {version.number: version for version in found}
@@ -104,19 +104,28 @@ class KeyedTable:
     ``resolve`` reduces rows to one per key, and must give the same result in whatever groupings and however often
     it sees them. Rewriting the table for each delivery would cost the square of its size in total. So a delivery is
     stored beside the table and resolved with it on reading, and the two are rewritten as one whenever the table has
-    doubled.
+    doubled. Rewritten files are arranged by the column ``cluster_by``, so that a filter on it skips most of them.
     """
 
-    def __init__(self, spark: SparkSession, path: PathLike, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: PathLike,
+        resolve: Callable[[DataFrame], DataFrame],
+        cluster_by: str | None = None,
+    ) -> None:
         self._table = VersionedTable(spark, path)
-        self._resolve = resolve
+        self._resolve, self._cluster_by = resolve, cluster_by
         self._size_of = cache(lambda part: Location(spark, part).size())
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert new keys and update known ones."""
         base, *deliveries = [self._size_of(part) for part in self._table.parts()] or [0]
         if sum(deliveries) > base:
-            self._table.replace(self._resolve(self._table.read().unionByName(delivery)))
+            whole = self._resolve(self._table.read().unionByName(delivery))
+            if self._cluster_by:
+                whole = whole.repartitionByRange(self._cluster_by).sortWithinPartitions(self._cluster_by)
+            self._table.replace(whole)
         else:
             self._table.append(self._resolve(delivery))
 

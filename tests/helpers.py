@@ -3,6 +3,7 @@
 import csv
 import hashlib
 import math
+import re
 import unicodedata
 from collections import Counter
 from datetime import datetime
@@ -87,6 +88,20 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def metric_values(df, node_pattern, metric):
+    """After running ``df``, a metric of each plan node whose name and output columns fit the pattern."""
+    df.collect()
+    pending, values = [df._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan" or node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan() if node.nodeName().endswith("QueryStage") else node.executedPlan())
+        elif re.match(node_pattern, f"{node.nodeName()} {node.output().mkString(' ')}"):
+            values.append(node.metrics().apply(metric).value())
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+    return values
+
+
 def hashed_vector(text, width=64):
     vector = np.zeros(width)
     for is_token, characters in groupby((text or "").lower(), lambda c: unicodedata.category(c)[0] in "LN"):

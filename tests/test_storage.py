@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimsift.operators.copies import last_per_key
+from claimsift.runtime.locations import Location
 from claimsift.runtime.session import session_settings
 from claimsift.runtime.workspace import CHECKPOINT_SETTING, cached, scratch_folder, shared_folder
 from claimsift.sources.batches import in_waves
@@ -40,6 +41,18 @@ def test_an_inner_block_does_not_end_the_caching_of_an_outer_one(spark):
     assert not df.storageLevel.useMemory
 
 
+def test_a_long_listing_takes_few_calls_to_the_jvm(spark, tmp_path, monkeypatch):
+    names = [f"queue_id={n:04d}" for n in range(2_000)]
+    for name in [*names, "other"]:
+        (tmp_path / name).mkdir()
+    folder, client, calls = Location(spark, tmp_path), spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda command, **how: calls.append(command) or send(command, **how))
+    assert (folder.count(), folder.names("*=*")) == (2_001, names)
+    assert (folder.first("o*"), folder.first("x*")) == ("other", None)
+    assert sum(command.startswith("c\n") for command in calls) < 50
+
+
 def test_unrelated_files_are_never_replaced(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("mine")
     for path in (tmp_path, tmp_path / "thesis.txt"):
