@@ -15,6 +15,8 @@ def flag_columns(df: DataFrame, prefix: str = FLAG_PREFIX) -> list[str]:
     """Sorted names of the columns that start with ``prefix``, matched with regard to case. Stops if there is none."""
     flags = sorted(name for name in df.columns if name.startswith(prefix))
     if not flags:
+        if spelled := next((name for name in df.columns if name.lower().startswith(prefix.lower())), None):
+            raise ValueError(f"no flag column starts with {prefix!r}; try --flag-prefix {spelled[: len(prefix)]}")
         raise ValueError(f"no flag column starts with {prefix!r}; the columns are {', '.join(df.columns)}")
     return flags
 

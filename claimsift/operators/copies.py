@@ -18,23 +18,49 @@ from claimsift.schemas import Key, key_columns
 N_COPIES = "n_copies"
 COPY_NO = "copy_no"
 COPIES_PER_CHUNK = 10_000
+ROW_DIGEST = ("_digest_high", "_digest_low")
+NOT_COPIES = "different rows are equal in the key ({}); name more columns with --key, or none to compare whole rows"
 
 # More columns than this are faster to aggregate as one struct. Fewer stay apart, so that unused ones can be pruned.
 _FEW_COLUMNS = 8
 
 
+def row_hash(df: DataFrame, seed: int = 0) -> Column:
+    """64 bits that follow from all values of a row."""
+    values = [
+        F.col(quoted(name)).cast("string") if "map<" in kind or "variant" in kind else quoted(name)
+        for name, kind in df.dtypes
+    ]
+    # Hashing skips nulls, so their places are hashed as well.
+    nulls = F.expr(f"array({', '.join(f'isnull({quoted(name)})' for name in df.columns)})")
+    return F.xxhash64(F.lit(seed), nulls, *values)
+
+
+def with_row_digest(df: DataFrame) -> DataFrame:
+    """Add the two columns ``ROW_DIGEST``: a key of 128 bits in which only copies of a row are equal."""
+    return df.withColumns({name: row_hash(df, seed) for seed, name in enumerate(ROW_DIGEST, start=1)})
+
+
 def one_per_key(df: DataFrame, key: Key) -> DataFrame:
     """One row of each group of copies."""
     return df.dropDuplicates(key_columns(key))
 
 
-def count_copies(df: DataFrame, key: Key) -> DataFrame:
-    """One row per key, with ``n_copies`` telling how often it occurred."""
+def count_copies(df: DataFrame, key: Key, verify: bool = False) -> DataFrame:
+    """One row per key, with ``n_copies`` telling how often it occurred.
+
+    With ``verify``, the job stops if rows of one key differ, instead of passing them off as copies of the first.
+    """
     if reserved := {N_COPIES, COPY_NO} & set(df.columns):
         raise ValueError(f"rename the column(s) {', '.join(sorted(reserved))}, as counting copies needs the name")
     key = key_columns(key)
-    groups, n_copies = df.groupBy(*map(quoted, key)), F.count("*").alias(N_COPIES)
+    groups, n_copies = df.groupBy(*map(quoted, key)), F.count("*")
     others = [quoted(name) for name in df.columns if name not in key]
+    if verify and others:
+        content = row_hash(df)
+        refusal = F.raise_error(NOT_COPIES.format(", ".join(key)))
+        n_copies = F.when(F.min(content) == F.max(content), n_copies).otherwise(refusal)
+    n_copies = n_copies.alias(N_COPIES)
     if len(others) > _FEW_COLUMNS:
         counted = groups.agg(n_copies, F.first(F.struct(*others)).alias("_others")).select("*", "_others.*")
     else:

@@ -13,8 +13,16 @@ from claimsift.functions.vectors import is_usable, sigmoid, vector_defect
 from claimsift.models.encoders import EncodeBatch, TextEncoder, is_costly
 from claimsift.models.linear import LinearModel
 from claimsift.operators.copies import count_copies, one_per_key
-from claimsift.operators.joins import BROADCAST_ROWS, broadcast_if_small, likely_matches
+from claimsift.operators.joins import (
+    BROADCAST_ROWS,
+    broadcast_if_small,
+    exclude_rows,
+    likely_matches,
+    restrict_rows,
+    without_repeats,
+)
 from claimsift.runtime.session import shuffle_partitions
+from claimsift.runtime.workspace import stored
 from claimsift.schemas import LABEL, VECTOR_WIDTH
 
 BATCH_SIZE = 32
@@ -45,11 +53,31 @@ def score_text(
     return _spread_for(encoder, df).withColumn("p_green", sigmoid(margin))
 
 
+def pending_claims(claims: DataFrame, vectors: DataFrame) -> tuple[DataFrame, int]:
+    """The claims that ``vectors`` has no row for, each once, and their number.
+
+    They are found on the ids alone. The texts are then filtered where they lie, by the shorter of the two id lists.
+    """
+    if not vectors.isEmpty():
+        missing = stored(claims.select("id").distinct().join(vectors, "id", "left_anti"))
+        n_missing, n_saved = missing.count(), vectors.count()
+        if n_missing <= n_saved:
+            claims = restrict_rows(claims, missing, "id", n_missing)
+        else:
+            claims = exclude_rows(claims, vectors, "id", n_saved)
+    return without_repeats(claims, "id")
+
+
 def claims_without_vector(corpus: DataFrame, vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
     """The claims that have no usable vector, each once, with the text to encode and the ``reason``."""
     checked = vectors.select("id", F.coalesce(vector_defect(F.col("embedding"), width), F.lit("none")).alias("reason"))
-    claims = one_per_key(corpus.select("id", "text"), "id").join(checked, "id", "left")
-    return claims.fillna({"text": "", "reason": "missing"}).where(F.col("reason") != "none")
+    reasons = corpus.select("id").distinct().join(checked, "id", "left").fillna("missing", "reason")
+    backlog = stored(reasons.where(F.col("reason") != "none"))
+    n_claims, texts = backlog.count(), corpus.select("id", F.coalesce("text", F.lit("")).alias("text"))
+    if n_claims > BROADCAST_ROWS:
+        return one_per_key(likely_matches(texts, backlog, "id", n_claims), "id").join(backlog, "id")
+    claims, _ = without_repeats(texts, "id")
+    return claims.join(F.broadcast(backlog), "id")
 
 
 def vector_examples(working: DataFrame, vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:

@@ -6,11 +6,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
 
 from claimsift.functions.columns import quoted
-from claimsift.operators.copies import one_per_key
+from claimsift.operators.copies import one_per_key, row_hash
 from claimsift.runtime.session import bucket_bits
+from claimsift.runtime.workspace import observed, stored
 from claimsift.schemas import Key, key_columns
 
 BROADCAST_ROWS = 1_000_000
@@ -19,7 +19,7 @@ BROADCAST_ROWS = 1_000_000
 BITMAP_BITS = 28
 
 _AVERAGE_BUCKETS_PER_SALT = 4
-_MIN_ROWS_PER_SALT = 1_000
+_MIN_ROWS_PER_SALT = 100
 
 
 def broadcast_if_small(narrow: DataFrame, n_rows: int) -> DataFrame:
@@ -37,14 +37,36 @@ def attach_results(df: DataFrame, results: DataFrame, key: Key, how: str = "left
     return _salted_join(df, results, key, how).select(*map(quoted, [*df.columns, *added]))
 
 
-def exclude_rows(df: DataFrame, taken: DataFrame, key: Key) -> DataFrame:
-    """The rows of ``df`` whose key is not in ``taken``. Repeated rows stay repeated."""
-    return _filter_by_keys(df, taken, key_columns(key), "left_anti")
+def exclude_rows(df: DataFrame, taken: DataFrame, key: Key, n_keys: int | None = None) -> DataFrame:
+    """The rows of ``df`` whose key is not in ``taken``, which has ``n_keys`` rows if known. Repeats stay repeated."""
+    return _filter_by_keys(df, taken, key_columns(key), "left_anti", n_keys)
 
 
-def restrict_rows(df: DataFrame, wanted: DataFrame, key: Key) -> DataFrame:
-    """The rows of ``df`` whose key is in ``wanted``. Repeated rows stay repeated."""
-    return _filter_by_keys(df, wanted, key_columns(key), "left_semi")
+def restrict_rows(df: DataFrame, wanted: DataFrame, key: Key, n_keys: int | None = None) -> DataFrame:
+    """The rows of ``df`` whose key is in ``wanted``, which has ``n_keys`` rows if known. Repeats stay repeated."""
+    return _filter_by_keys(df, wanted, key_columns(key), "left_semi", n_keys)
+
+
+def split_off_repeats(df: DataFrame, repeated: DataFrame, key: Key, n_repeated: int) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key is surely not among the ``n_repeated`` of ``repeated``, and all others. Keys may be null."""
+    key_hash = F.xxhash64(*map(quoted, key_columns(key)))
+    rows, hashes = df.withColumn("_key_hash", key_hash), repeated.select(key_hash.alias("_key_hash"))
+    single, others = (part(rows, hashes, "_key_hash", n_repeated) for part in (exclude_rows, restrict_rows))
+    return single.drop("_key_hash"), others.drop("_key_hash")
+
+
+def without_repeats(df: DataFrame, key: Key) -> tuple[DataFrame, int]:
+    """``one_per_key`` for a wide table, and its number of rows.
+
+    Repeated keys are found on the key columns alone, and only their rows are shuffled to be folded.
+    """
+    counts, totals = observed(df.groupBy(*key_columns(key)).count(), F.count("*"), F.count_if(F.col("count") > 1))
+    repeated = stored(counts.where(F.col("count") > 1))
+    n_keys, n_repeated = totals()
+    if not n_repeated:
+        return df, n_keys
+    single, others = split_off_repeats(df, repeated, key, n_repeated)
+    return single.unionByName(one_per_key(others, key)), n_keys
 
 
 def fetch_rows(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -74,9 +96,9 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, dfs)
 
 
-def _filter_by_keys(df: DataFrame, other: DataFrame, key: list[str], how: str) -> DataFrame:
+def _filter_by_keys(df: DataFrame, other: DataFrame, key: list[str], how: str, n_keys: int | None) -> DataFrame:
     keys = other.select(*key)
-    n_keys = keys.count()
+    n_keys = keys.count() if n_keys is None else n_keys
     if n_keys <= BROADCAST_ROWS:
         joined = df.join(F.broadcast(keys), key, how)
     else:
@@ -111,8 +133,7 @@ def _salted_join(many: DataFrame, one: DataFrame, key: list[str], how: str) -> D
     salts_by_bucket = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
     n_salts = F.coalesce(F.try_element_at(salts_by_bucket, bucket), F.lit(1))
     # A row's values and input partition spread even identical rows and, unlike a random number, survive a retry.
-    values = [quoted(field.name) for field in many.schema if isinstance(field.dataType, NumericType | StringType)]
-    spread = F.pmod(F.hash(*values).cast("bigint") + F.spark_partition_id(), n_salts).cast("int")
+    spread = F.pmod(F.shiftright(row_hash(many), 32) + F.spark_partition_id(), n_salts).cast("int")
     salted = many.withColumn("_salt", F.when(n_salts > 1, spread).otherwise(0))
     repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")

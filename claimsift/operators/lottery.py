@@ -2,7 +2,7 @@
 
 Every row holds a ticket: a hash of the seed, its key and its number among its copies. "Draw n rows" means "keep the
 n smallest tickets", and all that takes is the value of the n-th smallest. That is found on the key columns alone.
-The rows themselves then pass a plain filter, so a table with unique keys is never shuffled as a whole.
+The rows themselves then pass a plain filter, and of a table with texts only the repeated rows are shuffled.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from claimsift.functions.columns import quoted
 from claimsift.functions.draws import random_bits
 from claimsift.operators.copies import COPY_NO, N_COPIES, count_copies, expand_copies
-from claimsift.operators.joins import likely_matches
+from claimsift.operators.joins import likely_matches, split_off_repeats
 from claimsift.runtime.workspace import cached, checkpoint
 from claimsift.schemas import Key, key_columns
 
@@ -51,16 +52,24 @@ class Lottery:
             random_bits(seed, purpose, *identity).alias("number"),
             random_bits(seed, f"{purpose}:tie", *identity).alias("tie_break"),
         )
-        census = counted.groupBy("_stratum").agg(F.sum(N_COPIES), F.max(N_COPIES)).collect()
-        self._sizes = {value: n_rows for value, n_rows, _ in census}
-        self._most_copies = max((most for _, _, most in census), default=1)
+        figures = [F.sum(N_COPIES), F.max(N_COPIES), F.count_if(F.col(N_COPIES) > 1)]
+        census = counted.groupBy("_stratum").agg(*figures).collect()
+        self._sizes = {value: n_rows for value, n_rows, _, _ in census}
+        self._most_copies = max((most for _, _, most, _ in census), default=1)
+        self._n_repeated = sum(n_repeated for *_, n_repeated in census)
 
     def size(self, stratum: Hashable = WHOLE_TABLE) -> int:
         return self._sizes.get(stratum, 0)
 
     def tickets(self) -> DataFrame:
         """Every row with its ticket."""
-        return self._with_tickets(self._df)
+        if self._most_copies == 1:
+            return self._as_only_copies(self._df)
+        if all(isinstance(field.dataType, NumericType | BooleanType) for field in self._df.schema):
+            return self._with_copies_numbered(self._df)
+        repeated = checkpoint(self._counted.where(F.col(N_COPIES) > 1))
+        single, others = split_off_repeats(self._df, repeated, self._key, self._n_repeated)
+        return self._as_only_copies(single).unionByName(self._with_copies_numbered(others))
 
     def winners(self, quotas: Sequence[Quota]) -> list[Column]:
         """For each quota, the condition that holds on exactly its rows of ``tickets()``."""
@@ -78,12 +87,14 @@ class Lottery:
             return self.tickets().where(drawn).drop(TICKET).hint("rebalance")
         # Numbering copies takes a shuffle, which only rows with a winning key need to go through.
         winning = checkpoint(self._unfold(self._counted).where(drawn).select(*map(quoted, self._key)))
-        return self._with_tickets(likely_matches(self._df, winning, self._key, n_drawn)).where(drawn).drop(TICKET)
+        candidates = likely_matches(self._df, winning, self._key, n_drawn)
+        return self._with_copies_numbered(candidates).where(drawn).drop(TICKET)
 
-    def _with_tickets(self, rows: DataFrame) -> DataFrame:
-        if self._most_copies == 1:
-            return rows.withColumn(COPY_NO, F.lit(0).cast("bigint")).withColumn(TICKET, self._ticket).drop(COPY_NO)
-        return self._unfold(count_copies(rows, self._key))
+    def _as_only_copies(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(COPY_NO, F.lit(0).cast("bigint")).withColumn(TICKET, self._ticket).drop(COPY_NO)
+
+    def _with_copies_numbered(self, rows: DataFrame) -> DataFrame:
+        return self._unfold(count_copies(rows, self._key, verify=True))
 
     def _unfold(self, counted: DataFrame) -> DataFrame:
         return expand_copies(counted, self._most_copies).withColumn(TICKET, self._ticket).drop(COPY_NO)
@@ -136,12 +147,12 @@ class Lottery:
 
 @contextmanager
 def lottery(df: DataFrame, key: Key, seed: int, purpose: str, strata: str | None = None) -> Iterator[Lottery]:
-    """Deal tickets to ``df``, whose rows must be copies wherever they are equal in ``key``.
+    """Deal tickets to ``df``, whose rows must be copies wherever they are equal in ``key``, or the draw stops.
 
     ``strata`` names a column with a few values, such as a class label, that are drawn from separately.
     """
     key = key_columns(key)
     stratum = F.col(quoted(strata)) if strata else F.lit(WHOLE_TABLE).cast("int")
     narrow = df.select(*map(quoted, dict.fromkeys([*key, strata] if strata else key)))
-    with cached(count_copies(narrow, key).withColumn("_stratum", stratum)) as counted:
+    with cached(count_copies(narrow, key, verify=True).withColumn("_stratum", stratum)) as counted:
         yield Lottery(df, key, stratum, counted, seed, purpose)

@@ -1,7 +1,8 @@
 """Random samples, orders and splits that depend on the seed and the rows, not on their order or partitioning.
 
-``key`` names the columns that identify a row: rows that are equal in it must be copies of each other. Copies still
-count as separate rows, each with its own chance. If no columns short of all identify a row, pass all.
+``key`` names the columns that identify a row: rows that are equal in it must be copies of each other, and an exact
+draw stops if they are not. Copies still count as separate rows, each with its own chance. If no columns short of all
+identify a row, use the key that ``with_row_digest`` adds.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from claimsift.models.encoders import TextEncoder, is_costly
 from claimsift.operators.classifier import fit_classifier, with_decision
 from claimsift.operators.copies import one_per_key
-from claimsift.operators.embedding import BATCH_SIZE, embed_text, score_text
+from claimsift.operators.embedding import BATCH_SIZE, embed_text, pending_claims, score_text
 from claimsift.operators.labeling import silver_label
 from claimsift.operators.working_set import filter_split, model_inputs
 from claimsift.runtime.locations import PathLike
@@ -33,15 +33,15 @@ def run_encode(
     run that stops can be started again for the rest. Use one table per encoder.
     """
     spark = corpus.sparkSession
-    claims = one_per_key(require_columns(corpus, ["id", "text"], "the corpus").select("id", "text"), "id")
+    claims = require_columns(corpus, ["id", "text"], "the corpus").select("id", "text")
 
     def vectors_of(rows: DataFrame) -> DataFrame:
         return embed_text(rows, encoder, batch_size=batch_size).drop("text")
 
     schema = vectors_of(claims).schema
-    pending = claims.join(read_or_empty(spark, vectors_path, schema), "id", "left_anti")
+    pending, n_pending = pending_claims(claims, read_or_empty(spark, vectors_path, schema))
     per_core = _COSTLY_WAVE if is_costly(encoder) else _CHEAP_WAVE
-    for wave in in_waves(pending, save_every or per_core * spark.sparkContext.defaultParallelism):
+    for wave in in_waves(pending, save_every or per_core * spark.sparkContext.defaultParallelism, n_rows=n_pending):
         vectors_of(wave).write.mode("append").parquet(str(vectors_path))
     return read_or_empty(spark, vectors_path, schema)
 

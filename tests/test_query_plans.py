@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from claimsift.operators.embedding import pending_claims
 from claimsift.queries import corpus, judging, review, runs, sampling, vectors
 from claimsift.runtime.session import session_settings
-from tests.helpers import executed_plan
+from claimsift.sources.tables import read_table
+from tests.helpers import executed_plan, metric_values
 
 
 @pytest.fixture
@@ -45,3 +47,20 @@ def test_a_whole_run_is_ranked_in_slices_and_its_repeats_are_dropped_only_once(p
     plan = plan_of(review.rank_pool_by_uncertainty)
     assert re.search(r"windowspecdefinition\(run_id#\d+L, _slice#", plan)
     assert plan.count("FileScan") == 1
+
+
+def shuffled_texts(df):
+    return sum(metric_values(df, r"Exchange .*\b(text|first)#", "shuffleRecordsWritten"))
+
+
+def test_numbering_a_corpus_with_repeats_shuffles_its_texts_once(spark, sample_tables):
+    n_rows = read_table(spark, sample_tables, "patent_claims").count()
+    assert n_rows <= shuffled_texts(sampling.shuffle_and_number(spark, sample_tables)) < 1.1 * n_rows
+
+
+@pytest.mark.parametrize("saved", ["false", "id % 5 = 0", "id % 5 > 0"])
+def test_only_repeated_claims_are_shuffled_before_encoding(spark, sample_tables, saved):
+    claims = read_table(spark, sample_tables, "patent_claims").select("id", "text")
+    pending, n_pending = pending_claims(claims, claims.where(saved).select("id"))
+    assert pending.count() == n_pending == claims.where(f"NOT ({saved})").distinct().count()
+    assert 0 < shuffled_texts(pending) < 0.05 * n_pending

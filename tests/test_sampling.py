@@ -5,6 +5,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimsift.operators import joins, lottery, sampling
@@ -95,6 +96,12 @@ def test_a_key_may_have_several_columns_and_nulls(spark):
         assert drawn.total() == n and drawn <= bag(df)
 
 
+@pytest.mark.parametrize("draw", [sampling.three_way_split, partial(sampling.sample_exact, n=5)])
+def test_different_rows_under_one_key_stop_a_draw(spark, draw):
+    with pytest.raises(PySparkException, match="--key"):
+        draw(claims(spark, 30).withColumn("id", F.col("id") % 10)).collect()
+
+
 def test_impossible_draws_are_refused(spark):
     df = claims(spark, 50)
     with pytest.raises(ValueError, match="51 of 50"):
