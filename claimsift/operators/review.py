@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.scores import least_certain_first, uncertainty_of
 from claimsift.operators.copies import one_per_key
-from claimsift.operators.joins import broadcast_if_small, fetch_rows
+from claimsift.operators.joins import broadcast_if_small, fetch_rows, restrict_rows
 from claimsift.operators.ordering import order_slicer, row_rank, top_k
 from claimsift.runtime.workspace import checkpoint
 from claimsift.schemas import HUMAN_COLUMNS, QUEUE_SIZE, SHEET_COLUMNS, Key, key_columns
@@ -33,6 +33,18 @@ def top_uncertain(df: DataFrame, key: Key = "id", k: int = QUEUE_SIZE, per: Key
     return top_k(df, key_columns(per), [least_certain_first(), *key_columns(key)], k, "review_rank")
 
 
+def top_uncertain_with_text(scored: DataFrame, texts: DataFrame, k: int = QUEUE_SIZE) -> DataFrame:
+    """``top_uncertain`` of rows that have a ``text``, ranked without it so that only ``k`` texts are ever gathered.
+
+    ``texts`` is any table that holds them, such as the one that was scored. They are found again by their digest, as
+    rows may share an id.
+    """
+    digest = F.sha2("text", 256).alias("text_digest")
+    chosen = checkpoint(top_uncertain(scored.select("*", digest).drop("text"), ["id", "text_digest"], k))
+    found = one_per_key(restrict_rows(texts.select(digest, "text"), chosen, "text_digest", k), "text_digest")
+    return found.join(chosen, "text_digest", "right").drop("text_digest")
+
+
 def rank_by_uncertainty(df: DataFrame, key: Key = "id", per: Key = ()) -> DataFrame:
     """Number all distinct rows of each group in the order of ``top_uncertain``."""
     key, per = key_columns(key), key_columns(per)

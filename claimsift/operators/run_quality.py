@@ -58,7 +58,7 @@ def metrics_by_threshold(labelled: DataFrame) -> DataFrame:
     )
     totals = points.groupBy("run_id").agg(F.sum("green").alias("all_green"), F.sum("other").alias("all_other"))
     n_runs = totals.count()
-    curve = (
+    curve = checkpoint(
         running_sums(points, ["run_id"], ["threshold"], {"fn": F.col("green"), "tn": F.col("other")})
         .join(broadcast_if_small(totals, n_runs), "run_id")
         .withColumns({"tp": F.col("all_green") - F.col("fn"), "fp": F.col("all_other") - F.col("tn")})

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from claimsift.functions.columns import as_column
+from claimsift.functions.columns import as_column, quoted
 from claimsift.functions.scores import least_certain_first
-from claimsift.operators.copies import COPY_NO, count_copies, expand_copies
+from claimsift.operators.copies import row_hash
+from claimsift.operators.ordering import row_rank
 from claimsift.runtime.locations import PathLike
 from claimsift.runtime.session import session_settings, shuffle_partitions, unless_set
+from claimsift.runtime.workspace import stored
 from claimsift.schemas import queue_schema
 from claimsift.sources.tables import replacing
 
@@ -28,8 +30,8 @@ CSV_WRITING = CSV_DIALECT | {
 }
 CSV_READING = CSV_DIALECT | {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
-# What a spreadsheet can open below its header row.
-SPREADSHEET_ROWS = 1_048_575
+# Some tens of megabytes of claims: a light task to write and to read, and a file that spreadsheets open with ease.
+ROWS_PER_FILE = 100_000
 
 
 def write_review_csv(
@@ -37,24 +39,28 @@ def write_review_csv(
     path: PathLike,
     order_by: Sequence[Column | str] | None = None,
     per: str | None = None,
-    max_rows: int = SPREADSHEET_ROWS,
+    rows_per_file: int = ROWS_PER_FILE,
+    most_rows: int | None = None,
 ) -> None:
-    """Write one file with a header for each value of ``per``, in place of earlier output.
+    """Write the rows for each value of ``per`` as files with a header, in place of earlier output.
 
-    Rows are in the ascending order ``order_by``, by default highest ``u`` first. A group of more than ``max_rows``
-    rows is written by many tasks, as files of at most that size whose names are in the same order as their rows.
+    Rows are in the ascending order ``order_by``, by default highest ``u`` first. A group's first ``rows_per_file``
+    rows make its first file, the next as many its second, and so on, on any cluster. The files of a group are written
+    by different tasks, and their names sort as their rows do. ``most_rows``, a bound on the size of ``df``, saves
+    counting it.
     """
+    if rows_per_file < 1:
+        raise ValueError(f"a file must take at least one row, not {rows_per_file}")
     group = [per] if per else []
-    order = [as_column(key) for key in order_by or (least_certain_first(), "doc_id")]
-    oversized = df.groupBy(*group).count().where(F.col("count") > max_rows)
-    if not oversized.isEmpty():
-        arranged = _spread_oversized(df, per, order, oversized)
-    elif per:
-        arranged = df.repartition(shuffle_partitions(df.sparkSession), per)
-    else:
-        arranged = df.repartition(1)
-    writer = replacing(arranged.sortWithinPartitions(*group, *order), path).partitionBy(*group)
-    writer.options(maxRecordsPerFile=max_rows, **CSV_WRITING).csv(str(path))
+    order = [*map(as_column, order_by or (least_certain_first(), "doc_id")), row_hash(df)]
+    last_file = max((df.count() if most_rows is None else most_rows) - 1, 0) // rows_per_file
+    numbered = _ranked(df, group, order) if last_file else df.withColumn("_rank", F.lit(1))
+
+    n_first_tasks = shuffle_partitions(df.sparkSession) if per else 1
+    task = F.pmod(F.hash(*group, F.lit(0)), F.lit(n_first_tasks)) + F.floor((F.col("_rank") - 1) / rows_per_file)
+    dealt = numbered.repartitionById(n_first_tasks + last_file, task.cast("int")).select(*map(quoted, df.columns))
+    writer = replacing(dealt.sortWithinPartitions(*group, *order), path).partitionBy(*group)
+    writer.options(maxRecordsPerFile=0, **CSV_WRITING).csv(str(path))
 
 
 def read_review_csv(
@@ -73,13 +79,7 @@ def read_review_csv(
         return spark.read.schema(declared).options(**CSV_READING).csv(str(path)).select(*declared.names)
 
 
-def _spread_oversized(df: DataFrame, per: str | None, order: list[Column], oversized: DataFrame) -> DataFrame:
-    """Partition by ranges that may end inside an oversized group, even between copies of a row, but in no other."""
-    numbered = expand_copies(count_copies(df, df.columns))
-    range_keys = [*order, F.col(COPY_NO)]
-    if per:
-        # There is at most one oversized group for every spreadsheet's worth of rows.
-        marks = F.broadcast(oversized.toDF("_group", "_size"))
-        numbered = numbered.join(marks, F.col(per).eqNullSafe(F.col("_group")), "left")
-        range_keys = [per, *(F.when(F.isnotnull("_size"), key) for key in range_keys)]
-    return numbered.repartitionByRange(shuffle_partitions(df.sparkSession), *range_keys).select(*df.columns)
+def _ranked(df: DataFrame, group: list[str], order: list[Column]) -> DataFrame:
+    """Add ``_rank``. A stored serial number lets slices end between copies of a row, which may swap places unseen."""
+    serial = stored(df.withColumn("_serial", F.monotonically_increasing_id()))
+    return row_rank(serial, group, [*order, "_serial"], "_rank")

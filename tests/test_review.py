@@ -13,10 +13,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from claimsift.operators.review import rank_by_uncertainty, review_queue, top_uncertain, uncertainty
+from claimsift.operators.review import (
+    rank_by_uncertainty,
+    review_queue,
+    top_uncertain,
+    top_uncertain_with_text,
+    uncertainty,
+)
 from claimsift.plans.scoring_runs import export_run_queues
 from claimsift.queries import review
 from claimsift.queries.shared_sql import POOL_SCORES
+from claimsift.runtime.session import session_settings
 from claimsift.schemas import QUEUE_COLUMNS, queue_schema
 from claimsift.sources.queue_files import import_queue_files, read_queue_records
 from claimsift.sources.review_csv import read_review_csv, write_review_csv
@@ -107,18 +114,33 @@ def test_an_oversized_queue_is_written_by_many_tasks_in_order(spark, tmp_path, p
     rows += [(queue_id, n, "b", n / 50) for queue_id in range(2, 12) for n in range(50)]
     scores = uncertainty(spark.createDataFrame(rows, "queue_id long, id long, text string, p_green double"))
     queues = review_queue(scores, keep=per or ())
-    write_review_csv(queues, tmp_path, per=per, max_rows=300)
+    write_review_csv(queues, tmp_path, per=per, rows_per_file=300)
     large = tmp_path / "queue_id=1" if per else tmp_path
     order = [(-float(cells[3]), int(cells[0])) for _, *records in csv_files(large) for cells in records]
     rows_per_task = Counter()
     for path in large.glob("*.csv"):
         rows_per_task[path.name.split("-")[1]] += len(path.read_text().splitlines()) - 1
     assert order == sorted(order)
-    assert max(rows_per_task.values()) < 700 and max(map(len, csv_files(large))) <= 301
+    assert max(rows_per_task.values()) <= 300 and max(map(len, csv_files(large))) <= 301
     assert len(csv_files(tmp_path)) - len(csv_files(large)) == (10 if per else 0)
     assert bag(read_review_csv(spark, tmp_path, per=per).fillna("")) == bag(queues)
 
 
+@pytest.mark.parametrize("n_partitions", ["1", "4", "50"])
+def test_the_files_of_a_queue_do_not_depend_on_the_cluster(spark, tmp_path, n_partitions):
+    queue = spark.createDataFrame([(n, "a", 0.5, 1.0, "", "") for n in range(10)], queue_schema())
+    with session_settings(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+        write_review_csv(queue.withColumn("queue_id", F.lit(1)), tmp_path, per="queue_id", rows_per_file=9)
+    assert [[int(cells[0]) for cells in records] for _, *records in csv_files(tmp_path)] == [list(range(9)), [9]]
+
+
+def test_texts_that_are_attached_after_ranking_belong_to_their_rows(spark):
+    rows = [(1, "near", 0.5), (1, "near", 0.5), (1, "far", 0.9), (None, None, 0.6), (1, "other", 0.7)]
+    scored = uncertainty(spark.createDataFrame(rows, "id long, text string, p_green double"))
+    chosen = top_uncertain_with_text(scored, scored, k=4).select("id", "text", "p_green")
+    assert bag(chosen) == Counter(rows[:2] + rows[3:])
+
+
 @FEW_LARGE_EXAMPLES
 @given(texts=CELLS, score=st.floats(allow_nan=False))
 def test_any_text_and_score_survive_csv(spark, tmp_path_factory, texts, score):
