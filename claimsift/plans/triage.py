@@ -16,13 +16,13 @@ from claimsift.operators.copies import N_COPIES
 from claimsift.operators.embedding import BATCH_SIZE, embed_text, score_text
 from claimsift.operators.evaluation import classification_metrics, run_record
 from claimsift.operators.model_selection import fit_baseline
-from claimsift.operators.review import review_queue, top_uncertain
+from claimsift.operators.review import review_queue, top_uncertain_with_text
 from claimsift.operators.working_set import filter_split, model_inputs
 from claimsift.runtime.locations import PathLike
 from claimsift.runtime.workspace import checkpoint
 from claimsift.schemas import EVAL, METRIC_COLUMNS, POOL, QUEUE_SIZE, TRAIN
 from claimsift.sources.review_csv import write_review_csv
-from claimsift.sources.run_log import append_metrics_log
+from claimsift.sources.run_log import append_metrics_log, check_metrics_log
 from claimsift.sources.tables import write_table
 from claimsift.sources.working_set import read_working_set
 
@@ -71,7 +71,8 @@ def train_and_triage(
     pool = scored(POOL)
     if scores_path:
         pool = write_table(pool, scores_path)
-    return Triage(model, checkpoint(record), checkpoint(review_queue(top_uncertain(pool, k=settings.queue_size))))
+    queue = review_queue(top_uncertain_with_text(pool, filter_split(working, POOL), settings.queue_size))
+    return Triage(model, checkpoint(record), checkpoint(queue))
 
 
 def run_triage(
@@ -88,9 +89,10 @@ def run_triage(
 
     Runs that name the same ``log_entry`` are logged once.
     """
+    check_metrics_log(spark, log_path)
     result = train_and_triage(read_working_set(spark, working_set), settings, at, scores_path)
-    _log_record(result.record, log_path, log_entry)
-    write_review_csv(result.queue, queue_path)
+    log_record(result.record, log_path, log_entry)
+    write_review_csv(result.queue, queue_path, most_rows=settings.queue_size)
     return result
 
 
@@ -98,12 +100,14 @@ def run_baseline_evaluation(
     examples: DataFrame, log_path: PathLike, run_type: str = "baseline", at: datetime | None = None
 ) -> FittedModel:
     """Fit the baseline on examples with stored vectors, measure it on their eval split and log the run."""
+    check_metrics_log(examples.sparkSession, log_path)
     model = fit_baseline(examples)
     metrics = classification_metrics(predict_label(filter_split(examples, EVAL), model), weight=N_COPIES)
-    _log_record(checkpoint(run_record(metrics, run_type, at)), log_path, None)
+    log_record(checkpoint(run_record(metrics, run_type, at)), log_path)
     return model
 
 
-def _log_record(record: DataFrame, log_path: PathLike, entry: str | None) -> None:
+def log_record(record: DataFrame, log_path: PathLike, entry: str | None = None) -> None:
+    """Append a stored run record to the log, and report its metrics."""
     append_metrics_log(record, log_path, entry)
     log.info("On the eval split, precision is %.4f, recall %.4f and F1 %.4f", *record.select(*METRIC_COLUMNS).first())

@@ -1,11 +1,12 @@
 """The evaluation log: CSV files that are only ever added, one folder per entry.
 
 The entry's name is in the folder's name, so the files keep their five columns and a restart can still tell what it
-has logged already.
+has logged already. A log that exists as one plain CSV file is continued in that file instead.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,18 +22,41 @@ LOG_HEADER = ("timestamp", "run_type", "precision", "recall", "f1_score")
 _FILE_SCHEMA = "timestamp string, run_type string, precision double, recall double, f1_score double"
 
 
+def check_metrics_log(spark: SparkSession, path: PathLike) -> None:
+    """Stop unless records can be added at ``path``, so that this shows before a run and not after it."""
+    log = Location(spark, path)
+    if log.exists() and not log.is_folder():
+        header = log.read_note().removeprefix("\N{BYTE ORDER MARK}").partition("\n")[0].strip().replace('"', "")
+        if header != ",".join(LOG_HEADER):
+            raise ValueError(f"{path} is no evaluation log, as its header is not {','.join(LOG_HEADER)}")
+        log.append_note("")
+
+
+def start_log_file(records: DataFrame, path: PathLike) -> None:
+    """Create a log as one plain CSV file, with these records in the order of their times."""
+    log = Location(records.sparkSession, path)
+    if log.exists():
+        raise FileExistsError(f"{path} exists already")
+    log.append_note(",".join(LOG_HEADER) + "\n")
+    append_metrics_log(records, path)
+
+
 def append_metrics_log(records: DataFrame, path: PathLike, entry: Column | str | None = None) -> None:
     """Add records to the log, creating it if it is absent. Entries that it has already are skipped.
 
     ``entry`` is one name for all the records or a column that names each. Without it, they are always added.
     """
     require_columns(records, LOG_COLUMNS, "the log record")
+    log = Location(records.sparkSession, path)
+    if log.exists() and not log.is_folder():
+        _append_to_file(records, log, entry)
+        return
     name = F.lit(uuid4().hex if entry is None else entry).cast("string")
     unlogged = records.select(*LOG_COLUMNS, name).toDF(*LOG_HEADER, "entry")
     logged = _stored(records.sparkSession, path, f"{_FILE_SCHEMA}, entry string")
     if isinstance(entry, Column):
         unlogged = unlogged.join(logged, "entry", "left_anti")
-    elif entry is not None and not logged.where(F.col("entry") == name).isEmpty():
+    elif entry is not None and log.exists() and not logged.where(F.col("entry") == name).isEmpty():
         return
     one_file_each = unlogged.repartition("entry").sortWithinPartitions("entry", "timestamp")
     one_file_each.write.mode("append").partitionBy("entry").options(**CSV_WRITING).csv(str(path))
@@ -43,6 +67,26 @@ def read_metrics_log(spark: SparkSession, path: PathLike) -> DataFrame:
     return _stored(spark, path, _FILE_SCHEMA).select(*LOG_HEADER).toDF(*LOG_COLUMNS).fillna("")
 
 
+def _append_to_file(records: DataFrame, log: Location, entry: Column | str | None) -> None:
+    """A log has a line per run, whatever the size of the data, so it needs no Spark writer.
+
+    A named entry is first noted beside the file with the place where it will go, by which a restart recognises it.
+    """
+    check_metrics_log(log.spark, log)
+    line = F.concat(F.to_csv(F.struct(*LOG_COLUMNS), CSV_WRITING), F.lit("\n"))
+    entries = records.groupBy(F.lit(entry).cast("string")).agg(F.array_join(F.sort_array(F.collect_list(line)), ""))
+    for name, lines in sorted(entries.collect(), key=lambda found: found[1]):
+        so_far = log.read_note()
+        if name is not None:
+            note = log.parent / f"{log.name}.entries" / quote(name, safe="")
+            if not note.exists():
+                note.write_note(f"{len(so_far)} {lines}")
+            place, _, lines = note.read_note().partition(" ")
+            if lines in so_far[int(place) :]:
+                continue
+        log.append_note(lines if so_far.endswith("\n") else f"\n{lines}")
+
+
 def _stored(spark: SparkSession, path: PathLike, schema: str) -> DataFrame:
     if not Location(spark, path).exists():
         return empty_table(spark, StructType.fromDDL(schema))

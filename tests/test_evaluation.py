@@ -12,6 +12,7 @@ from claimsift.functions.metrics import round_exactly
 from claimsift.operators.evaluation import classification_metrics, f1_score, precision, recall, run_record
 from claimsift.operators.run_quality import bootstrap_f1
 from claimsift.plans.scoring_runs import log_scoring_runs
+from claimsift.plans.triage import run_triage
 from claimsift.queries import runs
 from claimsift.queries.runs_sql import APPEND_RUN_LOG, EXACT_SCORING_COVERAGE
 from claimsift.queries.shared_sql import LABELLED_SCORES
@@ -71,6 +72,22 @@ def test_a_log_kept_as_one_file_can_be_read(spark, tmp_path):
     assert rows_of(read_metrics_log(spark, path)) == [("2024-01-01 10:00:00", "baseline", 0.5, 0.25, 0.3333)]
 
 
+def test_a_log_kept_as_one_file_is_continued_there_once_per_entry(spark, tmp_path):
+    path = tmp_path / "evaluation_log.csv"
+    earlier = "timestamp,run_type,precision,recall,f1_score\n2024-01-01 10:00:00,baseline,0.5,0.25,0.3333"
+    path.write_text(earlier)
+    record = run_record(classification_metrics(predictions(spark, tp=1, fn=1)), 'a, "b" ', datetime(2026, 1, 1))
+    for entry in ("first", "first", "second", None):
+        append_metrics_log(record, path, entry)
+    assert path.read_text() == earlier + '\n2026-01-01 00:00:00,"a, ""b"" ",1.0,0.5,0.6667' * 3 + "\n"
+
+
+def test_a_file_that_is_no_log_is_refused_before_any_work(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("day,weather\n")
+    with pytest.raises(ValueError, match="no evaluation log"):
+        run_triage(spark, tmp_path / "never read", tmp_path / "notes.csv", tmp_path / "queue")
+
+
 def test_a_restart_logs_no_run_twice(spark, awkward_tables, tmp_path):
     history, all_runs, scores, corpus = (
         read_table(spark, awkward_tables, name)
