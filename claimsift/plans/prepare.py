@@ -7,13 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.operators.copies import ROW_DIGEST, with_row_digest
 from claimsift.operators.labeling import silver_label
 from claimsift.operators.sampling import EVAL_SHARE_OF_REST, TRAIN_SHARE, balanced_sample, three_way_split
 from claimsift.operators.working_set import count_reports, filter_split, model_inputs, preview, relabel, undrawn_claims
 from claimsift.runtime.locations import PathLike
-from claimsift.runtime.workspace import scratch_folder
+from claimsift.runtime.workspace import stored
 from claimsift.schemas import CLASS_SIZE, FLAG_PREFIX, LABEL, SEED, TRAIN, require_columns
-from claimsift.sources.tables import write_table
 from claimsift.sources.working_set import add_to_working_set, read_working_set, revise_working_set, write_working_set
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,8 @@ class PrepareSettings:
     """How the working set is drawn.
 
     Without ``class_size``, each class gives 25,000 rows or as many as the smaller one has. With it, a class that is
-    too small stops the job. Rows that are equal in ``key`` must be copies of each other.
+    too small stops the job. Rows that are equal in ``key`` must be copies of each other. An empty ``key`` is
+    for a corpus without a unique id: its rows are told apart by all their values.
     """
 
     flag_prefix: str = FLAG_PREFIX
@@ -41,12 +42,13 @@ DEFAULT_PREPARATION = PrepareSettings()
 def prepare_dataset(corpus: DataFrame, settings: PrepareSettings = DEFAULT_PREPARATION) -> DataFrame:
     """Label the corpus, draw the same number of rows from each class and split them. All columns are kept."""
     labelled = silver_label(require_columns(corpus, ["id", "text", *settings.key], "the corpus"), settings.flag_prefix)
+    keyed, key = (labelled, settings.key) if settings.key else (with_row_digest(labelled), ROW_DIGEST)
     by_default = settings.class_size is None
     n_per_class = CLASS_SIZE if by_default else settings.class_size
-    sample = balanced_sample(labelled, LABEL, settings.key, n_per_class, seed=settings.seed, shrink=by_default)
-    # The split reads its input twice, which must not mean two more scans of the corpus.
-    stored = write_table(sample, scratch_folder(corpus.sparkSession, "sample"))
-    return three_way_split(stored, settings.key, settings.train_share, settings.eval_share_of_rest, settings.seed)
+    # The split reads its input again, which must not mean more scans of the corpus.
+    sample = stored(balanced_sample(keyed, LABEL, key, n_per_class, seed=settings.seed, shrink=by_default))
+    working = three_way_split(sample, key, settings.train_share, settings.eval_share_of_rest, settings.seed)
+    return working.drop(*ROW_DIGEST)
 
 
 def run_prepare(corpus: DataFrame, output: PathLike, settings: PrepareSettings = DEFAULT_PREPARATION) -> DataFrame:
@@ -65,7 +67,7 @@ def run_relabel(spark: SparkSession, path: PathLike, corpus: DataFrame, flag_pre
     Returns ``id``, ``split``, ``old_label``, the label and ``status`` for each of its rows.
     """
     working = read_working_set(spark, path)
-    compared = relabel(working, corpus, flag_prefix)
+    compared = stored(relabel(working, corpus, flag_prefix))
     revise_working_set(compared.drop("old_label", "status"), path)
     return compared.select("id", "split", "old_label", LABEL, "status")
 

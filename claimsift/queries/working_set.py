@@ -51,6 +51,6 @@ def extend_pool(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _saved_working_set(spark: SparkSession, tables: str) -> Location:
-    path = scratch_folder(spark, "working-set")
+    path = scratch_folder(spark, "saved") / "working_set"
     write_working_set(read_table(spark, tables, "working_claims"), path)
     return path

@@ -1,14 +1,19 @@
-"""The saved working set: Parquet with one folder per split, so that each split is read on its own."""
+"""The saved working set: Parquet with one folder per split, so that each split is read on its own.
+
+Revisions and additions change that folder itself, so any Parquet reader sees the current rows.
+"""
 
 from __future__ import annotations
 
+from itertools import count, takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.operators.working_set import filter_split
-from claimsift.runtime.locations import PathLike
+from claimsift.runtime.locations import Location, OwnFolder, PathLike
+from claimsift.runtime.workspace import stored
 from claimsift.schemas import LABEL, require_columns
 from claimsift.sources.tables import write_table
-from claimsift.sources.versioned import VersionedTable
 
 WORKING_SET_COLUMNS = ("id", "text", LABEL, "split")
 
@@ -19,33 +24,46 @@ def write_working_set(df: DataFrame, path: PathLike) -> DataFrame:
 
 
 def read_working_set(spark: SparkSession, path: PathLike, split: str | None = None) -> DataFrame:
-    """The working set with all finished revisions and additions, or one split of it."""
-    working = _revisions(spark, path).read()
-    if working is None:
-        working = spark.read.parquet(str(path))
+    """The working set, or one split of it."""
+    working = spark.read.parquet(str(_current(Location(spark, path))))
     require_columns(working, WORKING_SET_COLUMNS, "the working set")
-    added = _additions(spark, path).read()
-    if added is not None:
-        working = working.unionByName(added)
     return working if split is None else filter_split(working, split)
 
 
 def revise_working_set(df: DataFrame, path: PathLike) -> None:
-    """Replace a saved working set by one computed from it. Until the write has finished, readers get the old one."""
-    revised = require_columns(df, WORKING_SET_COLUMNS, "the working set")
-    _revisions(df.sparkSession, path).replace(revised, partition_by=["split"])
+    """Replace a saved working set by one computed from it.
+
+    The new set is written beside the old one, and then the two folders are renamed. The old one is kept as
+    ``<path>.previous-<n>``. After a stop between the two renames nothing is at ``path``, so no reader can be misled,
+    and the functions of this module go on with that previous set.
+    """
+    target = Location(df.sparkSession, path)
+    draft = OwnFolder(target.parent, f"{target.name}.revision")
+    try:
+        write_working_set(df, draft)
+    except BaseException:
+        draft.remove()
+        raise
+    if target.exists():
+        target.move_to(_previous(target, len(_all_previous(target))))
+    draft.move_to(target)
 
 
 def add_to_working_set(df: DataFrame, path: PathLike) -> DataFrame:
-    """Add all of these rows or, on a failure, none. No saved file is touched. Returns the rows as stored."""
-    return _additions(df.sparkSession, path).append(require_columns(df, WORKING_SET_COLUMNS, "the added rows"))
+    """Add rows as new files, in the layout that the saved set has. No saved file is touched. Returns the added rows."""
+    target = _current(Location(df.sparkSession, path))
+    added = stored(require_columns(df, WORKING_SET_COLUMNS, "the added rows"))
+    added.write.mode("append").partitionBy(["split"] if target.count("split=*") else []).parquet(str(target))
+    return added
+
+
+def _current(target: Location) -> Location:
+    return target if target.exists() else (_all_previous(target) or [target])[-1]
 
 
-def _revisions(spark: SparkSession, path: PathLike) -> VersionedTable:
-    return VersionedTable(spark, f"{path}/_revisions")
+def _all_previous(target: Location) -> list[Location]:
+    return list(takewhile(Location.exists, (_previous(target, number) for number in count())))
 
 
-def _additions(spark: SparkSession, path: PathLike) -> VersionedTable:
-    """The rows added since the last revision, which holds all earlier additions itself."""
-    generation = max(_revisions(spark, path).numbers(), default=-1) + 1
-    return VersionedTable(spark, f"{path}/_additions/{generation}")
+def _previous(target: Location, number: int) -> Location:
+    return target.parent / f"{target.name}.previous-{number}"

@@ -10,6 +10,7 @@ from claimsift.operators.working_set import label_counts, split_counts, split_la
 from claimsift.plans.prepare import PrepareSettings, run_extend_pool, run_prepare, run_relabel
 from claimsift.queries.shared_sql import LABELLED_ROWS
 from claimsift.queries.working_set import prepare_working_set
+from claimsift.runtime.locations import OwnFolder
 from claimsift.runtime.session import session_settings
 from claimsift.schemas import EVAL, LABEL, POOL, TRAIN
 from claimsift.sources.tables import read_table
@@ -107,3 +108,39 @@ def test_extending_touches_no_saved_file_and_adds_rows_once(spark, saved, new_re
     assert before.items() <= file_contents(saved).items()
     run_relabel(spark, saved, new_release)
     assert read_working_set(spark, saved).count() == len(ROWS) + 2
+
+
+def test_any_parquet_reader_sees_revisions_and_additions(spark, saved, new_release):
+    run_relabel(spark, saved, new_release)
+    run_extend_pool(spark, saved, new_release)
+    relabelled = [(i, text, int(i == 3), split) for i, text, _, split in ROWS]
+    assert bag(spark.read.parquet(str(saved))) == Counter(relabelled + [(4, "a", 1, POOL)] * 2)
+    assert spark.read.parquet(str(saved / f"split={POOL}")).count() == 3
+
+
+def test_a_stop_between_the_two_renames_loses_nothing(spark, saved, new_release, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(OwnFolder, "move_to", stop)
+        run_relabel(spark, saved, new_release)
+    assert not saved.exists()
+    assert bag(read_working_set(spark, saved)) == Counter(ROWS)
+    run_relabel(spark, saved, new_release)
+    assert bag(spark.read.parquet(str(saved)).select(LABEL)) == {(0,): 4, (1,): 1}
+
+
+def test_a_set_without_split_folders_is_extended_in_its_own_layout(spark, working, new_release, tmp_path):
+    working.write.parquet(str(tmp_path / "flat"))
+    run_extend_pool(spark, tmp_path / "flat", new_release)
+    assert bag(spark.read.parquet(str(tmp_path / "flat"))) == Counter(ROWS + [(4, "a", 1, POOL)] * 2)
+
+
+def test_without_a_key_rows_that_share_an_id_stay_distinct(spark, tmp_path):
+    rows = [([None, 1, 2][n % 3], f"claim {n % 150}", n % 2) for n in range(200)]
+    corpus, settings = spark.createDataFrame(rows, "id long, text string, y02a int"), PrepareSettings(key=())
+    working = bag(run_prepare(corpus, tmp_path / "first", settings))
+    assert Counter(row[:3] for row in working.elements()) == Counter(rows)
+    assert len({(row[0], row[-1]) for row in working}) == 9
+    assert bag(run_prepare(corpus.repartition(5), tmp_path / "second", settings)) == working
