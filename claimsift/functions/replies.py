@@ -63,4 +63,6 @@ def json_integer(value: Column) -> Column:
     """A variant as a 32-bit integer if it is a whole number, a digit string or a boolean, else null."""
     well_spelled = F.coalesce(json_string(value).rlike(r"\A-?[0-9]+\z"), F.lit(True))
     number = F.try_variant_get(value, "$", "double")
-    return F.when(well_spelled & (number == F.rint(number)), number.try_cast("int"))
+    # A decimal can have a fraction that is too small for a double.
+    has_fraction = F.try_variant_get(value, "$", "string").rlike(r"\.[0-9]*[1-9][0-9]*\z")
+    return F.when(well_spelled & ~has_fraction & (number == F.rint(number)), number.try_cast("int"))

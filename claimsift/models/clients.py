@@ -6,13 +6,20 @@ reports a failed call by raising; the job records the message and goes on with t
 
 from __future__ import annotations
 
+import hashlib
+import http.client
 import json
 import os
+import re
+import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
+# How the messages of failures begin that may pass by themselves.
+PASSING_FAILURES = ("timeout", "connection", "status 429", "status 5")
+
 
 @dataclass(frozen=True)
 class JudgeRequest:
@@ -31,6 +38,64 @@ class JudgeRequest:
 type JudgeClient = Callable[[JudgeRequest], str | None]
 
 
+class FailedCall(OSError):
+    """A failure whose message is recorded exactly as it is, even if it is empty."""
+
+
+@dataclass(frozen=True)
+class RowClient:
+    """A judge whose client is made anew for every row, from the row's value in ``column``."""
+
+    column: str
+    build: Callable[[object], JudgeClient]
+
+
+@dataclass(frozen=True)
+class RetryPolicy:
+    """Up to ``max_calls`` calls while they fail in a passing way. Pauses double from ``pause`` to ``max_pause``."""
+
+    max_calls: int = 3
+    pause: float = 0.5
+    max_pause: float = 30.0
+
+    def __post_init__(self) -> None:
+        if self.max_calls < 1 or not 0 <= self.pause <= self.max_pause:
+            raise ValueError("there must be at least one call, and the pause must be from 0 to its limit")
+
+    def outcomes(self, client: JudgeClient, request: JudgeRequest) -> Iterator[str | Exception | None]:
+        """Make the calls one by one, and yield each one's reply or error."""
+        pause = self.pause
+        for calls_left in reversed(range(self.max_calls)):
+            try:
+                outcome = client(request)
+            except Exception as error:
+                outcome = error
+            yield outcome
+            if not calls_left or not isinstance(outcome, Exception) or not str(outcome).startswith(PASSING_FAILURES):
+                return
+            time.sleep(pause)
+            pause = min(2 * pause, self.max_pause)
+
+
+ONE_CALL = RetryPolicy(max_calls=1)
+
+
+def judge_identity(client: JudgeClient | RowClient) -> str:
+    """A name that stays the same from run to run and tells one judge from another.
+
+    It is the client's ``identity`` if it has one, and else is made of its name, code and plain settings.
+    """
+    if hasattr(client, "identity"):
+        return client.identity
+    code, cells = getattr(client, "__code__", None), getattr(client, "__closure__", None) or ()
+    state = [*getattr(client, "__dict__", {}).values(), *(cell.cell_contents for cell in cells)]
+    settings = [value for value in state if isinstance(value, str | int | float)]
+    description = repr((client, settings, code and (code.co_code, code.co_consts, code.co_names)))
+    # Memory addresses differ on a restart.
+    digest = hashlib.sha256(re.sub(r" at 0x\w+", "", description).encode()).hexdigest()
+    return f"{getattr(client, '__name__', type(client).__name__)}-{digest[:12]}"
+
+
 def post_json(url: str, body: dict, headers: Mapping[str, str], timeout: float) -> dict:
     """Send one JSON request over HTTP and return the decoded answer."""
     request = urllib.request.Request(url, json.dumps(body).encode(), {"Content-Type": "application/json", **headers})
@@ -38,7 +103,11 @@ def post_json(url: str, body: dict, headers: Mapping[str, str], timeout: float)
         with urllib.request.urlopen(request, timeout=timeout) as response:
             return json.load(response)
     except urllib.error.HTTPError as error:
-        raise OSError(f"status {error.code}: {error.read().decode(errors='replace')}") from error
+        raise FailedCall(f"status {error.code}: {error.read().decode(errors='replace')}") from error
+    except (OSError, http.client.HTTPException) as error:
+        cause = getattr(error, "reason", error)
+        kind = "timeout" if isinstance(cause, TimeoutError) else "connection failed"
+        raise FailedCall(f"{kind}: {cause}") from error
 
 
 @dataclass(frozen=True)
@@ -46,7 +115,7 @@ class ChatEndpointClient:
     """Calls a chat model behind an OpenAI-compatible endpoint, such as ``http://judge.example:8000/v1``.
 
     ``key_variable`` names an environment variable on the executors that holds the API key, so that the key itself
-    is never part of a task, a plan or a log.
+    is never part of a task, a plan or a log. Timeouts, lost connections and the statuses 429 and 5xx are retried.
     """
 
     base_url: str
@@ -54,8 +123,19 @@ class ChatEndpointClient:
     key_variable: str | None = None
     timeout: float = 120.0
     post: Callable[[str, dict, Mapping[str, str], float], dict] = post_json
+    retry: RetryPolicy = RetryPolicy()
+
+    @property
+    def identity(self) -> str:
+        return f"{self.model} at {self.base_url.rstrip('/')}"
 
     def __call__(self, request: JudgeRequest) -> str | None:
+        *_, outcome = self.retry.outcomes(self.call_once, request)
+        if isinstance(outcome, Exception):
+            raise outcome
+        return outcome
+
+    def call_once(self, request: JudgeRequest) -> str | None:
         body = {
             "model": self.model,
             "messages": request.messages,

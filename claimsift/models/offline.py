@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 from claimsift.functions.replies import CONFIDENCE_LEVELS
-from claimsift.models.clients import JudgeRequest
+from claimsift.models.clients import FailedCall, JudgeClient, JudgeRequest, RowClient
 
 
 def _reply(label: int, confidence: str, rationale: str) -> str:
@@ -27,3 +27,24 @@ def steady_judge(request: JudgeRequest) -> str:
     """Answers every call, by the length of the claim below the heading, and marks its replies as ``resumed``."""
     _, _, claim = request.user_message.partition("\n")
     return _reply(len(claim) % 2, "low", "resumed")
+
+
+def unreachable_judge(request: JudgeRequest) -> str:
+    """An endpoint during an outage."""
+    raise ConnectionRefusedError("connection refused")
+
+
+def _replaying(recorded: list[dict] | None) -> JudgeClient:
+    outcomes = iter(recorded or ())
+
+    def next_outcome(request: JudgeRequest) -> str | None:
+        outcome = next(outcomes, {"error": "timeout"})
+        if outcome["error"] is not None:
+            raise FailedCall(outcome["error"])
+        return outcome["raw_response"]
+
+    return next_outcome
+
+
+# Answers a claim's calls with the responses and errors in its column ``recorded``, and then with timeouts.
+REPLAYED_JUDGE = RowClient("recorded", _replaying)

@@ -106,6 +106,21 @@ def settle_attempts(replies: DataFrame, key: Key = "doc_id", max_attempts: int =
     return first_per_key(parse_assessments(tried).drop("raw_response"), key, preference)
 
 
+def call_outcomes(replies: DataFrame, key: Key) -> DataFrame:
+    """Per key, its latest valid reply or else its last call, parsed, with its ``calls`` and its ``n_responses``."""
+    outcome = F.max_by(F.struct("status", *ASSESSMENT_COLUMNS, "error"), F.struct(is_valid(), *TIME_ORDER))
+    counts = [F.count("*").cast("int").alias("calls"), F.count_if(F.isnull("error")).alias("n_responses")]
+    tallied = parse_assessments(replies).groupBy(*key_columns(key)).agg(*counts, outcome.alias("outcome"))
+    return tallied.select("*", "outcome.*").drop("outcome")
+
+
+def recorded_calls(replies: DataFrame, n_calls: int) -> DataFrame:
+    """Per claim, the list ``recorded`` of the ``raw_response`` and ``error`` of its first ``n_calls`` replies."""
+    first = top_k(one_per_key(replies, "reply_id"), ["doc_id"], TIME_ORDER, n_calls, "call_no")
+    calls = F.sort_array(F.collect_list(F.struct("call_no", "raw_response", "error")))
+    return first.groupBy("doc_id").agg(calls.alias("recorded"))
+
+
 def attach_assessments(df: DataFrame, answers: DataFrame, key: Key = "doc_id", keep: Key = ()) -> DataFrame:
     """Give every row the assessment in its parsed answer, or the fallback if that is invalid or missing."""
     needed = answers.select(*key_columns(key), *key_columns(keep), *ASSESSMENT_COLUMNS, "error")

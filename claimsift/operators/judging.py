@@ -6,7 +6,6 @@ import time
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimsift.functions.replies import REPLY_SCHEMA
-from claimsift.models.clients import JudgeClient, JudgeRequest
+from claimsift.models.clients import ONE_CALL, FailedCall, JudgeClient, JudgeRequest, RetryPolicy, RowClient
 
 SYSTEM_MESSAGE = (
     "Act as a patent analyst and assess the claim that follows. Rely only on the given text; do not bring in or "
@@ -64,39 +63,54 @@ def judge_requests(df: DataFrame, prompt: JudgePrompt = DEFAULT_PROMPT) -> DataF
 
 
 def llm_judge(
-    df: DataFrame, client: JudgeClient, prompt: JudgePrompt = DEFAULT_PROMPT, concurrency: int = 1
+    df: DataFrame,
+    client: JudgeClient | RowClient,
+    prompt: JudgePrompt = DEFAULT_PROMPT,
+    concurrency: int = 1,
+    retry: RetryPolicy | None = None,
 ) -> DataFrame:
-    """Call the client for every row, replacing ``text`` by ``replied_at``, ``raw_response`` and ``error``.
+    """Call the client for every row, and return a row per call with ``replied_at``, ``raw_response`` and ``error``.
 
-    At most ``concurrency`` calls are open at a time in the whole cluster. A failed call only fills its own row's
+    Those replace ``text``. Passing failures are tried again as ``retry`` says, by default the client's own policy if
+    it has one. At most ``concurrency`` calls are open at a time in the whole cluster. A failed call only fills its own
     ``error``. The result is lazy and every action on it calls again, so write it before anything reads it.
     """
     if concurrency < 1:
         raise ValueError(f"the concurrency must be at least 1, not {concurrency}")
     calls_per_task = -(-concurrency // df.sparkSession.sparkContext.defaultParallelism)
     requests = render_prompts(df.repartition(concurrency // calls_per_task), prompt.system, prompt.template)
-    kept, added = df.drop("text").schema, StructType.fromDDL(_CALL_RESULT_IN_SPARK)
+    client_inputs = [client.column] if isinstance(client, RowClient) else []
+    kept, added = df.drop("text", *client_inputs).schema, StructType.fromDDL(_CALL_RESULT_IN_SPARK)
+    # Retrying here and not inside the client puts every single call on record.
+    retry, call_once = retry or getattr(client, "retry", ONE_CALL), getattr(client, "call_once", client)
+
+    def calls_for(row: dict) -> list[dict[str, object]]:
+        request = JudgeRequest(row["messages"], prompt.reply_schema, prompt.temperature, prompt.max_tokens)
+        calls, at = [], 0
+        for outcome in retry.outcomes(client.build(row[client.column]) if client_inputs else call_once, request):
+            at = max(time.time_ns() // 1_000, at + 1)
+            calls.append(_call_record(outcome) | {"replied_at": at})
+        return calls
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
-                outcomes = pool.map(partial(_call, client, prompt), batch["messages"].to_pylist())
-                results = pa.RecordBatch.from_pylist(list(outcomes), _CALL_RESULT)
-                columns = batch.select(kept.names).columns + results.columns
+                by_row = list(pool.map(calls_for, batch.select(["messages", *client_inputs]).to_pylist()))
+                results = pa.RecordBatch.from_pylist([call for calls in by_row for call in calls], _CALL_RESULT)
+                rows = pa.array([row for row, calls in enumerate(by_row) for _ in calls], pa.int32())
+                columns = [column.take(rows) for column in batch.select(kept.names).columns] + results.columns
                 yield pa.record_batch(columns, kept.names + _CALL_RESULT.names)
 
     return requests.drop("text").mapInArrow(ask, StructType(kept.fields + added.fields))
 
 
-def _call(client: JudgeClient, prompt: JudgePrompt, messages: list[dict[str, str]]) -> dict[str, object]:
-    try:
-        reply = client(JudgeRequest(messages, prompt.reply_schema, prompt.temperature, prompt.max_tokens))
-        if not isinstance(reply, str | None):
-            raise TypeError(f"the client returned {type(reply).__name__} instead of text")
-        outcome = {"raw_response": reply and _storable(reply)}
-    except Exception as error:
-        outcome = {"error": _storable(str(error) or type(error).__name__)}
-    return outcome | {"replied_at": time.time_ns() // 1_000}
+def _call_record(outcome: object) -> dict[str, str | None]:
+    if isinstance(outcome, str | None):
+        return {"raw_response": outcome and _storable(outcome)}
+    if not isinstance(outcome, Exception):
+        return {"error": f"the client returned {type(outcome).__name__} instead of text"}
+    nameless = "" if isinstance(outcome, FailedCall) else type(outcome).__name__
+    return {"error": _storable(str(outcome) or nameless)}
 
 
 def _storable(text: str) -> str:

@@ -5,26 +5,37 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from claimsift.models.clients import JudgeClient
-from claimsift.operators.assessments import TIME_ORDER, attach_assessments, first_answers, is_valid, settle_attempts
+from claimsift.models.clients import JudgeClient, RetryPolicy, RowClient, judge_identity
+from claimsift.operators.assessments import (
+    FALLBACK_PREFIX,
+    INVALID_REPLY,
+    TIME_ORDER,
+    attach_assessments,
+    call_outcomes,
+    first_answers,
+    is_valid,
+)
 from claimsift.operators.copies import first_per_key, last_per_key, one_per_key
 from claimsift.operators.judging import DEFAULT_PROMPT, JudgePrompt, llm_judge
 from claimsift.operators.review import review_sheet
-from claimsift.runtime.locations import Location, PathLike
-from claimsift.runtime.workspace import scratch_folder
+from claimsift.runtime.locations import PathLike
+from claimsift.runtime.workspace import observed, stored
 from claimsift.schemas import QUEUE_COLUMNS, queue_schema, require_columns
 from claimsift.sources.batches import in_waves
 from claimsift.sources.review_csv import read_review_csv, write_review_csv
-from claimsift.sources.tables import read_or_empty, write_table
+from claimsift.sources.tables import read_or_empty
 
 log = logging.getLogger(__name__)
 
+_QUESTION = ["doc_id", "request_hash"]
+
 # Takes queue rows and returns each of them with the three assessment columns.
 type AnswerSource = Callable[[DataFrame], DataFrame]
 
@@ -43,39 +54,51 @@ class RecordedAnswers:
 class JudgeSettings:
     """Whom to ask, and how.
 
-    ``concurrency`` limits the open calls in the whole cluster. A claim is asked up to ``attempts`` times, until it
-    has a valid reply. Replies are saved at least twice per pass and after about every ``save_every`` calls.
+    ``concurrency`` limits the open calls in the whole cluster. A run makes up to ``attempts`` passes over the claims
+    that have no valid reply, and within a pass ``retry`` governs passing failures. Replies are saved after about every
+    ``save_every`` claims, under the judge's ``name``, which by default follows from the client.
     """
 
-    client: JudgeClient
+    client: JudgeClient | RowClient
     prompt: JudgePrompt = DEFAULT_PROMPT
     concurrency: int = 1
     attempts: int = 1
     save_every: int = 100_000
+    retry: RetryPolicy | None = None
+    name: str | None = None
+
+    @cached_property
+    def identity(self) -> str:
+        return self.name or judge_identity(self.client)
 
 
 @dataclass(frozen=True)
 class ClientAnswers:
-    """Answers claims by calling a client, and saves every raw reply at ``replies_path`` before anything reads it.
+    """Answers claims by calling a client, and saves every call's outcome at ``replies_path`` before anything reads it.
 
-    Saved replies count as attempts made, so a restart asks only what is left. Queue rows with the same claim and
-    text share their calls. Use one table per judge.
+    Only the same judge's replies to the same request are reused. A later run asks again where the last call failed,
+    and where replies were invalid but fewer than ``attempts``. Queue rows with the same claim and text share calls.
     """
 
     settings: JudgeSettings
     replies_path: PathLike
 
     def __call__(self, queue: DataFrame) -> DataFrame:
-        key = ["doc_id", "request_hash"]
-        rows = queue.withColumn("request_hash", F.xxhash64(F.lit(repr(self.settings.prompt)), "text"))
-        questions = one_per_key(rows.select(*key, "text"), key)
-        for attempt in range(1, self.settings.attempts + 1):
-            finished = self._saved(questions)
-            if attempt > 1:
-                finished = settle_attempts(finished, key, attempt).where(is_valid() | (F.col("attempts") == attempt))
-            self._ask(questions.join(finished, key, "left_anti"))
-        answers = settle_attempts(self._saved(questions), key, self.settings.attempts)
-        return attach_assessments(rows, answers, key).drop("request_hash")
+        answers = self.settle(queue.select("doc_id", "text"))
+        return attach_assessments(self._with_request_hash(queue), answers, _QUESTION).drop("request_hash")
+
+    def questions(self, claims: DataFrame) -> DataFrame:
+        """Each distinct claim and text once, with the ``request_hash`` that its replies are saved under."""
+        return one_per_key(self._with_request_hash(claims), _QUESTION)
+
+    def settle(self, claims: DataFrame) -> DataFrame:
+        """Ask what is still open about ``claims``, and return the ``call_outcomes`` of all this judge was asked."""
+        questions = self.questions(claims)
+        has_answered_enough = F.isnull("error") & (F.col("n_responses") >= self.settings.attempts)
+        for _ in range(self.settings.attempts):
+            finished = call_outcomes(self._saved(questions), _QUESTION).where(is_valid() | has_answered_enough)
+            self._ask(questions.join(finished, _QUESTION, "left_anti"))
+        return call_outcomes(self._saved(questions), _QUESTION)
 
     def resume(self, queue: DataFrame, earlier_replies: DataFrame) -> DataFrame:
         """Finish a run that stopped after ``earlier_replies``, which are read but never changed.
@@ -83,10 +106,10 @@ class ClientAnswers:
         Only claims that have no response yet, readable or not, are sent, each with its longest text. Returns one
         row per claim: its earliest ``raw_response``, and ``asked_now`` unless the stopped run had one.
         """
-        claims = last_per_key(queue.select("doc_id", "text"), "doc_id", [F.length("text"), "text"])
+        claims = longest_texts(queue)
         earlier = _first_responses(earlier_replies)
         answered = earlier.unionByName(_first_responses(self._saved(claims))).select("doc_id")
-        self._ask(claims.join(answered, "doc_id", "left_anti"))
+        self._ask(claims.join(answered, "doc_id", "left_anti"), min_waves=2)
         return (
             claims.join(earlier.toDF("doc_id", "earlier"), "doc_id", "left")
             .join(_first_responses(self._saved(claims)), "doc_id", "left")
@@ -97,22 +120,36 @@ class ClientAnswers:
             )
         )
 
-    def _ask(self, questions: DataFrame) -> None:
-        for wave in in_waves(questions, self.settings.save_every, min_waves=2):
+    def _with_request_hash(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("request_hash", F.xxhash64(F.lit(repr(self.settings.prompt)), "text"))
+
+    def _ask(self, questions: DataFrame, min_waves: int = 1) -> None:
+        for wave in in_waves(questions, self.settings.save_every, min_waves):
             self._replies_to(wave).write.mode("append").parquet(str(self.replies_path))
 
     def _saved(self, questions: DataFrame) -> DataFrame:
-        return read_or_empty(questions.sparkSession, self.replies_path, self._replies_to(questions).schema)
+        replies = read_or_empty(questions.sparkSession, self.replies_path, self._replies_to(questions).schema)
+        return replies.where(F.col("judge") == self.settings.identity)
 
     def _replies_to(self, questions: DataFrame) -> DataFrame:
-        replies = llm_judge(questions, self.settings.client, self.settings.prompt, self.settings.concurrency)
-        return replies.select(F.xxhash64(*questions.drop("text").columns, "replied_at").alias("reply_id"), "*")
+        settings = self.settings
+        calls = llm_judge(questions, settings.client, settings.prompt, settings.concurrency, settings.retry)
+        reply_id = F.xxhash64(*calls.drop("raw_response", "error").columns)
+        return calls.select(reply_id.alias("reply_id"), "*", F.lit(settings.identity).alias("judge"))
 
 
 class Sheets(NamedTuple):
+    """``n_fallback`` rows have no assessment. For ``n_failed`` of them the call failed, so asking again may help."""
+
     rows: DataFrame
     n_rows: int
     n_fallback: int
+    n_failed: int
+
+
+def longest_texts(queue: DataFrame) -> DataFrame:
+    """Each queued claim once, with the longest text that it was queued with."""
+    return last_per_key(queue.select("doc_id", "text"), "doc_id", [F.length("text"), "text"])
 
 
 def judge_for_review(queue: DataFrame, answers: AnswerSource) -> DataFrame:
@@ -127,19 +164,44 @@ def run_judge(
     sheet_path: PathLike,
     answers: AnswerSource,
     id_type: DataType | None = None,
+    per: str | None = None,
 ) -> Sheets:
     """Turn queue CSV files into sheet CSV files, in place of earlier ones, and report how many rows fell back.
 
-    Queues in folders such as ``queue_id=7`` each get a sheet in a folder of the same name.
+    With ``per="queue_id"``, queues in folders such as ``queue_id=7`` each get a sheet in a folder of the same name.
+    """
+    # Several passes follow, and Parquet is much cheaper to read again than many small CSV files.
+    queue = stored(read_review_csv(spark, queue_path, queue_schema(id_type), per))
+    return write_sheets(judge_for_review(queue, answers), sheet_path, per)
+
+
+def write_sheets(sheet_rows: DataFrame, sheet_path: PathLike, per: str | None = None) -> Sheets:
+    """Write sheet rows as CSV files in place of earlier ones, and report how many fell back."""
+    fell_back = F.isnull("llm_green_suggested")
+    failed = fell_back & (F.col("llm_rationale") != FALLBACK_PREFIX + INVALID_REPLY)
+    counted, counts = observed(sheet_rows, F.count("*"), F.count_if(fell_back), F.count_if(failed))
+    sheets = Sheets(stored(counted), *counts())
+    write_review_csv(sheets.rows, sheet_path, per=per, most_rows=sheets.n_rows)
+    level = logging.WARNING if sheets.n_fallback else logging.INFO
+    log.log(level, "Wrote to %s %d sheet rows, of which %d fell back, %d after a failed call", sheet_path, *sheets[1:])
+    return sheets
+
+
+def run_judge_by_claim(
+    queue: DataFrame, claims: DataFrame, sheet_path: PathLike, answers: ClientAnswers, per: str | None = None
+) -> DataFrame:
+    """Judge each of ``claims`` once for all its queue rows, write the sheets and report the claims left failed.
+
+    ``claims`` has one row per ``doc_id``, such as ``longest_texts`` gives. Returns their ``call_outcomes``.
     """
-    per = next((name.partition("=")[0] for name in Location(spark, queue_path).children() if "=" in name), None)
-    queue = read_review_csv(spark, queue_path, queue_schema(id_type), per)
-    rows = write_table(judge_for_review(queue, answers), scratch_folder(spark, "sheets"))
-    write_review_csv(rows, sheet_path, per=per)
-    n_rows, n_fallback = rows.agg(F.count("*"), F.count_if(F.isnull("llm_green_suggested"))).first()
-    level = logging.WARNING if n_fallback else logging.INFO
-    log.log(level, "Wrote %d sheet rows to %s, of which %d fell back", n_rows, sheet_path, n_fallback)
-    return Sheets(rows, n_rows, n_fallback)
+    outcomes = answers.settle(claims).join(answers.questions(claims), _QUESTION, "left_semi")
+    counted, counts = observed(outcomes, F.count_if(F.isnotnull("error")), F.count("*"))
+    outcomes = stored(counted)
+    write_sheets(judge_for_review(queue, lambda rows: attach_assessments(rows, outcomes)), sheet_path, per)
+    n_failed, n_claims = counts()
+    level = logging.WARNING if n_failed else logging.INFO
+    log.log(level, "The last call failed for %d of %d claims", n_failed, n_claims)
+    return outcomes
 
 
 def _first_responses(replies: DataFrame) -> DataFrame:

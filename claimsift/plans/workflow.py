@@ -6,6 +6,7 @@ import hashlib
 import logging
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +34,10 @@ STAGES = ("prepare", "triage", "judge")
 class Workflow:
     """One run from corpus to review sheet. Each stage reads the files that the one before wrote under ``folder``.
 
-    A stage is finished once its note is in ``_stages``, which happens after all its output is written. A restart
-    skips finished stages and does the others anew, reusing the judge replies that were paid for. ``log_path`` lets
-    several runs share a log, to which each adds one record however often it restarts.
+    A stage is finished once its note is written, which happens after all its output. A restart skips finished stages
+    and does the others anew, reusing the judge replies that were paid for. The judge stage also runs again if calls
+    failed, as in an outage, or if the judge has changed. ``log_path`` lets several runs share a log, to which each
+    adds one record however often it restarts.
     """
 
     spark: SparkSession
@@ -62,7 +64,7 @@ class Workflow:
         self._require_finished(STAGES)
         working = read_working_set(self.spark, self._path("working_set")).select("id", LABEL, "split")
         pool = self.spark.read.parquet(str(self._path("pool_scores"))).select("id", LABEL, "p_green")
-        sheet = read_review_csv(self.spark, self._path("sheet"), sheet_schema(self._id_type()))
+        sheet = read_review_csv(self.spark, self._path("sheet"), sheet_schema(self._id_type))
         judged = sheet.select(F.col("doc_id").alias("id"), "p_green", *ASSESSMENT_COLUMNS).fillna("", "llm_rationale")
 
         # The queue may end within a group of copies, so only as many of them get the assessment as were queued.
@@ -95,20 +97,20 @@ class Workflow:
             scores_path=self._path("pool_scores"),
         )
 
-    def _judge(self) -> None:
+    def _judge(self) -> int:
         answers = ClientAnswers(self.judge, self._path("replies"))
-        run_judge(self.spark, self._path("queue"), self._path("sheet"), answers, self._id_type())
+        return run_judge(self.spark, self._path("queue"), self._path("sheet"), answers, self._id_type).n_failed
 
     def _run_unless_finished(self, stage: str) -> bool:
         note = self._note(stage)
-        if note.exists():
-            if note.read_note() != self._fingerprint(stage):
-                raise ValueError(f"{stage} was finished with other settings, so this run needs a new folder")
+        if note.exists() and note.read_note() == self._fingerprint(stage):
             log.info("Skipping %s, which is finished", stage)
             return False
+        if note.exists() and stage != "judge":
+            raise ValueError(f"{stage} was finished with other settings, so this run needs a new folder")
         self._require_finished(STAGES[: STAGES.index(stage)])
-        {"prepare": self._prepare, "triage": self._triage, "judge": self._judge}[stage]()
-        note.write_note(self._fingerprint(stage))
+        n_failed = {"prepare": self._prepare, "triage": self._triage, "judge": self._judge}[stage]()
+        note.write_note(f"{n_failed} rows wait for another call" if n_failed else self._fingerprint(stage))
         return True
 
     def _require_finished(self, stages: tuple[str, ...]) -> None:
@@ -123,9 +125,10 @@ class Workflow:
         elif stage == "triage":
             deciding = self.triage
         else:
-            deciding = (self.judge.client, self.judge.prompt, self.judge.attempts)
+            deciding = (self.judge.identity, self.judge.prompt, self.judge.attempts)
         return hashlib.sha256(re.sub(r" at 0x\w+", "", repr(deciding)).encode()).hexdigest()[:16]
 
+    @cached_property
     def _id_type(self) -> DataType:
         return read_working_set(self.spark, self._path("working_set")).schema["id"].dataType
 
@@ -133,4 +136,5 @@ class Workflow:
         return Location(self.spark, self.folder) / name
 
     def _note(self, name: str) -> Location:
-        return self._path("_stages") / name
+        """The judge's note lies with the sheets, so that it goes whenever they are replaced."""
+        return self._path("sheet") / "_judge" if name == "judge" else self._path("_stages") / name

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.models.clients import JudgeClient
-from claimsift.models.offline import steady_judge, unreliable_judge
+from claimsift.models.clients import JudgeClient, RetryPolicy, RowClient, judge_identity
+from claimsift.models.offline import REPLAYED_JUDGE, steady_judge, unreachable_judge, unreliable_judge
 from claimsift.operators import judge_audit
-from claimsift.operators.assessments import fallback_on_error, settle_attempts
+from claimsift.operators.assessments import fallback_on_error, recorded_calls, settle_attempts
 from claimsift.operators.judging import judge_requests
-from claimsift.plans.judge import ClientAnswers, JudgeSettings, RecordedAnswers, run_judge
+from claimsift.plans.judge import (
+    ClientAnswers,
+    JudgeSettings,
+    RecordedAnswers,
+    longest_texts,
+    run_judge,
+    run_judge_by_claim,
+)
 from claimsift.plans.replies import assessment_table, merge_replies, run_validate_replies
 from claimsift.plans.workflow import Workflow
-from claimsift.runtime.workspace import scratch_folder
+from claimsift.runtime.workspace import scratch_folder, stored
 from claimsift.schemas import ASSESSMENT_COLUMNS, QUEUE_COLUMNS
 from claimsift.sources.batches import in_waves
 from claimsift.sources.review_csv import write_review_csv
@@ -31,7 +40,8 @@ def judge_review_queue(spark: SparkSession, tables: str) -> DataFrame:
     """Stage 3: turn the queues into review sheets with the recorded replies, losing no row to a failure."""
     folder = scratch_folder(spark, "review")
     write_review_csv(_queue(spark, tables).select("queue_id", *QUEUE_COLUMNS), folder / "queues", per="queue_id")
-    return run_judge(spark, folder / "queues", folder / "sheets", RecordedAnswers(_replies(spark, tables))).rows
+    answers = RecordedAnswers(_replies(spark, tables))
+    return run_judge(spark, folder / "queues", folder / "sheets", answers, per="queue_id").rows
 
 
 def render_judge_requests(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,6 +61,24 @@ def resume_judging(spark: SparkSession, tables: str, client: JudgeClient = stead
     return answers.resume(_queue(spark, tables), _replies(spark, tables))
 
 
+def rejudge_after_outage(
+    spark: SparkSession, tables: str, client: JudgeClient | RowClient = REPLAYED_JUDGE, pause: float = 0.0
+) -> DataFrame:
+    """Judge the queues while the endpoint is down and again once it is back, and tell each claim's calls and result.
+
+    By default, the recorded replies stand in for the endpoint that is back.
+    """
+    folder, retry = scratch_folder(spark, "review"), RetryPolicy(pause=pause)
+    queue = _queue(spark, tables).select("queue_id", *QUEUE_COLUMNS)
+    recorded = recorded_calls(_replies(spark, tables), retry.max_calls)
+    claims = stored(longest_texts(queue).join(recorded, "doc_id", "left"))
+    for endpoint in (unreachable_judge, client):
+        settings = replace(_on_every_core(spark, endpoint), retry=retry, name=judge_identity(client))
+        answers = ClientAnswers(settings, folder / "replies")
+        outcomes = run_judge_by_claim(queue, claims, folder / "sheets", answers, per="queue_id")
+    return fallback_on_error(outcomes).select("doc_id", "calls", *ASSESSMENT_COLUMNS)
+
+
 def retry_failed_judgements(spark: SparkSession, tables: str) -> DataFrame:
     """Each queued claim's first valid answer within three attempts, and how many attempts that took."""
     claims = _queue(spark, tables).select("doc_id").distinct()
@@ -108,5 +136,5 @@ def _replies(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "judge_replies")
 
 
-def _on_every_core(spark: SparkSession, client: JudgeClient) -> JudgeSettings:
+def _on_every_core(spark: SparkSession, client: JudgeClient | RowClient) -> JudgeSettings:
     return JudgeSettings(client, concurrency=spark.sparkContext.defaultParallelism)

@@ -3,7 +3,14 @@
 from claimsift.functions.replies import REPLY_SCHEMA
 from claimsift.operators.judging import SYSTEM_MESSAGE
 from claimsift.queries.review_sql import REVIEW_CSV_ROUND_TRIP
-from claimsift.queries.shared_sql import CHECKED_REPLIES, CLAIMS, METRICS, USABLE_SCORES, confusion_counts
+from claimsift.queries.shared_sql import (
+    CHECKED_REPLIES,
+    CLAIMS,
+    LATEST_VERDICTS,
+    METRICS,
+    USABLE_SCORES,
+    confusion_counts,
+)
 
 _USER_MESSAGE = "'Claim Text:' || chr(10) || coalesce(text, '')"
 
@@ -18,11 +25,6 @@ _ATTEMPTS = f"""(
 
 _FIRST_ANSWERS = f"(SELECT * FROM {_ATTEMPTS} WHERE attempt = 1)"
 
-_LATEST_VERDICTS = f"""(
-    SELECT * FROM {CHECKED_REPLIES} WHERE status = 'valid'
-    QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY replied_at DESC, reply_id DESC) = 1
-)"""
-
 JUDGE_REVIEW_QUEUE = f"""
 SELECT queue_id, doc_id, text, p_green, u, {_ASSESSMENT_OR_FALLBACK}, human_label_is_green, human_notes
 FROM ({REVIEW_CSV_ROUND_TRIP}) LEFT JOIN {_FIRST_ANSWERS} USING (doc_id)
@@ -55,6 +57,17 @@ LEFT JOIN (
 ) USING (doc_id)
 """
 
+REJUDGE_AFTER_OUTAGE = f"""
+WITH possible AS (SELECT DISTINCT doc_id, unnest([1, 2, 3]) AS attempt FROM review_queue),
+outcomes AS (
+    SELECT * REPLACE (CASE WHEN reply_id IS NULL THEN 'timeout' ELSE error END AS error)
+    FROM possible LEFT JOIN {_ATTEMPTS} USING (doc_id, attempt)
+)
+SELECT doc_id, (3 + attempt)::INTEGER AS calls, {_ASSESSMENT_OR_FALLBACK} FROM outcomes
+WHERE attempt = 3 OR NOT regexp_matches(coalesce(error, ''), '^(timeout|connection|status 429|status 5)')
+QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY attempt) = 1
+"""
+
 RETRY_FAILED_JUDGEMENTS = f"""
 WITH used AS (
     SELECT doc_id, least(3, count(attempt), min(attempt) FILTER (status = 'valid')) AS attempt
@@ -77,7 +90,7 @@ FROM {CLAIMS}
 LEFT JOIN (
     SELECT * FROM {USABLE_SCORES} QUALIFY row_number() OVER (PARTITION BY id ORDER BY scored_at DESC, run_id DESC) = 1
 ) USING (id)
-LEFT JOIN {_LATEST_VERDICTS} ON doc_id = id
+LEFT JOIN {LATEST_VERDICTS} ON doc_id = id
 """
 
 JUDGE_FAILURE_REPORT = f"""
@@ -110,13 +123,13 @@ JUDGE_VERSUS_SILVER = f"""
 SELECT *, {METRICS} FROM (
     SELECT llm_confidence, {confusion_counts("is_green_silver", "llm_green_suggested")},
            count(*) FILTER (llm_green_suggested NOT IN (0, 1)) AS n_other
-    FROM {_LATEST_VERDICTS} JOIN {CLAIMS} ON doc_id = id GROUP BY llm_confidence
+    FROM {LATEST_VERDICTS} JOIN {CLAIMS} ON doc_id = id GROUP BY llm_confidence
 )
 """
 
 JUDGE_CLASSIFIER_CONFLICTS = f"""
 SELECT queue_id, doc_id, p_green, (p_green > 0.5)::INTEGER AS predicted,
        llm_green_suggested, llm_confidence, llm_rationale
-FROM review_queue JOIN {_LATEST_VERDICTS} USING (doc_id)
+FROM review_queue JOIN {LATEST_VERDICTS} USING (doc_id)
 WHERE isfinite(p_green) AND p_green BETWEEN 0 AND 1 AND llm_green_suggested = 1 - predicted
 """

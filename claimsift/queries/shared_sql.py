@@ -85,3 +85,8 @@ CHECKED_REPLIES = """(
            CASE WHEN status = 'valid' THEN json_extract_string(reply, '$.llm_rationale') END AS llm_rationale
     FROM fields
 )"""
+
+LATEST_VERDICTS = f"""(
+    SELECT * FROM {CHECKED_REPLIES} WHERE status = 'valid'
+    QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY replied_at DESC, reply_id DESC) = 1
+)"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import claimsift
 from claimsift.cli import main
-from claimsift.models.offline import unreliable_judge
+from claimsift.models.offline import steady_judge, unreachable_judge, unreliable_judge
 from claimsift.plans.judge import JudgeSettings
 from claimsift.plans.prepare import PrepareSettings
 from claimsift.plans.workflow import STAGES, Workflow
@@ -54,6 +54,7 @@ def test_run_all_stages(spark, tables):
 
 
 def test_a_run_that_stops_in_every_stage_ends_like_an_unbroken_one(workflow, tmp_path, monkeypatch):
+    workflow = replace(workflow, judge=JudgeSettings(steady_judge))
     unbroken = replace(workflow, folder=tmp_path / "unbroken", log_path=tmp_path / "log")
     assert unbroken.run() == list(STAGES)
 
@@ -74,6 +75,17 @@ def test_a_run_that_stops_in_every_stage_ends_like_an_unbroken_one(workflow, tmp
     assert [len(file) for file in csv_files(tmp_path / "log")] == [2, 2]
 
 
+def test_a_rerun_after_an_outage_fills_the_sheet_without_a_refit_or_a_second_record(workflow, tmp_path):
+    down, back = (replace(workflow, judge=JudgeSettings(c, name="same")) for c in (unreachable_judge, steady_judge))
+    assert down.run() == list(STAGES)
+    [[_, *records]] = csv_files(tmp_path / "run" / "sheet")
+    assert {cells[6] for cells in records} == {"Error generating response: connection refused"}
+    assert [back.run(), back.run(), workflow.run(), back.run()] == [["judge"], [], ["judge"], ["judge"]]
+    [[_, *filled]] = csv_files(tmp_path / "run" / "sheet")
+    assert [cells[6] for cells in filled] == ["resumed"] * len(records)
+    assert [len(file) for file in csv_files(tmp_path / "run" / "evaluation_log")] == [2]
+
+
 def test_stages_run_only_in_order_and_with_the_same_settings(workflow):
     with pytest.raises(ValueError, match="prepare has not finished"):
         workflow.run("triage")
@@ -105,6 +117,10 @@ def test_the_commands_chain_through_files_with_text_ids(spark, awkward_tables, t
     assert csv_files(tmp_path / "from_recorded") == csv_files(tmp_path / "sheet")
     with pytest.raises(SystemExit, match="no flag column"):
         run("prepare", "--flag-prefix=Z", corpus="corpus", output="working")
+    with pytest.raises(SystemExit, match="try --flag-prefix f02"):
+        run("prepare", "--flag-prefix=F02", corpus="corpus", output="working")
+    with pytest.raises(SystemExit, match="different rows are equal in the key .* --key"):
+        run("prepare", "--key=applicant_id", corpus="corpus", output="working")
 
 
 def test_executors_need_not_have_the_package(awkward_tables, tmp_path):
