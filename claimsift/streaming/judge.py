@@ -3,22 +3,34 @@
 from __future__ import annotations
 
 import math
+import operator
 from datetime import timedelta
+from functools import partial, reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.clock import utc_hour_start
 from claimsift.operators.assessments import REPLY_DEADLINE, TIME_ORDER, answer_in_time, parse_assessments, valid_replies
-from claimsift.operators.copies import count_copies, expand_copies, first_per_key
+from claimsift.operators.copies import (
+    ROW_DIGEST,
+    count_copies,
+    expand_copies,
+    first_per_key,
+    one_per_key,
+    with_row_digest,
+)
 from claimsift.operators.joins import restrict_rows
 from claimsift.operators.judge_audit import outcome_counts
 from claimsift.operators.review import review_sheet
+from claimsift.runtime.workspace import cached
 from claimsift.schemas import QUEUE_COLUMNS
 from claimsift.sources.versioned import KeyedTable, VersionedTable
 from claimsift.streaming.runner import RunningJob, StreamTarget, first_deliveries, running_counts, start_batches
 
 _QUEUE_ROW = ("queue_id", "queued_at", *QUEUE_COLUMNS)
+_MAX_GAPS = 32
 
 
 def follow_judge_health(replies: DataFrame, target: StreamTarget) -> RunningJob:
@@ -43,31 +55,58 @@ def follow_review_sheet(
     watermark drops what comes too late. So valid replies are kept in the table ``verdicts``, and each batch answers
     its own queue rows and revisits the stored rows of the claims that it brings new replies for.
     """
-    verdicts = VersionedTable(queue.sparkSession, target.path("verdicts"))
-    sheet = KeyedTable(queue.sparkSession, target.path("sheet"), _earliest_answers)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        first, last = batch.agg(F.min("second"), F.max("second")).first()
-        slack = math.ceil(deadline.total_seconds())
-        # Parquet keeps statistics on numbers, so stored files from other times are skipped without being read.
-        in_reach = F.col("second").between((first or 0) - slack, (last or 0) + slack)
-
-        new_verdicts = verdicts.append(valid_replies(_unpacked(batch, "reply")), batch_id)
-        rows = count_copies(_unpacked(batch, "queued"), _QUEUE_ROW).withColumn("delivery", F.lit(batch_id))
-        revisited = sheet.read(lambda stored: restrict_rows(stored.where(in_reach), new_verdicts, "doc_id"))
-        if revisited is not None:
-            rows = revisited.where(F.col("delivery") < batch_id).select(*rows.columns).unionByName(rows)
-        sheet.merge(answer_in_time(rows, restrict_rows(verdicts.read().where(in_reach), batch, "doc_id"), deadline))
+    spark = queue.sparkSession
+    verdicts = KeyedTable(spark, target.path("verdicts"), partial(one_per_key, key="reply_id"), cluster_by="second")
+    sheet = KeyedTable(spark, target.path("sheet"), _earliest_answers, cluster_by="second")
+
+    def update(arrived: DataFrame, batch_id: int) -> None:
+        with cached(arrived) as batch:
+            n_rows, in_reach = times_in_reach(batch, deadline)
+
+            def about(claims: DataFrame, stored: DataFrame) -> DataFrame:
+                return restrict_rows(stored.where(in_reach), claims, "doc_id", n_rows)
+
+            new_verdicts = _unpacked(batch, "reply")
+            verdicts.merge(new_verdicts)
+            delivered = with_row_digest(_unpacked(batch, "queued").withColumn("delivery", F.lit(batch_id)))
+            rows = count_copies(delivered, ROW_DIGEST)
+            revisited = sheet.read(partial(about, new_verdicts))
+            if revisited is not None:
+                rows = rows.unionByName(revisited.where(F.col("delivery") < batch_id).select(*rows.columns))
+            sheet.merge(answer_in_time(rows, verdicts.read(partial(about, batch)), deadline))
 
     def current() -> DataFrame | None:
         stored = sheet.read()
         return None if stored is None else review_sheet(expand_copies(stored), keep=["queue_id", "reply_id"])
 
     queued = _packed(queue.select(*_QUEUE_ROW), "queued", "queued_at")
-    arrivals = queued.unionByName(_packed(replies, "reply", "replied_at"), allowMissingColumns=True)
+    arrivals = queued.unionByName(_packed(valid_replies(replies), "reply", "replied_at"), allowMissingColumns=True)
     return RunningJob(start_batches(arrivals, target, update), current)
 
 
+def times_in_reach(batch: DataFrame, deadline: timedelta) -> tuple[int, Column]:
+    """The size of a batch, and a condition on ``second`` that holds within ``deadline`` of any of its rows.
+
+    It leaves out the longest stretches in which the batch has no row, so one late row does not bring in all that lies
+    between. Parquet keeps statistics on numbers, so stored files from those times are skipped without being read.
+    """
+    width = max(math.ceil(deadline.total_seconds()), 1)
+    periods = F.sort_array(F.collect_set(F.floor(F.col("second") / width))).alias("periods")
+
+    def gap_before(period: Column, at: Column) -> Column:
+        previous = F.get("periods", at - 1)
+        return F.struct((period - previous).alias("length"), previous.alias("after"), period.alias("before"))
+
+    gaps = F.filter(F.transform("periods", gap_before), lambda gap: gap["length"] > 3)
+    longest = F.slice(F.sort_array(gaps, asc=False), 1, _MAX_GAPS)
+    summary = batch.agg(F.count("*").alias("n_rows"), periods)
+    extremes = [F.array_min("periods"), F.array_max("periods")]
+    n_rows, first, last, found = summary.select("n_rows", *extremes, longest).first()
+    ends = sorted([first or 0, last or 0, *(end for gap in found for end in (gap.after, gap.before))])
+    stretches = [F.col("second").between((low - 1) * width, (high + 2) * width) for low, high in batched(ends, 2)]
+    return n_rows, reduce(operator.or_, stretches)
+
+
 def _packed(stream: DataFrame, kind: str, instant: str) -> DataFrame:
     return stream.select("doc_id", F.unix_seconds(instant).alias("second"), F.struct("*").alias(kind))
 
@@ -78,4 +117,4 @@ def _unpacked(arrivals: DataFrame, kind: str) -> DataFrame:
 
 def _earliest_answers(rows: DataFrame) -> DataFrame:
     """More replies can only make a row's answer earlier, so of its stored states the earliest answer is the newest."""
-    return first_per_key(rows, ["delivery", *_QUEUE_ROW], [F.isnull("reply_id"), *TIME_ORDER])
+    return first_per_key(rows, ROW_DIGEST, [F.isnull("reply_id"), *TIME_ORDER])

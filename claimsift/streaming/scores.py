@@ -11,12 +11,12 @@ from claimsift.functions.vectors import is_usable
 from claimsift.models.linear import LinearModel
 from claimsift.operators.classifier import score_vectors
 from claimsift.operators.copies import one_per_key
-from claimsift.operators.joins import fetch_rows
 from claimsift.operators.labeling import silver_label
-from claimsift.operators.review import review_queue, top_uncertain, uncertainty, with_claim_text
+from claimsift.operators.review import review_queue, top_uncertain, uncertainty
 from claimsift.operators.working_set import filter_split
 from claimsift.runtime.workspace import cached
 from claimsift.schemas import EVAL, FLAG_PREFIX, LABEL, POOL, QUEUE_SIZE
+from claimsift.sources.lookup import KeyLookup
 from claimsift.sources.versioned import VersionedTable
 from claimsift.streaming.runner import (
     RunningJob,
@@ -39,10 +39,11 @@ def score_arrivals(
     """
     scores = VersionedTable(vectors.sparkSession, target.path("scores"))
     queue = VersionedTable(vectors.sparkSession, target.path("queue"))
+    texts = KeyLookup(corpus.select("id", "text"), "id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         uncertain = scores.append(batch, batch_id).where("needs_review")
-        queue.append(review_queue(with_claim_text(uncertain, corpus)), batch_id)
+        queue.append(review_queue(uncertain.join(texts.fetch(uncertain), "id", "left")), batch_id)
 
     def current() -> DataFrame | None:
         finished = queue.numbers()
@@ -78,12 +79,12 @@ def follow_run_metrics(
     scores: DataFrame, corpus: DataFrame, target: StreamTarget, prefix: str = FLAG_PREFIX
 ) -> RunningJob:
     """Keep the table ``metrics`` of each run's confusion counts, precision, recall and F1. A score counts once."""
-    labels = silver_label(corpus, prefix).select("id", LABEL)
+    labels = KeyLookup(silver_label(corpus, prefix).select("id", LABEL), "id")
     table = VersionedTable(scores.sparkSession, target.path("metrics"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as new_scores:
-            labelled = fetch_rows(labels, new_scores, "id").join(new_scores, "id")
+            labelled = new_scores.join(labels.fetch(new_scores), "id")
             counts = labelled.groupBy("run_id").agg(*confusion_cells(F.col(LABEL), predicted_label()))
             table.replace(running_counts(table, counts, ["run_id"], batch_id).withColumns(quality_metrics()), batch_id)
 

@@ -14,6 +14,7 @@ from claimsift.operators.working_set import model_inputs
 from claimsift.queries import streams, streams_sql
 from claimsift.queries.shared_sql import CLAIMS, LABELLED_ROWS
 from claimsift.schemas import ASSESSMENT_COLUMNS, EVAL, POOL, SHEET_COLUMNS, TRAIN
+from claimsift.sources import lookup
 from claimsift.sources.batches import replay
 from claimsift.sources.model_store import newest_model
 from claimsift.sources.tables import read_table, table_path
@@ -21,7 +22,7 @@ from claimsift.sources.working_set import read_working_set
 from claimsift.streaming import corpus, judge, scores
 from claimsift.streaming.runner import StreamTarget, start_batches
 from tests.awkward_tables import reply_text
-from tests.helpers import assert_matches_sql, bag, rows_of, sql_rows
+from tests.helpers import assert_matches_sql, bag, metric_values, rows_of, sql_rows
 
 
 @pytest.fixture
@@ -148,6 +149,26 @@ def test_a_reply_that_is_delivered_late_corrects_the_sheet(spark, stored, tmp_pa
     assert answers_after(review_queue=[row], judge_replies=replies({5: noon, 4: noon})) == [(4,), (4,)]
 
 
+def test_a_small_batch_reads_only_the_parts_of_the_corpus_that_hold_its_claims(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "ROWS_PER_PART", 500)
+    claims = spark.range(40_000).selectExpr("id % 20000 AS id", "string(id % 20000) AS text")
+    texts = lookup.KeyLookup(claims, "id")
+    for scattered in ([], [3, 19_999], [7, 7, 9_000, 50_000], [12_345]):
+        found = texts.fetch(spark.createDataFrame([(n,) for n in scattered], "id long"))
+        assert sum(metric_values(found, "Scan parquet", "numOutputRows")) <= 500 * len(scattered)
+        assert rows_of(found) == [(n, str(n)) for n in sorted(set(scattered) - {50_000})]
+
+
+def test_one_late_row_does_not_bring_the_history_between_into_reach(spark):
+    hour, seconds = 3_600, [10_000, 9_000_000, 9_001_000]
+    batch = spark.createDataFrame([(second,) for second in seconds], "second long")
+    n_rows, in_reach = judge.times_in_reach(batch, timedelta(hours=1))
+    reached = {row.second for row in spark.range(0, 10**7, 100).toDF("second").where(in_reach).collect()}
+    assert n_rows == 3
+    assert reached >= {second + offset for second in seconds for offset in range(-hour, hour + 1, 100)}
+    assert len(reached) * 100 < 8 * hour
+
+
 def test_a_stream_without_flags_is_refused_before_it_starts(spark, awkward_tables, tmp_path):
     claims = replay(spark, table_path(awkward_tables, "patent_claims"), ["id", "source_split", "text"])
     with pytest.raises(ValueError, match="no flag column"):
