@@ -7,23 +7,27 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
-from claimsift.models.clients import ChatEndpointClient
+from claimsift.models.clients import ChatEndpointClient, RetryPolicy
 from claimsift.models.encoders import HashingEncoder, OnnxSentenceEncoder, SentenceTransformerEncoder, TextEncoder
 from claimsift.models.offline import unreliable_judge
 from claimsift.operators.embedding import BATCH_SIZE
 from claimsift.plans.encode import run_encode
+from claimsift.plans.human_review import run_merge_labels, run_retrain
 from claimsift.plans.judge import ClientAnswers, JudgeSettings, RecordedAnswers, run_judge
 from claimsift.plans.prepare import PrepareSettings, run_extend_pool, run_prepare, run_relabel
 from claimsift.plans.triage import TriageSettings, run_triage
 from claimsift.plans.workflow import STAGES, Workflow
-from claimsift.queries import corpus, judging, review, runs, sampling, streams, training, vectors, working_set
+from claimsift.queries import corpus, human, judging, review, runs, sampling, streams, training, vectors, working_set
+from claimsift.runtime.locations import Location
 from claimsift.runtime.session import start_session
 from claimsift.schemas import FLAG_PREFIX, QUEUE_SIZE, SEED, VECTOR_WIDTH
 from claimsift.sources.corpus import CORPUS_FORMATS, read_corpus
 from claimsift.sources.tables import write_table
+from claimsift.sources.working_set import read_working_set
 
 type Command = Callable[[SparkSession, argparse.Namespace], None]
 type AddOptions = Callable[[argparse.ArgumentParser], None]
@@ -33,7 +37,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the query modules, by name."""
     return {
         name: function
-        for module in (corpus, sampling, working_set, vectors, training, runs, review, judging, streams)
+        for module in (corpus, sampling, working_set, vectors, training, runs, review, judging, human, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -47,6 +51,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(start_session(), args)
     except (ValueError, FileExistsError) as error:
         raise SystemExit(f"claimsift: {error}") from error
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise SystemExit(f"claimsift: {error.getMessageParameters()['errorMessage']}") from error
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,7 +71,20 @@ def _judge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage 3: get a second opinion on every queued claim and write the review sheets."""
     settings = _judge_settings(args)
     answers = ClientAnswers(settings, args.replies) if settings else RecordedAnswers(spark.read.parquet(args.replies))
-    run_judge(spark, args.queue, args.sheet, answers, DataType.fromDDL(args.id_type))
+    per = args.per or (Location(spark, args.queue).first("*=*") or "").partition("=")[0]
+    run_judge(spark, args.queue, args.sheet, answers, DataType.fromDDL(args.id_type), per or None)
+
+
+def _merge_labels(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Collect the annotators' votes into one table of labels, in which they override the silver ones."""
+    queue, files = spark.read.parquet(args.queue_rows), spark.read.parquet(args.queue_files)
+    run_merge_labels(_corpus(spark, args), queue, files, args.output, args.flag_prefix)
+
+
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refit on stored vectors with the annotators' labels, log the run and write the next queue."""
+    tables = [read_working_set(spark, args.working_set), *map(spark.read.parquet, (args.vectors, args.labels))]
+    run_retrain(*tables, args.log, args.queue, args.run_type, args.queue_size, args.width)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,12 +143,15 @@ def _judge_settings(args: argparse.Namespace) -> JudgeSettings | None:
     if args.dry_run:
         client = unreliable_judge
     elif args.endpoint and args.model:
-        client = ChatEndpointClient(args.endpoint, args.model, args.key_variable)
+        retry = RetryPolicy(args.max_calls, args.pause)
+        client = ChatEndpointClient(args.endpoint, args.model, args.key_variable, retry=retry)
     elif args.endpoint or args.model:
         raise ValueError("--endpoint and --model go together")
     else:
         return None
-    return JudgeSettings(client, concurrency=args.concurrency, attempts=args.attempts, save_every=args.save_every)
+    return JudgeSettings(
+        client, concurrency=args.concurrency, attempts=args.attempts, save_every=args.save_every, name=args.judge_name
+    )
 
 
 def _encoder(spec: str) -> TextEncoder:
@@ -154,7 +178,9 @@ def _flag_options(parser: argparse.ArgumentParser) -> None:
 def _draw_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--class-size", type=int, help="rows per class (default: 25,000, or the smaller class)")
     parser.add_argument("--seed", type=int, default=SEED, help="decides the draw and the split (default: %(default)s)")
-    parser.add_argument("--key", nargs="+", default=["id"], help="columns in which only copies are equal (default: id)")
+    parser.add_argument(
+        "--key", nargs="*", default=["id"], help="columns in which only copies are equal; none for all (default: id)"
+    )
 
 
 def _encoder_options(parser: argparse.ArgumentParser) -> None:
@@ -177,7 +203,10 @@ def _client_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--model", help="name of the served model")
     parser.add_argument("--key-variable", help="environment variable on the executors that holds the API key")
     parser.add_argument("--concurrency", type=int, default=1, help="open calls in the cluster (default: %(default)s)")
-    parser.add_argument("--attempts", type=int, default=1, help="calls per claim at most (default: %(default)s)")
+    parser.add_argument("--attempts", type=int, default=1, help="tries for a valid reply (default: %(default)s)")
+    parser.add_argument("--max-calls", type=int, default=RetryPolicy.max_calls, help="calls per try while they fail")
+    parser.add_argument("--pause", type=float, default=RetryPolicy.pause, help="seconds before the second of those")
+    parser.add_argument("--judge-name", help="whose saved replies to reuse (default: this model's at this endpoint)")
     parser.add_argument("--save-every", type=int, default=JudgeSettings.save_every, help="calls between saves")
 
 
@@ -199,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     saved = "folder of the saved working set"
 
     add("prepare", _prepare, *preparing, output="folder for the working set")
-    add("triage", _triage, *triaging, working_set=saved, log="folder of the CSV log", queue="folder for the queue")
+    add("triage", _triage, *triaging, working_set=saved, log="CSV log, file or folder", queue="folder for the queue")
     judge = add(
         "judge",
         _judge,
@@ -209,6 +238,28 @@ def _parser() -> argparse.ArgumentParser:
         replies="table of raw replies, which a client adds to; without a client, its replies are the answers",
     )
     judge.add_argument("--id-type", default="bigint", help="type of doc_id, such as string (default: %(default)s)")
+    judge.add_argument("--per", help="column that the queues' folders are named by (default: as they are named)")
+    add(
+        "merge-labels",
+        _merge_labels,
+        _corpus_options,
+        _flag_options,
+        queue_rows="table of queue rows with the annotators' cells",
+        queue_files="table of returned CSV files",
+        output="folder for the labels and the quarantine",
+    ).set_defaults(source_split="")
+    retrain = add(
+        "retrain",
+        _retrain,
+        working_set=saved,
+        vectors="table of vectors by id",
+        labels="table that merge-labels wrote",
+        log="CSV log, file or folder",
+        queue="folder for the next queue",
+    )
+    retrain.add_argument("--run-type", default="after review", help="the run's name in the log (default: %(default)s)")
+    retrain.add_argument("--queue-size", type=int, default=QUEUE_SIZE, help="claims to review (default: %(default)s)")
+    retrain.add_argument("--width", type=int, default=VECTOR_WIDTH, help="numbers per vector (default: %(default)s)")
     run = add("run", _run, *preparing, *triaging, _client_options, output="folder for everything the run writes")
     run.add_argument("--stage", choices=STAGES, help="run only this stage")
     run.add_argument("--log", help="folder of a CSV log that several runs share")
