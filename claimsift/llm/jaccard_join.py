@@ -69,11 +69,22 @@ def jaccard_join(
     """All links. Their number grows with the square of a group of near copies; ``similarity_classes`` avoids that."""
     with interim_tables(docs.sparkSession) as store:
         corpus = _Corpus(docs, key, text, similarity, tiling, store)
-        links = corpus.links(corpus.group_members, F.lit(True), spanning=False).distinct()
+        links = corpus.links(corpus.group_members, _can_lead(), spanning=False).distinct()
         pairs = links.withColumn("jaccard", F.col("n_shared") / F.col("n_union"))
         return JoinResult(stored(pairs), stored(corpus.rows.select("doc_id", "n_shingles", "representative")))
 
 
+def link_counts(joined: JoinResult) -> DataFrame:
+    """The members of a join with ``n_links``, the number of other rows that each links with, copies included."""
+    copies = stored(joined.members.where(F.col("n_shingles") > 0).groupBy("representative").count())
+    pairs = joined.pairs
+    ends = pairs.select("left_id", "right_id").union(pairs.select("right_id", "left_id")).toDF("own", "representative")
+    own_copies = copies.select(F.col("representative").alias("own"), (F.col("count") - 1).alias("count"))
+    linked = attach_results(ends, copies, "representative").drop("representative").union(own_copies)
+    totals = linked.groupBy(F.col("own").alias("representative")).agg(F.sum("count").alias("n_links"))
+    return attach_results(joined.members, totals, "representative").fillna(0, "n_links")
+
+
 def similarity_classes(
     docs: DataFrame,
     similarity: Similarity = DEFAULT_SIMILARITY,
@@ -100,32 +111,49 @@ def drop_near_duplicates(
 def _classes(docs: DataFrame, similarity: Similarity, tiling: Tiling, key: str, text: str) -> DataFrame:
     """Connect the sets in two passes, whose work for a crowd of near copies grows with its size and not its square.
 
-    The scouts are compared with everyone, which settles small groups and connects most of a crowd. Then the members
-    outside their group's largest class are compared with the rest. All pairs that remain are inside one class.
+    Some leading members, the scouts, are compared with everyone, which settles small groups and connects most of a
+    crowd. Each link that is still missing has a leading member and one outside its group's largest class. So whichever
+    of those two kinds is rarer in a group is then compared with all the rest.
     """
     with interim_tables(docs.sparkSession) as store:
         corpus = _Corpus(docs, key, text, similarity, tiling, store)
         banded = corpus.group_members.withColumn("band", size_band(similarity))
-        counted = attach_results(banded, banded.groupBy("group", "band").count(), ["group", "band"])
-        is_scout = F.pmod(F.xxhash64("group", "handle"), "count") < tiling.scouts
+        counted = attach_results(banded, banded.where(_can_lead()).groupBy("group", "band").count(), ["group", "band"])
+        is_scout = _can_lead() & (F.pmod(F.xxhash64("group", "handle"), "count") < tiling.scouts)
         members = store(counted.withColumn("is_scout", is_scout).drop("band", "count"))
         components = connected_components(corpus.links(members, F.col("is_scout")).select("left_id", "right_id"))
 
         rest = members.where(~F.col("is_scout"))
-        if not rest.isEmpty():
+        if rest.where(_can_lead()).count():
             rest = store(_as_components(rest, "label", components))
-            classes = rest.groupBy("group", "label").count().groupBy("group")
-            largest = F.max(F.struct("count", "label"))["label"].alias("largest")
-            divided = store(classes.agg(largest, F.count("*").alias("n_classes")).where(F.col("n_classes") > 1))
-            if not divided.isEmpty():
-                unsettled = store(attach_results(rest, divided, "group", "inner"))
-                more = corpus.links(unsettled, F.col("label") != F.col("largest"))
+            open_groups = store(_open_groups(rest))
+            if open_groups.count():
+                is_probe = F.when(F.col("few_lead"), _can_lead()).otherwise(F.col("label") != F.col("largest"))
+                more = corpus.links(store(attach_results(rest, open_groups, "group", "inner")), is_probe)
                 components = connected_components(components.union(more.select("left_id", "right_id")))
 
         rows = corpus.rows.select(*ROW, "n_shingles", F.col("representative").alias("component_id"))
         return stored(_as_components(rows, "component_id", components))
 
 
+def _can_lead() -> Column:
+    """Whether a member can be the smaller set of a link in its group. Texts that merely share a passage cannot."""
+    return F.col("reach") >= F.col("size")
+
+
+def _open_groups(members: DataFrame) -> DataFrame:
+    """The groups in which links may be missing, with their ``largest`` class and whether ``few_lead`` there."""
+    sizes = [F.count("*").alias("n_all"), F.count_if(_can_lead()).alias("n_lead")]
+    classes = members.groupBy("group", "label").agg(*sizes)
+    n_outside, n_lead = F.sum("n_all") - F.max("n_all"), F.sum("n_lead")
+    groups = classes.groupBy("group").agg(
+        F.max(F.struct("n_all", "label"))["label"].alias("largest"),
+        (n_lead < n_outside).alias("few_lead"),
+        (F.least(n_lead, n_outside) > 0).alias("is_open"),
+    )
+    return groups.where("is_open").drop("is_open")
+
+
 def _as_components(df: DataFrame, ids: str, components: DataFrame) -> DataFrame:
     """Replace each id in the column ``ids`` by the smallest of its component."""
     attached = attach_results(df, components.withColumnRenamed("node", ids), ids)
