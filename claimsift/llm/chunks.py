@@ -47,7 +47,7 @@ def map_chunks(values: Column, result_type: str, build: Callable[[], Callable[[p
 
 
 def arrow_schema(fields: str) -> pa.Schema:
-    """The Arrow form of a Spark field list. Call it on the driver."""
+    """The Arrow form of a Spark field list. It needs the session, so tasks cannot call it."""
     return to_arrow_schema(StructType.fromDDL(fields))
 
 

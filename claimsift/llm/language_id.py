@@ -67,7 +67,7 @@ def fit_language_model(
     """Learn from whole texts: at most ``rows_per_language`` for each of up to 256 languages, drawn from all rows.
 
     Rows without a language or a letter are skipped, and repeated rows count once. ``key`` only serves the draw. If no
-    row is left, the model knows no language. The driver receives counts per language and bucket, never texts.
+    row is left, the model knows no language. Only counts per language and bucket are collected, never texts.
     """
     rows = labelled.select(
         column(key).alias("key"), column(lang).cast("string").alias("lang"), text_of(text).alias("text")

@@ -35,7 +35,7 @@ def encode_pieces(
     """Add the ids of each whole text, of any length. A null or empty text has none; equal texts have equal ids.
 
     Characters that the model lacks become byte pieces if it has those, and otherwise one unknown piece per run.
-    The model file is read on the driver and travels with the tasks.
+    The model file is read here and travels with the tasks.
     """
     model = Path(model_path).read_bytes()
     return docs.withColumn(out, map_chunks(text_of(text), "array<int>", lambda: _Encoder(model)))

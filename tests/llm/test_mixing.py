@@ -1,6 +1,6 @@
 import math
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pytest
@@ -28,7 +28,7 @@ def test_the_quantile_inverts_the_poisson_distribution(spark):
         terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(10**6))
         return next(k for k, total in enumerate(accumulate(terms)) if total > share)
 
-    cases = [(mean, share) for mean in (1e-4, 0.3, 1.0, 7.5, 80.0, 900.0, 30_000.0) for share in (1e-6, 0.2, 0.5, 0.999)]
+    cases = list(product([1e-4, 0.3, 1.0, 7.5, 80.0, 900.0, 30_000.0], [1e-6, 0.2, 0.5, 0.999]))
     table = spark.createDataFrame([*cases, (0.0, 0.999), (2.0, 0.0)], "mean double, share double")
     counts = [row[0] for row in table.select(poisson_quantile(F.col("mean"), F.col("share"))).collect()]
     assert counts == [*(quantile(*case) for case in cases), 0, 0]

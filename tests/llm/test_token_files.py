@@ -25,7 +25,8 @@ def definition():
 
 
 def plain_ids(definition, texts, end=(2,)):
-    encodings = Tokenizer.from_file(str(definition)).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(str(definition))
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [[*encoding.ids, *end] for encoding in encodings]
 
 

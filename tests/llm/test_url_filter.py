@@ -54,7 +54,7 @@ def test_the_longest_fitting_rule_decides(spark, monkeypatch, broadcast_rows):
 def test_blocks_spread_to_aliases_but_not_over_an_explicit_allow(spark):
     chain = ["http://short.example/1", "http://uncrawled.example/", "http://bad.example/x", "http://good.example/"]
     links = links_of(spark, [*zip(chain, chain[1:]), ("http://mirror.example/", chain[3]), (None, chain[2]), ("", "")])
-    urls = ["http://SHORT.example/1#top", "http://good.example/", "http://mirror.example/", "http://other.example/", None]
+    urls = ["http://SHORT.example/1#top", chain[3], "http://mirror.example/", "http://other.example/", None]
     pages, rules = pages_at(spark, urls), url_rules(spark, ["bad.example/"], ["good.example/"])
     assert rows_of(judge_urls(pages, rules, links).select("page_id", "rule", "verdict", "blocked_by")) == [
         (0, None, "block", "bad.example/"),
