@@ -21,8 +21,8 @@ from claimsift.runtime.workspace import Store
 
 # The sketch has a counter for about every 32 shingles, and 64 MB at most.
 _SHINGLES_PER_COUNTER = 32
-_MIN_SKETCH_BITS, _MAX_SKETCH_BITS = 10, 24
-_COUNTERS_PER_ROW = 2**10
+_MIN_SKETCH_BITS, _MAX_SKETCH_BITS = 12, 24
+_COUNTERS_PER_ROW = 2**_MIN_SKETCH_BITS
 _COMMON_FROM = 64
 
 
@@ -58,17 +58,17 @@ def _count_sketch(texts: DataFrame, n_shingles: int, words: int) -> np.ndarray:
             np.add.at(counters, _counter_of(np.concatenate(sets), counters), np.uint32(1))
         rows = counters.reshape(-1, _COUNTERS_PER_ROW)
         used = np.flatnonzero(rows.any(axis=1))
-        yield pa.record_batch({"row_no": used, "counts": pa.array([rows[no].tobytes() for no in used], pa.binary())})
+        yield pa.record_batch({"row_no": used, "counts": pa.array(map(_pack_row, rows[used]), pa.binary())})
 
     def add(row_no: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(_counter_rows(batch["counts"]).sum(axis=0) for batch in batches)
-        capped = np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32)
-        yield pa.record_batch({"row_no": [row_no[0].as_py()], "counts": [capped.tobytes()]})
+        total = sum(_unpack_row(row).astype(np.int64) for batch in batches for row in batch["counts"].to_pylist())
+        yield pa.record_batch({"row_no": [row_no[0].as_py()], "counts": [_pack_row(total)]})
 
     schema = "row_no bigint, counts binary"
     summed = texts.select("text").mapInArrow(count, schema).groupBy("row_no").applyInArrow(add, schema).toArrow()
     sketch = np.zeros(2**bits, np.uint32)
-    sketch.reshape(-1, _COUNTERS_PER_ROW)[summed["row_no"].to_numpy()] = _counter_rows(summed["counts"])
+    for row in summed.to_pylist():
+        sketch.reshape(-1, _COUNTERS_PER_ROW)[row["row_no"]] = _unpack_row(row["counts"])
     return sketch
 
 
@@ -121,5 +121,12 @@ def _counter_of(shingles: np.ndarray, counters: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(65 - len(counters).bit_length())).view(np.int64)
 
 
-def _counter_rows(counts: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(counts.to_pylist()), np.uint32).reshape(-1, _COUNTERS_PER_ROW)
+def _pack_row(counters: np.ndarray) -> bytes:
+    """A task's counters are mostly tiny, so with their bytes sorted by significance they shrink to a few bits each."""
+    by_counter = np.minimum(counters, 2**32 - 1).astype("<u4").view(np.uint8).reshape(-1, 4)
+    return pa.compress(by_counter.T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack_row(packed: bytes) -> np.ndarray:
+    by_significance = np.frombuffer(pa.decompress(packed, 4 * _COUNTERS_PER_ROW, "zstd"), np.uint8).reshape(4, -1)
+    return by_significance.T.ravel().view("<u4")
