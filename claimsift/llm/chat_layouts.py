@@ -23,6 +23,8 @@ from claimsift.llm.columns import column, let, text_of, with_fields
 SYSTEM, USER, ASSISTANT = "system", "user", "assistant"
 
 _TURNS = "array<struct<role: string, text: string>>"
+# By default, Spark's JSON reader silently gives up on strings of over 20 million characters.
+_WHOLE_RECORDS = {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}
 
 
 @dataclass(frozen=True)
@@ -133,7 +135,8 @@ def canonical_turns(
     """One row per turn: ``conv_id``, ``record_no``, ``turn_no`` within the record, ``role`` and ``text``.
 
     A conversation may come as several records, which the integer column ``order`` numbers. Null roles and texts are
-    empty. A record that has no layout gives no turns; ``match_layouts`` finds those. Nothing is shuffled.
+    empty. A record that has no layout gives no turns; ``match_layouts`` finds those. One that exceeds Spark's limit
+    for a variant, 128 MB, stops the job. Nothing is shuffled.
     """
     record_no = (column(order) if order else F.lit(0)).cast("bigint")
     rows = records.select(column(key).alias("conv_id"), record_no.alias("record_no"), column(record).alias("record"))
@@ -145,7 +148,8 @@ def canonical_turns(
 
         return reduce(otherwise, layouts, F.lit(None).cast(_TURNS))
 
-    turns = F.posexplode(let(F.try_parse_json(text_of("record")), turns_of)).alias("turn_no", "turn")
+    parsed = F.when(F.isnotnull("layout"), F.from_json(text_of("record"), "variant", _WHOLE_RECORDS))
+    turns = F.posexplode(let(parsed, turns_of)).alias("turn_no", "turn")
     exploded = match_layouts(rows, "record", layouts, pinned).select("conv_id", "record_no", turns)
     return exploded.select("conv_id", "record_no", "turn_no", "turn.*")
 

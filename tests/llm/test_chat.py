@@ -56,6 +56,12 @@ def test_every_layout_gives_canonical_turns(spark):
     assert rows_of(turns) == expected
 
 
+def test_a_text_of_many_million_characters_is_not_lost(spark):
+    record = as_json(F.repeat(F.col("id").cast("string"), 21_000_000).alias("prompt"))
+    turns = canonical_turns(spark.range(1).select(F.col("id").alias("conv_id"), record.alias("record")))
+    assert rows_of(turns.select(F.length("text"))) == [(21_000_000,)]
+
+
 def test_a_fingerprint_depends_on_the_field_paths_alone(spark):
     texts = ['{"a": [{"b": 1}], "c": 2}', '{"c": "x", "a": [{"b": null}, {}]}', '{"a": {"b": 1}, "c": 2}', *UNREADABLE]
     first, reordered, unlisted, *broken = [row[2] for row in rows_of(match_layouts(records_of(spark, texts)))]
