@@ -121,10 +121,12 @@ def recorded_calls(replies: DataFrame, n_calls: int) -> DataFrame:
     return first.groupBy("doc_id").agg(calls.alias("recorded"))
 
 
-def attach_assessments(df: DataFrame, answers: DataFrame, key: Key = "doc_id", keep: Key = ()) -> DataFrame:
+def attach_assessments(
+    df: DataFrame, answers: DataFrame, key: Key = "doc_id", keep: Key = (), most_rows: int | None = None
+) -> DataFrame:
     """Give every row the assessment in its parsed answer, or the fallback if that is invalid or missing."""
     needed = answers.select(*key_columns(key), *key_columns(keep), *ASSESSMENT_COLUMNS, "error")
-    return fallback_on_error(attach_results(df, needed, key)).drop("error")
+    return fallback_on_error(attach_results(df, needed, key, most_rows=most_rows)).drop("error")
 
 
 def answer_in_time(queue: DataFrame, verdicts: DataFrame, deadline: timedelta = REPLY_DEADLINE) -> DataFrame:

@@ -27,14 +27,19 @@ def broadcast_if_small(narrow: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(narrow) if n_rows <= BROADCAST_ROWS else narrow
 
 
-def attach_results(df: DataFrame, results: DataFrame, key: Key, how: str = "left") -> DataFrame:
+def attach_results(
+    df: DataFrame, results: DataFrame, key: Key, how: str = "left", most_rows: int | None = None
+) -> DataFrame:
     """Give each row of ``df`` the other columns of ``results``, which has at most one row per key.
 
-    With ``how="inner"``, rows without a result are left out.
+    With ``how="inner"``, rows without a result are left out. If ``most_rows``, a bound on the size of ``df``, is too
+    small for any key to be hot, the search for such keys is skipped.
     """
     key = key_columns(key)
     added = [name for name in results.columns if name not in key]
-    return _salted_join(df, results, key, how).select(*map(quoted, [*df.columns, *added]))
+    is_tiny = most_rows is not None and most_rows <= 2 * _MIN_ROWS_PER_SALT
+    joined = df.join(results, key, how) if is_tiny else _salted_join(df, results, key, how)
+    return joined.select(*map(quoted, [*df.columns, *added]))
 
 
 def exclude_rows(df: DataFrame, taken: DataFrame, key: Key, n_keys: int | None = None) -> DataFrame:

@@ -26,6 +26,7 @@ from claimsift.runtime.workspace import cached, checkpoint
 from claimsift.schemas import Key, key_columns
 
 TICKET = "_ticket"
+FIRST_TICKET = "_first_ticket"
 WHOLE_TABLE = 0
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
@@ -40,11 +41,29 @@ class Quota(NamedTuple):
     stratum: Hashable = WHOLE_TABLE
 
 
+class _Census(NamedTuple):
+    """The rows per stratum, the size of the largest group of copies, and the number of keys that are repeated."""
+
+    sizes: Mapping[Hashable, int]
+    most_copies: int = 1
+    n_repeated: int = 0
+
+
 class Lottery:
     """The tickets of one table for one purpose. Open it with ``lottery``; what it returns outlives the block."""
 
-    def __init__(self, df: DataFrame, key: list[str], stratum: Column, counted: DataFrame, seed: int, purpose: str):
-        self._df, self._key, self._stratum, self._counted = df, key, stratum, counted
+    def __init__(
+        self,
+        df: DataFrame,
+        key: list[str],
+        stratum: Column,
+        counted: DataFrame,
+        census: _Census,
+        seed: int,
+        purpose: str,
+    ) -> None:
+        self._df, self._key, self._stratum, self._counted, self._seed = df, key, stratum, counted, seed
+        self._sizes, self._most_copies, self._n_repeated = census
         # Hashing skips nulls, so their places are hashed as well.
         identity = [*map(quoted, key), *(F.isnull(quoted(name)) for name in key), COPY_NO]
         # 64 bits alone would give some equal tickets among billions of rows, and a cut cannot separate those.
@@ -52,11 +71,6 @@ class Lottery:
             random_bits(seed, purpose, *identity).alias("number"),
             random_bits(seed, f"{purpose}:tie", *identity).alias("tie_break"),
         )
-        figures = [F.sum(N_COPIES), F.max(N_COPIES), F.count_if(F.col(N_COPIES) > 1)]
-        census = counted.groupBy("_stratum").agg(*figures).collect()
-        self._sizes = {value: n_rows for value, n_rows, _, _ in census}
-        self._most_copies = max((most for _, _, most, _ in census), default=1)
-        self._n_repeated = sum(n_repeated for *_, n_repeated in census)
 
     def size(self, stratum: Hashable = WHOLE_TABLE) -> int:
         return self._sizes.get(stratum, 0)
@@ -78,17 +92,33 @@ class Lottery:
 
     def draw(self, quotas: Sequence[Quota]) -> DataFrame:
         """The rows that fill the quotas."""
+        rows, _ = self._drawn(quotas)
+        return rows.drop(TICKET)
+
+    def among_drawn(self, quotas: Sequence[Quota], purpose: str) -> Lottery:
+        """Another lottery among the rows that fill the quotas, for use in the same block.
+
+        Their number is known and their ``FIRST_TICKET`` tells them apart, so they are neither stored nor counted.
+        """
+        rows, winning = (df.withColumnRenamed(TICKET, FIRST_TICKET) for df in self._drawn(quotas))
+        counted = winning.withColumns({N_COPIES: F.lit(1).cast("bigint"), "_stratum": _whole_table()})
+        census = _Census({WHOLE_TABLE: sum(quota.n for quota in quotas)})
+        return Lottery(rows, [FIRST_TICKET], _whole_table(), counted, census, self._seed, purpose)
+
+    def _drawn(self, quotas: Sequence[Quota]) -> tuple[DataFrame, DataFrame]:
+        """The rows that fill the quotas with their tickets, and the same with only keys and tickets."""
         drawn = reduce(operator.or_, self.winners(quotas))
         n_drawn = sum(quota.n for quota in quotas)
+        winning = self._unfold(self._counted).where(drawn).select(*map(quoted, self._key), TICKET)
         if n_drawn > _LARGE_SHARE * sum(self._sizes.values()):
-            return self.tickets().where(drawn).drop(TICKET)
+            return self.tickets().where(drawn), winning
         if self._most_copies == 1:
             # Left as they are, the drawn rows would be strewn thinly over all the partitions of the input.
-            return self.tickets().where(drawn).drop(TICKET).hint("rebalance")
+            return self.tickets().where(drawn).hint("rebalance"), winning
         # Numbering copies takes a shuffle, which only rows with a winning key need to go through.
-        winning = checkpoint(self._unfold(self._counted).where(drawn).select(*map(quoted, self._key)))
+        winning = checkpoint(winning)
         candidates = likely_matches(self._df, winning, self._key, n_drawn)
-        return self._with_copies_numbered(candidates).where(drawn).drop(TICKET)
+        return self._with_copies_numbered(candidates).where(drawn), winning
 
     def _as_only_copies(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(COPY_NO, F.lit(0).cast("bigint")).withColumn(TICKET, self._ticket).drop(COPY_NO)
@@ -152,7 +182,21 @@ def lottery(df: DataFrame, key: Key, seed: int, purpose: str, strata: str | None
     ``strata`` names a column with a few values, such as a class label, that are drawn from separately.
     """
     key = key_columns(key)
-    stratum = F.col(quoted(strata)) if strata else F.lit(WHOLE_TABLE).cast("int")
+    stratum = F.col(quoted(strata)) if strata else _whole_table()
     narrow = df.select(*map(quoted, dict.fromkeys([*key, strata] if strata else key)))
     with cached(count_copies(narrow, key, verify=True).withColumn("_stratum", stratum)) as counted:
-        yield Lottery(df, key, stratum, counted, seed, purpose)
+        yield Lottery(df, key, stratum, counted, _take_census(counted), seed, purpose)
+
+
+def _take_census(counted: DataFrame) -> _Census:
+    figures = [F.sum(N_COPIES), F.max(N_COPIES), F.count_if(F.col(N_COPIES) > 1)]
+    strata = counted.groupBy("_stratum").agg(*figures).collect()
+    return _Census(
+        sizes={value: n_rows for value, n_rows, _, _ in strata},
+        most_copies=max((most for _, _, most, _ in strata), default=1),
+        n_repeated=sum(n_repeated for *_, n_repeated in strata),
+    )
+
+
+def _whole_table() -> Column:
+    return F.lit(WHOLE_TABLE).cast("int")

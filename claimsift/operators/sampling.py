@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimsift.functions.draws import random_bits, random_share
 from claimsift.operators.copies import one_per_key
 from claimsift.operators.joins import broadcast_if_small
-from claimsift.operators.lottery import TICKET, Quota, lottery
+from claimsift.operators.lottery import FIRST_TICKET, TICKET, Lottery, Quota, lottery
 from claimsift.operators.ordering import SLICE, row_rank, top_k
 from claimsift.runtime.session import bucket_bits
 from claimsift.schemas import CLASS_SIZE, EVAL, LABEL, POOL, SEED, TRAIN, Key, key_columns
@@ -46,14 +46,23 @@ def balanced_sample(
     Stops if a class is absent. It also stops if a class is too small, unless ``shrink`` lets all classes get fewer.
     """
     with lottery(df.where(F.col(label).isin(*classes)), key, seed, "sample", strata=label) as draw:
-        rarest = min(classes, key=draw.size)
-        available = draw.size(rarest)
-        if available == 0:
-            raise ValueError(f"no row has {label} = {rarest}")
-        n = available if n_per_class is None or (shrink and n_per_class > available) else n_per_class
-        if not 0 <= n <= available:
-            raise ValueError(f"cannot draw {n} of the {available} rows with {label} = {rarest}")
-        return draw.draw([Quota(n, value) for value in classes])
+        return draw.draw(_equal_quotas(draw, label, classes, n_per_class, shrink))
+
+
+def balanced_split(
+    df: DataFrame,
+    key: Key = "id",
+    n_per_class: int | None = CLASS_SIZE,
+    train: float = TRAIN_SHARE,
+    eval_of_rest: float = EVAL_SHARE_OF_REST,
+    seed: int = SEED,
+    shrink: bool = False,
+) -> DataFrame:
+    """The ``balanced_sample`` of the silver labels, split like ``three_way_split``, in one pass over the rows."""
+    _check_shares(train, eval_of_rest)
+    with lottery(df.where(F.col(LABEL).isin(1, 0)), key, seed, "sample", strata=LABEL) as draw:
+        among_drawn = draw.among_drawn(_equal_quotas(draw, LABEL, (1, 0), n_per_class, shrink), "split")
+        return _split(among_drawn, train, eval_of_rest).drop(FIRST_TICKET)
 
 
 def sample_fraction(df: DataFrame, fraction: float, key: Key = "id", seed: int = SEED) -> DataFrame:
@@ -82,10 +91,7 @@ def three_way_split(
     """
     _check_shares(train, eval_of_rest)
     with lottery(df, key, seed, "split") as draw:
-        n_train = round(train * draw.size())
-        n_eval = round(eval_of_rest * (draw.size() - n_train))
-        split = _split_name(*draw.winners([Quota(n_train), Quota(n_train + n_eval)]))
-        return draw.tickets().withColumn("split", split).drop(TICKET)
+        return _split(draw, train, eval_of_rest)
 
 
 def row_position(df: DataFrame, key: Key = "id", seed: int = SEED, within: Key = ()) -> DataFrame:
@@ -142,6 +148,26 @@ def sample_distinct(
     return one_per_key(df, key).join(broadcast_if_small(winners.select(*key), 2 * n_per_class), key, "left_semi")
 
 
+def _equal_quotas(
+    draw: Lottery, label: str, classes: Sequence[Hashable], n_per_class: int | None, shrink: bool
+) -> list[Quota]:
+    rarest = min(classes, key=draw.size)
+    available = draw.size(rarest)
+    if available == 0:
+        raise ValueError(f"no row has {label} = {rarest}")
+    n = available if n_per_class is None or (shrink and n_per_class > available) else n_per_class
+    if not 0 <= n <= available:
+        raise ValueError(f"cannot draw {n} of the {available} rows with {label} = {rarest}")
+    return [Quota(n, value) for value in classes]
+
+
+def _split(draw: Lottery, train: float, eval_of_rest: float) -> DataFrame:
+    n_train = round(train * draw.size())
+    n_eval = round(eval_of_rest * (draw.size() - n_train))
+    split = _split_name(*draw.winners([Quota(n_train), Quota(n_train + n_eval)]))
+    return draw.tickets().withColumn("split", split).drop(TICKET)
+
+
 def _split_name(in_train: Column, in_train_or_eval: Column) -> Column:
     return F.when(in_train, TRAIN).when(in_train_or_eval, EVAL).otherwise(POOL)
 

@@ -11,6 +11,7 @@ from claimsift.operators.embedding import BATCH_SIZE, embed_text, pending_claims
 from claimsift.operators.labeling import silver_label
 from claimsift.operators.working_set import filter_split, model_inputs
 from claimsift.runtime.locations import PathLike
+from claimsift.runtime.session import on_all_cores
 from claimsift.schemas import FLAG_PREFIX, LABEL, TRAIN, require_columns
 from claimsift.sources.batches import in_waves
 from claimsift.sources.tables import read_or_empty, write_table
@@ -42,7 +43,7 @@ def run_encode(
     pending, n_pending = pending_claims(claims, read_or_empty(spark, vectors_path, schema))
     per_core = _COSTLY_WAVE if is_costly(encoder) else _CHEAP_WAVE
     for wave in in_waves(pending, save_every or per_core * spark.sparkContext.defaultParallelism, n_rows=n_pending):
-        vectors_of(wave).write.mode("append").parquet(str(vectors_path))
+        vectors_of(on_all_cores(wave)).write.mode("append").parquet(str(vectors_path))
     return read_or_empty(spark, vectors_path, schema)
 
 

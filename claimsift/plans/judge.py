@@ -78,14 +78,17 @@ class ClientAnswers:
 
     Only the same judge's replies to the same request are reused. A later run asks again where the last call failed,
     and where replies were invalid but fewer than ``attempts``. Queue rows with the same claim and text share calls.
+    ``most_rows``, a bound on the size of the queue, saves counting a small one.
     """
 
     settings: JudgeSettings
     replies_path: PathLike
+    most_rows: int | None = None
 
     def __call__(self, queue: DataFrame) -> DataFrame:
         answers = self.settle(queue.select("doc_id", "text"))
-        return attach_assessments(self._with_request_hash(queue), answers, _QUESTION).drop("request_hash")
+        rows = self._with_request_hash(queue)
+        return attach_assessments(rows, answers, _QUESTION, most_rows=self.most_rows).drop("request_hash")
 
     def questions(self, claims: DataFrame) -> DataFrame:
         """Each distinct claim and text once, with the ``request_hash`` that its replies are saved under."""
@@ -124,7 +127,8 @@ class ClientAnswers:
         return rows.withColumn("request_hash", F.xxhash64(F.lit(repr(self.settings.prompt)), "text"))
 
     def _ask(self, questions: DataFrame, min_waves: int = 1) -> None:
-        for wave in in_waves(questions, self.settings.save_every, min_waves):
+        is_one_wave = min_waves == 1 and self.most_rows is not None and self.most_rows <= self.settings.save_every
+        for wave in [questions] if is_one_wave else in_waves(questions, self.settings.save_every, min_waves):
             self._replies_to(wave).write.mode("append").parquet(str(self.replies_path))
 
     def _saved(self, questions: DataFrame) -> DataFrame:

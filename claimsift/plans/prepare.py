@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.operators.copies import ROW_DIGEST, with_row_digest
 from claimsift.operators.labeling import silver_label
-from claimsift.operators.sampling import EVAL_SHARE_OF_REST, TRAIN_SHARE, balanced_sample, three_way_split
+from claimsift.operators.sampling import EVAL_SHARE_OF_REST, TRAIN_SHARE, balanced_split
 from claimsift.operators.working_set import count_reports, filter_split, model_inputs, preview, relabel, undrawn_claims
 from claimsift.runtime.locations import PathLike
 from claimsift.runtime.workspace import stored
@@ -45,10 +45,8 @@ def prepare_dataset(corpus: DataFrame, settings: PrepareSettings = DEFAULT_PREPA
     keyed, key = (labelled, settings.key) if settings.key else (with_row_digest(labelled), ROW_DIGEST)
     by_default = settings.class_size is None
     n_per_class = CLASS_SIZE if by_default else settings.class_size
-    # The split reads its input again, which must not mean more scans of the corpus.
-    sample = stored(balanced_sample(keyed, LABEL, key, n_per_class, seed=settings.seed, shrink=by_default))
-    working = three_way_split(sample, key, settings.train_share, settings.eval_share_of_rest, settings.seed)
-    return working.drop(*ROW_DIGEST)
+    shares = settings.train_share, settings.eval_share_of_rest
+    return balanced_split(keyed, key, n_per_class, *shares, settings.seed, shrink=by_default).drop(*ROW_DIGEST)
 
 
 def run_prepare(corpus: DataFrame, output: PathLike, settings: PrepareSettings = DEFAULT_PREPARATION) -> DataFrame:

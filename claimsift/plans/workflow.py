@@ -62,7 +62,7 @@ class Workflow:
     def outcomes(self) -> DataFrame:
         """What happened to each drawn row: its split, ``p_green`` in the pool and the assessment if it was queued."""
         self._require_finished(STAGES)
-        working = read_working_set(self.spark, self._path("working_set")).select("id", LABEL, "split")
+        working = self._working_set.select("id", LABEL, "split")
         pool = self.spark.read.parquet(str(self._path("pool_scores"))).select("id", LABEL, "p_green")
         sheet = read_review_csv(self.spark, self._path("sheet"), sheet_schema(self._id_type))
         judged = sheet.select(F.col("doc_id").alias("id"), "p_green", *ASSESSMENT_COLUMNS).fillna("", "llm_rationale")
@@ -98,7 +98,7 @@ class Workflow:
         )
 
     def _judge(self) -> int:
-        answers = ClientAnswers(self.judge, self._path("replies"))
+        answers = ClientAnswers(self.judge, self._path("replies"), most_rows=self.triage.queue_size)
         return run_judge(self.spark, self._path("queue"), self._path("sheet"), answers, self._id_type).n_failed
 
     def _run_unless_finished(self, stage: str) -> bool:
@@ -129,8 +129,12 @@ class Workflow:
         return hashlib.sha256(re.sub(r" at 0x\w+", "", repr(deciding)).encode()).hexdigest()[:16]
 
     @cached_property
+    def _working_set(self) -> DataFrame:
+        return read_working_set(self.spark, self._path("working_set"))
+
+    @property
     def _id_type(self) -> DataType:
-        return read_working_set(self.spark, self._path("working_set")).schema["id"].dataType
+        return self._working_set.schema["id"].dataType
 
     def _path(self, name: str) -> Location:
         return Location(self.spark, self.folder) / name

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -16,6 +16,8 @@ _APPLICATION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# By default, Spark cuts files into parts of at least this many bytes.
+_SMALLEST_SPLIT = 4 * 2**20
 
 
 def start_session(
@@ -31,6 +33,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Deal out a table that is too small for Spark to give every core a part of it. A larger one stays where it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    n_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df.repartition(cores) if n_bytes < cores * _SMALLEST_SPLIT else df
+
+
 def bucket_bits(spark: SparkSession) -> int:
     """Work is cut into 2 to this power buckets: 16 per shuffle task, so that they spread evenly, and 65,536 at most."""
     return min((16 * shuffle_partitions(spark) - 1).bit_length(), 16)

@@ -55,10 +55,12 @@ def append_metrics_log(records: DataFrame, path: PathLike, entry: Column | str |
     unlogged = records.select(*LOG_COLUMNS, name).toDF(*LOG_HEADER, "entry")
     logged = _stored(records.sparkSession, path, f"{_FILE_SCHEMA}, entry string")
     if isinstance(entry, Column):
-        unlogged = unlogged.join(logged, "entry", "left_anti")
-    elif entry is not None and log.exists() and not logged.where(F.col("entry") == name).isEmpty():
+        unlogged = unlogged.join(logged, "entry", "left_anti").repartition("entry")
+    elif entry is not None and log.count() and not logged.where(F.col("entry") == name).isEmpty():
         return
-    one_file_each = unlogged.repartition("entry").sortWithinPartitions("entry", "timestamp")
+    else:
+        unlogged = unlogged.coalesce(1)
+    one_file_each = unlogged.sortWithinPartitions("entry", "timestamp")
     one_file_each.write.mode("append").partitionBy("entry").options(**CSV_WRITING).csv(str(path))
 
 

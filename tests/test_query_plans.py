@@ -6,7 +6,7 @@ import pytest
 
 from claimsift.operators.embedding import pending_claims
 from claimsift.queries import corpus, judging, review, runs, sampling, vectors
-from claimsift.runtime.session import session_settings
+from claimsift.runtime.session import on_all_cores, session_settings
 from claimsift.sources.tables import read_table
 from tests.helpers import executed_plan, metric_values
 
@@ -64,3 +64,9 @@ def test_only_repeated_claims_are_shuffled_before_encoding(spark, sample_tables,
     pending, n_pending = pending_claims(claims, claims.where(saved).select("id"))
     assert pending.count() == n_pending == claims.where(f"NOT ({saved})").distinct().count()
     assert 0 < shuffled_texts(pending) < 0.05 * n_pending
+
+
+def test_only_a_table_too_small_to_fill_the_cores_is_dealt_out(spark):
+    small, large = spark.range(1_000, numPartitions=1), spark.range(10**10)
+    assert on_all_cores(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert on_all_cores(large) is large

@@ -49,6 +49,7 @@ def test_a_draw_equals_the_head_of_a_full_sort(spark):
     [
         partial(sampling.sample_exact, n=120),
         partial(sampling.balanced_sample, n_per_class=40),
+        partial(sampling.balanced_split, n_per_class=40),
         partial(sampling.sample_fraction, fraction=0.3),
         partial(sampling.sample_distinct, n_per_class=40),
         partial(sampling.three_way_split),
@@ -76,6 +77,14 @@ def test_a_draw_that_fills_or_exceeds_the_bitmap_gives_the_same_rows(spark, monk
     assert bag(large) == small
 
 
+@pytest.mark.parametrize("hot", [0, 200])
+def test_a_balanced_split_divides_the_balanced_sample(spark, hot):
+    df = claims(spark, 400, hot)
+    split = sampling.balanced_split(df, n_per_class=50)
+    assert bag(split.drop("split")) == bag(sampling.balanced_sample(df, n_per_class=50))
+    assert bag(split.select("split")) == {(TRAIN,): 70, (EVAL,): 15, (POOL,): 15}
+
+
 def test_rows_with_unique_keys_are_split_without_a_shuffle(spark):
     assert "Exchange" not in executed_plan(sampling.three_way_split(claims(spark, 400)))
 
