@@ -9,8 +9,9 @@ No link is lost to sampling or to a cap. Shingles are compared as 64-bit hashes,
 confuse a pair of them about once in 10 ** 13 comparisons.
 
 All functions take an integer ``key`` and whole texts of any length, and ignore other columns. A text that is null or
-has no words links with nothing. Neither does a row without an id, whose result has null ids. Rows that share an id
-are one document, which has the links of all its texts. An empty table gives empty results.
+has no words links with nothing. Neither does a row without an id, whose result has null ids. Repeated rows are copies
+like any others. Different texts under one id are each compared, and representatives that share an id are in one
+class. An empty table gives empty results.
 """
 
 from __future__ import annotations
