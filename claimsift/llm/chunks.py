@@ -1,6 +1,7 @@
 """Working through Arrow columns in pieces of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimsift.runtime.session import session_settings, unless_set
+
 CHUNK_SIZE = 2**21
 
 
@@ -22,6 +25,11 @@ def chunk_slices(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(values)]))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, rows reach Python a chunk at a time, so neither side buffers tens of megabytes per task."""
+    return session_settings(spark, unless_set(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_SIZE)}))
+
+
 def per_worker[T](build: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks that returns what ``build`` makes, building it only once in each Python worker."""
     # A worker keeps its copy of a broadcast value for as long as its tasks use it.

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from claimsift.llm.chunks import small_batches
 from claimsift.llm.columns import text_of
 from claimsift.llm.components import connected_components
 from claimsift.llm.neighbourhoods import neighbourhoods
@@ -68,7 +69,7 @@ def jaccard_join(
     text: str = "text",
 ) -> JoinResult:
     """All links. Their number grows with the square of a group of near copies; ``similarity_classes`` avoids that."""
-    with interim_tables(docs.sparkSession) as store:
+    with interim_tables(docs.sparkSession) as store, small_batches(docs.sparkSession):
         corpus = _Corpus(docs, key, text, similarity, tiling, store)
         links = corpus.links(corpus.group_members, _can_lead(), spanning=False).distinct()
         pairs = links.withColumn("jaccard", F.col("n_shared") / F.col("n_union"))
@@ -116,7 +117,7 @@ def _classes(docs: DataFrame, similarity: Similarity, tiling: Tiling, key: str,
     crowd. Each link that is still missing has a leading member and one outside its group's largest class. So whichever
     of those two kinds is rarer in a group is then compared with all the rest.
     """
-    with interim_tables(docs.sparkSession) as store:
+    with interim_tables(docs.sparkSession) as store, small_batches(docs.sparkSession):
         corpus = _Corpus(docs, key, text, similarity, tiling, store)
         banded = corpus.group_members.withColumn("band", size_band(similarity))
         counted = attach_results(banded, banded.where(_can_lead()).groupBy("group", "band").count(), ["group", "band"])
