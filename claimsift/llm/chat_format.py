@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from claimsift.llm.chat_layouts import ASSISTANT
 from claimsift.llm.chunks import arrow_schema, chunk_slices
+from claimsift.operators.joins import split_off_repeats
+from claimsift.runtime.workspace import stored
 
 PART_ORDER = ("record_block", "part_no")
 RECORDS_PER_PART = 1_024
@@ -132,21 +134,23 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = DEFAULT_
     """What a trainer would see, read from the formatted text and its mask alone, for comparison with the source.
 
     One row per conversation: ``n_turns``, ``turns_sha256`` over role, LF, text and LF of each turn, ``loss_chars`` and
-    ``loss_sha256`` of the masked text, and ``formatted_chars``. SHA-256 cannot be computed in pieces, so the parts of
-    a conversation pass one task in order, which holds one at a time.
+    ``loss_sha256`` of the masked text, and ``formatted_chars``. ``formatted`` is read several times, so store it first.
+    A conversation of one row is digested where it lies. SHA-256 cannot be computed in pieces, so the rows of a longer
+    one pass one task in order, which holds a few at a time.
     """
-    turns = template.parse(F.col("formatted"))
-    parts = formatted.select("conv_id", *PART_ORDER, "formatted", "loss_spans").repartition("conv_id")
-    read_back = parts.sortWithinPartitions("conv_id", *map(F.asc_nulls_last, PART_ORDER)).select(
+    continued = stored(formatted.groupBy("conv_id").count().where(F.col("count") > 1))
+    parts = formatted.select("conv_id", *PART_ORDER, "formatted", "loss_spans")
+    whole, in_parts = split_off_repeats(parts, continued, "conv_id", continued.count())
+    in_order = in_parts.repartition("conv_id").sortWithinPartitions("conv_id", *map(F.asc_nulls_last, PART_ORDER))
+    digested = _read_back(whole, template).select(
         "conv_id",
-        F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))).alias("turns"),
-        template.masked_text(F.col("formatted"), F.col("loss_spans")).alias("masked"),
-        F.length("formatted").alias("n_chars"),
-    )
-    fields = (
-        f"conv_id {formatted.schema['conv_id'].dataType.simpleString()}, n_turns bigint, turns_sha256 string, "
-        "loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
+        F.length("masked").cast("bigint").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
+        F.col("n_chars").cast("bigint").alias("formatted_chars"),
     )
+    fields = digested.schema.toNullable().toDDL()
     schema = arrow_schema(fields)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +158,17 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = DEFAULT_
         summaries = (_summary(conv_id, own) for conv_id, own in groupby(rows, itemgetter("conv_id")))
         return (pa.RecordBatch.from_pylist(some, schema) for some in batched(summaries, 10_000))
 
-    return read_back.mapInArrow(digest, fields)
+    return digested.union(_read_back(in_order, template).mapInArrow(digest, fields))
+
+
+def _read_back(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    turns = template.parse(F.col("formatted"))
+    return parts.select(
+        "conv_id",
+        F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))).alias("turns"),
+        template.masked_text(F.col("formatted"), F.col("loss_spans")).alias("masked"),
+        F.length("formatted").alias("n_chars"),
+    )
 
 
 def _summary(conv_id: object, parts: Iterator[dict]) -> dict[str, object]:
