@@ -54,13 +54,12 @@ def count_copies(df: DataFrame, key: Key, verify: bool = False) -> DataFrame:
     if reserved := {N_COPIES, COPY_NO} & set(df.columns):
         raise ValueError(f"rename the column(s) {', '.join(sorted(reserved))}, as counting copies needs the name")
     key = key_columns(key)
-    groups, n_copies = df.groupBy(*map(quoted, key)), F.count("*")
     others = [quoted(name) for name in df.columns if name not in key]
+    rows, n_copies = df, F.count("*")
     if verify and others:
-        content = row_hash(df)
-        refusal = F.raise_error(NOT_COPIES.format(", ".join(key)))
-        n_copies = F.when(F.min(content) == F.max(content), n_copies).otherwise(refusal)
-    n_copies = n_copies.alias(N_COPIES)
+        rows, refusal = df.withColumn("_content", row_hash(df)), F.raise_error(NOT_COPIES.format(", ".join(key)))
+        n_copies = F.when(F.min("_content") == F.max("_content"), n_copies).otherwise(refusal)
+    groups, n_copies = rows.groupBy(*map(quoted, key)), n_copies.alias(N_COPIES)
     if len(others) > _FEW_COLUMNS:
         counted = groups.agg(n_copies, F.first(F.struct(*others)).alias("_others")).select("*", "_others.*")
     else:
