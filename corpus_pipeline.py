@@ -2,10 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the standard tables. All
 but the last return the columns of the documents.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.llm.exact_dedup import drop_exact_duplicates
@@ -15,8 +19,9 @@ from claimsift.llm.quality import filter_quality
 from claimsift.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, labelled_quality_model
 from claimsift.llm.segments import vocabulary_file
 from claimsift.llm.sentence_pieces import encode_and_verify
+from claimsift.runtime.session import start_session
 from claimsift.runtime.workspace import stored
-from claimsift.sources.tables import read_table
+from claimsift.sources.tables import read_table, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +59,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing each one's result as Parquet for the next to read."""
+    """Apply all stages to the table ``documents``. Each reads the result of the one before it from Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the encoded corpus")
+    args = parser.parse_args()
+    write_table(run(start_session("corpus-pipeline"), args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
