@@ -2,7 +2,7 @@
 
 Two base rules reject texts that are too short or too repetitive. The others are judged by how much likelier their
 hashed word n-grams are in a trusted target corpus than in the raw one (the features of Xie et al., 2023). Fitting
-shuffles only bucket counts, and judging shuffles nothing.
+shuffles hashes, bucket counts and each repeated text once per task. Judging shuffles nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.columns import computed_once
 from claimsift.llm.columns import WHITE_SPACE, column, let, text_of, unused_name, with_fields, words_of
-from claimsift.operators.joins import restrict_rows
+from claimsift.operators.copies import ROW_DIGEST, with_row_digest
+from claimsift.operators.joins import restrict_rows, without_repeats
 from claimsift.runtime.session import session_settings
 from claimsift.runtime.workspace import interim_tables, stored
 
@@ -92,13 +93,17 @@ def fit_quality_model(
     The raw counts are scaled to the target's total, and both get ``prior`` added. Buckets with little evidence thus
     count for little at any corpus size, and if either corpus has no words, all ratios are 0. One occurrence is taken
     off each raw count, so that a word is not held against the only document that has it.
+
+    Identical texts count once in each corpus. Otherwise a good text with many copies outside the target would look
+    typical of the raw corpus and be rejected, and all other texts, junk included, would score higher.
     """
     if not prior > 0:
         raise ValueError(f"the prior must be positive, not {prior}")
 
     def counts(docs: DataFrame, name: str) -> DataFrame:
-        orders = hashing.with_buckets(words_of(text_of(text)), lambda buckets: F.array(*buckets))
-        ngrams = docs.select(F.posexplode(orders)).select("pos", F.explode("col").alias("bucket"))
+        texts, _ = without_repeats(with_row_digest(docs.select(column(text).alias("text"))), ROW_DIGEST)
+        orders = hashing.with_buckets(words_of(text_of("text")), lambda buckets: F.array(*buckets))
+        ngrams = texts.select(F.posexplode(orders)).select("pos", F.explode("col").alias("bucket"))
         cell = F.shiftleft("pos", hashing.bits) + F.col("bucket")
         return ngrams.groupBy(cell.cast("bigint").alias("id")).agg(F.count("*").alias(name))
 
