@@ -160,7 +160,7 @@ def _assessed(
             F.size(words).cast("bigint").alias("n_words"),
             *(_reported_measures(text, words) if with_report else ()),
             _n_repeat_words(words, orders).cast("bigint").alias("n_repeat_words"),
-            _mean_ratio(orders, F.col(out)).alias("score"),
+            let(F.col(out), partial(_mean_ratio, orders)).alias("score"),
         )
 
     def decide(measures: Column) -> Column:
@@ -171,6 +171,7 @@ def _assessed(
 
     measures = let(words_of(text), lambda words: model.hashing.with_buckets(words, partial(measure, words)))
     # As a subquery, the model reaches each task once and stays out of the plan. Lambdas may only see it as a column.
+    # That column is named just once, so that the optimizer inlines it and does not copy the model into every row.
     return docs.withColumn(out, model.log_ratios.scalar()).withColumn(out, let(measures, decide))
 
 
