@@ -67,13 +67,16 @@ def follow_review_sheet(
                 return restrict_rows(stored.where(in_reach), claims, "doc_id", n_rows)
 
             new_verdicts = _unpacked(batch, "reply")
-            verdicts.merge(new_verdicts)
             delivered = with_row_digest(_unpacked(batch, "queued").withColumn("delivery", F.lit(batch_id)))
             rows = count_copies(delivered, ROW_DIGEST)
             revisited = sheet.read(partial(about, new_verdicts))
             if revisited is not None:
                 rows = rows.unionByName(revisited.where(F.col("delivery") < batch_id).select(*rows.columns))
-            sheet.merge(answer_in_time(rows, verdicts.read(partial(about, batch)), deadline))
+            earlier = verdicts.read(partial(about, batch))
+            known = new_verdicts if earlier is None else new_verdicts.unionByName(earlier)
+            sheet.merge(answer_in_time(rows, one_per_key(known, "reply_id"), deadline))
+            # Stored last, as a merge may put them in one file with the history, which would then be read for them.
+            verdicts.merge(new_verdicts)
 
     def current() -> DataFrame | None:
         stored = sheet.read()
