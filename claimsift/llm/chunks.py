@@ -25,9 +25,9 @@ def chunk_slices(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(values)]))
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+def small_batches(spark: SparkSession, n_bytes: int = CHUNK_SIZE) -> AbstractContextManager[None]:
     """Within the block, rows reach Python a chunk at a time, so neither side buffers tens of megabytes per task."""
-    return session_settings(spark, unless_set(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_SIZE)}))
+    return session_settings(spark, unless_set(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(n_bytes)}))
 
 
 def per_worker[T](build: Callable[[], T]) -> Callable[[], T]:

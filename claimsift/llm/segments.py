@@ -16,7 +16,7 @@ import pyarrow as pa
 from claimsift.llm.chunks import offsets_of, python_values
 
 # About 130 MB of ordinary words. The second limit is for text that falls into long segments.
-_MAX_SEGMENTS = 800_000
+MAX_SEGMENTS = 800_000
 _MAX_CHARACTERS = 2**23
 
 
@@ -34,8 +34,8 @@ class SegmentCache:
     ``encode`` takes new segments and gives the ids of each as the bytes of 32-bit integers.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]) -> None:
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], capacity: int = MAX_SEGMENTS) -> None:
+        self._encode, self._capacity = encode, capacity
         self._known: dict[str, bytes] = {}
         self._n_characters = 0
 
@@ -51,7 +51,7 @@ class SegmentCache:
         return pa.ListArray.from_arrays(by_segment.offsets.take(first_segments), by_segment.values)
 
     def _look_up(self, segments: list[str]) -> pa.ListArray:
-        if len(self._known) > _MAX_SEGMENTS or self._n_characters > _MAX_CHARACTERS:
+        if len(self._known) > self._capacity or self._n_characters > _MAX_CHARACTERS:
             self._known, self._n_characters = {}, 0
         packed = list(map(self._known.get, segments))
         missing = [at for at, ids in enumerate(packed) if ids is None]

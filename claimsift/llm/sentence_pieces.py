@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 from claimsift.llm.chunks import code_points, map_chunks, offsets_of, python_values
 from claimsift.llm.columns import column, text_of, with_fields
-from claimsift.llm.segments import SegmentCache
+from claimsift.llm.segments import MAX_SEGMENTS, SegmentCache
 from claimsift.llm.viterbi import StreamingViterbi
 
 # How SentencePiece spells a space inside a piece, and the unknown piece in decoded text.
@@ -53,15 +53,20 @@ def decode_pieces(
     return df.withColumn(out, map_chunks(column(ids).cast("array<int>"), "string", lambda: _decoder(model)))
 
 
-def encode_and_verify(docs: DataFrame, model_path: str | os.PathLike[str], text: str = "text") -> DataFrame:
+def encode_and_verify(
+    docs: DataFrame, model_path: str | os.PathLike[str], text: str = "text", cached_words: int = MAX_SEGMENTS
+) -> DataFrame:
     """Add ``piece_ids`` as ``encode_pieces`` does, ``n_pieces``, and ``round_trip``: whether they decode to the text.
 
     Both directions run in one call, so neither the ids nor the decoded text travel to Python a second time.
+    Each worker remembers the ids of about ``cached_words`` words, which trades memory for time and changes no result.
     """
     model = Path(model_path).read_bytes()
 
     def build() -> Callable[[pa.Array], pa.Array]:
-        encode, decode = _Encoder(model), _decoder(model)
+        # A reused worker may still hold the buffers of an earlier job.
+        pa.default_memory_pool().release_unused()
+        encode, decode = _Encoder(model, cached_words), _decoder(model)
 
         def verified(texts: pa.Array) -> pa.Array:
             ids = encode(texts)
@@ -77,7 +82,7 @@ def encode_and_verify(docs: DataFrame, model_path: str | os.PathLike[str], text:
 class _Encoder:
     """Cuts normalised text between characters that no piece joins, where all paths meet, and searches each part."""
 
-    def __init__(self, model: bytes) -> None:
+    def __init__(self, model: bytes, cached_words: int = MAX_SEGMENTS) -> None:
         self._model = SentencePieceProcessor(model_proto=model)
         ordinary = {self._model.id_to_piece(number): number for number in _ordinary_ids(self._model)}
         scores = {piece: self._model.get_score(number) for piece, number in ordinary.items()}
@@ -85,7 +90,7 @@ class _Encoder:
         self._packed_ids = {piece: np.int32(number).tobytes() for piece, number in ordinary.items()}
         self._may_join = np.zeros(2**_PAIR_BITS, bool)
         self._may_join[_pair_hashes("\0".join(ordinary))] = True
-        self._cache = SegmentCache(self._encode_segments)
+        self._cache = SegmentCache(self._encode_segments, cached_words)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         normalised = [self._model.normalize(text).encode() for text in python_values(texts)]
