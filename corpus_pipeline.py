@@ -12,6 +12,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.llm.chunks import small_batches
 from claimsift.llm.exact_dedup import drop_exact_duplicates
 from claimsift.llm.jaccard_join import drop_near_duplicates
 from claimsift.llm.mixing import mix_sources
@@ -23,6 +24,10 @@ from claimsift.runtime.session import start_session
 from claimsift.runtime.workspace import stored
 from claimsift.sources.tables import read_table, write_table
 
+# By the last stage the executors' heaps have grown to their limit, which leaves little room beside them.
+ENCODING_BATCH_BYTES = 2**18
+ENCODING_CACHED_WORDS = 100_000
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, too repetitive or unlike the documents that are labelled as good."""
@@ -46,7 +51,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids, and note whether they decode to it."""
-    return encode_and_verify(docs, vocabulary_file(PIECE_MODEL)).drop("text")
+    encoded = encode_and_verify(docs, vocabulary_file(PIECE_MODEL), cached_words=ENCODING_CACHED_WORDS)
+    with small_batches(spark, ENCODING_BATCH_BYTES):
+        return stored(encoded.drop("text"))
 
 
 STAGES = [
