@@ -38,10 +38,34 @@ def attach_results(
     key = key_columns(key)
     added = [name for name in results.columns if name not in key]
     is_tiny = most_rows is not None and most_rows <= 2 * _MIN_ROWS_PER_SALT
-    joined = df.join(results, key, how) if is_tiny else _salted_join(df, results, key, how)
+    joined = df.join(results, key, how) if is_tiny else salted_join(df, results, key, how)
     return joined.select(*map(quoted, [*df.columns, *added]))
 
 
+def salted_join(many: DataFrame, partners: DataFrame, key: Key, how: str = "inner") -> DataFrame:
+    """A join in which the rows of a key that is hot in ``many`` go to many tasks, each with a copy of its partners.
+
+    Keys are hashed into at most 65,536 buckets and counted in one pass over the key columns. Only overfull
+    buckets are salted, so without a hot key this is a plain join.
+    """
+    key = key_columns(key)
+    n_buckets = 2 ** bucket_bits(many.sparkSession)
+    bucket = F.pmod(_key_hash(many, key), F.lit(n_buckets)).cast("int")
+    sizes = dict(many.groupBy(bucket).count().collect())
+    rows_per_salt = max(_AVERAGE_BUCKETS_PER_SALT * sum(sizes.values()) // n_buckets, _MIN_ROWS_PER_SALT)
+    salts = {number: -(-size // rows_per_salt) for number, size in sizes.items() if size > 2 * rows_per_salt}
+    if not salts:
+        return many.join(partners, key, how)
+
+    salts_by_bucket = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+    n_salts = F.coalesce(F.try_element_at(salts_by_bucket, bucket), F.lit(1))
+    # A row's values and input partition spread even identical rows and, unlike a random number, survive a retry.
+    spread = F.pmod(F.shiftright(row_hash(many), 32) + F.spark_partition_id(), n_salts).cast("int")
+    salted = many.withColumn("_salt", F.when(n_salts > 1, spread).otherwise(0))
+    repeated = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+
+
 def exclude_rows(df: DataFrame, taken: DataFrame, key: Key, n_keys: int | None = None) -> DataFrame:
     """The rows of ``df`` whose key is not in ``taken``, which has ``n_keys`` rows if known. Repeats stay repeated."""
     return _filter_by_keys(df, taken, key_columns(key), "left_anti", n_keys)
@@ -107,7 +131,7 @@ def _filter_by_keys(df: DataFrame, other: DataFrame, key: list[str], how: str, n
     if n_keys <= BROADCAST_ROWS:
         joined = df.join(F.broadcast(keys), key, how)
     else:
-        joined = _salted_join(likely_matches(df, keys, key, n_keys), keys.distinct(), key, how)
+        joined = salted_join(likely_matches(df, keys, key, n_keys), keys.distinct(), key, how)
         if how == "left_anti" and n_keys <= 2**BITMAP_BITS:
             joined = joined.unionByName(_join_bitmap(df, keys, key, how))
     return joined.select(*map(quoted, df.columns))
@@ -121,29 +145,6 @@ def _join_bitmap(df: DataFrame, keys: DataFrame, key: list[str], how: str) -> Da
     return df.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
 
 
-def _salted_join(many: DataFrame, one: DataFrame, key: list[str], how: str) -> DataFrame:
-    """A many-to-one join in which the rows of a hot key go to many tasks, each with a copy of their partner.
-
-    Keys are hashed into at most 65,536 buckets and counted in one pass over the key columns. Only overfull
-    buckets are salted, so without a hot key this is a plain join.
-    """
-    n_buckets = 2 ** bucket_bits(many.sparkSession)
-    bucket = F.pmod(_key_hash(many, key), F.lit(n_buckets)).cast("int")
-    sizes = dict(many.groupBy(bucket).count().collect())
-    rows_per_salt = max(_AVERAGE_BUCKETS_PER_SALT * sum(sizes.values()) // n_buckets, _MIN_ROWS_PER_SALT)
-    salts = {number: -(-size // rows_per_salt) for number, size in sizes.items() if size > 2 * rows_per_salt}
-    if not salts:
-        return many.join(one, key, how)
-
-    salts_by_bucket = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
-    n_salts = F.coalesce(F.try_element_at(salts_by_bucket, bucket), F.lit(1))
-    # A row's values and input partition spread even identical rows and, unlike a random number, survive a retry.
-    spread = F.pmod(F.shiftright(row_hash(many), 32) + F.spark_partition_id(), n_salts).cast("int")
-    salted = many.withColumn("_salt", F.when(n_salts > 1, spread).otherwise(0))
-    repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
-
-
 def _key_hash(df: DataFrame, key: list[str]) -> Column:
     """A hash for both sides of a join. Equal numbers of different types hash differently, so it uses ``df``'s types."""
     return F.xxhash64(*(F.col(quoted(name)).try_cast(df.schema[name].dataType) for name in key))
