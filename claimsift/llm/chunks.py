@@ -43,13 +43,15 @@ def per_worker[T](build: Callable[[], T]) -> Callable[[], T]:
     return get
 
 
-def map_chunks(values: Column, result_type: str, build: Callable[[], Callable[[pa.Array], pa.Array]]) -> Column:
+def map_chunks(
+    values: Column, result_type: str, build: Callable[[], Callable[[pa.Array], pa.Array]], size: int = CHUNK_SIZE
+) -> Column:
     """Convert a column chunk by chunk, with the function that ``build`` makes in each Python worker."""
     converter = per_worker(build)
 
     @F.arrow_udf(result_type)
     def convert_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (converter()(batch[rows]) for batch in batches for rows in chunk_slices(batch))
+        return (converter()(batch[rows]) for batch in batches for rows in chunk_slices(batch, size))
 
     return convert_chunks(values)
 
@@ -64,6 +66,13 @@ def python_values(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs of characters between ASCII white space of all texts in a row, and how many each text has."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    split = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    return split.flatten(), pc.list_value_length(split).fill_null(0).to_numpy()
+
+
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     """Where each of some consecutive stretches starts, followed by where the last ends."""
     lengths = lengths if isinstance(lengths, np.ndarray) else np.fromiter(lengths, np.int64)

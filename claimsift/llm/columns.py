@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from itertools import count
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """A to Z in lower case, and all other characters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters between white space. Splitting at spaces is several times faster than a pattern."""
     for blank in "\t\n\v\f\r":

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from claimsift.llm.exact_dedup import exact_duplicates
 from claimsift.llm.jaccard_join import similarity_classes
 from claimsift.llm.language_id import fit_language_model, identify_language
+from claimsift.llm.license_templates import FAMILIES, TEMPLATES
+from claimsift.llm.licenses import fit_license_index, scan_licenses
 from claimsift.llm.mixing import mix_sources, tempered_weights
+from claimsift.llm.periodic_runs import find_periodic_runs
 from claimsift.llm.quality import QualityModel, assess_quality, fit_quality_model, trusted_documents
 from claimsift.llm.segments import vocabulary_file
 from claimsift.llm.sentence_pieces import encode_and_verify
@@ -92,6 +95,40 @@ def exact_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return exact_duplicates(_documents(spark, tables))
 
 
+def license_findings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's licence labels, and where the base phrases stand that name a family of terms."""
+    docs = _documents(spark, tables)
+    families = [TEMPLATES.index(template) for template in FAMILIES]
+    base = F.filter("notices", lambda notice: notice["template"].isin(families))
+    return scan_licenses(docs, fit_license_index(docs)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest run, and digests of all its runs and of its collapsed text."""
+    longest = F.array_min(F.transform("runs", lambda run: F.struct((-run["length"]).alias("rank"), run.alias("run"))))
+    listing = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    found = find_periodic_runs(docs.select("doc_id", "text")).withColumn("longest", longest["run"])
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listing, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
 def labelled_quality_model(docs: DataFrame, tables: str) -> QualityModel:
     """The likelihood ratio between those of ``docs`` that the table ``labels`` trusts and all of them."""
     texts = docs.select("doc_id", "text")
