@@ -12,11 +12,12 @@ from claimsift.functions.columns import as_column, quoted
 from claimsift.functions.scores import least_certain_first
 from claimsift.operators.copies import row_hash
 from claimsift.operators.ordering import row_rank
-from claimsift.runtime.locations import PathLike
+from claimsift.runtime.locations import Location, PathLike
 from claimsift.runtime.session import session_settings, shuffle_partitions, unless_set
 from claimsift.runtime.workspace import stored
 from claimsift.schemas import queue_schema
 from claimsift.sources.tables import replacing
+from claimsift.sources.whole_files import write_whole_files
 
 # The common CSV dialect. Spark's own escapes quotes with backslashes and trims outer spaces.
 CSV_DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -30,8 +31,11 @@ CSV_WRITING = CSV_DIALECT | {
 }
 CSV_READING = CSV_DIALECT | {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
-# Some tens of megabytes of claims: a light task to write and to read, and a file that spreadsheets open with ease.
-ROWS_PER_FILE = 100_000
+# Some tens of megabytes of claims, which one task sorts and writes with ease.
+ROWS_PER_TASK = 100_000
+
+# What Spark calls a null value in the name of a folder.
+_NULL_IN_PATHS = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_review_csv(
@@ -39,28 +43,60 @@ def write_review_csv(
     path: PathLike,
     order_by: Sequence[Column | str] | None = None,
     per: str | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
+    rows_per_file: int | None = None,
     most_rows: int | None = None,
 ) -> None:
-    """Write the rows for each value of ``per`` as files with a header, in place of earlier output.
+    """Write the rows for each value of ``per`` as one file with a header, in place of earlier output.
 
-    Rows are in the ascending order ``order_by``, by default highest ``u`` first. A group's first ``rows_per_file``
-    rows make its first file, the next as many its second, and so on, on any cluster. The files of a group are written
-    by different tasks, and their names sort as their rows do. ``most_rows``, a bound on the size of ``df``, saves
-    counting it.
+    Rows are in the ascending order ``order_by``, by default highest ``u`` first. ``path`` is a folder, which gets a
+    subfolder such as ``queue_id=7`` per value. If it ends in ``.csv``, it names the files as in ``write_review_files``.
+    A group of any size is one file, with the same bytes whether one task wrote it or many. Only ``rows_per_file`` cuts
+    it into several, whose names sort as their rows do. ``most_rows``, a bound on the size of ``df``, saves counting it.
     """
-    if rows_per_file < 1:
-        raise ValueError(f"a file must take at least one row, not {rows_per_file}")
     group = [per] if per else []
-    order = [*map(as_column, order_by or (least_certain_first(), "doc_id")), row_hash(df)]
-    last_file = max((df.count() if most_rows is None else most_rows) - 1, 0) // rows_per_file
-    numbered = _ranked(df, group, order) if last_file else df.withColumn("_rank", F.lit(1))
+    if str(path).lower().endswith(".csv"):
+        if rows_per_file is not None:
+            raise ValueError(f"{path} names whole files, so they cannot be cut at {rows_per_file} rows")
+        write_review_files(df, path, order_by, per)
+    elif rows_per_file is not None:
+        if rows_per_file < 1:
+            raise ValueError(f"a file must take at least one row, not {rows_per_file}")
+        _write_by_tasks(df, path, _order(df, order_by), group, rows_per_file, _largest_group(df, group))
+    elif (most_rows is not None and most_rows <= ROWS_PER_TASK) or _largest_group(df, group) <= ROWS_PER_TASK:
+        _write_by_tasks(df, path, _order(df, order_by), group, ROWS_PER_TASK, ROWS_PER_TASK)
+    else:
+        # Writing no rows into partitions leaves an empty folder in place of the earlier output.
+        emptying = replacing(df.limit(0).withColumn("_none", F.lit(0)), path).partitionBy("_none")
+        emptying.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).csv(str(path))
+        folder = f"{path}/{per}={{{per}}}" if per else path
+        write_review_files(df, f"{folder}/part-00000.csv", order_by, per)
 
-    n_first_tasks = shuffle_partitions(df.sparkSession) if per else 1
-    task = F.pmod(F.hash(*group, F.lit(0)), F.lit(n_first_tasks)) + F.floor((F.col("_rank") - 1) / rows_per_file)
-    dealt = numbered.repartitionById(n_first_tasks + last_file, task.cast("int")).select(*map(quoted, df.columns))
-    writer = replacing(dealt.sortWithinPartitions(*group, *order), path).partitionBy(*group)
-    writer.options(maxRecordsPerFile=0, **CSV_WRITING).csv(str(path))
+
+def write_review_files(
+    df: DataFrame, path: PathLike, order_by: Sequence[Column | str] | None = None, per: str | None = None
+) -> None:
+    """Write all rows, however many, as one plain file with a header at exactly ``path``, replacing an earlier one.
+
+    With ``per``, each of its values gets a file, and ``path`` shows where the value goes: ``sheets/{queue_id}.csv``.
+    Other files are left alone, also those of values that no longer occur. Sorting and formatting use the whole cluster.
+    """
+    spark = df.sparkSession
+    target, slot = Location(spark, path), f"{{{per}}}"
+    if per and slot not in str(path):
+        raise ValueError(f"{path} must hold {slot}, so that each {per} gets a file of its own")
+    if target.is_folder():
+        raise FileExistsError(f"{path} is a folder, so it is not replaced by a file")
+    names, file = [name for name in df.columns if name != per], F.lit(target.uri())
+    keys = {f"key{index}": key for index, key in enumerate(_order(df, order_by))}
+    lines = df.select(
+        (F.replace(file, F.lit(slot), _in_paths(per)) if per else file).alias("file"),
+        _csv_line([F.col(quoted(name)) for name in names]).alias("line"),
+        *(key.alias(name) for name, key in keys.items()),
+    )
+    heading = spark.range(1, numPartitions=1).select(file.alias("file"), _csv_line([*map(F.lit, names)]).alias("line"))
+    if not per:
+        lines = lines.unionByName(heading.select("file"), allowMissingColumns=True)
+    write_whole_files(lines, list(keys), heading.first().line)
 
 
 def read_review_csv(
@@ -79,6 +115,37 @@ def read_review_csv(
         return spark.read.schema(declared).options(**CSV_READING).csv(str(path)).select(*declared.names)
 
 
+def _order(df: DataFrame, order_by: Sequence[Column | str] | None) -> list[Column]:
+    return [*map(as_column, order_by or (least_certain_first(), "doc_id")), row_hash(df)]
+
+
+def _largest_group(df: DataFrame, group: list[str]) -> int:
+    return df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+
+
+def _csv_line(cells: list[Column]) -> Column:
+    return F.concat(F.to_csv(F.struct(*cells), CSV_WRITING), F.lit("\n"))
+
+
+def _in_paths(name: str) -> Column:
+    """A column's value as part of a file name, escaped so that it cannot lead to another folder."""
+    escaped = F.url_encode(F.coalesce(F.col(name).cast("string"), F.lit(_NULL_IN_PATHS)))
+    return F.replace(F.replace(escaped, F.lit("+"), F.lit("%20")), F.lit("."), F.lit("%2E"))
+
+
+def _write_by_tasks(
+    df: DataFrame, path: PathLike, order: list[Column], group: list[str], rows_per_file: int, largest_group: int
+) -> None:
+    """Have each file sorted and written by one task, and the files of one group by different tasks."""
+    last_file = max(largest_group - 1, 0) // rows_per_file
+    numbered = _ranked(df, group, order) if last_file else df.withColumn("_rank", F.lit(1))
+    n_first_tasks = shuffle_partitions(df.sparkSession) if group else 1
+    task = F.pmod(F.hash(*group, F.lit(0)), F.lit(n_first_tasks)) + F.floor((F.col("_rank") - 1) / rows_per_file)
+    dealt = numbered.repartitionById(n_first_tasks + last_file, task.cast("int")).select(*map(quoted, df.columns))
+    writer = replacing(dealt.sortWithinPartitions(*group, *order), path).partitionBy(*group)
+    writer.options(maxRecordsPerFile=0, **CSV_WRITING).csv(str(path))
+
+
 def _ranked(df: DataFrame, group: list[str], order: list[Column]) -> DataFrame:
     """Add ``_rank``. A stored serial number lets slices end between copies of a row, which may swap places unseen."""
     serial = stored(df.withColumn("_serial", F.monotonically_increasing_id()))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimsift.runtime.locations import Location, PathLike
 
-_WRITTEN_BY_SPARK = "{_*,part-*,?*=*,.*.crc,.spark-staging*}"
+_WRITTEN_BY_SPARK = "{_*,part-*,?*=*,.*.crc,.*.draft,.spark-staging*}"
 
 
 def table_path(tables: PathLike, name: str) -> str:
@@ -22,6 +22,11 @@ def read_table(spark: SparkSession, tables: PathLike, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 
 
+def source_file() -> Column:
+    """The full path of the file that a row was read from, spelled as readers and ``Location`` take it."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
