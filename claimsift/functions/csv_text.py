@@ -35,10 +35,11 @@ def csv_cells(record: Column) -> Column:
 
 
 def _unquoted(cell: Column) -> Column:
-    inside = F.regexp_replace(cell, rf'\A"({_INSIDE_QUOTES})"', "$1")
+    inside = F.regexp_extract(cell, rf'\A"({_INSIDE_QUOTES})', 1)
+    after = F.regexp_replace(cell, rf'\A"{_INSIDE_QUOTES}"?+', "")
     return (
         F.when(cell.isin("", '""'), None)
-        .when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
+        .when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
         .otherwise(cell)
     )
 
@@ -48,6 +49,11 @@ def whole_number(cell: Column) -> Column:
     return F.when(cell.rlike(r"\A[0-9]++\z"), cell.try_cast("bigint"))
 
 
+def signed_number(cell: Column, data_type: str) -> Column:
+    """A cell of digits with an optional minus sign, which a spreadsheet may have given a ``.0``, else null."""
+    return F.regexp_extract(cell, r"\A(-?+[0-9]++)(?:\.0++)?+\z", 1).try_cast(data_type)
+
+
 def decimal_number(cell: Column) -> Column:
     """A cell written as a decimal number with optional point and exponent, else null."""
     return F.when(cell.rlike(_DECIMAL), cell.try_cast("double"))

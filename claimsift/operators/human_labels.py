@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from claimsift.functions.metrics import CONFUSION_CELLS, confusion_cells, share
 from claimsift.functions.scores import is_probability, predicted_label
 from claimsift.operators.assessments import latest_verdicts
-from claimsift.operators.joins import exclude_rows, union_all
-from claimsift.operators.labeling import claim_labels
+from claimsift.operators.joins import exclude_rows, fetch_rows, union_all
+from claimsift.operators.labeling import claim_labels, silver_label
 from claimsift.operators.working_set import filter_split, tag_split
 from claimsift.schemas import EVAL, FLAG_PREFIX, LABEL, TRAIN
 
@@ -41,14 +41,35 @@ def merge_labels(corpus: DataFrame, cells: DataFrame, prefix: str = FLAG_PREFIX)
     return claim_labels(corpus, prefix=prefix).join(spans, "id", "left").withColumns(merged).drop("lowest", "highest")
 
 
+def sheet_labels(records: DataFrame, corpus: DataFrame, prefix: str = FLAG_PREFIX) -> DataFrame:
+    """One row per ``doc_id`` of the sheets' records: ``n_records``, what judge and annotators said, and ``is_green``.
+
+    ``human_label`` needs all votes on the claim to agree, and ``human_notes`` lists its distinct notes in code point
+    order. ``is_green`` is the human label, or else the silver one, or null for a claim that the corpus lacks. The
+    judge's suggestion never decides it. Where the sheets differ in that suggestion, one with a label is shown.
+    """
+    vote = human_vote()
+    claims = records.groupBy("doc_id").agg(
+        F.count("*").alias("n_records"),
+        F.max(F.struct("llm_green_suggested", "llm_rationale")).alias("suggestion"),
+        F.when(F.min(vote) == F.max(vote), F.min(vote)).alias("human_label"),
+        F.sort_array(F.collect_set(F.nullif("human_notes", F.lit("")))).alias("human_notes"),
+    )
+    silver = fetch_rows(silver_label(corpus, prefix).select(F.col("id").alias("doc_id"), LABEL), records, "doc_id")
+    labelled = claims.join(silver, "doc_id", "left").withColumn("is_green", F.coalesce("human_label", LABEL))
+    return labelled.select("doc_id", "n_records", "suggestion.*", "human_label", "human_notes", "is_green")
+
+
 def after_review(working: DataFrame, labels: DataFrame) -> DataFrame:
     """``id``, label and ``split`` of a working set in which reviewed claims are trained on with their human label.
 
     Each such claim gives one training row, also if the set did not have it, and leaves the pool. Eval rows stay as
     they are and their claims get no such row, so that runs before and after a review are measured alike.
+    ``labels`` comes from ``merge_labels`` or ``sheet_labels``.
     """
     rows = working.select("id", LABEL, "split")
-    reviewed = labels.where(F.isnotnull("human_label")).select("id", F.col("human_label").alias(LABEL))
+    decided = labels.withColumnRenamed("doc_id", "id").where(F.isnotnull("human_label"))
+    reviewed = decided.select("id", F.col("human_label").alias(LABEL))
     held_out = filter_split(rows, EVAL)
     taught = reviewed.join(held_out.select("id").distinct(), "id", "left_anti")
     unreviewed = exclude_rows(rows.where(F.col("split") != EVAL), reviewed, "id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -12,20 +14,22 @@ from claimsift.operators.classifier import score_vectors
 from claimsift.operators.copies import N_COPIES, expand_copies
 from claimsift.operators.embedding import vector_examples
 from claimsift.operators.evaluation import classification_metrics, run_record
-from claimsift.operators.human_labels import HUMAN_CELL, after_review, human_vote, merge_labels
+from claimsift.operators.human_labels import HUMAN_CELL, after_review, human_vote, merge_labels, sheet_labels
 from claimsift.operators.joins import exclude_rows
 from claimsift.operators.model_selection import fit_baseline
 from claimsift.operators.review import review_queue, top_uncertain, with_claim_text
 from claimsift.operators.working_set import filter_split
 from claimsift.plans.triage import log_record
 from claimsift.runtime.locations import PathLike
-from claimsift.runtime.workspace import checkpoint, stored
-from claimsift.schemas import EVAL, FLAG_PREFIX, POOL, QUEUE_SIZE, VECTOR_WIDTH
-from claimsift.sources.queue_files import read_queue_records
+from claimsift.runtime.workspace import checkpoint, observed, stored
+from claimsift.schemas import EVAL, FLAG_PREFIX, POOL, QUEUE_SIZE, VECTOR_WIDTH, sheet_schema
+from claimsift.sources.queue_files import read_edited_sheets, read_queue_records
 from claimsift.sources.review_csv import write_review_csv
 from claimsift.sources.run_log import check_metrics_log
 from claimsift.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 
 class MergedLabels(NamedTuple):
     labels: DataFrame
@@ -53,6 +57,28 @@ def run_merge_labels(
     return MergedLabels(labels, write_table(unusable, f"{output}/quarantine"))
 
 
+def run_collect_sheets(
+    corpus: DataFrame, sheet_paths: Sequence[PathLike], output: PathLike, flag_prefix: str = FLAG_PREFIX
+) -> MergedLabels:
+    """Take edited sheets straight back: files, folders or patterns, as the table ``labels`` by ``doc_id``.
+
+    Broken records go to ``quarantine`` with their ``file``, ``record_no`` and ``defect``. So do label cells that are
+    neither blank nor a vote, as ``not_a_vote``; the rest of such a record still counts.
+    """
+    records = read_edited_sheets(corpus.sparkSession, sheet_paths, sheet_schema(corpus.schema["id"].dataType))
+    defect = F.coalesce("defect", F.when((F.trim(HUMAN_CELL) != "") & human_vote().isNull(), "not_a_vote"))
+    counted, counts = observed(records.drop("text").withColumn("defect", defect), F.count("defect"), F.count("*"))
+    cells = stored(counted)
+    labels = write_table(sheet_labels(cells.where(F.isnotnull("doc_id")), corpus, flag_prefix), f"{output}/labels")
+    unusable = cells.where(F.isnotnull("defect"))
+    shown = unusable.select("file", "record_no", "doc_id", HUMAN_CELL, "defect", "raw_record")
+    merged = MergedLabels(labels, write_table(shown, f"{output}/quarantine"))
+    n_unusable, n_records = counts()
+    level = logging.WARNING if n_unusable else logging.INFO
+    log.log(level, "Read %d sheet records, of which %d are in %s/quarantine", n_records, n_unusable, output)
+    return merged
+
+
 def run_retrain(
     working: DataFrame,
     vectors: DataFrame,

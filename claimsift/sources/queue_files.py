@@ -1,17 +1,35 @@
-"""Queue files that come back from people and other tools, and so may be cut off or edited."""
+"""Queues and sheets that come back from people and other tools, and so may be cut off or edited."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimsift.functions.columns import computed_once
-from claimsift.functions.csv_text import csv_cells, csv_records, decimal_number, quotes_are_closed, whole_number
+from claimsift.functions.csv_text import (
+    csv_cells,
+    csv_records,
+    decimal_number,
+    quotes_are_closed,
+    signed_number,
+    whole_number,
+)
+from claimsift.operators.joins import attach_results
 from claimsift.runtime.locations import PathLike
-from claimsift.schemas import QUEUE_COLUMNS, queue_schema
+from claimsift.runtime.workspace import stored
+from claimsift.schemas import QUEUE_COLUMNS, queue_schema, sheet_schema
+from claimsift.sources.csv_records import read_csv_records
 from claimsift.sources.tables import write_table
 
-_CELL_READERS = {"bigint": whole_number, "double": decimal_number, "string": lambda cell: cell}
+type CellReaders = Mapping[str, Callable[[Column], Column]]
+
+_QUEUE_CELLS: CellReaders = {"bigint": whole_number, "double": decimal_number, "string": lambda cell: cell}
+_SHEET_CELLS: CellReaders = _QUEUE_CELLS | {kind: partial(signed_number, data_type=kind) for kind in ("int", "bigint")}
+_NEEDED_IN_HEADER = ["doc_id", "human_label_is_green"]
 
 
 def read_queue_records(files: DataFrame, file_id: str = "file_id", content: str = "csv_text") -> DataFrame:
@@ -21,14 +39,40 @@ def read_queue_records(files: DataFrame, file_id: str = "file_id", content: str
     ``defect``: ``open_quote``, ``wrong_cell_count`` or ``bad_doc_id``. One file's damage never reaches another.
     """
     records = files.select(file_id, F.posexplode(csv_records(F.col(content))).alias("record_no", "raw_record"))
+    return _typed(records, file_id, F.lit(list(QUEUE_COLUMNS)), queue_schema(), _QUEUE_CELLS)
+
+
+def read_edited_sheets(spark: SparkSession, paths: Sequence[PathLike], schema: StructType | None = None) -> DataFrame:
+    """Like ``read_queue_records``, for the sheets at or below ``paths`` as a spreadsheet saved them, by ``file``.
+
+    The columns of ``schema`` are found by each file's header. They may be in any order and among others, and those
+    that a file lacks are null, so an edited queue is read too. Without ``doc_id`` or the human label, all records of
+    the file have the defect ``unknown_header``.
+    """
+    records = stored(read_csv_records(spark, paths))
+    headers = records.where(F.col("record_no") == 0).select("file", csv_cells(F.col("raw_record")).alias("header"))
+    headed = attach_results(records, headers, "file")
+    return _typed(headed, "file", F.col("header"), schema or sheet_schema(), _SHEET_CELLS)
+
+
+def import_queue_files(files: DataFrame, path: PathLike) -> tuple[DataFrame, DataFrame]:
+    """Parse the files once into ``quarantined=false`` and ``quarantined=true`` under ``path``; return both parts."""
+    records = read_queue_records(files).withColumn("quarantined", F.col("defect").isNotNull())
+    parts = write_table(records, path, ["quarantined"])
+    good = parts.where(~F.col("quarantined")).select("file_id", *QUEUE_COLUMNS)
+    return good, parts.where("quarantined").select("file_id", "record_no", "defect", "raw_record")
+
+
+def _typed(records: DataFrame, file: str, header: Column, schema: StructType, readers: CellReaders) -> DataFrame:
+    def cell(name: str) -> Column:
+        return F.get("cells", F.array_position(header, name).cast("int") - 1)
+
     split = records.where(F.col("record_no") > 0).withColumn("cells", computed_once(csv_cells(F.col("raw_record"))))
-    typed = {
-        field.name: _CELL_READERS[field.dataType.simpleString()](F.get("cells", position))
-        for position, field in enumerate(queue_schema())
-    }
+    typed = {field.name: readers[field.dataType.simpleString()](cell(field.name)) for field in schema}
     defect = (
-        F.when(~quotes_are_closed(F.col("raw_record")), "open_quote")
-        .when(F.size("cells") != len(QUEUE_COLUMNS), "wrong_cell_count")
+        F.when(F.size(F.array_except(F.lit(_NEEDED_IN_HEADER), header)) > 0, "unknown_header")
+        .when(~quotes_are_closed(F.col("raw_record")), "open_quote")
+        .when(F.size("cells") != F.size(header), "wrong_cell_count")
         .when(F.col("doc_id").isNull(), "bad_doc_id")
     )
     is_good = F.col("defect").isNull()
@@ -36,18 +80,10 @@ def read_queue_records(files: DataFrame, file_id: str = "file_id", content: str
         split.withColumns(typed)
         .withColumn("defect", defect)
         .select(
-            file_id,
+            file,
             "record_no",
-            *(F.when(is_good, F.col(name)).alias(name) for name in QUEUE_COLUMNS),
+            *(F.when(is_good, F.col(name)).alias(name) for name in schema.names),
             "defect",
             F.when(~is_good, F.col("raw_record")).alias("raw_record"),
         )
     )
-
-
-def import_queue_files(files: DataFrame, path: PathLike) -> tuple[DataFrame, DataFrame]:
-    """Parse the files once into ``quarantined=false`` and ``quarantined=true`` under ``path``; return both parts."""
-    records = read_queue_records(files).withColumn("quarantined", F.col("defect").isNotNull())
-    stored = write_table(records, path, ["quarantined"])
-    good = stored.where(~F.col("quarantined")).select("file_id", *QUEUE_COLUMNS)
-    return good, stored.where("quarantined").select("file_id", "record_no", "defect", "raw_record")
