@@ -1,16 +1,15 @@
 """Judge clients.
 
 A client is any picklable, thread-safe function that takes a ``JudgeRequest`` and returns the reply's text. It
-reports a failed call by raising; the job records the message and goes on with the other claims.
+reports a failed call by raising; the job records the message and goes on with the other claims. It may also declare an
+``identity``, under which its replies are saved and reused, and have a readiness check ``is_ready()``.
 """
 
 from __future__ import annotations
 
-import hashlib
 import http.client
 import json
 import os
-import re
 import time
 import urllib.error
 import urllib.request
@@ -42,12 +41,28 @@ class FailedCall(OSError):
     """A failure whose message is recorded exactly as it is, even if it is empty."""
 
 
+@dataclass(frozen=True)
+class NamedClient:
+    """Any client under a declared identity. Declare another whenever the model or its settings change."""
+
+    identity: str
+    client: JudgeClient
+
+    def __call__(self, request: JudgeRequest) -> str | None:
+        return self.client(request)
+
+
 @dataclass(frozen=True)
 class RowClient:
     """A judge whose client is made anew for every row, from the row's value in ``column``."""
 
     column: str
     build: Callable[[object], JudgeClient]
+    identity: str | None = None
+
+
+def is_passing_failure(outcome: object) -> bool:
+    return isinstance(outcome, Exception) and str(outcome).startswith(PASSING_FAILURES)
 
 
 @dataclass(frozen=True)
@@ -71,7 +86,7 @@ class RetryPolicy:
             except Exception as error:
                 outcome = error
             yield outcome
-            if not calls_left or not isinstance(outcome, Exception) or not str(outcome).startswith(PASSING_FAILURES):
+            if not calls_left or not is_passing_failure(outcome):
                 return
             time.sleep(pause)
             pause = min(2 * pause, self.max_pause)
@@ -80,25 +95,18 @@ class RetryPolicy:
 ONE_CALL = RetryPolicy(max_calls=1)
 
 
-def judge_identity(client: JudgeClient | RowClient) -> str:
-    """A name that stays the same from run to run and tells one judge from another.
+def judge_identity(client: JudgeClient | RowClient) -> str | None:
+    """The identity that the client declares, if any. Nothing is inferred, as no inspection sees all of its settings."""
+    identity = getattr(client, "identity", None)
+    # ``functools.wraps`` copies attributes, but a wrapper may change the answers and has declared nothing itself.
+    is_inherited = identity == getattr(getattr(client, "__wrapped__", None), "identity", None)
+    return identity if identity and isinstance(identity, str) and not is_inherited else None
 
-    It is the client's ``identity`` if it has one, and else is made of its name, code and plain settings.
-    """
-    if hasattr(client, "identity"):
-        return client.identity
-    code, cells = getattr(client, "__code__", None), getattr(client, "__closure__", None) or ()
-    state = [*getattr(client, "__dict__", {}).values(), *(cell.cell_contents for cell in cells)]
-    settings = [value for value in state if isinstance(value, str | int | float)]
-    description = repr((client, settings, code and (code.co_code, code.co_consts, code.co_names)))
-    # Memory addresses differ on a restart.
-    digest = hashlib.sha256(re.sub(r" at 0x\w+", "", description).encode()).hexdigest()
-    return f"{getattr(client, '__name__', type(client).__name__)}-{digest[:12]}"
-
-
-def post_json(url: str, body: dict, headers: Mapping[str, str], timeout: float) -> dict:
-    """Send one JSON request over HTTP and return the decoded answer."""
-    request = urllib.request.Request(url, json.dumps(body).encode(), {"Content-Type": "application/json", **headers})
+
+def send_json(url: str, body: dict | None, headers: Mapping[str, str], timeout: float) -> dict:
+    """POST ``body`` over HTTP, or GET without one, and return the decoded answer."""
+    data = None if body is None else json.dumps(body).encode()
+    request = urllib.request.Request(url, data, {"Content-Type": "application/json", **headers})
     try:
         with urllib.request.urlopen(request, timeout=timeout) as response:
             return json.load(response)
@@ -122,13 +130,23 @@ class ChatEndpointClient:
     model: str
     key_variable: str | None = None
     timeout: float = 120.0
-    post: Callable[[str, dict, Mapping[str, str], float], dict] = post_json
+    send: Callable[[str, dict | None, Mapping[str, str], float], dict] = send_json
     retry: RetryPolicy = RetryPolicy()
+    check_timeout: float = 10.0
 
     @property
     def identity(self) -> str:
         return f"{self.model} at {self.base_url.rstrip('/')}"
 
+    def is_ready(self) -> bool:
+        """Whether the service answers a request for its models. A status of 4xx, as for a missing key, is an answer."""
+        headers = self._authorization() if self.key_variable and self.key_variable in os.environ else {}
+        try:
+            self.send(f"{self.base_url.rstrip('/')}/models", None, headers, self.check_timeout)
+        except FailedCall as error:
+            return str(error).startswith("status 4")
+        return True
+
     def __call__(self, request: JudgeRequest) -> str | None:
         *_, outcome = self.retry.outcomes(self.call_once, request)
         if isinstance(outcome, Exception):
@@ -146,6 +164,8 @@ class ChatEndpointClient:
                 "json_schema": {"name": "assessment", "strict": True, "schema": json.loads(request.reply_schema)},
             },
         }
-        headers = {"Authorization": f"Bearer {os.environ[self.key_variable]}"} if self.key_variable else {}
-        answer = self.post(f"{self.base_url.rstrip('/')}/chat/completions", body, headers, self.timeout)
+        answer = self.send(f"{self.base_url.rstrip('/')}/chat/completions", body, self._authorization(), self.timeout)
         return answer["choices"][0]["message"]["content"]
+
+    def _authorization(self) -> dict[str, str]:
+        return {"Authorization": f"Bearer {os.environ[self.key_variable]}"} if self.key_variable else {}

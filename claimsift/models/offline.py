@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass, field
 
 from claimsift.functions.replies import CONFIDENCE_LEVELS
-from claimsift.models.clients import FailedCall, JudgeClient, JudgeRequest, RowClient
+from claimsift.models.availability import is_ready
+from claimsift.models.clients import FailedCall, JudgeClient, JudgeRequest, NamedClient, RowClient, judge_identity
 
 
 def _reply(label: int, confidence: str, rationale: str) -> str:
@@ -13,27 +15,62 @@ def _reply(label: int, confidence: str, rationale: str) -> str:
     return json.dumps(fields, separators=(",", ":"))
 
 
-def unreliable_judge(request: JudgeRequest) -> str:
-    """Answers by the message's length. One call in ten each times out, is cut off or breaks the reply schema."""
-    length = len(request.user_message)
-    fault = length % 10
-    if fault == 0:
-        raise TimeoutError("timeout")
-    reply = _reply(length % 2, "certain" if fault == 2 else CONFIDENCE_LEVELS[length % 3], request.user_message[:40])
-    return reply[: len(reply) // 2] if fault == 1 else reply
+@dataclass(frozen=True)
+class LengthJudge:
+    """Answers by the message's length over ``divisor``. A tenth each time out, are cut off or break the schema."""
 
+    divisor: int = 1
 
-def steady_judge(request: JudgeRequest) -> str:
+    @property
+    def identity(self) -> str:
+        return f"dry run by length over {self.divisor}"
+
+    def __call__(self, request: JudgeRequest) -> str:
+        length = len(request.user_message) // self.divisor
+        fault = length % 10
+        if fault == 0:
+            raise TimeoutError("timeout")
+        confidence = "certain" if fault == 2 else CONFIDENCE_LEVELS[length % 3]
+        reply = _reply(length % 2, confidence, request.user_message[:40])
+        return reply[: len(reply) // 2] if fault == 1 else reply
+
+
+def _answer_steadily(request: JudgeRequest) -> str:
     """Answers every call, by the length of the claim below the heading, and marks its replies as ``resumed``."""
     _, _, claim = request.user_message.partition("\n")
     return _reply(len(claim) % 2, "low", "resumed")
 
 
+unreliable_judge = LengthJudge()
+steady_judge = NamedClient("dry run without failures", _answer_steadily)
+
+
 def unreachable_judge(request: JudgeRequest) -> str:
     """An endpoint during an outage."""
     raise ConnectionRefusedError("connection refused")
 
 
+@dataclass
+class ScriptedEndpoint:
+    """Rehearses an outage of ``client``, which is up or down at the next ``checks`` and then as ``stays_up`` says."""
+
+    client: JudgeClient
+    checks: list[bool] = field(default_factory=list)
+    stays_up: bool = False
+
+    @property
+    def identity(self) -> str | None:
+        return judge_identity(self.client)
+
+    def is_ready(self) -> bool:
+        is_up = self.checks.pop(0) if self.checks else self.stays_up
+        return is_up and is_ready(self.client)
+
+    def __call__(self, request: JudgeRequest) -> str | None:
+        is_up = self.checks[0] if self.checks else self.stays_up
+        return self.client(request) if is_up else unreachable_judge(request)
+
+
 def _replaying(recorded: list[dict] | None) -> JudgeClient:
     outcomes = iter(recorded or ())
 
@@ -47,4 +84,4 @@ def _replaying(recorded: list[dict] | None) -> JudgeClient:
 
 
 # Answers a claim's calls with the responses and errors in its column ``recorded``, and then with timeouts.
-REPLAYED_JUDGE = RowClient("recorded", _replaying)
+REPLAYED_JUDGE = RowClient("recorded", _replaying, "dry run with recorded replies")

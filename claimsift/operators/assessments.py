@@ -29,6 +29,7 @@ REPLY_DEADLINE = timedelta(hours=1)
 FALLBACK_PREFIX = "Error generating response: "
 INVALID_REPLY = "invalid reply"
 NO_REPLY_IN_TIME = "no valid reply in time"
+NOT_JUDGED_YET = "not judged yet, as the endpoint was down"
 
 
 def is_valid() -> Column:

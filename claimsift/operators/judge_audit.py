@@ -13,7 +13,8 @@ from claimsift.operators.copies import one_per_key
 from claimsift.operators.joins import attach_results, fetch_rows
 from claimsift.operators.labeling import claim_labels
 from claimsift.operators.scores import latest_scores
-from claimsift.schemas import FLAG_PREFIX, LABEL
+from claimsift.runtime.workspace import stored
+from claimsift.schemas import FLAG_PREFIX, LABEL, Key, key_columns
 
 _VERDICT = ("llm_green_suggested", "llm_confidence")
 
@@ -39,6 +40,15 @@ def failures_by_queue(queue: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def charge_calls(rows: DataFrame, calls: DataFrame, key: Key, out: str) -> DataFrame:
+    """Add the number of ``calls`` with each row's ``key``. Of rows that shared them, one bears them all."""
+    key = key_columns(key)
+    numbered = stored(rows.withColumn("_row_no", F.monotonically_increasing_id()))
+    bearers = numbered.groupBy(*key).agg(F.min("_row_no").alias("_row_no"))
+    charges = bearers.join(calls.groupBy(*key).agg(F.count("*").cast("int").alias(out)), key).drop(*key)
+    return numbered.join(charges, "_row_no", "left").drop("_row_no").fillna(0, out)
+
+
 def check_citations(replies: DataFrame, corpus: DataFrame) -> DataFrame:
     """Per valid reply about a corpus claim: how many phrases its rationale quotes, and how many are in the claim."""
     claims = fetch_rows(corpus.select(F.col("id").alias("doc_id"), "text"), replies, "doc_id")

@@ -6,13 +6,16 @@ import time
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimsift.functions.replies import REPLY_SCHEMA
+from claimsift.models.availability import Circuit, CircuitBreaker
 from claimsift.models.clients import ONE_CALL, FailedCall, JudgeClient, JudgeRequest, RetryPolicy, RowClient
 
 SYSTEM_MESSAGE = (
@@ -22,10 +25,7 @@ SYSTEM_MESSAGE = (
 TEXT_SLOT = "{text}"
 USER_TEMPLATE = f"Claim Text:\n{TEXT_SLOT}"
 
-_CALL_RESULT = pa.schema(
-    [("replied_at", pa.timestamp("us", "UTC")), ("raw_response", pa.string()), ("error", pa.string())]
-)
-_CALL_RESULT_IN_SPARK = "replied_at timestamp, raw_response string, error string"
+_CALL_RESULT = "replied_at timestamp, raw_response string, error string, in_outage boolean"
 
 
 @dataclass(frozen=True)
@@ -68,38 +68,48 @@ def llm_judge(
     prompt: JudgePrompt = DEFAULT_PROMPT,
     concurrency: int = 1,
     retry: RetryPolicy | None = None,
+    breaker: CircuitBreaker | None = None,
 ) -> DataFrame:
     """Call the client for every row, and return a row per call with ``replied_at``, ``raw_response`` and ``error``.
 
     Those replace ``text``. Passing failures are tried again as ``retry`` says, by default the client's own policy if
     it has one. At most ``concurrency`` calls are open at a time in the whole cluster. A failed call only fills its own
     ``error``. The result is lazy and every action on it calls again, so write it before anything reads it.
+
+    With a ``breaker``, a task that finds the endpoint down marks the calls that showed it as ``in_outage`` and makes no
+    more. Its remaining rows then have no row in the result.
     """
     if concurrency < 1:
         raise ValueError(f"the concurrency must be at least 1, not {concurrency}")
     calls_per_task = -(-concurrency // df.sparkSession.sparkContext.defaultParallelism)
     requests = render_prompts(df.repartition(concurrency // calls_per_task), prompt.system, prompt.template)
     client_inputs = [client.column] if isinstance(client, RowClient) else []
-    kept, added = df.drop("text", *client_inputs).schema, StructType.fromDDL(_CALL_RESULT_IN_SPARK)
+    kept, added = df.drop("text", *client_inputs).schema, StructType.fromDDL(_CALL_RESULT)
+    result_schema = to_arrow_schema(added)
     # Retrying here and not inside the client puts every single call on record.
     retry, call_once = retry or getattr(client, "retry", ONE_CALL), getattr(client, "call_once", client)
 
-    def calls_for(row: dict) -> list[dict[str, object]]:
+    def calls_for(circuit: Circuit, row: dict) -> list[dict[str, object]]:
+        if circuit.is_open:
+            return []
         request = JudgeRequest(row["messages"], prompt.reply_schema, prompt.temperature, prompt.max_tokens)
         calls, at = [], 0
         for outcome in retry.outcomes(client.build(row[client.column]) if client_inputs else call_once, request):
             at = max(time.time_ns() // 1_000, at + 1)
-            calls.append(_call_record(outcome) | {"replied_at": at})
+            calls.append(_call_record(outcome) | {"replied_at": at, "in_outage": circuit.shows_outage(outcome)})
+            if circuit.is_open:
+                break
         return calls
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        guarded = partial(calls_for, Circuit(client, breaker))
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
-                by_row = list(pool.map(calls_for, batch.select(["messages", *client_inputs]).to_pylist()))
-                results = pa.RecordBatch.from_pylist([call for calls in by_row for call in calls], _CALL_RESULT)
+                by_row = list(pool.map(guarded, batch.select(["messages", *client_inputs]).to_pylist()))
+                results = pa.RecordBatch.from_pylist([call for calls in by_row for call in calls], result_schema)
                 rows = pa.array([row for row, calls in enumerate(by_row) for _ in calls], pa.int32())
                 columns = [column.take(rows) for column in batch.select(kept.names).columns] + results.columns
-                yield pa.record_batch(columns, kept.names + _CALL_RESULT.names)
+                yield pa.record_batch(columns, kept.names + result_schema.names)
 
     return requests.drop("text").mapInArrow(ask, StructType(kept.fields + added.fields))
 

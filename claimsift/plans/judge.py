@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from claimsift.models.availability import CircuitBreaker, Waiting, is_ready
 from claimsift.models.clients import JudgeClient, RetryPolicy, RowClient, judge_identity
 from claimsift.operators.assessments import (
     FALLBACK_PREFIX,
     INVALID_REPLY,
+    NOT_JUDGED_YET,
     TIME_ORDER,
     attach_assessments,
     call_outcomes,
@@ -23,6 +25,7 @@ from claimsift.operators.assessments import (
     is_valid,
 )
 from claimsift.operators.copies import first_per_key, last_per_key, one_per_key
+from claimsift.operators.judge_audit import charge_calls
 from claimsift.operators.judging import DEFAULT_PROMPT, JudgePrompt, llm_judge
 from claimsift.operators.review import review_sheet
 from claimsift.runtime.locations import PathLike
@@ -42,12 +45,28 @@ type AnswerSource = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class RecordedAnswers:
-    """Answers each claim with the earliest of the replies that were recorded for it."""
+    """Answers each claim with the earliest of the replies that were recorded for it.
+
+    If the replies name several judges, ``judge`` must say whose to use.
+    """
 
     replies: DataFrame
+    judge: str | None = None
 
     def __call__(self, queue: DataFrame) -> DataFrame:
-        return attach_assessments(queue, first_answers(self.replies))
+        return attach_assessments(queue, first_answers(self._of_one_judge()))
+
+    def _of_one_judge(self) -> DataFrame:
+        if self.judge is None and "judge" not in self.replies.columns:
+            return self.replies
+        replies = require_columns(self.replies, ["judge"], "the table of replies")
+        chosen = replies if self.judge is None else replies.where(F.col("judge") == self.judge)
+        first, last = chosen.agg(F.min("judge"), F.max("judge")).first()
+        if first != last:
+            raise ValueError(f"the replies are from several judges, such as {first!r} and {last!r}; name one")
+        if first is None and self.judge is not None:
+            raise ValueError(f"no reply is from the judge {self.judge!r}")
+        return chosen
 
 
 @dataclass(frozen=True)
@@ -56,7 +75,10 @@ class JudgeSettings:
 
     ``concurrency`` limits the open calls in the whole cluster. A run makes up to ``attempts`` passes over the claims
     that have no valid reply, and within a pass ``retry`` governs passing failures. Replies are saved after about every
-    ``save_every`` claims, under the judge's ``name``, which by default follows from the client.
+    ``save_every`` claims, under the judge's ``name`` or else the identity that the client declares.
+
+    If the client has a readiness check, no claim is sent until that passes, for as long as ``waiting`` allows. With a
+    ``breaker``, the run ends early if the endpoint goes down.
     """
 
     client: JudgeClient | RowClient
@@ -66,19 +88,26 @@ class JudgeSettings:
     save_every: int = 100_000
     retry: RetryPolicy | None = None
     name: str | None = None
+    waiting: Waiting = Waiting()
+    breaker: CircuitBreaker | None = None
 
-    @cached_property
-    def identity(self) -> str:
+    @property
+    def identity(self) -> str | None:
         return self.name or judge_identity(self.client)
 
+    def request_hash(self) -> Column:
+        """A number for the whole request about a row's ``text``."""
+        return F.xxhash64(F.lit(repr(self.prompt)), "text")
+
 
 @dataclass(frozen=True)
 class ClientAnswers:
     """Answers claims by calling a client, and saves every call's outcome at ``replies_path`` before anything reads it.
 
-    Only the same judge's replies to the same request are reused. A later run asks again where the last call failed,
-    and where replies were invalid but fewer than ``attempts``. Queue rows with the same claim and text share calls.
-    ``most_rows``, a bound on the size of the queue, saves counting a small one.
+    Only the same judge's replies to the same request are reused, and none for a judge without a declared identity. A
+    later run asks again where the last call failed, and where replies were invalid but fewer than ``attempts``. Queue
+    rows with the same claim and text share calls. ``most_rows``, a bound on the size of the queue, saves counting a
+    small one.
     """
 
     settings: JudgeSettings
@@ -95,13 +124,22 @@ class ClientAnswers:
         return one_per_key(self._with_request_hash(claims), _QUESTION)
 
     def settle(self, claims: DataFrame) -> DataFrame:
-        """Ask what is still open about ``claims``, and return the ``call_outcomes`` of all this judge was asked."""
+        """Ask what is still open about ``claims``, and return the ``call_outcomes`` of all this judge was asked.
+
+        The questions that an outage left without an answer have the error ``NOT_JUDGED_YET``.
+        """
+        if not self.settings.identity:
+            return self._under_a_new_name().settle(claims)
         questions = self.questions(claims)
         has_answered_enough = F.isnull("error") & (F.col("n_responses") >= self.settings.attempts)
         for _ in range(self.settings.attempts):
-            finished = call_outcomes(self._saved(questions), _QUESTION).where(is_valid() | has_answered_enough)
-            self._ask(questions.join(finished, _QUESTION, "left_anti"))
-        return call_outcomes(self._saved(questions), _QUESTION)
+            finished = self._outcomes(questions).where(is_valid() | has_answered_enough)
+            if not self._ask(questions.join(finished, _QUESTION, "left_anti")):
+                outcomes = self._outcomes(questions)
+                unasked = questions.select(*_QUESTION).join(outcomes, _QUESTION, "left_anti")
+                left = unasked.withColumns({"calls": F.lit(0), "n_responses": F.lit(0), "error": F.lit(NOT_JUDGED_YET)})
+                return outcomes.unionByName(left, allowMissingColumns=True)
+        return self._outcomes(questions)
 
     def resume(self, queue: DataFrame, earlier_replies: DataFrame) -> DataFrame:
         """Finish a run that stopped after ``earlier_replies``, which are read but never changed.
@@ -109,6 +147,8 @@ class ClientAnswers:
         Only claims that have no response yet, readable or not, are sent, each with its longest text. Returns one
         row per claim: its earliest ``raw_response``, and ``asked_now`` unless the stopped run had one.
         """
+        if not self.settings.identity:
+            return self._under_a_new_name().resume(queue, earlier_replies)
         claims = longest_texts(queue)
         earlier = _first_responses(earlier_replies)
         answered = earlier.unionByName(_first_responses(self._saved(claims))).select("doc_id")
@@ -123,32 +163,76 @@ class ClientAnswers:
             )
         )
 
+    def with_refused_calls(self, rows: DataFrame) -> DataFrame:
+        """Replace each row's ``text`` by ``refused_calls``: the calls that outages have cost, each counted once."""
+        requests = self._with_request_hash(rows)
+        refused = self._saved(requests.select(*_QUESTION, "text")).where("in_outage")
+        return charge_calls(requests.drop("text"), refused, _QUESTION, "refused_calls").drop("request_hash")
+
+    def _under_a_new_name(self) -> ClientAnswers:
+        name = f"undeclared-{uuid4().hex}"
+        log.warning("The judge declares no identity, so no saved reply is reused. New ones are saved under %s", name)
+        return replace(self, settings=replace(self.settings, name=name))
+
     def _with_request_hash(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("request_hash", F.xxhash64(F.lit(repr(self.settings.prompt)), "text"))
+        return rows.withColumn("request_hash", self.settings.request_hash())
 
-    def _ask(self, questions: DataFrame, min_waves: int = 1) -> None:
-        is_one_wave = min_waves == 1 and self.most_rows is not None and self.most_rows <= self.settings.save_every
-        for wave in [questions] if is_one_wave else in_waves(questions, self.settings.save_every, min_waves):
-            self._replies_to(wave).write.mode("append").parquet(str(self.replies_path))
+    def _ask(self, questions: DataFrame, min_waves: int = 1) -> bool:
+        """Send the questions wave by wave, saving each, and tell whether the endpoint was up until the end."""
+        settings = self.settings
+        if not is_ready(settings.client):
+            if questions.isEmpty():
+                return True
+            if not settings.waiting.until_ready(settings.client):
+                log.warning("The endpoint of %r was not ready within %s s", settings.identity, settings.waiting.limit)
+                return False
+        is_one_wave = min_waves == 1 and self.most_rows is not None and self.most_rows <= settings.save_every
+        for wave in [questions] if is_one_wave else in_waves(questions, settings.save_every, min_waves):
+            replies, n_refused = observed(self._replies_to(wave), F.count_if("in_outage"))
+            replies.write.mode("append").parquet(str(self.replies_path))
+            if settings.breaker and n_refused() != [0]:
+                log.warning("The endpoint of %r has gone down, so no more calls are made", settings.identity)
+                return False
+        return True
+
+    def _outcomes(self, questions: DataFrame) -> DataFrame:
+        error = F.when(F.col("in_outage"), NOT_JUDGED_YET).otherwise(F.col("error"))
+        return call_outcomes(self._saved(questions).withColumn("error", error), _QUESTION)
 
     def _saved(self, questions: DataFrame) -> DataFrame:
         replies = read_or_empty(questions.sparkSession, self.replies_path, self._replies_to(questions).schema)
         return replies.where(F.col("judge") == self.settings.identity)
 
     def _replies_to(self, questions: DataFrame) -> DataFrame:
-        settings = self.settings
-        calls = llm_judge(questions, settings.client, settings.prompt, settings.concurrency, settings.retry)
-        reply_id = F.xxhash64(*calls.drop("raw_response", "error").columns)
-        return calls.select(reply_id.alias("reply_id"), "*", F.lit(settings.identity).alias("judge"))
+        how, judge = self.settings, F.lit(self.settings.identity)
+        calls = llm_judge(questions, how.client, how.prompt, how.concurrency, how.retry, how.breaker)
+        reply_id = F.xxhash64(judge, *calls.drop("raw_response", "error").columns)
+        return calls.select(reply_id.alias("reply_id"), "*", judge.alias("judge"))
 
 
 class Sheets(NamedTuple):
-    """``n_fallback`` rows have no assessment. For ``n_failed`` of them the call failed, so asking again may help."""
+    """``n_fallback`` rows have no assessment. For ``n_failed`` of them no call got through, so asking again may help.
+
+    ``n_left`` of those were left by an outage, and the run is unfinished while there are any.
+    """
 
     rows: DataFrame
     n_rows: int
     n_fallback: int
     n_failed: int
+    n_left: int
+
+    def require_finished(self) -> None:
+        if self.n_left:
+            raise UnfinishedRun(self.n_left)
+
+
+class UnfinishedRun(RuntimeError):
+    """An outage ended the run. Its replies and sheets are saved, and running it again does the rest."""
+
+    def __init__(self, n_left: int) -> None:
+        super().__init__(f"the run is unfinished, as the judge's endpoint was down: {n_left} rows are left")
+        self.n_left = n_left
 
 
 def longest_texts(queue: DataFrame) -> DataFrame:
@@ -173,6 +257,7 @@ def run_judge(
     """Turn queue CSV files into sheet CSV files, in place of earlier ones, and report how many rows fell back.
 
     With ``per="queue_id"``, queues in folders such as ``queue_id=7`` each get a sheet in a folder of the same name.
+    A ``sheet_path`` that ends in ``.csv`` names the files themselves, as ``write_review_files`` describes.
     """
     # Several passes follow, and Parquet is much cheaper to read again than many small CSV files.
     queue = stored(read_review_csv(spark, queue_path, queue_schema(id_type), per))
@@ -183,11 +268,14 @@ def write_sheets(sheet_rows: DataFrame, sheet_path: PathLike, per: str | None =
     """Write sheet rows as CSV files in place of earlier ones, and report how many fell back."""
     fell_back = F.isnull("llm_green_suggested")
     failed = fell_back & (F.col("llm_rationale") != FALLBACK_PREFIX + INVALID_REPLY)
-    counted, counts = observed(sheet_rows, F.count("*"), F.count_if(fell_back), F.count_if(failed))
+    is_left = fell_back & (F.col("llm_rationale") == FALLBACK_PREFIX + NOT_JUDGED_YET)
+    counted, counts = observed(sheet_rows, F.count("*"), *map(F.count_if, (fell_back, failed, is_left)))
     sheets = Sheets(stored(counted), *counts())
     write_review_csv(sheets.rows, sheet_path, per=per, most_rows=sheets.n_rows)
     level = logging.WARNING if sheets.n_fallback else logging.INFO
-    log.log(level, "Wrote to %s %d sheet rows, of which %d fell back, %d after a failed call", sheet_path, *sheets[1:])
+    log.log(level, "Wrote to %s %d sheet rows, of which %d fell back, %d after a failed call", sheet_path, *sheets[1:4])
+    if sheets.n_left:
+        log.warning("The run is unfinished: %d rows are left for a later one", sheets.n_left)
     return sheets
 
 

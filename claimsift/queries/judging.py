@@ -6,8 +6,16 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.models.availability import CircuitBreaker, Waiting
 from claimsift.models.clients import JudgeClient, RetryPolicy, RowClient, judge_identity
-from claimsift.models.offline import REPLAYED_JUDGE, steady_judge, unreachable_judge, unreliable_judge
+from claimsift.models.offline import (
+    REPLAYED_JUDGE,
+    LengthJudge,
+    ScriptedEndpoint,
+    steady_judge,
+    unreachable_judge,
+    unreliable_judge,
+)
 from claimsift.operators import judge_audit
 from claimsift.operators.assessments import fallback_on_error, recorded_calls, settle_attempts
 from claimsift.operators.judging import judge_requests
@@ -15,10 +23,13 @@ from claimsift.plans.judge import (
     ClientAnswers,
     JudgeSettings,
     RecordedAnswers,
+    judge_for_review,
     longest_texts,
     run_judge,
     run_judge_by_claim,
+    write_sheets,
 )
+from claimsift.plans.judge_comparison import run_compare_judges
 from claimsift.plans.replies import assessment_table, merge_replies, run_validate_replies
 from claimsift.plans.workflow import Workflow
 from claimsift.runtime.workspace import scratch_folder, stored
@@ -27,6 +38,10 @@ from claimsift.sources.batches import in_waves
 from claimsift.sources.review_csv import write_review_csv
 from claimsift.sources.tables import read_table, table_path
 
+# An outage costs the calls that are open when it begins, so this also bounds the refused calls on any cluster.
+MOST_OPEN_CALLS = 64
+CANDIDATE_JUDGE = LengthJudge(divisor=3)
+
 
 def run_all_stages(spark: SparkSession, tables: str) -> DataFrame:
     """Run all three stages from corpus to review sheet with the dry-run judge, and tell what became of each row."""
@@ -73,12 +88,43 @@ def rejudge_after_outage(
     recorded = recorded_calls(_replies(spark, tables), retry.max_calls)
     claims = stored(longest_texts(queue).join(recorded, "doc_id", "left"))
     for endpoint in (unreachable_judge, client):
-        settings = replace(_on_every_core(spark, endpoint), retry=retry, name=judge_identity(client))
+        settings = replace(_on_every_core(spark, endpoint), retry=retry, name=_name_for_all_runs(client))
         answers = ClientAnswers(settings, folder / "replies")
         outcomes = run_judge_by_claim(queue, claims, folder / "sheets", answers, per="queue_id")
     return fallback_on_error(outcomes).select("doc_id", "calls", *ASSESSMENT_COLUMNS)
 
 
+def judge_when_ready(
+    spark: SparkSession, tables: str, client: JudgeClient = unreliable_judge, pause: float = 0.0
+) -> DataFrame:
+    """Judge the queues only while the endpoint answers, and tell each row's assessment and the calls refused for it.
+
+    Three runs share their replies. The endpoint stays down beyond the first one's waiting limit, dies just after the
+    second has found it ready, and comes up while the third waits.
+    """
+    folder, queue = scratch_folder(spark, "review"), _queue(spark, tables).select("queue_id", *QUEUE_COLUMNS)
+    concurrency = min(spark.sparkContext.defaultParallelism, MOST_OPEN_CALLS)
+    guarded = JudgeSettings(client, concurrency=concurrency, name=_name_for_all_runs(client), breaker=CircuitBreaker())
+    for endpoint, waiting in [
+        (ScriptedEndpoint(client), Waiting(pause, limit=3 * pause)),
+        (ScriptedEndpoint(client, checks=[True]), Waiting(pause, limit=3 * pause)),
+        (ScriptedEndpoint(client, checks=[False] * 3, stays_up=True), Waiting(pause)),
+    ]:
+        answers = ClientAnswers(replace(guarded, client=endpoint, waiting=waiting), folder / "replies")
+        sheets = write_sheets(judge_for_review(queue, answers), folder / "sheets", per="queue_id")
+    charged = answers.with_refused_calls(sheets.rows.select("queue_id", "doc_id", "text", *ASSESSMENT_COLUMNS))
+    return charged.select("queue_id", "doc_id", "refused_calls", *ASSESSMENT_COLUMNS)
+
+
+def compare_judges(
+    spark: SparkSession, tables: str, first: JudgeClient = unreliable_judge, second: JudgeClient = CANDIDATE_JUDGE
+) -> DataFrame:
+    """Ask two judges about every queued claim and show where they differ, keeping each one's saved replies apart."""
+    folder, queue = scratch_folder(spark, "comparison"), _queue(spark, tables).select("queue_id", "doc_id", "text")
+    judges = [_on_every_core(spark, client) for client in (first, second)]
+    return run_compare_judges(queue, *judges, folder / "replies", folder / "verdicts").rows
+
+
 def retry_failed_judgements(spark: SparkSession, tables: str) -> DataFrame:
     """Each queued claim's first valid answer within three attempts, and how many attempts that took."""
     claims = _queue(spark, tables).select("doc_id").distinct()
@@ -136,5 +182,10 @@ def _replies(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "judge_replies")
 
 
+def _name_for_all_runs(client: JudgeClient | RowClient) -> str:
+    """The runs of one query ask one judge and have a folder to themselves, so they may share replies in any case."""
+    return judge_identity(client) or "the caller's judge"
+
+
 def _on_every_core(spark: SparkSession, client: JudgeClient | RowClient) -> JudgeSettings:
     return JudgeSettings(client, concurrency=spark.sparkContext.defaultParallelism)

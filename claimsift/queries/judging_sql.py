@@ -45,6 +45,20 @@ SELECT queue_id, doc_id,
 FROM (SELECT *, {_USER_MESSAGE} AS message, length(message) AS n FROM review_queue)
 """
 
+
+def _length_verdict(side: str, n: str) -> str:
+    return f"""
+    CASE WHEN {n} % 10 > 2 THEN {n} % 2 END::INTEGER AS label_{side},
+    CASE WHEN {n} % 10 > 2 THEN ['low', 'medium', 'high'][{n} % 3 + 1] ELSE 'low' END AS confidence_{side}
+    """
+
+
+COMPARE_JUDGES = f"""
+SELECT queue_id, doc_id, {_length_verdict("a", "n")}, {_length_verdict("b", "(n // 3)")},
+       CASE label_a = label_b WHEN true THEN 'agree' WHEN false THEN 'disagree' ELSE 'incomplete' END AS outcome
+FROM (SELECT *, length({_USER_MESSAGE}) AS n FROM review_queue)
+"""
+
 RESUME_JUDGING = """
 SELECT doc_id,
        coalesce(saved, '{"llm_green_suggested":' || longest % 2 || ',"llm_confidence":"low","llm_rationale":"resumed"}')
