@@ -2,35 +2,115 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from functools import lru_cache, partial
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from claimsift.operators.copies import row_hash
+from claimsift.operators.joins import without_repeats
+from claimsift.runtime.locations import Location, PathLike
+from claimsift.runtime.session import shuffle_partitions
+from claimsift.runtime.task_files import resolve
+from claimsift.sources.tables import replacing
 
-from claimsift.operators.copies import one_per_key
-from claimsift.operators.joins import restrict_rows
-from claimsift.operators.ordering import MAX_SLICES, SLICE, order_slicer
-from claimsift.runtime.workspace import scratch_folder
-from claimsift.sources.tables import write_table
+ROWS_PER_PART = 2**16
+ROWS_PER_GROUP = 64
 
-ROWS_PER_PART = 20_000
+_GROUPS_AT_ONCE = 128
+_PART = "lookup_part"
 
 
 class KeyLookup:
-    """One row per key of ``table``, stored once in parts that each hold a range of the keys.
+    """One row per key of ``table``, stored at ``path`` as sorted Parquet parts with very small row groups.
 
-    A lookup opens only the parts that its keys fall in, so its cost follows its own size and not the table's.
+    A key's hash names its part, and the part's footer its row group. So a key costs at most one footer and
+    ``ROWS_PER_GROUP`` rows however large the table is, and ``rows_read`` counts them. The table is shuffled once. If
+    ``path`` holds the same rows already, as after a restart, it is only scanned to find that out.
     """
 
-    def __init__(self, table: DataFrame, key: str) -> None:
-        self._key = key
-        self._slicer = order_slicer(table, [key], min(1 + table.count() // ROWS_PER_PART, MAX_SLICES))
-        parts = self._with_parts(one_per_key(table, key)).repartition("part").sortWithinPartitions("part", key)
-        self._parts = write_table(parts, scratch_folder(table.sparkSession, "lookup"), ["part"])
+    def __init__(self, table: DataFrame, key: str, path: PathLike) -> None:
+        spark = table.sparkSession
+        self._key, self._schema, self._folder = key, table.schema.toNullable(), Location(spark, path)
+        self.rows_read = spark.sparkContext.accumulator(0)
+
+        n_rows, checksum = table.agg(F.count("*"), F.sum(row_hash(table).cast("decimal(38, 0)"))).first()
+        content, note = f"{key} of {self._schema.simpleString()}: {n_rows}, {checksum}", self._folder / "_layout"
+        layout = json.loads(note.read_note()) if note.exists() else {}
+        if layout.get("content") == content:
+            self._n_parts = layout["n_parts"]
+        else:
+            self._n_parts = max(shuffle_partitions(spark), -(-n_rows // ROWS_PER_PART))
+            self._write(table)
+            note.write_note(json.dumps({"content": content, "n_parts": self._n_parts}))
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """The rows for the keys in ``wanted``, which is read twice."""
-        figures = [F.collect_set("part"), F.count("*")]
-        needed, n_wanted = self._with_parts(wanted.select(self._key)).agg(*figures).first()
-        return restrict_rows(self._parts.where(F.col("part").isin(needed)).drop("part"), wanted, self._key, n_wanted)
+        """The row of each key in ``wanted`` that the table has, once. Only the keys are shuffled."""
+        keys = wanted.select(F.col(self._key).try_cast(self._schema[self._key].dataType)).dropna().distinct()
+        look_up = partial(_look_up, self._folder.uri(), self._key, to_arrow_schema(self._schema), self.rows_read)
+        return self._by_part(keys).mapInArrow(look_up, self._schema)
+
+    def _write(self, table: DataFrame) -> None:
+        options = {
+            "parquet.block.row.count.limit": ROWS_PER_GROUP,
+            "parquet.enable.dictionary": False,
+            # The least and greatest text of every row group would make the footers large.
+            "parquet.column.statistics.enabled": False,
+            f"parquet.column.statistics.enabled#{self._key}": True,
+        }
+        rows, _ = without_repeats(table.dropna(subset=self._key), self._key)
+        replacing(self._by_part(rows), self._folder).partitionBy(_PART).options(**options).parquet(str(self._folder))
+
+    def _by_part(self, rows: DataFrame) -> DataFrame:
+        part = F.pmod(F.xxhash64(self._key), F.lit(self._n_parts)).cast("int")
+        n_tasks = min(self._n_parts, shuffle_partitions(rows.sparkSession))
+        return rows.withColumn(_PART, part).repartitionById(n_tasks, _PART).sortWithinPartitions(_PART, self._key)
+
+
+class _SortedFile:
+    """An open Parquet file that is sorted by ``key``."""
+
+    def __init__(self, source: pa.NativeFile, key: str) -> None:
+        self._file = pq.ParquetFile(source)
+        footer = self._file.metadata
+        column = [footer.schema.column(index).path for index in range(footer.num_columns)].index(key)
+        ranges = [footer.row_group(group).column(column).statistics for group in range(footer.num_row_groups)]
+        # Parquet keeps no range for keys of several kilobytes.
+        is_indexed = all(known is not None and known.has_min_max for known in ranges)
+        self._greatest = np.array([known.max for known in ranges], object) if is_indexed else None
+
+    def around(self, keys: pa.Array) -> Iterator[pa.Table]:
+        """The row groups in which any of ``keys`` can be, a few at a time."""
+        groups = np.arange(self._file.num_row_groups)
+        if self._greatest is not None:
+            groups = np.intersect1d(groups, self._greatest.searchsorted(np.array(keys.to_pylist(), object)))
+        for some in batched(groups.tolist(), _GROUPS_AT_ONCE):
+            yield self._file.read_row_groups(some, use_threads=False)
+
+
+def _look_up(
+    uri: str, key: str, schema: pa.Schema, rows_read: Accumulator, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    files, folder = resolve(uri)
+
+    @lru_cache(1)
+    def open_part(part: int) -> list[_SortedFile]:
+        listed = files.get_file_info(FileSelector(f"{folder}/{_PART}={part}", allow_not_found=True))
+        return [_SortedFile(files.open_input_file(one.path), key) for one in listed if one.extension == "parquet"]
 
-    def _with_parts(self, rows: DataFrame) -> DataFrame:
-        return rows.transform(self._slicer).withColumnRenamed(SLICE, "part")
+    for batch in batches:
+        for part in batch[_PART].unique():
+            keys = batch[key].filter(pc.equal(batch[_PART], part))
+            for rows in (rows for file in open_part(part.as_py()) for rows in file.around(keys)):
+                rows_read.add(len(rows))
+                yield from rows.filter(pc.is_in(rows[key], keys)).cast(schema).to_batches()

@@ -39,7 +39,7 @@ def score_arrivals(
     """
     scores = VersionedTable(vectors.sparkSession, target.path("scores"))
     queue = VersionedTable(vectors.sparkSession, target.path("queue"))
-    texts = KeyLookup(corpus.select("id", "text"), "id")
+    texts = KeyLookup(corpus.select("id", "text"), "id", target.path("lookup"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         uncertain = scores.append(batch, batch_id).where("needs_review")
@@ -79,7 +79,7 @@ def follow_run_metrics(
     scores: DataFrame, corpus: DataFrame, target: StreamTarget, prefix: str = FLAG_PREFIX
 ) -> RunningJob:
     """Keep the table ``metrics`` of each run's confusion counts, precision, recall and F1. A score counts once."""
-    labels = KeyLookup(silver_label(corpus, prefix).select("id", LABEL), "id")
+    labels = KeyLookup(silver_label(corpus, prefix).select("id", LABEL), "id", target.path("lookup"))
     table = VersionedTable(scores.sparkSession, target.path("metrics"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:

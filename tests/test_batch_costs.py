@@ -4,7 +4,9 @@ Rewriting a table whenever it has doubled is not counted here. The claims, score
 """
 
 import os
+import random
 from datetime import UTC, datetime, timedelta
+from itertools import batched, pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,19 +21,32 @@ from claimsift.streaming.judge import follow_review_sheet
 from claimsift.streaming.runner import StreamTarget
 from claimsift.streaming.scores import follow_run_metrics, score_arrivals
 from tests.awkward_tables import reply_text
-from tests.helpers import metric_values, rows_of
+from tests.helpers import file_contents, metric_values, rows_of
 
-N_CLAIMS, ROWS_PER_PART, N_BATCHES = 10_000, 250, 6
-# Each batch has a claim from either end of the corpus, so that the range of its ids prunes nothing.
-SCATTERED_IDS = [(700 * batch, N_CLAIMS - 1 - 700 * batch) for batch in range(N_BATCHES)]
+N_CLAIMS, IDS_PER_BATCH, N_BATCHES = 2_000_000, 1_000, 6
+_DRAWN = random.Random(3).sample(range(N_CLAIMS), IDS_PER_BATCH * N_BATCHES)
+SCATTERED_IDS = list(batched(_DRAWN, IDS_PER_BATCH))
 
 
 @pytest.fixture
-def corpus(spark, monkeypatch):
-    monkeypatch.setattr(lookup, "ROWS_PER_PART", ROWS_PER_PART)
+def corpus(spark):
     return spark.range(N_CLAIMS).selectExpr("id", "string(id) AS text", "int(id % 2) AS y02a")
 
 
+@pytest.fixture
+def rows_looked_up(monkeypatch):
+    """Gives a function that lists, after a job, how many rows of the corpus each of its batches read."""
+    fetch, counters, readings = lookup.KeyLookup.fetch, [], []
+
+    def reading_first(table, wanted):
+        counters.append(table.rows_read)
+        readings.append(table.rows_read.value)
+        return fetch(table, wanted)
+
+    monkeypatch.setattr(lookup.KeyLookup, "fetch", reading_first)
+    return lambda: [after - before for before, after in pairwise([*readings, counters[-1].value])]
+
+
 @pytest.fixture
 def arriving(spark, awkward_tables, tmp_path):
     """Makes a stream with the columns of a standard table that delivers one list of rows per batch."""
@@ -68,21 +83,45 @@ def rows_scanned_by(monkeypatch):
     return watch
 
 
-def test_no_batch_of_vectors_reads_the_whole_corpus(corpus, arriving, rows_scanned_by, tmp_path):
-    scanned = rows_scanned_by(lookup.KeyLookup, "fetch", "text")
+def test_a_batch_of_scattered_vectors_reads_little_of_the_corpus(corpus, arriving, rows_looked_up, tmp_path):
     vectors = arriving("claim_vectors", [[{"id": n, "embedding": [1.0, -1.0]} for n in ids] for ids in SCATTERED_IDS])
     undecided = LinearModel(intercept=0.0, weights=(1.0, 1.0))
     queued = score_arrivals(vectors, undecided, corpus, StreamTarget(tmp_path / "job", partitions=2)).finish()
     assert rows_of(queued.select("doc_id", "text")) == sorted((n, str(n)) for ids in SCATTERED_IDS for n in ids)
-    assert len(scanned) == N_BATCHES and all(0 < n_rows <= 4 * ROWS_PER_PART for n_rows in scanned)
+    assert [IDS_PER_BATCH <= n_rows < 0.05 * N_CLAIMS for n_rows in rows_looked_up()] == [True] * N_BATCHES
 
 
-def test_no_batch_of_scores_reads_the_whole_corpus(corpus, arriving, rows_scanned_by, tmp_path):
-    scanned = rows_scanned_by(lookup.KeyLookup, "fetch", "is_green_silver")
+def test_a_batch_of_scattered_scores_reads_little_of_the_corpus(corpus, arriving, rows_looked_up, tmp_path):
     batches = [[{"id": n, "run_id": 1, "split": EVAL, "p_green": 0.9} for n in ids] for ids in SCATTERED_IDS]
     job = follow_run_metrics(arriving("claim_scores", batches), corpus, StreamTarget(tmp_path / "job", partitions=2))
-    assert rows_of(job.finish().select("tp", "fp", "fn", "tn")) == [(N_BATCHES, N_BATCHES, 0, 0)]
-    assert len(scanned) == N_BATCHES and all(0 < n_rows <= 4 * ROWS_PER_PART for n_rows in scanned)
+    n_green = sum(n % 2 for n in _DRAWN)
+    assert rows_of(job.finish().select("tp", "fp", "fn", "tn")) == [(n_green, len(_DRAWN) - n_green, 0, 0)]
+    assert [IDS_PER_BATCH <= n_rows < 0.05 * N_CLAIMS for n_rows in rows_looked_up()] == [True] * N_BATCHES
+
+
+def test_a_lookup_needs_no_byte_of_the_row_groups_without_its_keys(spark, tmp_path):
+    texts = lookup.KeyLookup(spark.range(20_000).selectExpr("string(id) AS text", "id"), "id", tmp_path)
+    wanted = set(range(5, 20_000, 1_000))
+    for path in tmp_path.rglob("*.parquet"):
+        data, file = bytearray(path.read_bytes()), pq.ParquetFile(path)
+        for group in range(file.num_row_groups):
+            if wanted.isdisjoint(file.read_row_group(group)["id"].to_pylist()):
+                for chunk in map(file.metadata.row_group(group).column, range(2)):
+                    start, size = chunk.data_page_offset, chunk.total_compressed_size
+                    data[start : start + size] = bytes(size)
+        path.write_bytes(data)
+    assert rows_of(texts.fetch(spark.range(5, 20_000, 1_000))) == sorted((str(n), n) for n in wanted)
+
+
+def test_a_restart_reuses_the_lookup_only_if_the_corpus_is_the_same(spark, tmp_path):
+    keys = ["", "007", "é", "k" * 10_000, None]
+    claims = spark.createDataFrame([(key, n) for n, key in enumerate(keys)] * 2, "id string, label int").coalesce(2)
+    lookup.KeyLookup(claims, "id", tmp_path)
+    before, again = file_contents(tmp_path), lookup.KeyLookup(claims.repartition(3), "id", tmp_path)
+    assert file_contents(tmp_path) == before
+    assert rows_of(again.fetch(claims)) == rows_of(claims.dropna().distinct())
+    for changed in (claims.selectExpr("id", "label + 1 AS label"), claims.limit(0)):
+        assert rows_of(lookup.KeyLookup(changed, "id", tmp_path).fetch(claims)) == rows_of(changed.dropna().distinct())
 
 
 def test_no_batch_of_the_review_sheet_searches_earlier_days(arriving, rows_scanned_by, tmp_path):

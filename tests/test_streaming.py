@@ -22,7 +22,7 @@ from claimsift.sources.working_set import read_working_set
 from claimsift.streaming import corpus, judge, scores
 from claimsift.streaming.runner import StreamTarget, start_batches
 from tests.awkward_tables import reply_text
-from tests.helpers import assert_matches_sql, bag, metric_values, rows_of, sql_rows
+from tests.helpers import assert_matches_sql, bag, rows_of, sql_rows
 
 
 @pytest.fixture
@@ -149,14 +149,14 @@ def test_a_reply_that_is_delivered_late_corrects_the_sheet(spark, stored, tmp_pa
     assert answers_after(review_queue=[row], judge_replies=replies({5: noon, 4: noon})) == [(4,), (4,)]
 
 
-def test_a_small_batch_reads_only_the_parts_of_the_corpus_that_hold_its_claims(spark, monkeypatch):
-    monkeypatch.setattr(lookup, "ROWS_PER_PART", 500)
+def test_a_small_batch_reads_only_the_parts_of_the_corpus_that_hold_its_claims(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookup, "ROWS_PER_PART", 2_000)
     claims = spark.range(40_000).selectExpr("id % 20000 AS id", "string(id % 20000) AS text")
-    texts = lookup.KeyLookup(claims, "id")
+    texts = lookup.KeyLookup(claims, "id", tmp_path)
     for scattered in ([], [3, 19_999], [7, 7, 9_000, 50_000], [12_345]):
-        found = texts.fetch(spark.createDataFrame([(n,) for n in scattered], "id long"))
-        assert sum(metric_values(found, "Scan parquet", "numOutputRows")) <= 500 * len(scattered)
+        found, texts.rows_read.value = texts.fetch(spark.createDataFrame([(n,) for n in scattered], "id int")), 0
         assert rows_of(found) == [(n, str(n)) for n in sorted(set(scattered) - {50_000})]
+        assert texts.rows_read.value <= lookup.ROWS_PER_GROUP * len(set(scattered))
 
 
 def test_one_late_row_does_not_bring_the_history_between_into_reach(spark):
