@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 type PathLike = str | os.PathLike[str] | Location
 
+# A writer holds a lock for a fraction of a second, so one of this age was left by a writer that died.
+STALE_LOCK_SECONDS = 120
+
+# On these, a file appears or is replaced at once when it is closed, while a rename is a copy.
+_OBJECT_STORES = ("s3", "s3a", "gs", "oss")
+
 
 class Location:
     """A path on HDFS, an object store or the local disk. Only names and small notes pass through it, never rows."""
@@ -40,6 +49,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def matches_any(self) -> bool:
+        """Like ``exists``, for a path that may be a glob pattern."""
+        return bool(self._fs.globStatus(self._path))
+
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
@@ -76,32 +89,73 @@ class Location:
             raise OSError(f"could not move {self} to {target}")
 
     def read_note(self) -> str:
-        stream = self._fs.open(self._path)
+        stream = self._plain_files().open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def write_note(self, text: str) -> None:
-        """Create a small text file that appears whole or not at all."""
-        draft = self._path.suffix(f".{uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        """Create or replace a small text file. Readers see the earlier text or the whole new one."""
+        files = self._plain_files()
+        is_put_at_once = files.getUri().getScheme() in _OBJECT_STORES
+        draft = self._path if is_put_at_once else self._path.suffix(f".{uuid4().hex}.draft")
+        stream = files.create(draft, is_put_at_once)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path):
-            raise OSError(f"could not create {self}")
-
-    def append_note(self, text: str) -> None:
-        """Add to the end of a small text file, or create it. No checksum file is kept, so people may edit it."""
-        is_local = self._fs.getUri().getScheme() == "file"
-        files = self._fs.getLocal(self._fs.getConf()).getRaw() if is_local else self._fs
-        stream = files.append(self._path) if self.exists() else files.create(self._path, False)
+        if not is_put_at_once and not files.rename(draft, self._path):
+            option = self._java("org.apache.hadoop.fs.Options$Rename")
+            overwriting = self.spark.sparkContext._gateway.new_array(option, 1)
+            overwriting[0] = option.OVERWRITE
+            self._java("org.apache.hadoop.fs.FileUtil").rename(files, draft, self._path, overwriting)
+
+    def change_note(self, change: Callable[[str], str]) -> None:
+        """Replace a small text file by what ``change`` makes of it. This needs no append, which object stores lack.
+
+        Writers take turns by a lock beside the file. If one that takes no lock, such as an editor, has saved the file
+        while ``change`` ran, that is applied again to the newer text.
+        """
+        with self._locked():
+            before = None
+            while (current := self.read_note()) != before:
+                before, changed = current, change(current)
+            self.write_note(changed)
+
+    @contextmanager
+    def _locked(self) -> Iterator[None]:
+        """Hold the first lock ``<name>.lock-<n>`` that is not stale. Others' locks are passed over, never removed."""
+        number, deadline = 0, time.monotonic() + 2 * STALE_LOCK_SECONDS
+        while not self._create_if_absent(lock := self._path.suffix(f".lock-{number}")):
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"another writer keeps {lock.toString()}")
+            with suppress(Py4JJavaError):
+                number += time.time() - self._fs.getFileStatus(lock).getModificationTime() / 1_000 > STALE_LOCK_SECONDS
+            time.sleep(0.05)
         try:
-            stream.write(text.encode())
+            yield
         finally:
-            stream.close()
+            self._plain_files().delete(lock, False)
+
+    def _create_if_absent(self, path) -> bool:
+        if self._is_local():
+            # Hadoop's own way checks and creates in two steps there.
+            return self._plain_files().pathToFile(path).createNewFile()
+        try:
+            self._fs.create(path, False).close()
+        except Py4JJavaError as error:
+            if "Already" not in error.java_exception.toString():
+                raise
+            return False
+        return True
+
+    def _plain_files(self):
+        """The file system without checksum files, which would make a note unreadable once a person has edited it."""
+        return self._fs.getLocal(self._fs.getConf()).getRaw() if self._is_local() else self._fs
+
+    def _is_local(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
 
     def _entries(self, pattern: str) -> Sequence:
         if not self.is_folder():

@@ -1,7 +1,8 @@
 """The evaluation log: CSV files that are only ever added, one folder per entry.
 
 The entry's name is in the folder's name, so the files keep their five columns and a restart can still tell what it
-has logged already. A log that exists as one plain CSV file is continued in that file instead.
+has logged already. A log that exists as one plain CSV file is continued in that file instead, by writing it anew
+under a lock.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def check_metrics_log(spark: SparkSession, path: PathLike) -> None:
         header = log.read_note().removeprefix("\N{BYTE ORDER MARK}").partition("\n")[0].strip().replace('"', "")
         if header != ",".join(LOG_HEADER):
             raise ValueError(f"{path} is no evaluation log, as its header is not {','.join(LOG_HEADER)}")
-        log.append_note("")
+        log.change_note(lambda text: text)
 
 
 def start_log_file(records: DataFrame, path: PathLike) -> None:
@@ -37,7 +38,7 @@ def start_log_file(records: DataFrame, path: PathLike) -> None:
     log = Location(records.sparkSession, path)
     if log.exists():
         raise FileExistsError(f"{path} exists already")
-    log.append_note(",".join(LOG_HEADER) + "\n")
+    log.write_note(",".join(LOG_HEADER) + "\n")
     append_metrics_log(records, path)
 
 
@@ -77,16 +78,21 @@ def _append_to_file(records: DataFrame, log: Location, entry: Column | str | Non
     check_metrics_log(log.spark, log)
     line = F.concat(F.to_csv(F.struct(*LOG_COLUMNS), CSV_WRITING), F.lit("\n"))
     entries = records.groupBy(F.lit(entry).cast("string")).agg(F.array_join(F.sort_array(F.collect_list(line)), ""))
-    for name, lines in sorted(entries.collect(), key=lambda found: found[1]):
-        so_far = log.read_note()
-        if name is not None:
-            note = log.parent / f"{log.name}.entries" / quote(name, safe="")
-            if not note.exists():
-                note.write_note(f"{len(so_far)} {lines}")
-            place, _, lines = note.read_note().partition(" ")
-            if lines in so_far[int(place) :]:
-                continue
-        log.append_note(lines if so_far.endswith("\n") else f"\n{lines}")
+    in_order = sorted(entries.collect(), key=lambda found: found[1])
+
+    def continued(text: str) -> str:
+        for name, lines in in_order:
+            if name is not None:
+                note = log.parent / f"{log.name}.entries" / quote(name, safe="")
+                if not note.exists():
+                    note.write_note(f"{len(text)} {lines}")
+                place, _, lines = note.read_note().partition(" ")
+                if lines in text[int(place) :]:
+                    continue
+            text += lines if text.endswith("\n") else f"\n{lines}"
+        return text
+
+    log.change_note(continued)
 
 
 def _stored(spark: SparkSession, path: PathLike, schema: str) -> DataFrame:
