@@ -76,8 +76,12 @@ def relabel(working: DataFrame, corpus: DataFrame, prefix: str = FLAG_PREFIX) ->
 
 def undrawn_claims(working: DataFrame, corpus: DataFrame, prefix: str = FLAG_PREFIX) -> DataFrame:
     """The rows of ``corpus`` whose id is in no split of ``working``, as pool rows with the working set's columns."""
-    candidates = tag_split(silver_label(corpus, prefix), POOL).to(working.schema.toNullable())
-    return exclude_rows(candidates, working, "id")
+    return exclude_rows(as_pool_rows(corpus, working, prefix), working, "id")
+
+
+def as_pool_rows(corpus: DataFrame, working: DataFrame, prefix: str = FLAG_PREFIX) -> DataFrame:
+    """All rows of ``corpus``, labelled and in the pool, with the columns of ``working``."""
+    return tag_split(silver_label(corpus, prefix), POOL).to(working.schema.toNullable())
 
 
 def _count_rows(df: DataFrame, *by: str) -> DataFrame:

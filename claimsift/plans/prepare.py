@@ -6,14 +6,26 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsift.operators.copies import ROW_DIGEST, with_row_digest
+from claimsift.operators.joins import attach_results
 from claimsift.operators.labeling import silver_label
 from claimsift.operators.sampling import EVAL_SHARE_OF_REST, TRAIN_SHARE, balanced_split
-from claimsift.operators.working_set import count_reports, filter_split, model_inputs, preview, relabel, undrawn_claims
+from claimsift.operators.working_set import (
+    as_pool_rows,
+    count_reports,
+    filter_split,
+    model_inputs,
+    preview,
+    relabel,
+    undrawn_claims,
+)
 from claimsift.runtime.locations import PathLike
 from claimsift.runtime.workspace import stored
 from claimsift.schemas import CLASS_SIZE, FLAG_PREFIX, LABEL, SEED, TRAIN, require_columns
+from claimsift.sources.bucketed import BucketedTable
+from claimsift.sources.tables import source_file
 from claimsift.sources.working_set import add_to_working_set, read_working_set, revise_working_set, write_working_set
 
 log = logging.getLogger(__name__)
@@ -62,16 +74,29 @@ def run_prepare(corpus: DataFrame, output: PathLike, settings: PrepareSettings =
 def run_relabel(spark: SparkSession, path: PathLike, corpus: DataFrame, flag_prefix: str = FLAG_PREFIX) -> DataFrame:
     """Replace the labels of a saved working set by those of a new corpus release.
 
+    The labels are compared without reading any text, and only the files that hold a changed one are written anew.
     Returns ``id``, ``split``, ``old_label``, the label and ``status`` for each of its rows.
     """
-    working = read_working_set(spark, path)
-    compared = stored(relabel(working, corpus, flag_prefix))
-    revise_working_set(compared.drop("old_label", "status"), path)
+    labels = read_working_set(spark, path).select("id", "split", LABEL, source_file().alias("file"))
+    compared = stored(relabel(labels, corpus, flag_prefix))
+    changed = compared.where(F.col("status") == "changed")
+
+    def with_new_labels(rows: DataFrame) -> DataFrame:
+        new_labels = stored(changed.select("id", F.col(LABEL).alias("_new_label")).distinct())
+        return attach_results(rows, new_labels, "id").withColumn(LABEL, F.coalesce("_new_label", LABEL))
+
+    revise_working_set(path, changed.select("file"), with_new_labels)
     return compared.select("id", "split", "old_label", LABEL, "status")
 
 
 def run_extend_pool(
-    spark: SparkSession, path: PathLike, corpus: DataFrame, flag_prefix: str = FLAG_PREFIX
+    spark: SparkSession, path: PathLike, corpus: DataFrame | BucketedTable, flag_prefix: str = FLAG_PREFIX
 ) -> DataFrame:
-    """Add the claims of ``corpus`` that a saved working set lacks to its pool, and return the added rows."""
-    return add_to_working_set(undrawn_claims(read_working_set(spark, path), corpus, flag_prefix), path)
+    """Add the claims of ``corpus`` that a saved working set lacks to its pool, and return the added rows.
+
+    A corpus that is bucketed by id is never shuffled, however large the working set is.
+    """
+    working = read_working_set(spark, path)
+    if isinstance(corpus, BucketedTable):
+        return add_to_working_set(as_pool_rows(corpus.excluding(working).rows(), working, flag_prefix), path)
+    return add_to_working_set(undrawn_claims(working, corpus, flag_prefix), path)

@@ -5,7 +5,9 @@ Revisions and additions change that folder itself, so any Parquet reader sees th
 
 from __future__ import annotations
 
-from itertools import count, takewhile
+import json
+from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,8 @@ from claimsift.sources.tables import write_table
 
 WORKING_SET_COLUMNS = ("id", "text", LABEL, "split")
 
+_REVISION, _MOVES = "_revision", "_moves"
+
 
 def write_working_set(df: DataFrame, path: PathLike) -> DataFrame:
     """Save all rows and columns, leaving nothing of an earlier save, and return them as read back."""
@@ -25,45 +29,66 @@ def write_working_set(df: DataFrame, path: PathLike) -> DataFrame:
 
 def read_working_set(spark: SparkSession, path: PathLike, split: str | None = None) -> DataFrame:
     """The working set, or one split of it."""
-    working = spark.read.parquet(str(_current(Location(spark, path))))
+    working = spark.read.parquet(str(_settled(Location(spark, path))))
     require_columns(working, WORKING_SET_COLUMNS, "the working set")
     return working if split is None else filter_split(working, split)
 
 
-def revise_working_set(df: DataFrame, path: PathLike) -> None:
-    """Replace a saved working set by one computed from it.
+def revise_working_set(path: PathLike, files: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the rows of some files of a saved set by what ``revise`` makes of them. No other file is touched.
 
-    The new set is written beside the old one, and then the two folders are renamed. The old one is kept as
-    ``<path>.previous-<n>``. After a stop between the two renames nothing is at ``path``, so no reader can be misled,
-    and the functions of this module go on with that previous set.
+    ``files`` has the ``source_file`` of rows to revise. The new files are written to a hidden folder, so a failure
+    until then leaves the set as it was. Then a note lists the renames that swap them in, and whichever function of this
+    module next opens the set completes those if need be. The old files are kept in ``<path>.previous-<n>``.
     """
-    target = Location(df.sparkSession, path)
-    draft = OwnFolder(target.parent, f"{target.name}.revision")
+    spark = files.sparkSession
+    target = _settled(Location(spark, path))
+    names = [name for (name,) in files.distinct().collect()]
+    if not names:
+        return
+    if not target.is_folder():
+        raise ValueError(f"{path} is a single file; save it with write_working_set before revising it")
+    schema = read_working_set(spark, path).schema
+    revised = revise(spark.read.schema(schema).option("basePath", str(target)).parquet(*names)).to(schema)
+    draft = OwnFolder(target, _REVISION)
     try:
-        write_working_set(df, draft)
+        revised.write.mode("append").partitionBy(_layout(target)).parquet(str(draft))
     except BaseException:
         draft.remove()
         raise
-    if target.exists():
-        target.move_to(_previous(target, len(_all_previous(target))))
-    draft.move_to(target)
+    archives = (f"{target.name}.previous-{number}" for number in count())
+    archive = next(name for name in archives if not (target.parent / name).exists())
+    old = ["/".join(name.split("/")[-1 - len(_layout(target)) :]) for name in names]
+    (draft / _MOVES).write_note(json.dumps({"archive": archive, "old": old}))
+    _settled(target)
+    draft.remove()
 
 
 def add_to_working_set(df: DataFrame, path: PathLike) -> DataFrame:
     """Add rows as new files, in the layout that the saved set has. No saved file is touched. Returns the added rows."""
-    target = _current(Location(df.sparkSession, path))
+    target = _settled(Location(df.sparkSession, path))
     added = stored(require_columns(df, WORKING_SET_COLUMNS, "the added rows"))
-    added.write.mode("append").partitionBy(["split"] if target.count("split=*") else []).parquet(str(target))
+    added.write.mode("append").partitionBy(_layout(target)).parquet(str(target))
     return added
 
 
-def _current(target: Location) -> Location:
-    return target if target.exists() else (_all_previous(target) or [target])[-1]
-
-
-def _all_previous(target: Location) -> list[Location]:
-    return list(takewhile(Location.exists, (_previous(target, number) for number in count())))
-
-
-def _previous(target: Location, number: int) -> Location:
-    return target.parent / f"{target.name}.previous-{number}"
+def _layout(target: Location) -> list[str]:
+    return ["split"] if target.count("split=*") else []
+
+
+def _settled(target: Location) -> Location:
+    """``target``, after the remaining renames of any revision that has been noted as whole."""
+    for draft in (target / name for name in target.names(f"{_REVISION}-*")):
+        if not (draft / _MOVES).exists():
+            continue
+        moves = json.loads((draft / _MOVES).read_note())
+        archive = target.parent / moves["archive"]
+        folders = [".", *draft.names("split=*")]
+        new = [f"{folder}/{name}" for folder in folders for name in (draft / folder).names("part-*")]
+        for source, names, destination in [(target, moves["old"], archive), (draft, new, target)]:
+            for name in names:
+                if (source / name).exists():
+                    (destination / name).parent.make_folder()
+                    (source / name).move_to(destination / name)
+        (draft / _MOVES).move_to(archive / _MOVES)
+    return target

@@ -10,10 +10,10 @@ from claimsift.operators.working_set import label_counts, split_counts, split_la
 from claimsift.plans.prepare import PrepareSettings, run_extend_pool, run_prepare, run_relabel
 from claimsift.queries.shared_sql import LABELLED_ROWS
 from claimsift.queries.working_set import prepare_working_set
-from claimsift.runtime.locations import OwnFolder
+from claimsift.runtime.locations import Location
 from claimsift.runtime.session import session_settings
 from claimsift.schemas import EVAL, LABEL, POOL, TRAIN
-from claimsift.sources.tables import read_table
+from claimsift.sources.tables import read_table, source_file
 from claimsift.sources.working_set import read_working_set, revise_working_set, write_working_set
 from tests.helpers import bag, executed_plan, file_contents, rows_of, sql_rows
 
@@ -95,10 +95,28 @@ def test_relabelling_keeps_texts_and_a_second_run_changes_nothing(spark, saved,
 
 
 def test_a_failed_revision_leaves_the_previous_set(spark, saved):
-    failing = read_working_set(spark, saved).withColumn(LABEL, F.expr("if(id < 3, 0, raise_error('stop'))"))
+    def failing(rows):
+        return rows.withColumn(LABEL, F.expr("if(id < 3, 0, raise_error('stop'))"))
+
+    before = file_contents(saved)
     with pytest.raises(PySparkException, match="stop"):
-        revise_working_set(failing, saved)
+        revise_working_set(saved, read_working_set(spark, saved).select(source_file()), failing)
     assert bag(read_working_set(spark, saved)) == Counter(ROWS)
+    assert file_contents(saved) == before
+
+
+@pytest.mark.parametrize("layout", [["split"], []])
+def test_relabelling_rewrites_only_the_files_with_a_changed_label(spark, tmp_path, layout):
+    path, split = tmp_path / "set +1%", F.lit([TRAIN, POOL])[(F.col("id") % 2).cast("int")]
+    claims = spark.range(600, numPartitions=6).selectExpr("id", "string(id) AS text")
+    claims.withColumns({LABEL: F.lit(0), "split": split}).write.partitionBy(layout).parquet(str(path))
+    before, release = file_contents(path), claims.withColumn("y02a", F.col("id").isin(250, 252))
+    for _ in range(2):
+        run_relabel(spark, path, release)
+    [replaced], [_] = before.items() - file_contents(path).items(), file_contents(path).items() - before.items()
+    assert list(file_contents(tmp_path / "set +1%.previous-0").values()) == [replaced[1]]
+    expected = [(n, str(n), int(n in (250, 252)), [TRAIN, POOL][n % 2]) for n in range(600)]
+    assert rows_of(spark.read.parquet(str(path))) == expected
 
 
 def test_extending_touches_no_saved_file_and_adds_rows_once(spark, saved, new_release):
@@ -118,17 +136,20 @@ def test_any_parquet_reader_sees_revisions_and_additions(spark, saved, new_relea
     assert spark.read.parquet(str(saved / f"split={POOL}")).count() == 3
 
 
-def test_a_stop_between_the_two_renames_loses_nothing(spark, saved, new_release, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
+@pytest.mark.parametrize("n_moves", [0, 1, 4])
+def test_a_stop_between_the_renames_loses_nothing(spark, saved, new_release, monkeypatch, n_moves):
+    move_to, allowed = Location.move_to, iter(range(n_moves))
+
+    def move_or_stop(source, target):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move_to(source, target)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(OwnFolder, "move_to", stop)
+        patch.setattr(Location, "move_to", move_or_stop)
         run_relabel(spark, saved, new_release)
-    assert not saved.exists()
-    assert bag(read_working_set(spark, saved)) == Counter(ROWS)
-    run_relabel(spark, saved, new_release)
-    assert bag(spark.read.parquet(str(saved)).select(LABEL)) == {(0,): 4, (1,): 1}
+    relabelled = Counter((i, text, int(i == 3), split) for i, text, _, split in ROWS)
+    assert bag(read_working_set(spark, saved)) == bag(spark.read.parquet(str(saved))) == relabelled
 
 
 def test_a_set_without_split_folders_is_extended_in_its_own_layout(spark, working, new_release, tmp_path):
