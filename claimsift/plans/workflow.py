@@ -6,22 +6,20 @@ import hashlib
 import logging
 import re
 from dataclasses import dataclass
-from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from claimsift.operators.copies import COPY_NO, N_COPIES, count_copies, expand_copies
 from claimsift.operators.joins import broadcast_if_small
 from claimsift.operators.working_set import tag_split
-from claimsift.plans.judge import ClientAnswers, JudgeSettings, run_judge
+from claimsift.plans.judge import ClientAnswers, JudgeSettings, Sheets, run_judge
 from claimsift.plans.prepare import DEFAULT_PREPARATION, PrepareSettings, run_prepare
 from claimsift.plans.triage import DEFAULT_TRIAGE, TriageSettings, run_triage
 from claimsift.runtime.locations import Location, PathLike
 from claimsift.schemas import ASSESSMENT_COLUMNS, LABEL, POOL, sheet_schema
-from claimsift.sources.corpus import read_corpus
+from claimsift.sources.corpus import corpus_snapshot, read_corpus
 from claimsift.sources.review_csv import read_review_csv
 from claimsift.sources.working_set import read_working_set
 
@@ -36,8 +34,12 @@ class Workflow:
 
     A stage is finished once its note is written, which happens after all its output. A restart skips finished stages
     and does the others anew, reusing the judge replies that were paid for. The judge stage also runs again if calls
-    failed, as in an outage, or if the judge has changed. ``log_path`` lets several runs share a log, to which each
-    adds one record however often it restarts.
+    failed, or if the judge has changed or declares no identity. If an outage leaves rows unjudged, the run ends in
+    ``UnfinishedRun``. ``log_path`` lets several runs share a log, to which each adds one record however often it
+    restarts.
+
+    The notes name the corpus files that the run began with. If those have changed since, a restart stops, so that no
+    sheet under review is replaced unasked. With ``refresh`` it does all stages again instead, and still reuses replies.
     """
 
     spark: SparkSession
@@ -49,6 +51,7 @@ class Workflow:
     source_split: str | None = "train"
     corpus_format: str = "parquet"
     log_path: PathLike | None = None
+    refresh: bool = False
 
     def run(self, stage: str | None = None) -> list[str]:
         """Run all stages or the named one, and return the names of those that had work to do."""
@@ -57,14 +60,16 @@ class Workflow:
         wanted = STAGES if stage is None else (stage,)
         if "judge" in wanted and self.judge is None:
             raise ValueError("the judge stage needs a client")
+        if "prepare" in wanted:
+            self._take_snapshot()
         return [name for name in wanted if self._run_unless_finished(name)]
 
     def outcomes(self) -> DataFrame:
         """What happened to each drawn row: its split, ``p_green`` in the pool and the assessment if it was queued."""
         self._require_finished(STAGES)
-        working = self._working_set.select("id", LABEL, "split")
+        working = self._working_set().select("id", LABEL, "split")
         pool = self.spark.read.parquet(str(self._path("pool_scores"))).select("id", LABEL, "p_green")
-        sheet = read_review_csv(self.spark, self._path("sheet"), sheet_schema(self._id_type))
+        sheet = read_review_csv(self.spark, self._path("sheet"), sheet_schema(working.schema["id"].dataType))
         judged = sheet.select(F.col("doc_id").alias("id"), "p_green", *ASSESSMENT_COLUMNS).fillna("", "llm_rationale")
 
         # The queue may end within a group of copies, so only as many of them get the assessment as were queued.
@@ -93,52 +98,78 @@ class Workflow:
             self.log_path or self._path("evaluation_log"),
             self._path("queue"),
             self.triage,
-            log_entry=f"{run_id.read_note()}-{self._fingerprint('triage')}",
+            log_entry=f"{run_id.read_note()}-{_digest((self.triage, self._snapshot()))}",
             scores_path=self._path("pool_scores"),
         )
 
-    def _judge(self) -> int:
+    def _judge(self) -> Sheets:
         answers = ClientAnswers(self.judge, self._path("replies"), most_rows=self.triage.queue_size)
-        return run_judge(self.spark, self._path("queue"), self._path("sheet"), answers, self._id_type).n_failed
+        id_type = self._working_set().schema["id"].dataType
+        return run_judge(self.spark, self._path("queue"), self._path("sheet"), answers, id_type)
+
+    def _take_snapshot(self) -> None:
+        """Note which corpus files the stages stand on. A corpus that is gone since it was prepared has not changed."""
+        is_prepared = self._finished_with("prepare") is not None
+        if is_prepared and not Location(self.spark, self.corpus_path).matches_any():
+            return
+        before, now = self._snapshot(), corpus_snapshot(self.spark, self.corpus_path, self.source_split)
+        if now == before:
+            return
+        if is_prepared and not self.refresh:
+            raise ValueError(f"the corpus has changed from {before} to {now}; refresh this run or use a new folder")
+        self._note("corpus").write_note(now)
 
     def _run_unless_finished(self, stage: str) -> bool:
-        note = self._note(stage)
-        if note.exists() and note.read_note() == self._fingerprint(stage):
+        finished_with, settings = self._finished_with(stage), self._fingerprint(stage)
+        if finished_with == settings:
             log.info("Skipping %s, which is finished", stage)
             return False
-        if note.exists() and stage != "judge":
+        if finished_with is not None and stage != "judge":
             raise ValueError(f"{stage} was finished with other settings, so this run needs a new folder")
         self._require_finished(STAGES[: STAGES.index(stage)])
-        n_failed = {"prepare": self._prepare, "triage": self._triage, "judge": self._judge}[stage]()
-        note.write_note(f"{n_failed} rows wait for another call" if n_failed else self._fingerprint(stage))
+        sheets = {"prepare": self._prepare, "triage": self._triage, "judge": self._judge}[stage]()
+        state = f"{sheets.n_failed} rows wait for another call" if sheets and sheets.n_failed else settings
+        self._note(stage).write_note(f"{state}\n{self._snapshot()}")
+        if sheets:
+            sheets.require_finished()
         return True
 
     def _require_finished(self, stages: tuple[str, ...]) -> None:
         for stage in stages:
-            if not self._note(stage).exists():
+            if self._finished_with(stage) is None:
                 raise ValueError(f"the stage {stage} has not finished in {self.folder}")
 
+    def _finished_with(self, stage: str) -> str | None:
+        """What the stage's note says, if it has one for the corpus files that the run stands on."""
+        note = self._note(stage)
+        if not note.exists():
+            return None
+        state, _, snapshot = note.read_note().partition("\n")
+        return state if snapshot == self._snapshot() else None
+
+    def _snapshot(self) -> str | None:
+        note = self._note("corpus")
+        return note.read_note() if note.exists() else None
+
     def _fingerprint(self, stage: str) -> str:
-        """A digest of what decides a stage's result. It leaves out memory addresses, which differ on a restart."""
+        """A digest of the settings that decide a stage's result."""
         if stage == "prepare":
-            deciding = (str(self.corpus_path), self.source_split, self.prepare)
-        elif stage == "triage":
-            deciding = self.triage
-        else:
-            deciding = (self.judge.identity, self.judge.prompt, self.judge.attempts)
-        return hashlib.sha256(re.sub(r" at 0x\w+", "", repr(deciding)).encode()).hexdigest()[:16]
-
-    @cached_property
+            return _digest((str(self.corpus_path), self.source_split, self.prepare))
+        if stage == "triage":
+            return _digest(self.triage)
+        return _digest((self.judge.identity or uuid4(), self.judge.prompt, self.judge.attempts))
+
     def _working_set(self) -> DataFrame:
         return read_working_set(self.spark, self._path("working_set"))
 
-    @property
-    def _id_type(self) -> DataType:
-        return self._working_set.schema["id"].dataType
-
     def _path(self, name: str) -> Location:
         return Location(self.spark, self.folder) / name
 
     def _note(self, name: str) -> Location:
         """The judge's note lies with the sheets, so that it goes whenever they are replaced."""
         return self._path("sheet") / "_judge" if name == "judge" else self._path("_stages") / name
+
+
+def _digest(settings: object) -> str:
+    """Leaves out memory addresses, which differ on a restart."""
+    return hashlib.sha256(re.sub(r" at 0x\w+", "", repr(settings)).encode()).hexdigest()[:16]

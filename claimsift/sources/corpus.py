@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.runtime.locations import Location, PathLike
 from claimsift.schemas import require_columns
+from claimsift.sources.bucketed import BucketedTable, is_bucketed, read_bucketed
 from claimsift.sources.review_csv import CSV_READING, CSV_WRITING
+from claimsift.sources.snapshots import file_snapshot
 from claimsift.sources.tables import replacing
 
 SOURCE_SPLIT = "source_split"
@@ -28,24 +30,41 @@ def read_corpus(spark: SparkSession, root: PathLike, split: str | None = "train"
 
     If ``root`` has folders or files named after the split, such as ``source_split=train``, ``train`` or
     ``train-00000.parquet``, only those are opened. Otherwise it must be a table with a ``source_split`` column.
-    Stops if the split, ``id`` or ``text`` is missing.
+    That may be bucketed. Stops if the split, ``id`` or ``text`` is missing.
     """
     # The flag columns are not known in advance, so text formats cost one more pass to find their types.
     options = CSV_READING | {"inferSchema": "true"} if format == "csv" else {}
     reader = spark.read.format(format).options(**options)
-    if split is None:
+    if is_bucketed(spark, root):
+        corpus = read_bucketed_corpus(spark, root, split).rows()
+    elif split is None:
         corpus = reader.load(str(root))
     elif paths := _paths_named_after(split, Location(spark, root)):
         corpus = reader.load(paths).withColumn(SOURCE_SPLIT, F.lit(split))
     else:
         corpus = reader.load(str(root))
-        in_split = F.col(SOURCE_SPLIT) == split if SOURCE_SPLIT in corpus.columns else F.lit(False)
-        corpus = corpus.where(in_split)
-        if corpus.isEmpty():
-            raise ValueError(f"the corpus at {root} has no split {split!r}")
+        corpus = corpus.where(_in_split(corpus, split, root))
     return require_columns(corpus, ["id", "text"], "the corpus")
 
 
+def read_bucketed_corpus(spark: SparkSession, root: PathLike, split: str | None = "train") -> BucketedTable:
+    """One source split, or all, of a corpus that ``write_bucketed`` stored."""
+    corpus = read_bucketed(spark, root)
+    return corpus if split is None else corpus.where(_in_split(corpus.folded, split, root))
+
+
+def corpus_snapshot(spark: SparkSession, root: PathLike, split: str | None = "train") -> str:
+    """The ``file_snapshot`` of the files that ``read_corpus`` opens for this split."""
+    return file_snapshot(spark, (split and _paths_named_after(split, Location(spark, root))) or [root])
+
+
+def _in_split(corpus: DataFrame, split: str, root: PathLike) -> Column:
+    in_split = F.col(SOURCE_SPLIT) == split
+    if SOURCE_SPLIT not in corpus.columns or corpus.where(in_split).isEmpty():
+        raise ValueError(f"the corpus at {root} has no split {split!r}")
+    return in_split
+
+
 def _paths_named_after(split: str, root: Location) -> list[str]:
     literal = re.sub(r"\W", r"\\\g<0>", split)
     pattern = f"{{{SOURCE_SPLIT}={literal},{literal},{literal}-[0-9]*,{literal}.?*}}"

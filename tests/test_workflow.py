@@ -137,3 +137,28 @@ main(["query", "judge_with_client", "--tables", {awkward_tables!r}])
     )
     assert process.returncode == 0, process.stderr
     assert "Claim Text" in process.stdout
+
+
+def test_a_changed_corpus_is_not_skipped_as_finished(spark, workflow, awkward_tables, tmp_path):
+    claims, corpus = read_table(spark, awkward_tables, "patent_claims"), tmp_path / "corpus"
+
+    def deliver(condition):
+        claims.where(condition).write.mode("append").partitionBy("source_split").parquet(str(corpus))
+
+    workflow = replace(workflow, corpus_path=corpus, judge=JudgeSettings(steady_judge))
+    deliver("source_split = 'train' AND id % 4 > 0")
+    assert workflow.run() == list(STAGES)
+    deliver("source_split = 'test'")
+    assert workflow.run() == []
+    deliver("source_split = 'train' AND id % 4 = 0")
+    with pytest.raises(ValueError, match="corpus has changed from 1 files .* to 2 files"):
+        workflow.run()
+    assert replace(workflow, refresh=True).run("prepare") == ["prepare"]
+    with pytest.raises(ValueError, match="triage has not finished"):
+        workflow.outcomes()
+    assert workflow.run() == ["triage", "judge"]
+    drawn = prepare_working_set(spark, awkward_tables).drop("text")
+    assert bag(workflow.outcomes().select(*drawn.columns)) == bag(drawn)
+    assert len(csv_files(tmp_path / "run" / "evaluation_log")) == 2
+    corpus.rename(tmp_path / "archived")
+    assert workflow.run() == []
