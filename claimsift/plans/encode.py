@@ -13,7 +13,7 @@ from claimsift.operators.working_set import filter_split, model_inputs
 from claimsift.runtime.locations import PathLike
 from claimsift.runtime.session import on_all_cores
 from claimsift.schemas import FLAG_PREFIX, LABEL, TRAIN, require_columns
-from claimsift.sources.batches import in_waves
+from claimsift.sources.batches import in_file_waves
 from claimsift.sources.tables import read_or_empty, write_table
 
 # Claims that a core encodes between two saves.
@@ -31,7 +31,8 @@ def run_encode(
     """Encode each claim that the table at ``vectors_path`` lacks, and return the whole table of id and vector.
 
     Vectors are saved after about every ``save_every`` claims, by default a number that grows with the cluster, so a
-    run that stops can be started again for the rest. Use one table per encoder.
+    run that stops can be started again for the rest. Each wave reads its texts from the corpus itself, and the saved
+    ids are the record of progress. Use one table per encoder.
     """
     spark = corpus.sparkSession
     claims = require_columns(corpus, ["id", "text"], "the corpus").select("id", "text")
@@ -40,9 +41,13 @@ def run_encode(
         return embed_text(rows, encoder, batch_size=batch_size).drop("text")
 
     schema = vectors_of(claims).schema
-    pending, n_pending = pending_claims(claims, read_or_empty(spark, vectors_path, schema))
+    saved = read_or_empty(spark, vectors_path, schema)
+    pending, n_pending = pending_claims(claims, saved)
+    if not n_pending:
+        return saved
     per_core = _COSTLY_WAVE if is_costly(encoder) else _CHEAP_WAVE
-    for wave in in_waves(pending, save_every or per_core * spark.sparkContext.defaultParallelism, n_rows=n_pending):
+    wave_size = save_every or per_core * spark.sparkContext.defaultParallelism
+    for wave in in_file_waves(claims, saved, "id", wave_size) if n_pending > wave_size else [pending]:
         vectors_of(on_all_cores(wave)).write.mode("append").parquet(str(vectors_path))
     return read_or_empty(spark, vectors_path, schema)
 

@@ -5,23 +5,26 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimsift.operators.joins import restrict_rows, without_repeats
+from claimsift.operators.ordering import row_rank
 from claimsift.runtime.locations import Location, PathLike
-from claimsift.runtime.workspace import scratch_folder
+from claimsift.runtime.workspace import scratch_folder, stored
+from claimsift.sources.tables import write_table
 
 _DATA_FILES = "*.parquet"
 
 
-def in_waves(
-    df: DataFrame, rows_per_wave: float = math.inf, min_waves: int = 1, n_rows: int | None = None
-) -> Iterator[DataFrame]:
+def in_waves(df: DataFrame, rows_per_wave: float = math.inf, min_waves: int = 1) -> Iterator[DataFrame]:
     """Divide ``df`` into waves of about ``rows_per_wave`` rows, which together hold each row exactly once.
 
     A Spark write is all or nothing, so long and costly work saves after each wave. If there are several, ``df`` is
-    stored first: no wave computes it again or sees what the waves before it have written. ``n_rows`` saves counting it.
+    stored first: no wave computes it again or sees what the waves before it have written.
     """
-    n_rows = df.count() if n_rows is None else n_rows
+    n_rows = df.count()
     n_waves = min(n_rows, max(min_waves, math.ceil(n_rows / rows_per_wave)))
     if n_waves == 1:
         yield df
@@ -33,6 +36,26 @@ def in_waves(
             yield df.sparkSession.read.schema(df.schema).parquet(*files[wave::n_waves])
 
 
+def in_file_waves(table: DataFrame, done: DataFrame, key: str, rows_per_wave: int) -> Iterator[DataFrame]:
+    """One row of ``table`` for each key that ``done`` lacks, in waves of ``rows_per_wave`` and a smaller last one.
+
+    Unlike ``in_waves``, this stores nothing but keys. They are numbered along the table's files, so a wave opens only
+    a range of those. A table that is not read straight from files is computed again for each wave.
+    """
+    # As a struct, a null key joins like any other.
+    located = table.withColumns({"_key": F.struct(key), "_file": _file_of(table)})
+    places = located.groupBy("_key").agg(F.min("_file").alias("_file"))
+    pending = stored(places.join(done.select(key), F.col("_key")[key] == F.col(key), "left_anti"))
+    ranked = row_rank(pending, [], ["_file", "_key"], "rank")
+    numbered = ranked.select("_key", "_file", F.floor((F.col("rank") - 1) / rows_per_wave).alias("wave"))
+    schedule = write_table(numbered, scratch_folder(table.sparkSession, "waves"), ["wave"])
+    spans = schedule.groupBy("wave").agg(F.min("_file"), F.max("_file"), F.count("*"))
+    for wave, first_file, last_file, n_keys in sorted(spans.collect()):
+        in_files = located.where(F.col("_file").between(first_file, last_file))
+        wanted = restrict_rows(in_files, schedule.where(F.col("wave") == wave), "_key", n_keys)
+        yield without_repeats(wanted.drop("_key", "_file"), key)[0]
+
+
 def replay(spark: SparkSession, path: PathLike, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
     """A stored Parquet table as a stream with a declared schema that delivers it in about ``batches`` batches.
 
@@ -48,6 +71,14 @@ def replay(spark: SparkSession, path: PathLike, columns: Sequence[str] = ("*",),
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
+def _file_of(table: DataFrame) -> Column:
+    try:
+        table.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit("")
+    return F.col("_metadata.file_path")
+
+
 def _stage(df: DataFrame, n_rows: int, n_files: int) -> Location:
     folder = scratch_folder(df.sparkSession, "batches") / "rows"
     df.write.option("maxRecordsPerFile", math.ceil(n_rows / n_files)).parquet(str(folder))

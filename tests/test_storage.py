@@ -1,6 +1,8 @@
+import os
 from functools import partial
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -9,10 +11,11 @@ from claimsift.operators.copies import last_per_key
 from claimsift.runtime.locations import Location
 from claimsift.runtime.session import session_settings
 from claimsift.runtime.workspace import CHECKPOINT_SETTING, cached, scratch_folder, shared_folder
-from claimsift.sources.batches import in_waves
+from claimsift.sources.batches import in_file_waves, in_waves
+from claimsift.sources.snapshots import file_snapshot
 from claimsift.sources.tables import write_table
 from claimsift.sources.versioned import KeyedTable, VersionedTable
-from tests.helpers import rows_of
+from tests.helpers import metric_values, rows_of
 
 
 def ids(df):
@@ -107,3 +110,26 @@ def test_waves_hold_each_row_once(spark, n_rows, rows_per_wave, n_waves):
     waves = [ids(wave) for wave in in_waves(spark.range(n_rows, numPartitions=3), rows_per_wave)]
     assert len(waves) == n_waves
     assert sorted(row for wave in waves for row in wave) == list(range(n_rows))
+
+
+def test_waves_of_a_stored_table_open_only_their_own_files_and_stage_no_text(spark, tmp_path):
+    rows = spark.range(1_200, numPartitions=12).selectExpr("nullif(id % 1100, 7) AS id", "string(id % 1100) AS text")
+    table = write_table(rows, tmp_path / "my corpus")
+    named = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with session_settings(spark, named), session_settings(spark, {CHECKPOINT_SETTING: str(tmp_path / "shared")}):
+        waves = list(in_file_waves(table, spark.range(50, 150), "id", 300))
+    assert [max(metric_values(wave, r"Scan parquet.*\btext#", "numFiles")) for wave in waves] == [4, 3, 3, 1]
+    assert [wave.count() for wave in waves] == [300, 300, 300, 100]
+    assert sorted(int(row.text) for wave in waves for row in wave.collect()) == [*range(50), *range(150, 1_100)]
+    assert not any("text" in pq.read_schema(path).names for path in (tmp_path / "shared").rglob("*.parquet"))
+
+
+def test_a_snapshot_changes_with_any_data_file(spark, tmp_path):
+    snapshots = [file_snapshot(spark, [tmp_path])]
+    for name, text, modified_at in [("a", "one", 1), ("a", "two", 2), ("a", "three", 2), ("deep/b", "one", 1)]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+        os.utime(tmp_path / name, (modified_at, modified_at))
+        snapshots.append(file_snapshot(spark, [tmp_path]))
+    (tmp_path / "_SUCCESS").write_text("hidden")
+    assert len(set(snapshots)) == 5 and file_snapshot(spark, [tmp_path]) == snapshots[-1]
