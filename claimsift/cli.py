@@ -6,29 +6,38 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
+from claimsift.models.availability import CircuitBreaker, Waiting
 from claimsift.models.clients import ChatEndpointClient, RetryPolicy
 from claimsift.models.encoders import HashingEncoder, OnnxSentenceEncoder, SentenceTransformerEncoder, TextEncoder
 from claimsift.models.offline import unreliable_judge
 from claimsift.operators.embedding import BATCH_SIZE
 from claimsift.plans.encode import run_encode
-from claimsift.plans.human_review import run_merge_labels, run_retrain
-from claimsift.plans.judge import ClientAnswers, JudgeSettings, RecordedAnswers, run_judge
+from claimsift.plans.human_review import run_collect_sheets, run_merge_labels, run_retrain
+from claimsift.plans.judge import ClientAnswers, JudgeSettings, RecordedAnswers, UnfinishedRun, run_judge
+from claimsift.plans.judge_comparison import run_compare_judges
 from claimsift.plans.prepare import PrepareSettings, run_extend_pool, run_prepare, run_relabel
 from claimsift.plans.triage import TriageSettings, run_triage
 from claimsift.plans.workflow import STAGES, Workflow
 from claimsift.queries import corpus, human, judging, review, runs, sampling, streams, training, vectors, working_set
 from claimsift.runtime.locations import Location
 from claimsift.runtime.session import start_session
-from claimsift.schemas import FLAG_PREFIX, QUEUE_SIZE, SEED, VECTOR_WIDTH
-from claimsift.sources.corpus import CORPUS_FORMATS, read_corpus
+from claimsift.runtime.workspace import stored
+from claimsift.schemas import FLAG_PREFIX, QUEUE_SIZE, SEED, VECTOR_WIDTH, queue_schema
+from claimsift.sources.bucketed import is_bucketed, write_bucketed
+from claimsift.sources.corpus import CORPUS_FORMATS, read_bucketed_corpus, read_corpus
+from claimsift.sources.review_csv import read_review_csv
 from claimsift.sources.tables import write_table
 from claimsift.sources.working_set import read_working_set
 
+# The customary exit status for "try again later".
+UNFINISHED_STATUS = 75
+
 type Command = Callable[[SparkSession, argparse.Namespace], None]
 type AddOptions = Callable[[argparse.ArgumentParser], None]
 
@@ -49,6 +58,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("claimsift").setLevel(logging.INFO)
     try:
         args.command(start_session(), args)
+    except UnfinishedRun as error:
+        logging.getLogger("claimsift").error("%s; give the same command again", error)
+        raise SystemExit(UNFINISHED_STATUS) from error
     except (ValueError, FileExistsError) as error:
         raise SystemExit(f"claimsift: {error}") from error
     except SparkRuntimeException as error:
@@ -70,15 +82,40 @@ def _triage(spark: SparkSession, args: argparse.Namespace) -> None:
 def _judge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage 3: get a second opinion on every queued claim and write the review sheets."""
     settings = _judge_settings(args)
-    answers = ClientAnswers(settings, args.replies) if settings else RecordedAnswers(spark.read.parquet(args.replies))
-    per = args.per or (Location(spark, args.queue).first("*=*") or "").partition("=")[0]
-    run_judge(spark, args.queue, args.sheet, answers, DataType.fromDDL(args.id_type), per or None)
+    if settings:
+        answers = ClientAnswers(settings, args.replies)
+    else:
+        answers = RecordedAnswers(spark.read.parquet(args.replies), args.judge_name)
+    sheets = run_judge(spark, args.queue, args.sheet, answers, DataType.fromDDL(args.id_type), _queues_per(spark, args))
+    sheets.require_finished()
+
+
+def _compare_judges(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ask two judges about every queued claim, and write where they differ."""
+    first = _judge_settings(args)
+    if first is None:
+        raise ValueError("name the first judge with --endpoint and --model, or ask for a --dry-run")
+    changes = {"base_url": args.other_endpoint, "model": args.other_model, "key_variable": args.other_key_variable}
+    if args.dry_run:
+        other = judging.CANDIDATE_JUDGE
+    else:
+        # The first endpoint's key is never sent to another.
+        other = replace(first.client, key_variable=None) if args.other_endpoint else first.client
+        other = replace(other, **{setting: value for setting, value in changes.items() if value})
+    queue = read_review_csv(spark, args.queue, queue_schema(DataType.fromDDL(args.id_type)), _queues_per(spark, args))
+    second = replace(first, client=other, name=args.other_name)
+    run_compare_judges(stored(queue), first, second, args.replies, args.output)
 
 
 def _merge_labels(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect the annotators' votes into one table of labels, in which they override the silver ones."""
-    queue, files = spark.read.parquet(args.queue_rows), spark.read.parquet(args.queue_files)
-    run_merge_labels(_corpus(spark, args), queue, files, args.output, args.flag_prefix)
+    tables = [path for path in (args.queue_rows, args.queue_files) if path]
+    if args.sheets and not tables:
+        run_collect_sheets(_corpus(spark, args), args.sheets, args.output, args.flag_prefix)
+    elif len(tables) == 2 and not args.sheets:
+        run_merge_labels(_corpus(spark, args), *map(spark.read.parquet, tables), args.output, args.flag_prefix)
+    else:
+        raise ValueError("give either --sheets, or --queue-rows and --queue-files")
 
 
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,6 +136,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         source_split=args.source_split or None,
         corpus_format=args.format,
         log_path=args.log,
+        refresh=args.refresh,
     )
     workflow.run(args.stage)
 
@@ -115,7 +153,14 @@ def _relabel(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _extend_pool(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the claims that a saved working set lacks to its pool."""
-    run_extend_pool(spark, args.working_set, _corpus(spark, args), args.flag_prefix)
+    bucketed = is_bucketed(spark, args.corpus)
+    claims = read_bucketed_corpus(spark, args.corpus, args.source_split or None) if bucketed else _corpus(spark, args)
+    run_extend_pool(spark, args.working_set, claims, args.flag_prefix)
+
+
+def _bucket_corpus(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the corpus partitioned by id, so that extending even a huge working set never shuffles its texts."""
+    write_bucketed(_corpus(spark, args), args.output, n_buckets=args.buckets)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,6 +176,10 @@ def _corpus(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_corpus(spark, args.corpus, args.source_split or None, args.format)
 
 
+def _queues_per(spark: SparkSession, args: argparse.Namespace) -> str | None:
+    return args.per or (Location(spark, args.queue).first("*=*") or "").partition("=")[0] or None
+
+
 def _prepare_settings(args: argparse.Namespace) -> PrepareSettings:
     return PrepareSettings(args.flag_prefix, args.class_size, args.seed, tuple(args.key))
 
@@ -150,7 +199,13 @@ def _judge_settings(args: argparse.Namespace) -> JudgeSettings | None:
     else:
         return None
     return JudgeSettings(
-        client, concurrency=args.concurrency, attempts=args.attempts, save_every=args.save_every, name=args.judge_name
+        client,
+        concurrency=args.concurrency,
+        attempts=args.attempts,
+        save_every=args.save_every,
+        name=args.judge_name,
+        waiting=Waiting(args.check_every, args.wait_limit),
+        breaker=CircuitBreaker() if args.stop_when_down else None,
     )
 
 
@@ -208,6 +263,15 @@ def _client_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--pause", type=float, default=RetryPolicy.pause, help="seconds before the second of those")
     parser.add_argument("--judge-name", help="whose saved replies to reuse (default: this model's at this endpoint)")
     parser.add_argument("--save-every", type=int, default=JudgeSettings.save_every, help="calls between saves")
+    parser.add_argument("--check-every", type=float, default=Waiting.pause, help="seconds between readiness checks")
+    parser.add_argument("--wait-limit", type=float, help="seconds to wait for the endpoint (default: without end)")
+    parser.add_argument("--stop-when-down", action="store_true", help="end the run if the endpoint goes down")
+
+
+def _queue_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--queue", required=True, help="CSV file or folder of queues")
+    parser.add_argument("--id-type", default="bigint", help="type of doc_id, such as string (default: %(default)s)")
+    parser.add_argument("--per", help="column that the queues' folders are named by (default: as they are named)")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -228,26 +292,30 @@ def _parser() -> argparse.ArgumentParser:
     saved = "folder of the saved working set"
 
     add("prepare", _prepare, *preparing, output="folder for the working set")
-    add("triage", _triage, *triaging, working_set=saved, log="CSV log, file or folder", queue="folder for the queue")
-    judge = add(
+    add("triage", _triage, *triaging, working_set=saved, log="CSV log, file or folder", queue="folder or .csv file")
+    add(
         "judge",
         _judge,
+        _queue_options,
         _client_options,
-        queue="CSV file or folder of queues",
-        sheet="folder for the sheets",
+        sheet="folder for the sheets, or their files, such as review.csv or review-{queue_id}.csv",
         replies="table of raw replies, which a client adds to; without a client, its replies are the answers",
     )
-    judge.add_argument("--id-type", default="bigint", help="type of doc_id, such as string (default: %(default)s)")
-    judge.add_argument("--per", help="column that the queues' folders are named by (default: as they are named)")
-    add(
-        "merge-labels",
-        _merge_labels,
-        _corpus_options,
-        _flag_options,
-        queue_rows="table of queue rows with the annotators' cells",
-        queue_files="table of returned CSV files",
-        output="folder for the labels and the quarantine",
-    ).set_defaults(source_split="")
+    compare = add(
+        "compare-judges",
+        _compare_judges,
+        _queue_options,
+        _client_options,
+        replies="table of both judges' raw replies",
+        output="folder for the verdicts side by side",
+    )
+    for setting in ("endpoint", "model", "key-variable", "name"):
+        compare.add_argument(f"--other-{setting}", help=f"the second judge's {setting}, if it differs")
+    merge = add("merge-labels", _merge_labels, _corpus_options, _flag_options, output="folder for labels, quarantine")
+    merge.add_argument("--sheets", nargs="+", help="the edited sheets: CSV files, folders or patterns")
+    merge.add_argument("--queue-rows", help="instead of sheets: table of queue rows with the annotators' cells")
+    merge.add_argument("--queue-files", help="with that: table of returned CSV files")
+    merge.set_defaults(source_split="")
     retrain = add(
         "retrain",
         _retrain,
@@ -255,19 +323,23 @@ def _parser() -> argparse.ArgumentParser:
         vectors="table of vectors by id",
         labels="table that merge-labels wrote",
         log="CSV log, file or folder",
-        queue="folder for the next queue",
+        queue="folder or .csv file for the next queue",
     )
     retrain.add_argument("--run-type", default="after review", help="the run's name in the log (default: %(default)s)")
     retrain.add_argument("--queue-size", type=int, default=QUEUE_SIZE, help="claims to review (default: %(default)s)")
     retrain.add_argument("--width", type=int, default=VECTOR_WIDTH, help="numbers per vector (default: %(default)s)")
     run = add("run", _run, *preparing, *triaging, _client_options, output="folder for everything the run writes")
     run.add_argument("--stage", choices=STAGES, help="run only this stage")
+    run.add_argument("--refresh", action="store_true", help="do all stages again if the corpus has changed")
     run.add_argument("--log", help="folder of a CSV log that several runs share")
     encode = add("encode", _encode, _corpus_options, _encoder_options, vectors="table of vectors by id")
     encode.add_argument("--save-every", type=int, help="claims between saves")
     encode.set_defaults(source_split="")
     add("relabel", _relabel, _corpus_options, _flag_options, working_set=saved).set_defaults(source_split="")
     add("extend-pool", _extend_pool, _corpus_options, _flag_options, working_set=saved)
+    bucket = add("bucket-corpus", _bucket_corpus, _corpus_options, output="folder for the bucketed corpus")
+    bucket.add_argument("--buckets", type=int, help="number of files (default: the shuffle partitions)")
+    bucket.set_defaults(source_split="")
     query = add("query", _query, tables="folder that holds each table as NAME.parquet")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", help="folder for the result as Parquet (default: show its first rows)")
