@@ -14,7 +14,6 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from claimsift.functions.columns import as_column, quoted
 from claimsift.runtime.session import bucket_bits
@@ -40,26 +39,25 @@ def order_slicer(df: DataFrame, keys: SortKeys, n_slices: int | None = None) ->
     """
     if n_slices is not None and not 1 <= n_slices <= MAX_SLICES:
         raise ValueError(f"cannot cut a table into {n_slices} parts; the limits are 1 and {MAX_SLICES}")
-    fields = [as_column(key).alias(f"key{index}") for index, key in enumerate(keys)]
-    values = df.select(*fields)
+    values = df.select(*_key_fields(keys))
     lot = F.xxhash64(*values.columns)
     n_lots = n_slices * _DRAWS_PER_SLICE if n_slices else 2 ** bucket_bits(df.sparkSession) - 1
     lots = values.groupBy(F.pmod(lot, F.lit(n_lots)))
     chosen = lots.agg(F.struct(*(F.min_by(name, lot).alias(name) for name in values.columns)).alias("boundary"))
     drawn = chosen.agg(F.sort_array(F.collect_list("boundary")).alias("keys"))
     cuts = _evenly_spaced(F.col("keys"), n_slices) if n_slices else F.col("keys")
-    boundaries = json.loads(drawn.select(F.to_json(cuts)).first()[0])
+    return _slicer_at(drawn.select(cuts), keys)
 
-    def add_slices(rows: DataFrame) -> DataFrame:
-        # A binary search with one projection per halving, which unlike a loop in a lambda is compiled.
-        sliced = rows.withColumns({"_keys": F.struct(*fields), SLICE: F.lit(0)})
-        for bit in reversed(range(len(boundaries).bit_length())):
-            middles = F.from_json(F.lit(json.dumps(boundaries[2**bit - 1 :: 2 ** (bit + 1)])), ArrayType(values.schema))
-            upper_half = F.when(F.get(middles, F.col(SLICE)) <= F.col("_keys"), 1).otherwise(0)
-            sliced = sliced.withColumn(SLICE, 2 * F.col(SLICE) + upper_half)
-        return sliced.drop("_keys")
 
-    return add_slices
+def weighted_slicer(df: DataFrame, keys: SortKeys, weight: Column, per_slice: int) -> Slicer:
+    """A slicer whose slices each weigh at most ``per_slice`` besides their first row, whatever the partitioning.
+
+    ``df`` has one row per key, and whole weights above 0 that add up to no more than 65,536 slices.
+    """
+    summed = running_sums(df, [], keys, {"_through": weight})
+    before, through = F.col("_through") - weight, F.col("_through")
+    firsts = summed.where((before > 0) & (F.ceil(through / per_slice) > F.ceil(before / per_slice)))
+    return _slicer_at(firsts.agg(F.sort_array(F.collect_list(F.struct(*_key_fields(keys))))), keys)
 
 
 def running_sums(
@@ -99,6 +97,26 @@ def top_k(df: DataFrame, by: Sequence[str], order: SortKeys, k: int, out: str) -
     return ranked.where(F.col(out) <= k).withColumn(out, F.col(out).cast("int"))
 
 
+def _key_fields(keys: SortKeys) -> list[Column]:
+    return [as_column(key).alias(f"key{index}") for index, key in enumerate(keys)]
+
+
+def _slicer_at(cuts: DataFrame, keys: SortKeys) -> Slicer:
+    """``cuts`` is one value: the sorted array of the keys at which the second to the last slice begin."""
+    boundaries, data_type = json.loads(cuts.select(F.to_json(cuts[0])).first()[0]), cuts.schema[0].dataType
+
+    def add_slices(rows: DataFrame) -> DataFrame:
+        # A binary search with one projection per halving, which unlike a loop in a lambda is compiled.
+        sliced = rows.withColumns({"_keys": F.struct(*_key_fields(keys)), SLICE: F.lit(0)})
+        for bit in reversed(range(len(boundaries).bit_length())):
+            middles = F.from_json(F.lit(json.dumps(boundaries[2**bit - 1 :: 2 ** (bit + 1)])), data_type)
+            upper_half = F.when(F.get(middles, F.col(SLICE)) <= F.col("_keys"), 1).otherwise(0)
+            sliced = sliced.withColumn(SLICE, 2 * F.col(SLICE) + upper_half)
+        return sliced.drop("_keys")
+
+    return add_slices
+
+
 def _evenly_spaced(items: Column, n_parts: int) -> Column:
     """The items at which the second to the last of ``n_parts`` equal parts of an array begin."""
     return F.filter(items, lambda _, at: (at > 0) & (at.cast("bigint") * n_parts % F.size(items) < n_parts))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 from pyspark import StorageLevel
@@ -15,7 +15,6 @@ from claimsift.runtime.session import session_settings, unless_set
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Once a result is stored, the shuffles behind it are never read again and need not wait for a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # Computes a table now and returns its stored copy.
@@ -89,8 +88,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Once a result is written, the shuffles behind it are never read again and need not wait for the collector."""
+    return session_settings(spark, unless_set(spark, _FREE_SHUFFLES))
+
+
 def _store_in(folder: Location, df: DataFrame) -> DataFrame:
     spark, path = df.sparkSession, f"{folder}/rows"
-    with session_settings(spark, unless_set(spark, _FREE_SHUFFLES)):
+    with freeing_shuffles(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
