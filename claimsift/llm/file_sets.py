@@ -12,26 +12,28 @@ Executors reach the files through Arrow's file systems: mounted folders, HDFS, S
 from __future__ import annotations
 
 import hashlib
-import math
-import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.llm.chunks import arrow_schema
-from claimsift.operators.ordering import MAX_SLICES, SLICE, order_slicer
+from claimsift.operators.ordering import MAX_SLICES, SLICE, order_slicer, weighted_slicer
 from claimsift.runtime.locations import Location, OwnFolder, PathLike
-from claimsift.runtime.workspace import interim_tables
+from claimsift.runtime.task_files import resolve
+from claimsift.runtime.workspace import interim_tables, observed
 
 SHARD = "shard"
 COMMIT_NOTE = "_COMMITTED"
+SHARD_BYTES = 2**25
 
+# What a row costs besides its content, so that empty rows fill a shard too.
+_ROW_BYTES = 64
 _FILE_FIELDS = "file string, shard int, file_no int, n_bytes bigint, sha256 string"
 
 
@@ -41,7 +43,7 @@ class Draft:
     def __init__(self, folder: str, shard: int, file_no: int, suffix: str) -> None:
         self._entry = {"draft": f"{uuid4().hex}.open", "shard": shard, "file_no": file_no}
         self._stem, self._suffix = f"part-{shard:05d}-{file_no:05d}", suffix
-        files, path = _resolve(folder)
+        files, path = resolve(folder)
         self._stream = files.open_output_stream(f"{path}/{self._entry['draft']}", compression=None, buffer_size=2**20)
         self._digest = hashlib.sha256()
         self.size = 0
@@ -61,17 +63,29 @@ class Draft:
 
 @dataclass(frozen=True)
 class ShardPlan:
-    """Ranges of a sort key. They follow from the keys alone, not from the cluster or the order of the rows."""
+    """Ranges of a sort key. They follow from the data alone, not from the cluster or the order of the rows."""
 
     n_shards: int
     slicer: Callable[[DataFrame], DataFrame]
 
     @classmethod
-    def for_keys(cls, df: DataFrame, keys: Sequence[str], n_shards: int | None = None) -> ShardPlan:
-        """By default, both the number and the size of the shards grow with the square root of the number of rows."""
-        if n_shards is None:
-            n_shards = min(1 + math.isqrt(df.count()) // 12, MAX_SLICES)
-        return cls(n_shards, order_slicer(df, keys, n_shards))
+    def for_rows(
+        cls, df: DataFrame, keys: Sequence[str], n_bytes: Column, shard_bytes: int, n_shards: int | None = None
+    ) -> ShardPlan:
+        """Shards of at most ``shard_bytes`` besides their first key, or larger ones if 65,536 would not be enough.
+
+        With ``n_shards``, there are that many instead, each with a similar number of keys.
+        """
+        if n_shards is not None:
+            return cls(n_shards, order_slicer(df, keys, n_shards))
+        if shard_bytes < 1:
+            raise ValueError(f"a shard cannot have {shard_bytes} bytes")
+        weight = F.sum(n_bytes.cast("bigint") + _ROW_BYTES).alias("weight")
+        with interim_tables(df.sparkSession) as store:
+            weighed, totals = observed(df.groupBy(*keys).agg(weight), F.sum("weight"))
+            weights, total = store(weighed), totals()[0] or 1
+            per_shard = max(shard_bytes, -(-total // MAX_SLICES))
+            return cls(-(-total // per_shard), weighted_slicer(weights, keys, F.col("weight"), per_shard))
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Add ``shard`` and give each shard a partition of its own."""
@@ -106,7 +120,7 @@ def write_file_set(
             yield pa.RecordBatch.from_pylist(list(entries), entry_schema)
 
     def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (files, source), (_, destination) = _resolve(draft_folder), _resolve(final_folder)
+        (files, source), (_, destination) = resolve(draft_folder), resolve(final_folder)
         for batch in batches:
             for entry in batch.to_pylist():
                 if files.get_file_info(f"{destination}/{entry['file']}").type == FileType.NotFound:
@@ -139,23 +153,26 @@ def read_file_set(
     read_file: Callable[[pa.NativeFile, dict[str, object]], Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
-    """The rows that ``read_file`` finds in each file of ``manifest``, with one task per shard."""
+    """The rows that ``read_file`` finds in each file of ``manifest``, with one task per shard.
+
+    A file whose size or SHA-256 is not the manifest's stops the job before any of it is decoded.
+    """
     folder = Location(manifest.sparkSession, path).uri()
     n_shards = 1 + (manifest.agg(F.max(SHARD)).first()[0] or 0)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _resolve(folder)
+        files, root = resolve(folder)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with files.open_input_file(f"{root}/{entry['file']}") as file:
-                if file.size() != entry["n_bytes"]:
-                    raise OSError(f"{entry['file']} has {file.size()} bytes instead of {entry['n_bytes']}")
+                _verify(file, entry)
                 yield from read_file(file, entry)
 
     return manifest.repartitionById(n_shards, SHARD).sortWithinPartitions("file_no").mapInArrow(read, schema)
 
 
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it."""
-    if uri.startswith("file:"):
-        return LocalFileSystem(), re.sub("^file:/*", "/", uri)
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+def _verify(file: pa.NativeFile, entry: dict[str, object]) -> None:
+    if file.size() != entry["n_bytes"]:
+        raise OSError(f"{entry['file']} has {file.size()} bytes instead of {entry['n_bytes']}")
+    if hashlib.file_digest(file, "sha256").hexdigest() != entry["sha256"]:
+        raise OSError(f"{entry['file']} is damaged, as its SHA-256 is not that in the manifest")
+    file.seek(0)

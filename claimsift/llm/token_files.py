@@ -25,7 +25,7 @@ from claimsift.llm.block_codec import BLOCK_LENGTH, PERCENTILE, pack_blocks, unp
 from claimsift.llm.byte_pairs import TextTokenizer
 from claimsift.llm.chunks import chunk_slices, offsets_of, per_worker
 from claimsift.llm.columns import column, text_of
-from claimsift.llm.file_sets import SHARD, Draft, ShardPlan, read_file_set, read_manifest, write_file_set
+from claimsift.llm.file_sets import SHARD, SHARD_BYTES, Draft, ShardPlan, read_file_set, read_manifest, write_file_set
 from claimsift.runtime.locations import PathLike
 
 FORMAT_NAME = b"PFORTOK1"
@@ -45,13 +45,14 @@ def write_token_files(
     text: str = "text",
     percentile: float = PERCENTILE,
     n_shards: int | None = None,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Tokenize every whole text, append ``end_id`` and write the ids in the order of the integer ``key``.
 
     Returns the manifest. The texts are shuffled once and tokenized by the task that writes them. A null or empty text
     is just the end id. Every row is written: null keys come first, and rows with equal keys are ordered by text. An
     empty table gives a set without files. Other columns are ignored. Each block is packed at the width that
-    ``percentile`` percent of its ids fit.
+    ``percentile`` percent of its ids fit. A file takes about ``shard_bytes`` of text, unless ``n_shards`` is given.
     """
     if not 0 < percentile <= 100 or not 0 <= end_id < 2**32:
         raise ValueError("the percentile must be above 0 and at most 100, and the end id must fit 32 bits")
@@ -68,7 +69,9 @@ def write_token_files(
         yield writer.finish()
 
     rows = docs.select(column(key).cast("bigint").alias("doc_id"), text_of(text).alias("text"))
-    arranged = ShardPlan.for_keys(rows, ["doc_id"], n_shards).deal(rows).sortWithinPartitions("doc_id", "text")
+    sizes = docs.select(column(key).cast("bigint").alias("doc_id"), F.octet_length(column(text)).alias("size"))
+    plan = ShardPlan.for_rows(sizes, ["doc_id"], F.coalesce("size", F.lit(0)), shard_bytes, n_shards)
+    arranged = plan.deal(rows).sortWithinPartitions("doc_id", "text")
     return write_file_set(arranged, path, write_shard, ".tokens", "n_documents bigint, n_tokens bigint")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimsift.functions.clock import utc_text
 from claimsift.llm.chunks import CHUNK_SIZE, arrow_schema, chunk_slices
 from claimsift.llm.columns import column
-from claimsift.llm.file_sets import SHARD, Draft, ShardPlan, read_file_set, read_manifest, write_file_set
+from claimsift.llm.file_sets import SHARD, SHARD_BYTES, Draft, ShardPlan, read_file_set, read_manifest, write_file_set
 from claimsift.llm.warc_records import gzip_member, info_record, page_record, read_captures
 from claimsift.operators.joins import attach_results, restrict_rows
 from claimsift.runtime.locations import PathLike
@@ -34,7 +34,8 @@ class WarcSettings:
 
     A file is closed before the record that would take its compressed size over ``max_file_bytes``; a larger record
     gets a file to itself. Equal payloads are stored once if they have at least ``min_revisit_bytes``. ``date`` stands
-    in for a missing time of capture. ``n_shards`` is the number of writing tasks, by default chosen from the row count.
+    in for a missing time of capture. Each writing task takes about ``shard_bytes`` of payloads, unless ``n_shards``
+    fixes their number.
     """
 
     max_file_bytes: int = 10**9
@@ -42,6 +43,7 @@ class WarcSettings:
     compression_level: int = 3
     date: str = "1970-01-01T00:00:00Z"
     n_shards: int | None = None
+    shard_bytes: int = SHARD_BYTES
 
 
 DEFAULT_WARC = WarcSettings()
@@ -75,7 +77,7 @@ def write_warc(
     with interim_tables(pages.sparkSession) as store:
         listing = store(rows.select(*_ORDER, F.length("payload").alias("size")))
         revisits = _revisits(listing.where(F.col("size") >= settings.min_revisit_bytes))
-        plan = ShardPlan.for_keys(listing, _ORDER[:2], settings.n_shards)
+        plan = ShardPlan.for_rows(listing, _ORDER[:2], F.col("size"), settings.shard_bytes, settings.n_shards)
         # Each note of a revisit travels to its page's shard, where it is sorted to just before the page.
         in_order = Window.partitionBy(SHARD, *_ORDER).orderBy(F.isnotnull("payload"))
         original = F.first("original").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -1,12 +1,13 @@
 import random
 import zlib
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 from claimsift.llm.block_codec import pack_blocks, unpack_blocks
@@ -98,3 +99,26 @@ def test_token_file_round_trip(spark, sample_tables, definition):
     checksums = [zlib.crc32(np.array(own, "<u4")) for own in tokens]
     expected = zip(ids, accumulate(map(len, tokens), initial=0), map(len, tokens), checksums)
     assert rows_of(token_file_round_trip(spark, sample_tables)) == list(expected)
+
+
+def test_shards_are_cut_by_bytes_whatever_the_partitioning(spark, definition, tmp_path):
+    texts = [prose(n, 4_000 if 500 <= n < 510 else 5) for n in range(1_000)]
+    docs = documents(spark, texts)
+    first, second = (
+        sorted(write_token_files(docs.repartition(n), tmp_path / str(n), definition, 2, shard_bytes=30_000).collect())
+        for n in (1, 7)
+    )
+    bounds = accumulate((entry.n_documents for entry in first), initial=0)
+    sizes = [sum(map(len, texts[start:stop])) for start, stop in pairwise(bounds)]
+    assert first == second and sum(sizes) == sum(map(len, texts))
+    assert len(sizes) > 6 and max(sizes) <= 2 * 30_000
+
+
+def test_a_flipped_byte_stops_the_reader(spark, definition, tmp_path):
+    write_token_files(documents(spark, [prose(0, 500)]), tmp_path, definition, end_id=2, n_shards=1)
+    [path] = tmp_path.glob("*.tokens")
+    data = bytearray(path.read_bytes())
+    data[20] ^= 1
+    path.write_bytes(data)
+    with pytest.raises(PySparkException, match="is damaged"):
+        read_token_files(spark, tmp_path).collect()
