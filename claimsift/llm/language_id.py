@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.draws import random_bits, random_share
+from claimsift.functions.draws import random_bits
 from claimsift.llm.chunks import code_points, map_chunks, python_values
 from claimsift.llm.columns import column, text_of, with_fields
+from claimsift.operators.ordering import top_k
 from claimsift.runtime.workspace import interim_tables
 from claimsift.schemas import SEED
 
@@ -64,7 +65,7 @@ def fit_language_model(
     lang: str = "lang",
     seed: int = SEED,
 ) -> LanguageModel:
-    """Learn from whole texts: at most ``rows_per_language`` for each of up to 256 languages, drawn from all rows.
+    """Learn from whole texts: all of each of up to 256 languages, or a draw of exactly ``rows_per_language``.
 
     Rows without a language or a letter are skipped, and repeated rows count once. ``key`` only serves the draw. If no
     row is left, the model knows no language. Only counts per language and bucket are collected, never texts.
@@ -72,16 +73,19 @@ def fit_language_model(
     rows = labelled.select(
         column(key).alias("key"), column(lang).cast("string").alias("lang"), text_of(text).alias("text")
     ).where(F.isnotnull("lang") & _has_letter(F.col("text")))
-    sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct("key")).take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"the column {lang} names more than {MAX_LANGUAGES} languages")
-    languages = tuple(sorted(sizes))
-    codewords = make_codewords(len(languages), seed)
-    if len(languages) < 2:
-        return LanguageModel(languages, codewords, np.zeros((2**BUCKET_BITS, 0)), codewords)
-
+    rows = rows.withColumn("ticket", random_bits(seed, "language sample", "key", "text"))
     with interim_tables(labelled.sparkSession) as store:
-        sample = store(_draw(rows, {name: sizes[name] for name in languages}, rows_per_language, seed))
+        tickets = store(rows.select("lang", "ticket").distinct())
+        winners = top_k(tickets, ["lang"], ["ticket"], rows_per_language, "rank")
+        last_tickets = dict(sorted(winners.groupBy("lang").agg(F.max("ticket")).take(MAX_LANGUAGES + 1)))
+        if len(last_tickets) > MAX_LANGUAGES:
+            raise ValueError(f"the column {lang} names more than {MAX_LANGUAGES} languages")
+        languages = tuple(last_tickets)
+        codewords = make_codewords(len(languages), seed)
+        if len(languages) < 2:
+            return LanguageModel(languages, codewords, np.zeros((2**BUCKET_BITS, 0)), codewords)
+
+        sample = store(_draw(rows, last_tickets))
         weights = _bit_weights(_ngram_counts(sample, len(languages)), codewords)
         return LanguageModel(languages, codewords, weights, _reliability(sample, codewords, weights))
 
@@ -93,7 +97,7 @@ def identify_language(
 
     Only the whole text decides, so repeated rows fare alike, and nothing is shuffled. Ties go to the language that
     sorts first. A text that is null or has no letter is ``und``, with score 0 and ambiguous; so is every text if the
-    model knows no language.
+    model knows no language. An empty table stays empty. The four columns replace any of the same names.
     """
     unknown = F.struct(
         F.lit(UNDETERMINED).alias("lang_pred"),
@@ -147,15 +151,11 @@ class _Ngrams:
         return margins
 
 
-def _draw(rows: DataFrame, sizes: dict[str, int], n_rows: int, seed: int) -> DataFrame:
-    """``language`` number and ``text`` of the rows that win one of their language's ``n_rows`` lots."""
-    language = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
-    # Only a few entrants per lot are shuffled.
-    chances = F.lit([2.0 * n_rows / max(size, 1) for size in sizes.values()])
-    ticket = random_share(seed, "language sample", "key", "text")
-    lot = F.pmod(random_bits(seed, "language lot", "key", "text"), F.lit(n_rows))
-    entrants = rows.where(ticket < F.get(chances, language)).groupBy(language.alias("language"), lot.alias("lot"))
-    return entrants.agg(F.min_by("text", ticket).alias("text")).drop("lot")
+def _draw(rows: DataFrame, last_tickets: dict[str, int]) -> DataFrame:
+    """``language`` number and ``text`` of each distinct row whose ticket is at most its language's last."""
+    language = (F.array_position(F.lit(list(last_tickets)), F.col("lang")) - 1).cast("int")
+    drawn = rows.where(F.col("ticket") <= F.get(F.lit(list(last_tickets.values())), language))
+    return drawn.groupBy(language.alias("language"), "ticket").agg(F.min("text").alias("text")).drop("ticket")
 
 
 def _sum_by_language(

@@ -1,7 +1,12 @@
 """The languages in these tests are made up from random syllables."""
 
+import math
 import random
+from collections import Counter
 from dataclasses import replace
+from functools import reduce
+from itertools import product
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -11,7 +16,7 @@ from claimsift.llm import language_id
 from claimsift.llm.language_id import fit_language_model, identify_language, make_codewords
 from claimsift.llm.queries import language_predictions
 from claimsift.sources.tables import read_table
-from tests.helpers import executed_plan, rows_of
+from tests.helpers import assert_same_rows, executed_plan, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 FIELDS = "doc_id long, text string, lang string"
@@ -89,3 +94,53 @@ def test_too_few_or_too_many_languages(spark, monkeypatch):
     monkeypatch.setattr(language_id, "MAX_LANGUAGES", 5)
     with pytest.raises(ValueError, match="more than 5 languages"):
         fit_language_model(labelled(spark, 0, 12))
+
+
+def test_a_language_gives_all_its_rows_up_to_the_bound_and_exactly_the_bound_above_it(spark, monkeypatch):
+    count_ngrams, sizes = language_id._ngram_counts, []
+
+    def noting_the_sample(sample, n_languages):
+        sizes.extend(rows_of(sample.groupBy("language").count()))
+        return count_ngrams(sample, n_languages)
+
+    monkeypatch.setattr(language_id, "_ngram_counts", noting_the_sample)
+    rows = spark.range(6_000).selectExpr("id AS doc_id", "'some text' AS text", "if(id < 1499, 'aa', 'bb') AS lang")
+    fit_language_model(rows.union(rows), rows_per_language=1_500)
+    assert sizes == [(0, 1_499), (1, 1_500)]
+
+
+def test_predictions_equal_those_worked_out_on_one_machine(spark):
+    def buckets(text):
+        found, padded = Counter(), f" {text} "
+        for start, length in product(range(len(padded)), (1, 2, 3)):
+            if len(ngram := padded[start : start + length]) == length:
+                found[reduce(lambda hashed, letter: (hashed + ord(letter)) * 0x9E3779B1 % 2**32, ngram, 0) >> 16] += 1
+        return found
+
+    def classifier(signs):
+        def share(bucket, side):
+            return fmean(own[bucket] / own.total() for own, sign in zip(seen, signs, strict=True) if sign == side)
+
+        floor = 0.01 / 2**16
+        odds = {one: math.log((share(one, 1) + floor) / (share(one, -1) + floor)) for one in sum(seen, Counter())}
+        high, low = (sum(share(one, side) * value for one, value in odds.items()) for side in (1, -1))
+        return {one: (2 * value - high - low) / (high - low) for one, value in odds.items()}
+
+    def margins(text):
+        own = buckets(text)
+        return np.array([sum(n * bit.get(one, 0) for one, n in own.items()) for bit in bits]) / (own.total() + 30)
+
+    names, code = ("l00", "l01", "l02"), make_codewords(3)
+    training, unseen = labelled(spark, 0, 30, names), labelled(spark, 100, 24)
+    texts = [[row.text for row in training.collect() if row.lang == name] for name in names]
+    seen = [sum(map(buckets, own), Counter()) for own in texts]
+    bits = [classifier(signs) for signs in code.T]
+    hits = 1 + np.array([sum(margins(text) * word > 0 for text in own) for own, word in zip(texts, code, strict=True)])
+    expected = []
+    for doc_id, text, _ in unseen.collect():
+        losses = (np.exp(-margins(text) * code) * hits).sum(axis=1) / hits.sum(axis=1)
+        best, second, _ = np.argsort(losses)
+        score = float(1 / np.exp(5 * (losses[best] - losses)).sum())
+        expected.append((doc_id, names[best], score, names[second], losses[best] > 0.7 * losses[second]))
+    predicted = identify_language(unseen, fit_language_model(training)).drop("text", "lang")
+    assert_same_rows(predicted.collect(), expected, tolerance=1e-9)
