@@ -19,15 +19,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsift.functions.columns import computed_once
 from claimsift.llm.chat_layouts import ASSISTANT
 from claimsift.llm.chunks import arrow_schema, chunk_slices
+from claimsift.operators.copies import COPY_NO, N_COPIES, count_copies, expand_copies
 from claimsift.operators.joins import split_off_repeats
+from claimsift.operators.ordering import order_slicer, running_sums
 from claimsift.runtime.workspace import stored
 
-PART_ORDER = ("record_block", "part_no")
-RECORDS_PER_PART = 1_024
 CHARS_PER_PART = 2**20
 
+# Slices of a long conversation are cut by this many first characters of a role and a text.
+_CHARS_IN_BOUNDARIES = 200
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -80,52 +84,38 @@ DEFAULT_TEMPLATE = ChatTemplate()
 
 
 def format_conversations(
-    turns: DataFrame,
-    template: ChatTemplate = DEFAULT_TEMPLATE,
-    records_per_part: int = RECORDS_PER_PART,
-    chars_per_part: int = CHARS_PER_PART,
+    turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, chars_per_part: int = CHARS_PER_PART
 ) -> DataFrame:
-    """Format the rows of ``canonical_turns``, with one shuffle.
+    """Format the rows of ``canonical_turns``, which are read once more to measure the conversations.
 
-    Returns ``conv_id``, ``n_turns``, the ``formatted`` text and its ``loss_spans``, each a ``start`` from 0 and a
-    ``length`` in code points. An ordinary conversation is one row. One of any length continues in further rows, in the
-    order of ``record_block`` and ``part_no``: a new row begins between turns after every ``records_per_part`` record
-    numbers, which go to different tasks, and after every ``chars_per_part`` characters.
+    Returns ``conv_id``, ``part_no``, ``n_turns``, the ``formatted`` text and its ``loss_spans``, each a ``start`` from
+    0 and a ``length`` in code points. A conversation of up to ``chars_per_part`` characters is one row, however its
+    turns are numbered, and is shuffled once. A longer one is cut between turns into rows of about that size, which are
+    in the order of ``part_no`` and made by many tasks.
 
     Turns are in the order of their record and their place in it. Null record numbers come last, and ties are ordered
     by role and text. Repeated and empty turns stay, null is a conversation id like any other, and an empty table gives
     no rows. Other columns are ignored.
     """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    rows = turns.select(
-        "conv_id",
-        (F.col("record_no") - F.col("record_no") % records_per_part).alias("record_block"),
-        F.struct(F.col("record_no"), "turn_no", role.alias("role"), text.alias("text")).alias("turn"),
-    ).repartition("conv_id", "record_block")
-    written = rows.withColumns(
-        {
-            "head": F.concat(F.lit(template.start), template.escape(F.col("turn.role")), F.lit(template.body)),
-            "said": template.escape(F.col("turn.text")),
-        }
-    )
-    tail = f"{template.end}\n"
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    rows = turns.select("conv_id", F.isnull("record_no").alias("is_unnumbered"), "record_no", "turn_no", role, text)
+    head = F.concat(F.lit(template.start), template.escape(F.col("role")), F.lit(template.body))
+    said, tail = template.escape(F.col("text")), f"{template.end}\n"
+    placed = _with_parts(rows, F.length(head) + F.length(said) + len(tail), chars_per_part)
+    written = placed.repartition("conv_id", "part_no").withColumns({"head": head, "said": said})
+
+    in_order = Window.partitionBy("conv_id", "part_no").orderBy(*rows.columns[1:])
     length = F.length("head") + F.length("said") + len(tail)
-
-    def chars_before(*part: str) -> Column:
-        earlier = Window.partitionBy("conv_id", *part).orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(length).over(earlier), F.lit(0))
-
+    chars_before = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - length
     span = F.struct((F.col("at") + F.length("head")).alias("start"), F.length("said").cast("bigint").alias("length"))
-    is_trained = F.col("turn.role").isin(*template.loss_roles)
     piece = F.struct("at", F.concat("head", "said", F.lit(tail)).alias("text"))
     return (
-        written.withColumn("part_no", F.floor(chars_before("record_block") / chars_per_part))
-        .withColumn("at", chars_before(*PART_ORDER))
-        .groupBy("conv_id", *PART_ORDER)
+        written.withColumn("at", chars_before)
+        .groupBy("conv_id", "part_no")
         .agg(
             F.count("*").alias("n_turns"),
             F.array_join(F.sort_array(F.collect_list(piece))["text"], "").alias("formatted"),
-            F.sort_array(F.collect_list(F.when(is_trained, span))).alias("loss_spans"),
+            F.sort_array(F.collect_list(F.when(F.col("role").isin(*template.loss_roles), span))).alias("loss_spans"),
         )
     )
 
@@ -139,9 +129,9 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = DEFAULT_
     one pass one task in order, which holds a few at a time.
     """
     continued = stored(formatted.groupBy("conv_id").count().where(F.col("count") > 1))
-    parts = formatted.select("conv_id", *PART_ORDER, "formatted", "loss_spans")
+    parts = formatted.select("conv_id", "part_no", "formatted", "loss_spans")
     whole, in_parts = split_off_repeats(parts, continued, "conv_id", continued.count())
-    in_order = in_parts.repartition("conv_id").sortWithinPartitions("conv_id", *map(F.asc_nulls_last, PART_ORDER))
+    in_order = in_parts.repartition("conv_id").sortWithinPartitions("conv_id", "part_no")
     digested = _read_back(whole, template).select(
         "conv_id",
         F.size("turns").cast("bigint").alias("n_turns"),
@@ -161,6 +151,24 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = DEFAULT_
     return digested.union(_read_back(in_order, template).mapInArrow(digest, fields))
 
 
+def _with_parts(rows: DataFrame, length: Column, chars_per_part: int) -> DataFrame:
+    """Add ``part_no`` by the characters of the conversation before each turn. The columns are in their sort order."""
+    sizes = rows.groupBy("conv_id").agg(F.sum(length).alias("n_chars"))
+    oversized = stored(sizes.where(F.col("n_chars") > chars_per_part))
+    # A plain constant would be folded out of some of the later keys, and the rows then shuffled a second time.
+    first_part = computed_once(F.lit(0).cast("bigint"))
+    if not (n_oversized := oversized.count()):
+        return rows.withColumn("part_no", first_part)
+    whole, to_cut = split_off_repeats(rows, oversized, "conv_id", n_oversized)
+    folded = stored(count_copies(to_cut, rows.columns))
+    role, text = (F.left(name, F.lit(_CHARS_IN_BOUNDARIES)) for name in ("role", "text"))
+    slicer = order_slicer(folded, [*rows.columns[:-2], role, F.when(F.length(role) < _CHARS_IN_BOUNDARIES, text)])
+    summed = running_sums(folded, ["conv_id"], rows.columns[1:], {"through": length * F.col(N_COPIES)}, slicer)
+    copies = expand_copies(summed, folded.agg(F.max(N_COPIES)).first()[0])
+    part_no = F.floor((F.col("through") - (F.col(COPY_NO) + 1) * length) / chars_per_part)
+    return whole.withColumn("part_no", first_part).union(copies.select(*rows.columns, part_no))
+
+
 def _read_back(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     turns = template.parse(F.col("formatted"))
     return parts.select(

@@ -2,12 +2,14 @@
 
 A record's fingerprint is a hash of its nested field paths, such as ``messages[].role``. Each distinct fingerprint is
 matched once with a layout: a plain declaration of where the turns stand, which is compiled to column expressions.
-Supporting another dataset means adding a declaration.
+Supporting another dataset means adding a declaration. A record that no layout reads whole is never converted in part:
+it stops the job or goes to a quarantine.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache, reduce
@@ -19,24 +21,42 @@ from xxhash import xxh3_64_hexdigest
 
 from claimsift.llm.chunks import map_chunks, python_values
 from claimsift.llm.columns import column, let, text_of, with_fields
+from claimsift.runtime.locations import PathLike
+from claimsift.sources.tables import write_table
+
+log = logging.getLogger(__name__)
 
 SYSTEM, USER, ASSISTANT = "system", "user", "assistant"
 
+# What datasets call the two speakers, and the fields in which they keep questions, answers and lists of messages.
+ROLE_NAMES = {"human": USER, "gpt": ASSISTANT, "bot": ASSISTANT, "model": ASSISTANT}
+QUESTION_FIELDS = ("instruction", "prompt", "question")
+ANSWER_FIELDS = ("output", "completion", "answer", "response")
+MESSAGE_LISTS = ("messages", "conversations", "conversation")
+# Fields that hold part of a dialogue wherever they stand, and fields that surely hold no answer.
+DIALOGUE_FIELDS = frozenset((*QUESTION_FIELDS, *ANSWER_FIELDS, *MESSAGE_LISTS, "chosen", "history", "tool_calls"))
+METADATA_FIELDS = frozenset(("id", "source", "category", "lang", "language", "tags", "meta", "metadata"))
+
 _TURNS = "array<struct<role: string, text: string>>"
 # By default, Spark's JSON reader silently gives up on strings of over 20 million characters.
 _WHOLE_RECORDS = {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}
+_REFUSAL = "a record of conversation %s cannot be read whole (%s, fingerprint %s); add a layout or name a quarantine"
 
 
 @dataclass(frozen=True)
 class Fields:
-    """One turn of a fixed role, made of the fields at ``paths`` with a blank line between them, if any is there."""
+    """One turn of a fixed role, made of the fields at ``paths`` with a blank line between them, if any is there.
+
+    A field that is a list of strings gives them as lines.
+    """
 
     role: str
     paths: tuple[str, ...]
 
     def turns(self, record: Column) -> Column:
         is_there = F.coalesce(*(_at(record, path, "variant") for path in self.paths)).isNotNull()
-        text = F.concat_ws("\n\n", *(F.nullif(_text_at(record, path), F.lit("")) for path in self.paths))
+        texts = [F.coalesce(_text_at(record, f"{path}[]"), _text_at(record, path)) for path in self.paths]
+        text = F.array_join(F.array_remove(F.array(*texts), ""), "\n\n")
         return F.when(is_there, F.array(_turn(F.lit(self.role), text)))
 
 
@@ -47,7 +67,11 @@ class Messages:
     path: str
     role: str = "role"
     texts: tuple[str, ...] = ("content[].text", "content")
-    role_names: Mapping[str, str] = field(default_factory=dict)
+    role_names: Mapping[str, str] = field(default_factory=ROLE_NAMES.copy)
+
+    @property
+    def paths(self) -> tuple[str, ...]:
+        return tuple(f"{self.path}[].{inner}" if self.path else inner for inner in (self.role, *self.texts))
 
     def turns(self, record: Column) -> Column:
         def turn(item: Column) -> Column:
@@ -60,37 +84,50 @@ class Messages:
 
 @dataclass(frozen=True)
 class Layout:
-    """Records that have all ``required`` paths consist of ``parts``, in that order. Other fields do not matter."""
+    """Records that have all ``required`` paths consist of ``parts``, in that order."""
 
     name: str
     required: tuple[str, ...]
     parts: tuple[Fields | Messages, ...]
 
+    def unmapped(self, paths: frozenset[str]) -> list[str]:
+        """Those of a record's paths at which this layout would lose or garble part of the dialogue.
 
-_SYSTEM_FIELD = Fields(SYSTEM, ("system", "system_prompt"))
+        They are unread fields that are named like a dialogue's, and fields inside what is read as plain text. If the
+        record has no answer where the layout looks for one, any other field but known metadata may be it.
+        """
+        read = {path for part in self.parts for path in part.paths} & paths
+        on_the_way = {outer for path in read for outer in _ancestors(path)}
+        answering = [part for part in self.parts if isinstance(part, Messages) or part.role == ASSISTANT]
+        lacks_answer = answering and not any(read.intersection(part.paths) for part in answering)
+        return sorted(
+            path
+            for path in paths - read - on_the_way
+            if path.rpartition(".")[2] in DIALOGUE_FIELDS
+            or (read - on_the_way).intersection(_ancestors(path))
+            or (lacks_answer and "." not in path and path not in METADATA_FIELDS)
+        )
+
+
+_SYSTEM, _ANSWER = Fields(SYSTEM, ("system", "system_prompt")), Fields(ASSISTANT, ANSWER_FIELDS)
+_LIST_PATHS = (*MESSAGE_LISTS, "data.messages")
 
 LAYOUTS = (
-    Layout("messages", ("messages[].role", "messages[].content"), (_SYSTEM_FIELD, Messages("messages"))),
+    *(Layout(path, (f"{path}[].role", f"{path}[].content"), (_SYSTEM, Messages(path))) for path in _LIST_PATHS),
     Layout(
         "speakers",
         ("conversations[].from", "conversations[].value"),
-        (_SYSTEM_FIELD, Messages("conversations", "from", ("value",), {"human": USER, "gpt": ASSISTANT})),
-    ),
-    Layout(
-        "instruction",
-        ("instruction",),
-        (_SYSTEM_FIELD, Fields(USER, ("instruction", "input", "context")), Fields(ASSISTANT, ("output", "response"))),
+        (_SYSTEM, Messages("conversations", "from", ("value",))),
     ),
+    Layout("prompt_messages", ("prompt[].role", "prompt[].content"), (_SYSTEM, Messages("prompt"), _ANSWER)),
     Layout(
-        "prompt", ("prompt",), (_SYSTEM_FIELD, Fields(USER, ("prompt",)), Fields(ASSISTANT, ("completion", "response")))
+        "prompt_and_completion_messages",
+        ("prompt[].role", "prompt[].content", "completion[].role", "completion[].content"),
+        (_SYSTEM, Messages("prompt"), Messages("completion")),
     ),
-    Layout(
-        "question",
-        ("question",),
-        (_SYSTEM_FIELD, Fields(USER, ("question",)), Fields(ASSISTANT, ("answer", "response"))),
-    ),
-    # An empty path makes the record itself the only message.
-    Layout("single_turn", ("role",), (Messages("", texts=("content[].text", "content", "text")),)),
+    *(Layout(name, (name,), (_SYSTEM, Fields(USER, (name, "input", "context")), _ANSWER)) for name in QUESTION_FIELDS),
+    # An empty path makes the record itself the only message. It is a canonical turn already, so its role stays.
+    Layout("single_turn", ("role",), (Messages("", texts=("content[].text", "content", "text"), role_names={}),)),
 )
 
 
@@ -105,23 +142,23 @@ def match_layouts(
     layouts: Sequence[Layout] = LAYOUTS,
     pinned: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add each JSON record's ``fingerprint`` and the name of its ``layout``.
+    """Add each JSON record's ``fingerprint``, the name of its ``layout`` and its ``defect``, replacing such columns.
 
-    ``pinned`` names the layout of some fingerprints. The others get the fitting layout that requires most, and of
-    those the first. ``layout`` is null if none fits, and both are null for what is not a JSON object.
+    ``pinned`` names the layout of some fingerprints, and vouches for it. The others get the fitting layout that
+    requires most, and of those the first. The defect is ``not a JSON object``, ``no layout`` or ``unmapped`` with the
+    first path that the layout would lose. All three are null for a null or empty record, which has nothing to lose.
     """
-    by_demand = sorted(((layout.name, frozenset(layout.required)) for layout in layouts), key=lambda one: -len(one[1]))
-    pinned = dict(pinned or {})
+    by_demand, pinned = sorted(layouts, key=lambda layout: -len(layout.required)), dict(pinned or {})
     if unknown := set(pinned.values()) - {layout.name for layout in layouts}:
         raise ValueError(f"there is no layout {', '.join(sorted(unknown))}")
-    result_type = "struct<fingerprint: string, layout: string>"
+    result_type = "struct<fingerprint: string, layout: string, defect: string>"
     return with_fields(records, map_chunks(text_of(record), result_type, lambda: _matcher(by_demand, pinned)))
 
 
 def layout_census(records: DataFrame, record: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """``n_records`` per ``fingerprint`` and ``layout``, which shows what a new dataset holds and what would be lost."""
+    """``n_records`` per ``fingerprint``, ``layout`` and ``defect``, which shows what a new dataset holds."""
     matched = match_layouts(records.select(column(record).alias("record")), "record", layouts)
-    return matched.groupBy("fingerprint", "layout").agg(F.count("*").alias("n_records"))
+    return matched.groupBy("fingerprint", "layout", "defect").agg(F.count("*").alias("n_records"))
 
 
 def canonical_turns(
@@ -131,15 +168,24 @@ def canonical_turns(
     order: str | None = None,
     layouts: Sequence[Layout] = LAYOUTS,
     pinned: Mapping[str, str] | None = None,
+    quarantine: PathLike | None = None,
 ) -> DataFrame:
     """One row per turn: ``conv_id``, ``record_no``, ``turn_no`` within the record, ``role`` and ``text``.
 
-    A conversation may come as several records, which the integer column ``order`` numbers. Null roles and texts are
-    empty. A record that has no layout gives no turns; ``match_layouts`` finds those. One that exceeds Spark's limit
-    for a variant, 128 MB, stops the job. Nothing is shuffled.
+    A conversation may come as several records, which the integer column ``order`` numbers. A record with a defect (see
+    ``match_layouts``) stops the job, unless ``quarantine`` names a table for those; then their number is logged. A
+    record over Spark's limit for a variant, 128 MB, always stops it. Nothing is shuffled.
+
+    Null roles and texts are empty, and null keys and numbers stay null. Repeated records give their turns again. Null
+    and empty records give none, like an empty table. Other columns are ignored.
     """
     record_no = (column(order) if order else F.lit(0)).cast("bigint")
     rows = records.select(column(key).alias("conv_id"), record_no.alias("record_no"), column(record).alias("record"))
+    matched = match_layouts(rows, "record", layouts, pinned)
+    if quarantine is not None:
+        n_records = write_table(matched.where(F.isnotnull("defect")), quarantine).count()
+        log.log(logging.WARNING if n_records else logging.INFO, "Quarantined %d records in %s", n_records, quarantine)
+        matched = matched.where(F.isnull("defect"))
 
     def turns_of(parsed: Column) -> Column:
         def otherwise(others: Column, layout: Layout) -> Column:
@@ -148,9 +194,10 @@ def canonical_turns(
 
         return reduce(otherwise, layouts, F.lit(None).cast(_TURNS))
 
-    parsed = F.when(F.isnotnull("layout"), F.from_json(text_of("record"), "variant", _WHOLE_RECORDS))
-    turns = F.posexplode(let(parsed, turns_of)).alias("turn_no", "turn")
-    exploded = match_layouts(rows, "record", layouts, pinned).select("conv_id", "record_no", turns)
+    refusal = F.raise_error(F.format_string(_REFUSAL, F.col("conv_id").cast("string"), "defect", "fingerprint"))
+    whole = F.from_json(text_of("record"), "variant", _WHOLE_RECORDS)
+    parsed = F.when(F.isnotnull("defect"), refusal).when(F.isnotnull("layout"), whole)
+    exploded = matched.select("conv_id", "record_no", F.posexplode(let(parsed, turns_of)).alias("turn_no", "turn"))
     return exploded.select("conv_id", "record_no", "turn_no", "turn.*")
 
 
@@ -168,20 +215,31 @@ def field_paths(record: object) -> frozenset[str]:
     return frozenset(paths)
 
 
-def _matcher(layouts: list[tuple[str, frozenset[str]]], pinned: dict[str, str]) -> Callable[[pa.Array], pa.Array]:
+def _ancestors(path: str) -> list[str]:
+    return [path[:at].rstrip("[]") for at, character in enumerate(path) if character == "."]
+
+
+def _matcher(layouts: list[Layout], pinned: dict[str, str]) -> Callable[[pa.Array], pa.Array]:
     @lru_cache(2**12)
-    def choose(paths: frozenset[str]) -> tuple[str, str | None]:
+    def choose(paths: frozenset[str]) -> tuple[str | None, ...]:
         fingerprint = xxh3_64_hexdigest(json.dumps(sorted(paths)).encode())
-        return fingerprint, pinned.get(fingerprint) or next((name for name, needs in layouts if needs <= paths), None)
-
-    def match(text: str) -> tuple[str | None, str | None]:
+        if fingerprint in pinned:
+            return fingerprint, pinned[fingerprint], None
+        layout = next((layout for layout in layouts if paths.issuperset(layout.required)), None)
+        if layout is None:
+            return fingerprint, None, "no layout"
+        return fingerprint, layout.name, next((f"unmapped {json.dumps(path)}" for path in layout.unmapped(paths)), None)
+
+    def match(text: str) -> tuple[str | None, ...]:
         try:
             record = json.loads(text, object_pairs_hook=_without_repeats, parse_constant=_refuse)
         except (ValueError, RecursionError):
-            return None, None
-        return choose(field_paths(record)) if isinstance(record, dict) else (None, None)
+            record = None
+        if isinstance(record, dict):
+            return choose(field_paths(record))
+        return None, None, "not a JSON object" if text else None
 
-    result_type = pa.struct([("fingerprint", pa.string()), ("layout", pa.string())])
+    result_type = pa.struct([(name, pa.string()) for name in ("fingerprint", "layout", "defect")])
     return lambda texts: pa.array(map(match, python_values(texts)), result_type)
 
 
@@ -200,12 +258,17 @@ def _at(value: Column, path: str, data_type: str) -> Column:
 
 
 def _text_at(value: Column, path: str) -> Column:
-    """The text at a path. The items of a list on the way are joined as lines."""
+    """The text at a path. The items of a list on the way are joined as lines, and may be bare strings."""
     outer, is_list, inner = path.partition("[]")
     if not is_list:
         return _at(value, path, "string")
     items = _at(value, outer, "array<variant>")
-    return F.array_join(F.transform(items, lambda item: _text_at(item, inner.removeprefix("."))), "\n")
+
+    def line(item: Column) -> Column:
+        is_plain = F.schema_of_variant(item) == "STRING"
+        return F.coalesce(_text_at(item, inner.removeprefix(".")), F.when(is_plain, _text_at(item, "")))
+
+    return F.array_join(F.transform(items, line), "\n")
 
 
 def _turn(role: Column, text: Column) -> Column:

@@ -1,10 +1,12 @@
-"""The operators with their production settings, each as a function of a session and a folder of the standard tables."""
+"""The operators with their production settings, most as functions of a session and a folder of the standard tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.llm.chat_format import conversation_digests, format_conversations
+from claimsift.llm.chat_layouts import canonical_turns
 from claimsift.llm.exact_dedup import exact_duplicates
 from claimsift.llm.jaccard_join import similarity_classes
 from claimsift.llm.language_id import fit_language_model, identify_language
@@ -19,7 +21,7 @@ from claimsift.llm.token_files import read_token_files, write_token_files
 from claimsift.llm.url_aliases import customary_redirects, declared_links
 from claimsift.llm.url_filter import judge_urls, url_rules
 from claimsift.llm.warc import read_warc, write_warc
-from claimsift.runtime.workspace import scratch_folder
+from claimsift.runtime.workspace import scratch_folder, stored
 from claimsift.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -112,6 +114,11 @@ def license_findings(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def chat_round_trip(records: DataFrame) -> DataFrame:
+    """Format JSON chat records of any layouts in the order of ``turn``, store them and digest what is read back."""
+    return conversation_digests(stored(format_conversations(canonical_turns(records, order="turn"))))
+
+
 def periodic_run_report(docs: DataFrame) -> DataFrame:
     """Each document's number of runs, its longest run, and digests of all its runs and of its collapsed text."""
     longest = F.array_min(F.transform("runs", lambda run: F.struct((-run["length"]).alias("rank"), run.alias("run"))))

@@ -2,21 +2,27 @@
 
 import json
 import random
+import re
 from hashlib import sha256
+from itertools import batched
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimsift.llm.chat_format import DEFAULT_TEMPLATE, ChatTemplate, conversation_digests, format_conversations
 from claimsift.llm.chat_layouts import Fields, Layout, as_json, canonical_turns, layout_census, match_layouts
+from claimsift.llm.queries import chat_round_trip
 from claimsift.runtime.session import session_settings
-from tests.helpers import executed_plan, rows_of
+from claimsift.runtime.workspace import stored
+from tests.helpers import executed_plan, rows_of, sql_rows
 from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
 
 TURN_FIELDS = "conv_id long, record_no long, turn_no int, role string, text string"
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
+MESSAGES = [{"role": role, "content": text} for role, text in EXCHANGE]
 RECORDS = [
-    ({"messages": [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": "Hello"}], "id": 1}, EXCHANGE),
+    ({"messages": MESSAGES, "id": 1}, EXCHANGE),
     (
         {"messages": [{"role": "user", "content": [{"text": "a"}, {"text": "b"}]}, {"role": None, "content": None}]},
         [("user", "a\nb"), ("", "")],
@@ -29,10 +35,25 @@ RECORDS = [
     ({"prompt": "Hi"}, EXCHANGE[:1]),
     ({"question": "Hi", "answer": "Hello", "meta": {"tags": [{"name": "x"}]}}, EXCHANGE),
     ({"role": "tool", "text": "42"}, [("tool", "42")]),
-    ({"title": "no chat"}, []),
-    ({"messages": []}, []),
+    ({"conversations": MESSAGES}, EXCHANGE),
+    ({"data": {"messages": MESSAGES}}, EXCHANGE),
+    ({"messages": [{"role": "human", "content": ["Hi"]}, {"role": "gpt", "content": "Hello"}]}, EXCHANGE),
+    ({"prompt": "Hi", "output": "Hello"}, EXCHANGE),
+    ({"instruction": "Hi", "answer": "Hello", "rating": 5}, EXCHANGE),
+    ({"prompt": MESSAGES[:1], "completion": "Hello"}, EXCHANGE),
+    ({"prompt": MESSAGES[:1], "completion": MESSAGES[1:]}, EXCHANGE),
+    ({"prompt": ["a", "b"], "id": 3}, [("user", "a\nb")]),
 ]
 UNREADABLE = [None, "", "[1]", '{"prompt": "cut', '{"prompt": "a", "prompt": "b"}', '{"prompt": NaN}']
+DEFECTIVE = [
+    ({"title": "no chat"}, "no layout"),
+    ({"messages": []}, "no layout"),
+    ({"prompt": "Hi", "solution": "Hello"}, 'unmapped "solution"'),
+    ({"prompt": {"en": "Hi"}, "completion": "Hello"}, 'unmapped "prompt.en"'),
+    ({"prompt": "Hi", "completion": MESSAGES[1:]}, 'unmapped "completion[].content"'),
+    ({"messages": MESSAGES[:1], "response": "Hello"}, 'unmapped "response"'),
+    ({"messages": [{"role": "assistant", "content": None, "tool_calls": []}]}, 'unmapped "messages[].tool_calls"'),
+]
 
 
 def records_of(spark, texts):
@@ -50,12 +71,23 @@ def digests(formatted, template=DEFAULT_TEMPLATE):
 
 
 def test_every_layout_gives_canonical_turns(spark):
-    records = records_of(spark, [json.dumps(record) for record, _ in RECORDS] + UNREADABLE)
+    records = records_of(spark, [json.dumps(record) for record, _ in RECORDS] + [None, ""])
     turns = canonical_turns(with_clashing_columns(records, "layout", "fingerprint", "role", "turn"))
     expected = [(n, 0, at, *turn) for n, (_, own) in enumerate(RECORDS) for at, turn in enumerate(own)]
     assert rows_of(turns) == expected
 
 
+def test_a_record_that_would_lose_something_stops_the_job_or_is_quarantined(spark, tmp_path, caplog):
+    defects = {json.dumps(record): defect for record, defect in DEFECTIVE}
+    defects |= dict.fromkeys(filter(None, UNREADABLE), "not a JSON object")
+    records = records_of(spark, ['{"prompt": "Hi"}', *defects])
+    with pytest.raises(PySparkException, match="cannot be read whole"):
+        canonical_turns(records).collect()
+    assert rows_of(canonical_turns(records, quarantine=tmp_path)) == [(0, 0, 0, "user", "Hi")]
+    assert dict(spark.read.parquet(str(tmp_path)).select("record", "defect").collect()) == defects
+    assert f"Quarantined {len(defects)} records" in caplog.text
+
+
 def test_a_text_of_many_million_characters_is_not_lost(spark):
     record = as_json(F.repeat(F.col("id").cast("string"), 21_000_000).alias("prompt"))
     turns = canonical_turns(spark.range(1).select(F.col("id").alias("conv_id"), record.alias("record")))
@@ -67,7 +99,7 @@ def test_a_fingerprint_depends_on_the_field_paths_alone(spark):
     first, reordered, unlisted, *broken = [row[2] for row in rows_of(match_layouts(records_of(spark, texts)))]
     assert first == reordered != unlisted
     assert set(broken) == {None}
-    assert sorted(row.n_records for row in layout_census(records_of(spark, texts)).collect()) == [1, 2, len(UNREADABLE)]
+    assert sorted(row.n_records for row in layout_census(records_of(spark, texts)).collect()) == [1, 2, 2, 4]
 
 
 def test_a_pinned_fingerprint_selects_its_layout(spark):
@@ -111,15 +143,35 @@ def test_ties_repeats_and_nulls_have_a_fixed_order(spark):
     assert digests(formatted) == [expected_digests(None, in_order)]
 
 
-def test_a_huge_conversation_is_formatted_in_bounded_parts_by_many_tasks(spark):
-    turns = [(["user", "assistant"][n % 2], f"turn {n}") for n in range(3_000)]
-    rows = spark.createDataFrame([(7, n, 0, *turn) for n, turn in enumerate(turns)], TURN_FIELDS)
-    formatted = format_conversations(rows, records_per_part=100, chars_per_part=1_000)
-    assert digests(formatted) == [expected_digests(7, turns)]
+def test_a_short_conversation_is_one_row_however_its_turns_are_numbered(spark):
+    numbers = [-(2**63), 1_023, 1_024, 1_700_000_000_000, None]
+    formatted = format_conversations(spark.createDataFrame([(1, n, 0, "user", str(n)) for n in numbers], TURN_FIELDS))
+    assert [row.formatted for row in formatted.collect()] == ["".join(f"<turn>user<says>{n}</turn>\n" for n in numbers)]
+    assert executed_plan(formatted).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("is_numbered", [True, False])
+def test_a_huge_conversation_is_formatted_in_bounded_parts_by_many_tasks(spark, is_numbered):
+    turns = [(["user", "assistant"][n % 2], f"turn {n if n % 3 else 0}") for n in range(3_000)]
+    rows = [(7, n if is_numbered else None, 0, *turn) for n, turn in enumerate(turns)] + [(8, 0, 0, "user", "Hi")]
+    formatted = format_conversations(spark.createDataFrame(rows, TURN_FIELDS), chars_per_part=1_000)
+    in_order = turns if is_numbered else sorted(turns)
+    assert digests(stored(formatted)) == [expected_digests(7, in_order), expected_digests(8, EXCHANGE[:1])]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         parts = formatted.select(F.length("formatted"), F.spark_partition_id()).collect()
     assert max(length for length, _ in parts) < 1_100 and len({task for _, task in parts}) > 4
-    assert executed_plan(formatted).count("Exchange") == 1
+    assert re.search(r"windowspecdefinition\(conv_id#\d+L, _slice#", executed_plan(formatted))
+
+
+def test_chat_round_trip(spark, sample_tables):
+    statement = "SELECT conv_id, list((role, text) ORDER BY turn, role, text) FROM conversations GROUP BY 1 ORDER BY 1"
+    conversations, records = sql_rows(sample_tables, statement), []
+    for conv_id, turns in conversations:
+        name, role, text = [("messages", "role", "content"), ("conversations", "from", "value")][conv_id % 2]
+        for number, some in enumerate(batched(turns, 3)):
+            records.append((conv_id, number, json.dumps({name: [{role: one[0], text: one[1]} for one in some]})))
+    digested = chat_round_trip(spark.createDataFrame(records, "conv_id long, turn int, record string"))
+    assert rows_of(digested.drop("formatted_chars")) == [expected_digests(*one) for one in conversations]
 
 
 def test_no_records_give_no_conversations(spark):
