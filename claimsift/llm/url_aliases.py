@@ -58,15 +58,15 @@ def declared_links(pages: DataFrame, url: str = "url", markup: str = "html") ->
 def customary_redirects(pages: DataFrame, url: str = "url") -> DataFrame:
     """The redirects that most sites make, for crawls that did not record theirs.
 
-    They lead to HTTPS, the host without ``www.`` or ``m.``, the path without a closing ``index.html`` or slash, and
-    the query without tracking parameters.
+    They lead to HTTPS, the host without ``www.``, ``m.``, a closing dot or a standard port, the path without a closing
+    ``index.html`` or slash, and the query without tracking parameters.
     """
     source = text_of(url)
     path = F.regexp_replace(url_path(source), r"(?:/index\.html?|/)\z", "")
     parameters = F.filter(F.split(F.substr(_part(source, 4), F.lit(2)), "&"), lambda one: ~one.rlike(_TRACKING))
     target = F.concat(
         F.lit("https://"),
-        F.regexp_replace(url_host(source), r"\A(?:www|m)\.(?=[^.]+\.)", ""),
+        F.regexp_replace(url_host(source), r"\A(?:www|m)\.(?=[^.]+\.[^:])|\.?:(?:80|443)?\z|\.\z", ""),
         F.when(path == "", "/").otherwise(path),
         F.regexp_replace(F.array_join(parameters, "&"), r"(?s)\A(?=.)", "?"),
     )

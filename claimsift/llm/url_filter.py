@@ -41,6 +41,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str =
     verdict are ignored. ``links`` has ``source`` and ``target`` URLs, which need not be among the pages; see
     ``url_aliases``. A URL that is null or lacks ``://`` has an empty host and path and is allowed. Repeated rows fare
     alike. All columns of ``pages`` are shuffled once, so use ``drop_blocked_pages`` on a table that holds the markup.
+    An empty table stays empty, and without rules all is allowed. The five columns replace any of the same names.
     """
     rows = pages.select(F.struct("*").alias("page"), text_of(url).alias("url")).withColumn("node", _node(F.col("url")))
     judged = attach_results(rows, _decisions(pages, rules, links, url), "node").withColumns(

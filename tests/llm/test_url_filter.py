@@ -109,3 +109,16 @@ def test_customary_redirects_lead_to_the_plain_address(spark):
         "https://m.example/x/?utm_medium=z": "https://m.example/x",
     }
     assert dict(customary_redirects(pages_at(spark, [*targets, None, "no url"])).collect()) == targets
+
+
+def test_the_query_spreads_blocks_over_declared_links_and_other_spellings_of_a_host(spark, tmp_path):
+    pages = [
+        (0, "https://mirror.example/x", '<link rel="canonical" href="https://example.net/x">'),
+        (1, "https://example.net:443/y", None),
+        (2, "https://example.net./z", None),
+        (3, "https://mirror.example/y", ""),
+    ]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    table.write.parquet(str(tmp_path / "pages.parquet"))
+    verdicts = url_verdicts(spark, str(tmp_path)).select("page_id", "rule", "verdict", "blocked_by")
+    assert rows_of(verdicts) == [*((n, None, "block", "net/") for n in range(3)), (3, None, "allow", None)]
