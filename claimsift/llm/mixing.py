@@ -89,6 +89,7 @@ def mix_sources(
     Shares are met in expectation; see ``repetition_rates``. Null is a source like any other, and null and empty texts
     are drawn like the others of their source. Rows with the same key and source, also a null key, get the same draw.
     An empty table, or weights that are all 0, give no rows. The documents are shuffled once, and never by source.
+    The added columns replace any of the same names; without ``annotate``, all columns stay as they are.
     """
     rates = repetition_rates(docs, weighting, budget, source, size)
     n_sources, highest_rate = rates.agg(F.count("*"), F.max("repetition_rate")).first()
@@ -104,18 +105,22 @@ def mix_sources(
     highest_rate = highest_rate or 0.0
     most_copies = math.ceil(highest_rate + _DEVIATIONS * math.sqrt(highest_rate)) + _MARGIN + 1
     copies = expand_copies(rated.withColumn(N_COPIES, computed_once(drawn)).where(F.col(N_COPIES) > 0), most_copies)
+    shuffled = in_mixture_order(copies, F.col("doc")[key], F.col("source_key"), seed)
+    if not annotate:
+        return shuffled.select("doc.*")
+    return shuffled.withColumn("doc", F.col("doc").dropFields(*_ADDED)).select("doc.*", *_ADDED)
+
 
+def in_mixture_order(copies: DataFrame, key: Column, source_key: Column, seed: int = SEED) -> DataFrame:
+    """Add ``shuffle_key`` and sort by it. It follows from a copy's key, its source's ``short_key`` and ``copy_no``."""
     # The keys are uniform, so equal ranges of them sort the table evenly without a pass to sample boundaries.
-    n_partitions = shuffle_partitions(docs.sparkSession)
+    n_partitions = shuffle_partitions(copies.sparkSession)
     partition = F.shiftright((F.shiftright("shuffle_key", 32) + 2**31) * n_partitions, 32).cast("int")
-    shuffled = (
-        copies.withColumn("shuffle_key", random_bits(seed, "mixture order", *identity, COPY_NO))
+    return (
+        copies.withColumn("shuffle_key", random_bits(seed, "mixture order", key, source_key, COPY_NO))
         .repartitionById(n_partitions, partition)
         .sortWithinPartitions("shuffle_key")
     )
-    if not annotate:
-        return shuffled.select("doc.*")
-    return shuffled.withColumn("doc", F.col("doc").dropFields(*_ADDED)).select("doc.*", *_ADDED)
 
 
 def poisson_quantile(mean: Column, share: Column) -> Column:

@@ -135,7 +135,7 @@ def assess_quality(
     The measures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
     earlier line) and ``n_repeat_words`` (words in five-word windows that occur more than once). A null or empty text
     has zeros throughout and fails the base rules. Each row is judged by its text alone, so repeated rows fare alike.
-    A value exactly at a limit passes.
+    A value exactly at a limit passes. An empty table stays empty. The added columns replace any of the same names.
     """
     name = unused_name(docs)
     return with_fields(_assessed(docs, name, text_of(text), model, rules, with_report=True), F.col(name)).drop(name)

@@ -35,7 +35,8 @@ def encode_pieces(
     """Add the ids of each whole text, of any length. A null or empty text has none; equal texts have equal ids.
 
     Characters that the model lacks become byte pieces if it has those, and otherwise one unknown piece per run.
-    The model file is read here and travels with the tasks.
+    The model file is read here and travels with the tasks. An empty table stays empty, and a column that is already
+    called ``out`` is replaced.
     """
     model = Path(model_path).read_bytes()
     return docs.withColumn(out, map_chunks(text_of(text), "array<int>", lambda: _Encoder(model)))
@@ -48,6 +49,7 @@ def decode_pieces(
 
     Control pieces spell nothing. Null ids and those outside the vocabulary count as the unknown piece, and byte
     pieces that are not UTF-8 give U+FFFD. As in SentencePiece itself, a U+2581 in the original comes back as a space.
+    Equal lists give equal texts. An empty table stays empty, and a column that is already called ``out`` is replaced.
     """
     model = Path(model_path).read_bytes()
     return df.withColumn(out, map_chunks(column(ids).cast("array<int>"), "string", lambda: _decoder(model)))
@@ -60,6 +62,7 @@ def encode_and_verify(
 
     Both directions run in one call, so neither the ids nor the decoded text travel to Python a second time.
     Each worker remembers the ids of about ``cached_words`` words, which trades memory for time and changes no result.
+    An empty table stays empty. The three columns replace any of the same names.
     """
     model = Path(model_path).read_bytes()
 

@@ -1,10 +1,14 @@
 import math
+import struct
 from collections import Counter
+from functools import reduce
+from hashlib import sha256
 from itertools import accumulate, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from claimsift.llm import mixing
 from claimsift.llm.mixing import fixed_weights, mix_sources, poisson_quantile, repetition_rates, tempered_weights
@@ -95,3 +99,23 @@ def test_source_mixture(spark, sample_tables):
     assert mixed.count() == pytest.approx(len(corpus), rel=0.15)
     plan = executed_plan(mixed)
     assert "Python" not in plan and plan.count("- Exchange") == 1
+
+
+def test_the_mixture_equals_one_drawn_on_a_single_machine(spark):
+    def hashed(purpose, doc_id, source, *copy_no):
+        source_key = b"" if source is None else sha256(source.encode()).digest()[:16]
+        parts = [f"42:{purpose}".encode(), struct.pack("<q", doc_id), source_key]
+        parts += [struct.pack("<q", number) for number in copy_no]
+        return reduce(lambda seed, part: xxh64_intdigest(part, seed), parts, 42)
+
+    rows = [(n - 50, ["hot", "hot", "hot", "rare", None][n % 5], "x" * (n % 7)) for n in range(400)]
+    sizes = Counter(source for _, source, text in rows for _ in text)
+    drawn = []
+    for doc_id, source, text in rows:
+        rate = {"hot": 0.2, "rare": 0.5, None: 0.3}[source] * sizes.total() / sizes[source]
+        cumulative = accumulate(math.exp(-rate) * rate**k / math.factorial(k) for k in range(60))
+        n_copies = sum(total <= (hashed("replicate", doc_id, source) >> 11) / 2**53 for total in cumulative)
+        keys = [(hashed("mixture order", doc_id, source, n) + 2**63) % 2**64 - 2**63 for n in range(n_copies)]
+        drawn += [(doc_id, source, text, copy_no, key) for copy_no, key in enumerate(keys)]
+    mixture = mix_sources(spark.createDataFrame(rows, FIELDS), WEIGHTS).drop("repetition_rate")
+    assert mixture.collect() == sorted(drawn, key=lambda row: row[-1])

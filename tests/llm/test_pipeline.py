@@ -3,12 +3,17 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from claimsift.llm.mixing import mix_sources
+from claimsift.llm.queries import SOURCE_WEIGHTS
+from claimsift.llm.stages import run_stages
+from claimsift.runtime.session import session_settings
 from claimsift.runtime.workspace import stored
 from claimsift.sources.tables import read_table
 from tests.helpers import sql_rows
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import documents, prose, with_clashing_columns
 
 GOOD_DOCUMENT = """
 SELECT text FROM documents JOIN labels USING (doc_id) WHERE quality = 1 AND toxic = 0 AND length(text) > 3000
@@ -31,7 +36,8 @@ def write_tables(sample_tables, tmp_path):
 
 def test_each_stage_removes_what_it_is_there_for(spark, sample_tables, write_tables):
     [(text,)] = sql_rows(sample_tables, GOOD_DOCUMENT)
-    planted = {COPY: text.replace(" ", "  "), NEAR_COPY: f"{text} the end", REPETITIVE: "so " * 99, WITHOUT_TEXT: None}
+    planted = {COPY: text.replace(" ", "  "), NEAR_COPY: f"{text} the end", WITHOUT_TEXT: None}
+    planted[REPETITIVE] = "so " * 300_000
     tables = write_tables(True, [{"doc_id": doc_id, "text": text} for doc_id, text in planted.items()] * 2)
     results = [with_clashing_columns(read_table(spark, tables, "documents"), "kept", "handle", "copy_no")]
     for _, stage in corpus_pipeline.STAGES:
@@ -46,6 +52,40 @@ def test_each_stage_removes_what_it_is_there_for(spark, sample_tables, write_tab
     assert results[-1].where("NOT round_trip OR n_pieces = 0").count() == 0
 
 
-def test_a_corpus_of_which_nothing_is_kept_gives_no_rows(spark, write_tables):
-    result = corpus_pipeline.run(spark, write_tables(False, [{"doc_id": 1}, {"text": ""}]))
+@pytest.mark.parametrize("rows", [[], [{"doc_id": 1}, {"text": ""}]])
+def test_a_corpus_of_which_nothing_is_kept_gives_no_rows(spark, write_tables, rows):
+    result = corpus_pipeline.run(spark, write_tables(False, rows))
     assert result.collect() == [] and "piece_ids" in result.columns
+
+
+def test_the_result_has_the_order_of_the_mixture_on_any_cluster(spark):
+    texts = [prose(n, 200_000 if n == 5 else 9) if n else None for n in range(120)]
+    docs = documents(spark, texts).withColumn("source", F.expr("nullif(string(doc_id % 5 > 0), 'true')"))
+    mixture = mix_sources(docs, SOURCE_WEIGHTS).select("doc_id", "copy_no", "shuffle_key")
+    for n_partitions in ("7", "12"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+            mixed = stored(corpus_pipeline.mix_to_target_weights(spark, docs, ""))
+            encoded = corpus_pipeline.encode_as_pieces(spark, mixed, "").where("round_trip")
+            assert encoded.select(*mixture.columns).collect() == mixture.collect()
+
+
+def test_a_restart_skips_the_finished_stages_unless_the_input_has_changed(spark, write_tables, tmp_path):
+    def adding(name):
+        def stage(_spark, docs, _tables):
+            started.append(name)
+            if started == list("abc"):
+                raise InterruptedError
+            return docs.withColumn("text", F.concat("text", F.lit(name)))
+
+        return name, stage
+
+    def run():
+        return run_stages(spark, list(map(adding, "abcd")), tables, ["documents"], tmp_path / "run").first().text
+
+    started, tables = [], write_tables(False, [{"text": "first "}])
+    with pytest.raises(InterruptedError):
+        run()
+    assert (run(), run(), "".join(started)) == ("first abcd", "first abcd", "abccd")
+    assert sorted(path.name.split("-")[0] for path in (tmp_path / "run").iterdir()) == ["_progress", "b", "corpus"]
+    write_tables(False, [{"text": "second "}])
+    assert run() == "second abcd"
