@@ -1,9 +1,10 @@
 """From raw documents to a filtered, deduplicated, mixed and tokenized training corpus.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the standard tables. All
-but the last return the columns of the documents.
+but the last return the columns of the documents, whatever further ones they have and however those are called. All
+read whole texts of any length, and turn an empty table into an empty one.
 
-Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``. After a stop, the same command skips the finished stages.
 """
 
 from __future__ import annotations
@@ -11,18 +12,22 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsift.llm.chunks import small_batches
+from claimsift.llm.columns import short_key
 from claimsift.llm.exact_dedup import drop_exact_duplicates
 from claimsift.llm.jaccard_join import drop_near_duplicates
-from claimsift.llm.mixing import mix_sources
+from claimsift.llm.mixing import in_mixture_order, mix_sources
 from claimsift.llm.quality import filter_quality
 from claimsift.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, labelled_quality_model
 from claimsift.llm.segments import vocabulary_file
 from claimsift.llm.sentence_pieces import encode_and_verify
+from claimsift.llm.stages import run_stages
+from claimsift.operators.copies import COPY_NO, N_COPIES, ROW_DIGEST, count_copies, expand_copies, with_row_digest
+from claimsift.runtime.locations import PathLike
 from claimsift.runtime.session import start_session
-from claimsift.runtime.workspace import stored
-from claimsift.sources.tables import read_table, write_table
+from claimsift.runtime.workspace import scratch_folder, stored
 
 # By the last stage the executors' heaps have grown to their limit, which leaves little room beside them.
 ENCODING_BATCH_BYTES = 2**18
@@ -30,30 +35,51 @@ ENCODING_CACHED_WORDS = 100_000
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, too repetitive or unlike the documents that are labelled as good."""
+    """Drop what is too short, too repetitive or unlike the documents that are labelled as good.
+
+    Null and empty texts go. Only the text decides, so repeated rows and rows with other nulls fare like their equals.
+    """
     return filter_quality(docs, labelled_quality_model(docs, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of all texts that are equal but for white space."""
+    """Keep the smallest id of all texts that are equal but for white space.
+
+    A null text equals an empty one. Of repeated rows one stays, and rows without an id all stay.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of texts linked by five-word shingles at a similarity of 0.75."""
+    """Keep the smallest id of each class of texts linked by five-word shingles at a similarity of 0.75 or more.
+
+    Texts without words, null ones too, link with nothing. Of repeated rows one stays, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin large sources, repeat small ones and shuffle. A repeated document keeps its id."""
+    """Thin large sources, repeat small ones and shuffle. A repeated document keeps its id.
+
+    Null is a source like any other, and null and empty texts are drawn like the rest of their source. Rows that are
+    equal in id and source, also with a null id, are drawn equally often.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS, annotate=False)
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and note whether they decode to it."""
-    encoded = encode_and_verify(docs, vocabulary_file(PIECE_MODEL), cached_words=ENCODING_CACHED_WORDS)
+    """Replace each text by its SentencePiece ids, note whether they decode to it, and restore the mixture's order.
+
+    Every row stays, and a null or empty text has no ids. Repeated rows are encoded once and numbered by ``copy_no``.
+    The rows are sorted by ``shuffle_key``, which is the key that mixing gave them on any cluster, so a training run can
+    be repeated. The added columns replace any of the same names, and one called ``n_copies`` is dropped.
+    """
+    distinct = count_copies(with_row_digest(docs.drop(N_COPIES, COPY_NO)), ROW_DIGEST).drop(*ROW_DIGEST)
+    encoded = encode_and_verify(distinct, vocabulary_file(PIECE_MODEL), cached_words=ENCODING_CACHED_WORDS)
     with small_batches(spark, ENCODING_BATCH_BYTES):
-        return stored(encoded.drop("text"))
+        encoded = stored(encoded.drop("text"))
+    copies = expand_copies(encoded, encoded.agg(F.max(N_COPIES)).first()[0])
+    return in_mixture_order(copies, F.col("doc_id"), short_key(F.col("source").cast("string")))
 
 
 STAGES = [
@@ -65,20 +91,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each reads the result of the one before it from Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, folder: PathLike | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``. With a ``folder``, the result is kept and a restart can resume."""
+    return run_stages(spark, STAGES, sf_dir, ["documents", "labels"], folder or scratch_folder(spark, "pipeline"))
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
     parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("output", help="folder for the encoded corpus")
+    parser.add_argument("output", help="folder for the run's progress and, in its subfolder corpus, the result")
     args = parser.parse_args()
-    write_table(run(start_session("corpus-pipeline"), args.tables), args.output)
+    run(start_session("corpus-pipeline"), args.tables, args.output)
 
 
 if __name__ == "__main__":
