@@ -116,7 +116,8 @@ class Workflow:
         if now == before:
             return
         if is_prepared and not self.refresh:
-            raise ValueError(f"the corpus has changed from {before} to {now}; refresh this run or use a new folder")
+            change = f"from {before or 'unknown files'} to {now}"
+            raise ValueError(f"the corpus has changed {change}; refresh this run or use a new folder")
         self._note("corpus").write_note(now)
 
     def _run_unless_finished(self, stage: str) -> bool:
@@ -147,9 +148,9 @@ class Workflow:
         state, _, snapshot = note.read_note().partition("\n")
         return state if snapshot == self._snapshot() else None
 
-    def _snapshot(self) -> str | None:
+    def _snapshot(self) -> str:
         note = self._note("corpus")
-        return note.read_note() if note.exists() else None
+        return note.read_note() if note.exists() else ""
 
     def _fingerprint(self, stage: str) -> str:
         """A digest of the settings that decide a stage's result."""
