@@ -55,7 +55,7 @@ def drop_exact_duplicates(
 
 
 def _verdicts(docs: DataFrame, settings: DedupSettings, key: str, text: str) -> DataFrame:
-    rows = docs.select(*row_identity(key, text), text_of(text).alias("text"))
+    rows = docs.select(*row_identity(docs, key, text), text_of(text).alias("text"))
     has_id = F.isnotnull("doc_id")
     with interim_tables(docs.sparkSession) as store:
         prints = store(_with_fingerprints(rows).drop("text"))

@@ -171,7 +171,7 @@ class _Corpus:
 
     def __init__(self, docs: DataFrame, key: str, text: str, similarity: Similarity, tiling: Tiling, store: Store):
         self._similarity, self._tiling, self._store = similarity, tiling, store
-        texts = docs.select(*row_identity(key, text), text_of(text).alias("text"))
+        texts = docs.select(*row_identity(docs, key, text), text_of(text).alias("text"))
         profiles = store(_describe(texts, similarity.words, "digest", xxh3_128_digest))
 
         comparable = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)

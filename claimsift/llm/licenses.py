@@ -97,7 +97,7 @@ def scan_licenses(
     if max_drift < 0:
         raise ValueError(f"the drift cannot be {max_drift} words")
     postings = index.postings()
-    split = docs.select(*row_identity(key, text), computed_once(license_words(text)).alias("words"))
+    split = docs.select(*row_identity(docs, key, text), computed_once(license_words(text)).alias("words"))
     n_words = F.size("words").cast("bigint").alias("n_words")
     with interim_tables(docs.sparkSession) as store:
         rows = store(split.select("doc_id", "handle", n_words, _hits(F.col("words"), postings).alias("hits")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NullType
 
 from claimsift.llm.columns import column, text_of
 from claimsift.operators.copies import first_per_key
@@ -13,8 +14,10 @@ from claimsift.runtime.workspace import Store, stored
 ROW = ("doc_id", "handle")
 
 
-def row_identity(key: str, text: str) -> list[Column]:
-    """``doc_id``, and a ``handle`` that tells different texts under one id apart."""
+def row_identity(docs: DataFrame, key: str, text: str) -> list[Column]:
+    """``doc_id``, and a ``handle`` that tells different texts under one id apart. Only integer ids are accepted."""
+    if not isinstance(id_type := docs.select(column(key)).schema[0].dataType, IntegralType | NullType):
+        raise ValueError(f"the column {key} must hold integers, not {id_type.simpleString()}")
     doc_id = column(key).cast("bigint")
     return [doc_id.alias("doc_id"), F.xxhash64(doc_id, text_of(text)).alias("handle")]
 
@@ -27,7 +30,7 @@ def surviving_rows(docs: DataFrame, verdicts: DataFrame, key: str, text: str, st
     groups = verdicts.where(F.isnotnull("doc_id")).groupBy(*ROW)
     tallies = groups.agg(F.count("*").alias("n_rows"), F.max("kept").alias("kept"))
     affected = store(tallies.where(~F.col("kept") | (F.col("n_rows") > 1)))
-    rows = docs.select(F.struct("*").alias("doc"), *row_identity(key, text))
+    rows = docs.select(F.struct("*").alias("doc"), *row_identity(docs, key, text))
     staying = exclude_rows(rows, affected, ROW)
     if not (repeated := affected.where("kept")).isEmpty():
         chosen = first_per_key(restrict_rows(rows, repeated, ROW), ROW, [F.xxhash64(F.col("doc").cast("string"))])

@@ -66,3 +66,8 @@ def test_rows_without_an_id_are_in_no_group(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_exact_duplicates(documents(spark, [])).collect() == []
+
+
+def test_ids_that_are_no_integers_are_refused_before_any_work(spark):
+    with pytest.raises(ValueError, match="must hold integers, not string"):
+        exact_duplicates(spark.sql("SELECT 'doc-1' AS doc_id, 'a' AS text"))
