@@ -7,7 +7,7 @@ At least one of these children is a smaller one, so only the suffixes of smaller
 O(n log n) tests for periods of any length. Each square is then rotated to the left as far as it goes.
 
 Words are compared exactly, not by hash. A text is searched by the task that reads it, together with its neighbours in
-the batch, and takes about 150 bytes per word while that lasts.
+the batch, and takes about 110 bytes per word while that lasts.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -121,9 +122,7 @@ def _runs(symbols: np.ndarray, rule: RunRule) -> tuple[np.ndarray, np.ndarray, n
 def _branching_squares(symbols: np.ndarray, rule: RunRule) -> Iterator[np.ndarray]:
     """Each branching square whose half occurs often enough for a run, once or twice, as its end * n + its period."""
     starts, ranks, lcp = enhanced_suffix_array(symbols)
-    children = child_intervals(lcp, rule.min_repeats)
-    children = children.take(2 * (children.high - children.low) <= children.parent_high - children.parent_low)
-    for own_rank, child in _suffixes_of(children):
+    for own_rank, child in chain.from_iterable(map(_suffixes_of_smaller, child_intervals(lcp, rule.min_repeats))):
         suffix = starts[own_rank]
         for partner in (suffix - child.depth, suffix + child.depth):
             rank = ranks.take(partner, mode="clip")
@@ -133,8 +132,9 @@ def _branching_squares(symbols: np.ndarray, rule: RunRule) -> Iterator[np.ndarra
             yield (np.maximum(suffix[found], partner[found]) + period) * len(symbols) + period
 
 
-def _suffixes_of(children: Children) -> Iterator[tuple[np.ndarray, Children]]:
-    """The rank of every suffix of every child beside that child, a bounded number at a time."""
+def _suffixes_of_smaller(children: Children) -> Iterator[tuple[np.ndarray, Children]]:
+    """The ranks in each child that has at most half of its interval, beside that child, a bounded number at a time."""
+    children = children.take(2 * (children.high - children.low) <= children.parent_high - children.parent_low)
     offsets = offsets_of(children.high - children.low)
     for first in range(0, offsets[-1], _TESTS_AT_ONCE):
         tests = np.arange(first, min(first + _TESTS_AT_ONCE, offsets[-1]))

@@ -1,17 +1,18 @@
 """Enhanced suffix arrays (Abouelhoda et al., 2004): the sorted suffixes, their inverse and their common prefixes.
 
-Each function takes a number of array operations that is logarithmic in the length of the text, and memory in
-proportion to it. Symbols are numbers from 0. The first and the last must occur nowhere else, so that every comparison
-ends inside the text.
+All work is done on whole arrays, in memory that is in proportion to the text. Symbols are numbers from 0. The first and
+the last must occur nowhere else, so that every comparison ends inside the text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 _COMPARISONS_AT_ONCE = 2**20
+_BORDERS_AT_ONCE = 2**17
 
 
 class SuffixArray(NamedTuple):
@@ -46,24 +47,26 @@ def enhanced_suffix_array(symbols: np.ndarray) -> SuffixArray:
     return SuffixArray(starts, ranks, np.append(_shared_with(symbols, starts[ranks - 1])[starts], 0))
 
 
-def child_intervals(lcp: np.ndarray, min_suffixes: int = 2) -> Children:
-    """The children of all LCP intervals that have a depth above 0 and at least ``min_suffixes`` suffixes.
+def child_intervals(lcp: np.ndarray, min_suffixes: int = 2) -> Iterator[Children]:
+    """The children of all LCP intervals with a depth above 0 and at least ``min_suffixes`` suffixes, some at a time.
 
     Each positive value of ``lcp`` is a border between two children. They reach to the nearest values that are no
     larger, and their interval to the nearest that are smaller, so no tree is built.
     """
-    last = len(lcp) - 1
+    last, forwards, backwards = len(lcp) - 1, _block_minima(lcp), _block_minima(lcp[::-1])
 
     def bounds(borders: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return last - _first_at_most(lcp[::-1], last - borders + 1, limits), _first_at_most(lcp, borders + 1, limits)
+        before = last - _first_at_most(backwards, last - borders + 1, limits)
+        return before, _first_at_most(forwards, borders + 1, limits)
 
-    borders = np.flatnonzero(lcp)
-    low, high = bounds(borders, lcp[borders] - 1)
-    borders, low, high = (values[high - low >= min_suffixes] for values in (borders, low, high))
-    depth = lcp[borders]
-    before, after = bounds(borders, depth)
-    firsts = Children(before, borders, low, high, depth).take(before == low)
-    return Children(*map(np.concatenate, zip(firsts, Children(borders, after, low, high, depth), strict=True)))
+    for first in range(0, last, _BORDERS_AT_ONCE):
+        borders = first + np.flatnonzero(lcp[first : first + _BORDERS_AT_ONCE])
+        low, high = bounds(borders, lcp[borders] - 1)
+        borders, low, high = np.compress(high - low >= min_suffixes, [borders, low, high], axis=1)
+        depth = lcp[borders]
+        before, after = bounds(borders, depth)
+        yield Children(before, borders, low, high, depth).take(before == low)
+        yield Children(borders, after, low, high, depth)
 
 
 def match_lengths(symbols: np.ndarray, first: np.ndarray, second: np.ndarray, step: int = 1) -> np.ndarray:
@@ -107,11 +110,19 @@ def _shared_with(symbols: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(ends) - np.arange(len(symbols))
 
 
-def _first_at_most(values: np.ndarray, places: np.ndarray, limits: np.ndarray) -> np.ndarray:
+def _block_minima(values: np.ndarray) -> list[np.ndarray]:
+    """The values, then the minimum of every two, of every four, and so on."""
+    if len(values) == 1:
+        return [values]
+    seconds = np.append(values[1::2], values[-1])[: (len(values) + 1) // 2]
+    return [values, *_block_minima(np.minimum(values[::2], seconds))]
+
+
+def _first_at_most(minima: list[np.ndarray], places: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """Move each place on to the first value that is within its limit, by searching the minima of pairs likewise."""
+    values, *coarser = minima
     missed = np.flatnonzero(values[places] > limits)
     if len(missed):
-        minima = np.minimum(values[::2], np.append(values[1::2], values[-1])[: (len(values) + 1) // 2])
-        pairs = _first_at_most(minima, (places[missed] + 1) // 2, limits[missed])
+        pairs = _first_at_most(coarser, (places[missed] + 1) // 2, limits[missed])
         places[missed] = 2 * pairs + (values[2 * pairs] > limits[missed])
     return places

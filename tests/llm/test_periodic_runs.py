@@ -47,7 +47,7 @@ def test_the_enhanced_suffix_array_equals_sorting_the_suffixes(inner):
 
     steps = {(interval(one[: n + 1]), interval(one[:n]), n) for one in suffixes for n in range(1, len(one))}
     expected = sorted((*child, *parent, depth) for child, parent, depth in steps if child != parent)
-    assert sorted(zip(*child_intervals(lcp), strict=True)) == expected
+    assert sorted(child for some in child_intervals(lcp) for child in zip(*some, strict=True)) == expected
 
 
 @pytest.mark.parametrize("rule", [RunRule(), RunRule(0, 2), RunRule(9, 3)])
