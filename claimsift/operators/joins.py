@@ -42,6 +42,13 @@ def attach_results(
     return joined.select(*map(quoted, [*df.columns, *added]))
 
 
+def attach_narrow(df: DataFrame, results: DataFrame, key: Key, n_results: int) -> DataFrame:
+    """``attach_results`` for at most ``n_results`` rows of keys and numbers. If they are few, ``df`` is not moved."""
+    if n_results > BROADCAST_ROWS:
+        return attach_results(df, results, key)
+    return df.join(F.broadcast(results), key_columns(key), "left")
+
+
 def salted_join(many: DataFrame, partners: DataFrame, key: Key, how: str = "inner") -> DataFrame:
     """A join in which the rows of a key that is hot in ``many`` go to many tasks, each with a copy of its partners.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.operators.copies import ROW_DIGEST, with_row_digest
-from claimsift.operators.joins import attach_results
+from claimsift.operators.joins import attach_narrow
 from claimsift.operators.labeling import silver_label
 from claimsift.operators.sampling import EVAL_SHARE_OF_REST, TRAIN_SHARE, balanced_split
 from claimsift.operators.working_set import (
@@ -22,7 +22,7 @@ from claimsift.operators.working_set import (
     undrawn_claims,
 )
 from claimsift.runtime.locations import PathLike
-from claimsift.runtime.workspace import stored
+from claimsift.runtime.workspace import observed, stored
 from claimsift.schemas import CLASS_SIZE, FLAG_PREFIX, LABEL, SEED, TRAIN, require_columns
 from claimsift.sources.bucketed import BucketedTable
 from claimsift.sources.tables import source_file
@@ -78,12 +78,15 @@ def run_relabel(spark: SparkSession, path: PathLike, corpus: DataFrame, flag_pre
     Returns ``id``, ``split``, ``old_label``, the label and ``status`` for each of its rows.
     """
     labels = read_working_set(spark, path).select("id", "split", LABEL, source_file().alias("file"))
-    compared = stored(relabel(labels, corpus, flag_prefix))
-    changed = compared.where(F.col("status") == "changed")
+    is_changed = F.col("status") == "changed"
+    counted, n_changed = observed(relabel(labels, corpus, flag_prefix), F.count_if(is_changed))
+    compared = stored(counted)
+    changed = compared.where(is_changed)
 
     def with_new_labels(rows: DataFrame) -> DataFrame:
-        new_labels = stored(changed.select("id", F.col(LABEL).alias("_new_label")).distinct())
-        return attach_results(rows, new_labels, "id").withColumn(LABEL, F.coalesce("_new_label", LABEL))
+        new_labels = changed.select("id", F.col(LABEL).alias("_new_label")).distinct()
+        attached = attach_narrow(rows, new_labels, "id", *n_changed())
+        return attached.withColumn(LABEL, F.coalesce("_new_label", LABEL))
 
     revise_working_set(path, changed.select("file"), with_new_labels)
     return compared.select("id", "split", "old_label", LABEL, "status")

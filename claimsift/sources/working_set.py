@@ -85,10 +85,15 @@ def _settled(target: Location) -> Location:
         archive = target.parent / moves["archive"]
         folders = [".", *draft.names("split=*")]
         new = [f"{folder}/{name}" for folder in folders for name in (draft / folder).names("part-*")]
-        for source, names, destination in [(target, moves["old"], archive), (draft, new, target)]:
-            for name in names:
-                if (source / name).exists():
-                    (destination / name).parent.make_folder()
-                    (source / name).move_to(destination / name)
+        _move_remaining(moves["old"], target, archive)
+        _move_remaining(new, draft, target)
         (draft / _MOVES).move_to(archive / _MOVES)
     return target
+
+
+def _move_remaining(names: list[str], source: Location, destination: Location) -> None:
+    for folder in {name.rpartition("/")[0] for name in names}:
+        (destination / folder).make_folder()
+    for name in names:
+        if (file := source / name).exists():
+            file.move_to(destination / name)
