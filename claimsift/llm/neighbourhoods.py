@@ -7,23 +7,18 @@ one of the first quarter or so of each. Rare shingles are put first, so boilerpl
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.llm.chunks import offsets_of
-from claimsift.llm.shingles import Similarity, shingled
+from claimsift.llm.shingle_counts import SharedShingles, map_shared_shingles
+from claimsift.llm.shingles import Similarity
 from claimsift.operators.joins import attach_results
 from claimsift.runtime.workspace import Store
 
-# The sketch has a counter for about every 32 shingles, and 64 MB at most.
-_SHINGLES_PER_COUNTER = 32
-_MIN_SKETCH_BITS, _MAX_SKETCH_BITS = 12, 24
-_COUNTERS_PER_ROW = 2**_MIN_SKETCH_BITS
-_COMMON_FROM = 64
+_ENTRY = "shingle bigint, handle bigint, size bigint, reach bigint"
 
 
 def neighbourhoods(texts: DataFrame, n_shingles: int, similarity: Similarity, store: Store) -> DataFrame:
@@ -32,7 +27,8 @@ def neighbourhoods(texts: DataFrame, n_shingles: int, similarity: Similarity, st
     ``texts`` has ``handle`` and ``text``, and ``n_shingles`` shingles in all. Shingles with the same first member, in
     the random order of the handles, make one group. So a set of near copies forms a few groups and not one per shingle.
     """
-    entries = store(_shared_prefix_entries(texts, _count_sketch(texts, n_shingles, similarity.words), similarity))
+    prefixes = partial(_shared_prefix_entries, similarity)
+    entries = store(map_shared_shingles(texts, n_shingles, similarity.words, prefixes, _ENTRY))
     size, reach = F.col("size"), F.col("reach")
     # Of two linked sets, the smaller reaches at least its own size, and the larger reaches the smaller.
     shingles = (
@@ -48,85 +44,20 @@ def neighbourhoods(texts: DataFrame, n_shingles: int, similarity: Similarity, st
     return store(members.groupBy("group", "handle", "size").agg(F.max("reach").alias("reach")))
 
 
-def _count_sketch(texts: DataFrame, n_shingles: int, words: int) -> np.ndarray:
-    """For each range of hashes, the number of shingles of all texts in it. Its errors cost time, never links."""
-    bits = min(max((n_shingles // _SHINGLES_PER_COUNTER).bit_length(), _MIN_SKETCH_BITS), _MAX_SKETCH_BITS)
+def _shared_prefix_entries(similarity: Similarity, shared: SharedShingles) -> dict[str, np.ndarray]:
+    """The shared shingles in each set's prefix, in the order that all sets have in common: by count, then by hash.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(2**bits, np.uint32)
-        for _, sets in shingled(batches, words):
-            np.add.at(counters, _counter_of(np.concatenate(sets), counters), np.uint32(1))
-        rows = counters.reshape(-1, _COUNTERS_PER_ROW)
-        used = np.flatnonzero(rows.any(axis=1))
-        yield pa.record_batch({"row_no": used, "counts": pa.array(map(_pack_row, rows[used]), pa.binary())})
-
-    def add(row_no: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(_unpack_row(row).astype(np.int64) for batch in batches for row in batch["counts"].to_pylist())
-        yield pa.record_batch({"row_no": [row_no[0].as_py()], "counts": [_pack_row(total)]})
-
-    schema = "row_no bigint, counts binary"
-    summed = texts.select("text").mapInArrow(count, schema).groupBy("row_no").applyInArrow(add, schema).toArrow()
-    sketch = np.zeros(2**bits, np.uint32)
-    for row in summed.to_pylist():
-        sketch.reshape(-1, _COUNTERS_PER_ROW)[row["row_no"]] = _unpack_row(row["counts"])
-    return sketch
-
-
-def _shared_prefix_entries(texts: DataFrame, sketch: np.ndarray, similarity: Similarity) -> DataFrame:
-    """The prefix shingles of all sets, but for the great majority that are in only one prefix.
-
-    Only shingles whose counter is low are gathered to find that out. That bounds their groups, and the common ones
-    are spread over all tasks and pass unchecked.
+    The shingles that no other set has come first, so the shared ones fill the last positions. Shingles with one key
+    pass for one, which can bring more sets together but keeps none apart.
     """
-    shared_sketch = texts.sparkSession.sparkContext.broadcast(sketch)
-    common_from = 2 * int(sketch.mean()) + _COMMON_FROM
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, sets in shingled(batches, similarity.words):
-            counters = shared_sketch.value
-            firsts = [_rarest_first(one, counters)[: similarity.prefix_length(len(one))] for one in sets]
-            lengths = np.fromiter(map(len, firsts), np.int64)
-            shingles = np.concatenate(firsts)
-            sizes = np.repeat(np.fromiter(map(len, sets), np.int64), lengths)
-            positions = np.arange(len(shingles)) - np.repeat(offsets_of(lengths)[:-1], lengths)
-            yield pa.record_batch(
-                {
-                    "shingle": shingles.view(np.int64),
-                    "handle": np.repeat(rows["handle"].to_numpy(), lengths),
-                    "size": sizes,
-                    "reach": similarity.reach(sizes, positions),
-                    "is_common": counters.take(_counter_of(shingles, counters)) >= common_from,
-                }
-            )
-
-    entries = texts.select("handle", "text").mapInArrow(
-        prefixes, "shingle bigint, handle bigint, size bigint, reach bigint, is_common boolean"
-    )
-    n_sets = F.count("*").over(Window.partitionBy("shingle", "salt"))
-    return (
-        entries.withColumn("salt", F.when(F.col("is_common"), F.col("handle")))
-        .drop("is_common")
-        .withColumn("n_sets", n_sets)
-        .where((F.col("n_sets") > 1) | F.isnotnull("salt"))
-        .drop("salt", "n_sets")
-    )
-
-
-def _rarest_first(shingles: np.ndarray, counters: np.ndarray) -> np.ndarray:
-    """A sorted set in the order that all sets share: by counter, then by hash."""
-    return shingles[np.argsort(counters.take(_counter_of(shingles, counters)), kind="stable")]
-
-
-def _counter_of(shingles: np.ndarray, counters: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(65 - len(counters).bit_length())).view(np.int64)
-
-
-def _pack_row(counters: np.ndarray) -> bytes:
-    """A task's counters are mostly tiny, so with their bytes sorted by significance they shrink to a few bits each."""
-    by_counter = np.minimum(counters, 2**32 - 1).astype("<u4").view(np.uint8).reshape(-1, 4)
-    return pa.compress(by_counter.T.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack_row(packed: bytes) -> np.ndarray:
-    by_significance = np.frombuffer(pa.decompress(packed, 4 * _COUNTERS_PER_ROW, "zstd"), np.uint8).reshape(4, -1)
-    return by_significance.T.ravel().view("<u4")
+    owners = shared.owners
+    rarest_first = shared.keys[np.lexsort((shared.counts, owners))]
+    sizes = shared.sizes[owners]
+    positions = sizes - (np.cumsum(np.bincount(owners))[owners] - np.arange(len(owners)))
+    inside = positions < similarity.prefix_length(sizes)
+    return {
+        "shingle": rarest_first[inside],
+        "handle": shared.handles[owners[inside]],
+        "size": sizes[inside],
+        "reach": similarity.reach(sizes[inside], positions[inside]),
+    }

@@ -42,7 +42,7 @@ class Similarity:
         """Whether two sets link if ``difference`` shingles are in only one of them."""
         return difference * (100 + self.percent) <= summed_sizes * (100 - self.percent)
 
-    def prefix_length(self, size: int) -> int:
+    def prefix_length(self, size: np.ndarray) -> np.ndarray:
         """In any fixed order of all shingles, a linked set has one of this many first shingles of a set."""
         return size * (100 - self.percent) // 100 + 1
 
