@@ -2,7 +2,7 @@
 
 A row per shingle would be many times the corpus, so the counts travel as packed arrays:
 
-1. The texts are dealt into bundles. Each bundle tallies its shingles and cuts the tally by ranges of their hashes.
+1. The texts' sets are dealt into bundles. Each bundle tallies its shingles and cuts the tally by ranges of hashes.
 2. Each range adds up its tallies and answers every bundle with the totals above one.
 3. Each bundle meets its answers and looks its shingles up.
 
@@ -12,6 +12,7 @@ at any size. A shingle that every text has reaches its range only once per bundl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -54,45 +55,47 @@ def map_shared_shingles(
     fields: str,
     shingles_per_part: int = SHINGLES_PER_PART,
 ) -> DataFrame:
-    """The columns ``fields`` that ``convert`` makes of the shared shingles of each chunk of texts.
+    """The columns ``fields`` that ``convert`` makes of the shared shingles of each bundle. Texts are read once.
 
-    ``texts`` has a distinct, evenly spread ``handle`` and a ``text`` that is not null, and about ``n_shingles`` shingles
+    ``texts`` has a distinct, evenly spread ``handle``, a ``text`` that is not null, and about ``n_shingles`` shingles
     in all. A bundle or a range has about ``shingles_per_part`` at most, but a text is never cut.
     """
     part_bits = min(max((n_shingles // shingles_per_part).bit_length(), _MIN_PART_BITS), 63 - _TAIL_BITS)
+    key_bits = part_bits + _TAIL_BITS
+    key_bytes = math.ceil(key_bits / 8)
     schema = arrow_schema(fields)
 
-    def keys_of(sets: list[np.ndarray]) -> np.ndarray:
-        return (np.concatenate(sets) >> np.uint64(64 - part_bits - _TAIL_BITS)).view(np.int64)
+    def pack_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, sets in shingled(batches, words):
+            keys = np.concatenate(sets) >> np.uint64(64 - key_bits)
+            yield rows.append_column("keys", _packed(keys, offsets_of(map(len, sets)), key_bytes))
 
-    def tally(bundle: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _tally(bundle[0].as_py(), np.concatenate([keys_of(sets) for _, sets in shingled(batches, words)]))
+    def tally(bundle: pa.Table) -> pa.Table:
+        return _tally(bundle["bundle"][0].as_py(), _unpacked(bundle["keys"], key_bytes)[0])
 
     def look_up(bundle: pa.Table, answers: pa.Table) -> pa.Table:
         if not answers.num_rows:
             return schema.empty_table()
         known, counts = _sorted_totals(answers)
-        converted = []
-        for rows, sets in shingled(bundle.to_batches(), words):
-            keys, sizes = keys_of(sets), np.fromiter(map(len, sets), np.int64)
-            places = known.searchsorted(keys)
-            found = np.flatnonzero(known.take(places, mode="clip") == keys)
-            owners = offsets_of(sizes).searchsorted(found, "right") - 1
-            shared = SharedShingles(rows["handle"].to_numpy(), sizes, owners, keys[found], counts[places[found]])
-            converted.append(pa.record_batch(convert(shared), schema=schema))
-        return pa.Table.from_batches(converted, schema)
-
-    bundles = texts.select(F.pmod("handle", F.lit(2**part_bits)).alias("bundle"), "handle", "text").groupBy("bundle")
+        keys, offsets = _unpacked(bundle["keys"], key_bytes)
+        places = known.searchsorted(keys)
+        found = np.flatnonzero(known.take(places, mode="clip") == keys)
+        handles, owners = bundle["handle"].to_numpy(), offsets.searchsorted(found, "right") - 1
+        shared = SharedShingles(handles, np.diff(offsets), owners, keys[found], counts[places[found]])
+        return pa.table(convert(shared), schema=schema)
+
+    sets = texts.select("handle", "text").mapInArrow(pack_keys, "handle bigint, keys binary")
+    bundles = sets.withColumn("bundle", F.pmod("handle", F.lit(2**part_bits))).groupBy("bundle")
     answers = bundles.applyInArrow(tally, _TALLY).groupBy("hash_range").applyInArrow(_answer, _TALLY)
     return bundles.cogroup(answers.groupBy("bundle")).applyInArrow(look_up, fields)
 
 
-def _tally(bundle: int, keys: np.ndarray) -> pa.RecordBatch:
+def _tally(bundle: int, keys: np.ndarray) -> pa.Table:
     """A row for each range in which a bundle has keys, with the tails of the distinct ones and their counts."""
     keys, counts = np.unique(keys, return_counts=True)
     starts = np.flatnonzero(np.diff(keys >> _TAIL_BITS, prepend=-1))
     offsets = np.append(starts, len(keys))
-    return pa.record_batch(
+    return pa.table(
         {
             "bundle": np.full(len(starts), bundle),
             "hash_range": keys[starts] >> _TAIL_BITS,
@@ -125,12 +128,16 @@ def _sorted_totals(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return ranges << _TAIL_BITS | tails, _unpacked(answers["counts"])[0]
 
 
-def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The low 32 bits of the values between each two offsets as one binary value."""
-    buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(values.astype("<u4"))]
+def _packed(values: np.ndarray, offsets: np.ndarray, width: int = 4) -> pa.Array:
+    """The low ``width`` bytes of the values between each two offsets as one binary value."""
+    data = values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].ravel()
+    buffers = [None, pa.py_buffer((width * offsets).astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def _unpacked(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    offsets = offsets_of(pc.binary_length(packed).to_numpy()) // 4
-    return np.frombuffer(b"".join(python_values(packed)), "<u4"), offsets
+def _unpacked(packed: pa.ChunkedArray, width: int = 4) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that ``_packed`` was given."""
+    offsets = offsets_of(pc.binary_length(packed).to_numpy()) // width
+    values = np.zeros((offsets[-1], 8), np.uint8)
+    values[:, :width] = np.frombuffer(b"".join(python_values(packed)), np.uint8).reshape(-1, width)
+    return values.view("<i8").ravel(), offsets
