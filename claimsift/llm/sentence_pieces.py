@@ -3,6 +3,9 @@
 Both directions work on the rows where they lie, without a shuffle. The ``sentencepiece`` package only reads the model
 and applies its character normalisation. The ids equal those of its own encoder for unigram and BPE models, unless
 the model has user-defined symbols, which count as ordinary pieces here.
+
+A long text is normalised and searched a slice at a time, each up to the next boundary at which all paths meet. So
+beside the text and its ids, a worker holds a few slices, or the longest stretch without such a boundary.
 """
 
 from __future__ import annotations
@@ -26,20 +29,31 @@ from claimsift.llm.viterbi import StreamingViterbi
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
 
+CHARS_AT_ONCE = 2**20
+
 _PAIR_BITS = 22
+# More characters than a normalisation rule replaces at once.
+_RULE_REACH = 32
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str | os.PathLike[str], text: str = "text", out: str = "piece_ids"
+    docs: DataFrame,
+    model_path: str | os.PathLike[str],
+    text: str = "text",
+    out: str = "piece_ids",
+    chars_at_once: int = CHARS_AT_ONCE,
 ) -> DataFrame:
     """Add the ids of each whole text, of any length. A null or empty text has none; equal texts have equal ids.
 
     Characters that the model lacks become byte pieces if it has those, and otherwise one unknown piece per run.
     The model file is read here and travels with the tasks. An empty table stays empty, and a column that is already
-    called ``out`` is replaced.
+    called ``out`` is replaced. ``chars_at_once`` is the size of a slice, which changes no result.
     """
+    if chars_at_once < 1:
+        raise ValueError(f"a slice cannot have {chars_at_once} characters")
     model = Path(model_path).read_bytes()
-    return docs.withColumn(out, map_chunks(text_of(text), "array<int>", lambda: _Encoder(model)))
+    ids = map_chunks(text_of(text), "array<int>", lambda: _Encoder(model, chars_at_once=chars_at_once))
+    return docs.withColumn(out, ids)
 
 
 def decode_pieces(
@@ -85,8 +99,9 @@ def encode_and_verify(
 class _Encoder:
     """Cuts normalised text between characters that no piece joins, where all paths meet, and searches each part."""
 
-    def __init__(self, model: bytes, cached_words: int = MAX_SEGMENTS) -> None:
-        self._model = SentencePieceProcessor(model_proto=model)
+    def __init__(self, model: bytes, cached_words: int = MAX_SEGMENTS, chars_at_once: int = CHARS_AT_ONCE) -> None:
+        self._model, self._chars_at_once = SentencePieceProcessor(model_proto=model), chars_at_once
+        self._opening = SPACE_MARK if _adds_space(self._model) else ""
         ordinary = {self._model.id_to_piece(number): number for number in _ordinary_ids(self._model)}
         scores = {piece: self._model.get_score(number) for piece, number in ordinary.items()}
         self._search = StreamingViterbi(scores, by_merges=not _is_unigram(self._model))
@@ -96,11 +111,54 @@ class _Encoder:
         self._cache = SegmentCache(self._encode_segments, cached_words)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        normalised = [self._model.normalize(text).encode() for text in python_values(texts)]
-        data = b"".join(normalised)
+        encoded, pending, n_pending, first_parts, n_parts = [], [], 0, [0], 0
+        for text in python_values(texts):
+            for part in self._parts(text):
+                pending.append(part.encode())
+                n_pending, n_parts = n_pending + len(part), n_parts + 1
+                if n_pending >= self._chars_at_once:
+                    encoded.append(self._encode_parts(pending))
+                    pending, n_pending = [], 0
+            first_parts.append(n_parts)
+        encoded = pa.concat_arrays([*encoded, self._encode_parts(pending)])
+        by_text = pa.ListArray.from_arrays(encoded.offsets.take(first_parts), encoded.values)
+        return _fuse_runs(by_text, self._model.unk_id())
+
+    def _parts(self, text: str) -> Iterator[str]:
+        """The normalised text in parts of about a slice that no piece reaches across. There is at least one."""
+        slices = self._normalised_slices(text)
+        carried = [next(slices)]
+        for later in slices:
+            is_cut = ~self._may_join.take(_pair_hashes(later))
+            if is_cut.any():
+                cut = int(is_cut.argmax()) + 1
+                yield "".join([*carried, later[:cut]])
+                carried, later = [], later[cut:]
+            carried.append(later)
+        yield "".join(carried)
+
+    def _normalised_slices(self, text: str) -> Iterator[str]:
+        start, opening = 0, ""
+        for near in range(self._chars_at_once, len(text), self._chars_at_once):
+            places = range(max(near, start + 1), min(near + _RULE_REACH, len(text)))
+            if stop := next((at for at in places if self._normalises_apart(text, at)), None):
+                yield self._model.normalize(text[start:stop]).removeprefix(opening)
+                start, opening = stop, self._opening
+        yield self._model.normalize(text[start:]).removeprefix(opening)
+
+    def _normalises_apart(self, text: str, at: int) -> bool:
+        """Whether no rule reaches across a place. One may from any distance if a character beside it can vanish."""
+        normalize = self._model.normalize
+        before, after = text[max(at - _RULE_REACH, 0) : at], text[at : at + _RULE_REACH]
+        apart = normalize(before) + normalize(after).removeprefix(self._opening)
+        both_stay = all(normalize(character).removeprefix(self._opening) for character in text[at - 1 : at + 1])
+        return both_stay and apart == normalize(before + after)
+
+    def _encode_parts(self, parts: list[bytes]) -> pa.ListArray:
+        data = b"".join(parts)
         character_starts = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
         cuts = character_starts[1:][~self._may_join.take(_pair_hashes(data.decode()))]
-        return _fuse_runs(self._cache.ids(data, offsets_of(map(len, normalised)), cuts), self._model.unk_id())
+        return self._cache.ids(data, offsets_of(map(len, parts)), cuts)
 
     def _encode_segments(self, segments: list[str]) -> Iterator[bytes]:
         packed, pieces = self._packed_ids.get, self._search.pieces
@@ -114,7 +172,7 @@ class _Encoder:
 def _decoder(model_bytes: bytes) -> Callable[[pa.Array], pa.Array]:
     model = SentencePieceProcessor(model_proto=model_bytes)
     spellings = pa.array([_spelling(model, number) for number in range(model.vocab_size())], pa.binary())
-    adds_space = model.normalize("a").startswith(SPACE_MARK)
+    adds_space = _adds_space(model)
     starts_word = [adds_space and model.id_to_piece(number)[0] == SPACE_MARK for number in range(len(spellings))]
 
     def decode(lists: pa.Array) -> pa.Array:
@@ -137,6 +195,11 @@ def _spelling(model: SentencePieceProcessor, number: int) -> bytes:
     return (UNKNOWN_TEXT if model.is_unknown(number) else piece.replace(SPACE_MARK, " ")).encode()
 
 
+def _adds_space(model: SentencePieceProcessor) -> bool:
+    """Whether the model opens each text with a space, so that its first word is spelled like the others."""
+    return model.normalize("a").startswith(SPACE_MARK)
+
+
 def _ordinary_ids(model: SentencePieceProcessor) -> list[int]:
     """The ids of the pieces that text can be cut into."""
     ids = list(range(model.vocab_size()))
@@ -163,5 +226,7 @@ def _fuse_runs(lists: pa.ListArray, value: int) -> pa.ListArray:
     ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
     found = np.flatnonzero(ids == value)
     surplus = np.setdiff1d(found[1:][np.diff(found) == 1], offsets)
+    if not len(surplus):
+        return lists
     shifted = offsets - np.searchsorted(surplus, offsets)
     return pa.ListArray.from_arrays(shifted.astype(np.int32), np.delete(ids, surplus))
