@@ -2,7 +2,8 @@
 
 An encoder is a small description that is sent to the executors. There ``load`` is called, and batches of texts go
 to the function it returns, so model weights never travel with a task. Texts are first spread over the whole cluster,
-unless the encoder has a true attribute ``is_cheap`` to say that this is not worth a shuffle.
+unless the encoder has a true attribute ``is_cheap`` to say that this is not worth a shuffle. An attribute
+``identity`` names the model and its settings, so that its stored vectors are never mixed with another's.
 """
 
 from __future__ import annotations
@@ -46,6 +47,10 @@ class HashingEncoder:
     width: int = VECTOR_WIDTH
     is_cheap: ClassVar[bool] = True
 
+    @property
+    def identity(self) -> str:
+        return f"hashing:{self.width}"
+
     def load(self) -> EncodeBatch:
         @lru_cache(maxsize=_REMEMBERED_WORDS)
         def token_hashes(word: str) -> bytes:
@@ -76,6 +81,10 @@ class SentenceTransformerEncoder:
     model: str
     device: str | None = None
 
+    @property
+    def identity(self) -> str:
+        return f"sentence:{self.model}"
+
     def load(self) -> EncodeBatch:
         try:
             from sentence_transformers import SentenceTransformer
@@ -106,6 +115,10 @@ class OnnxSentenceEncoder:
     folder: str
     max_tokens: int = 512
 
+    @property
+    def identity(self) -> str:
+        return f"onnx:{Path(self.folder)} in windows of {self.max_tokens}"
+
     def load(self) -> EncodeBatch:
         try:
             import onnxruntime

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from claimsift.models.encoders import TextEncoder, is_costly
@@ -10,12 +12,14 @@ from claimsift.operators.copies import one_per_key
 from claimsift.operators.embedding import BATCH_SIZE, embed_text, pending_claims, score_text
 from claimsift.operators.labeling import silver_label
 from claimsift.operators.working_set import filter_split, model_inputs
-from claimsift.runtime.locations import PathLike
+from claimsift.runtime.locations import Location, PathLike
 from claimsift.runtime.session import on_all_cores
 from claimsift.schemas import FLAG_PREFIX, LABEL, TRAIN, require_columns
 from claimsift.sources.batches import in_file_waves
 from claimsift.sources.tables import read_or_empty, write_table
 
+log = logging.getLogger(__name__)
+
 # Claims that a core encodes between two saves.
 _COSTLY_WAVE = 50_000
 _CHEAP_WAVE = 10_000_000
@@ -32,7 +36,8 @@ def run_encode(
 
     Vectors are saved after about every ``save_every`` claims, by default a number that grows with the cluster, so a
     run that stops can be started again for the rest. Each wave reads its texts from the corpus itself, and the saved
-    ids are the record of progress. Use one table per encoder.
+    ids are the record of progress. A table notes the ``identity`` of the encoder that began it and refuses any other,
+    as the vectors of two models cannot be compared. Encoders that declare none cannot be told apart.
     """
     spark = corpus.sparkSession
     claims = require_columns(corpus, ["id", "text"], "the corpus").select("id", "text")
@@ -40,6 +45,7 @@ def run_encode(
     def vectors_of(rows: DataFrame) -> DataFrame:
         return embed_text(rows, encoder, batch_size=batch_size).drop("text")
 
+    _reserve_for(encoder, Location(spark, vectors_path))
     schema = vectors_of(claims).schema
     saved = read_or_empty(spark, vectors_path, schema)
     pending, n_pending = pending_claims(claims, saved)
@@ -67,3 +73,14 @@ def run_classify_corpus(
     # Repeats are dropped after scoring, when a claim is a few numbers instead of a text.
     scored = score_text(claims, encoder, model, batch_size=batch_size).drop("text")
     return write_table(with_decision(one_per_key(scored, "id")), scores_path)
+
+
+def _reserve_for(encoder: TextEncoder, table: Location) -> None:
+    identity, note = getattr(encoder, "identity", None) or "an unnamed encoder", table / "_encoder"
+    if table.exists() and (not table.is_folder() or table.count("[!_.]*")):
+        if not table.count("_encoder"):
+            log.warning("%s does not say which encoder made it, so it is taken to be from %s", table, identity)
+        elif (earlier := note.read_note()) != identity:
+            raise ValueError(f"{table} holds the vectors of {earlier}, so those of {identity} need another table")
+    else:
+        note.write_note(identity)

@@ -93,6 +93,17 @@ def test_after_a_stop_only_claims_without_a_vector_are_encoded(spark, tmp_path):
     assert rows_of(run_encode(corpus, path, encoder_of(fail_after_the_first_save))) == vectors
 
 
+def test_a_table_of_vectors_takes_none_from_another_encoder(spark, tmp_path):
+    path = tmp_path / "vectors"
+    assert run_encode(numbered_claims(spark, 5).limit(0), path, HashingEncoder(4)).count() == 0
+    run_encode(numbered_claims(spark, 5), path, HashingEncoder(8))
+    for other in (HashingEncoder(16), OnnxSentenceEncoder("model"), encoder_of(lambda texts: [[1.0]] * len(texts))):
+        with pytest.raises(ValueError, match="holds the vectors of hashing:8"):
+            run_encode(numbered_claims(spark, 9), path, other)
+    vectors = rows_of(run_encode(numbered_claims(spark, 9), path, HashingEncoder(8)))
+    assert [(claim_id, len(vector)) for claim_id, vector in vectors] == [(n, 8) for n in range(9)]
+
+
 def test_an_onnx_model_averages_all_tokens_of_texts_longer_than_its_window(spark, tmp_path):
     token_vectors = write_toy_model(tmp_path, ["solar", "wind", "gear"], width=5)
     texts = ["solar wind", "gear " * 100 + "solar unheard-of", "wind", "", None]
