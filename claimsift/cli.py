@@ -86,8 +86,8 @@ def _judge(spark: SparkSession, args: argparse.Namespace) -> None:
         answers = ClientAnswers(settings, args.replies)
     else:
         answers = RecordedAnswers(spark.read.parquet(args.replies), args.judge_name)
-    sheets = run_judge(spark, args.queue, args.sheet, answers, DataType.fromDDL(args.id_type), _queues_per(spark, args))
-    sheets.require_finished()
+    id_type, per = DataType.fromDDL(args.id_type), _queues_per(spark, args)
+    run_judge(spark, args.queue, args.sheet, answers, id_type, per, args.keep_edits).require_finished()
 
 
 def _compare_judges(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,6 +137,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         corpus_format=args.format,
         log_path=args.log,
         refresh=args.refresh,
+        keep_edits=args.keep_edits,
     )
     workflow.run(args.stage)
 
@@ -274,6 +275,10 @@ def _queue_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--per", help="column that the queues' folders are named by (default: as they are named)")
 
 
+def _sheet_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--keep-edits", action="store_true", help="keep the annotators' cells of earlier sheets")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimsift", description="Find the patent claims that people should label.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -298,6 +303,7 @@ def _parser() -> argparse.ArgumentParser:
         _judge,
         _queue_options,
         _client_options,
+        _sheet_options,
         sheet="folder for the sheets, or their files, such as review.csv or review-{queue_id}.csv",
         replies="table of raw replies, which a client adds to; without a client, its replies are the answers",
     )
@@ -328,7 +334,7 @@ def _parser() -> argparse.ArgumentParser:
     retrain.add_argument("--run-type", default="after review", help="the run's name in the log (default: %(default)s)")
     retrain.add_argument("--queue-size", type=int, default=QUEUE_SIZE, help="claims to review (default: %(default)s)")
     retrain.add_argument("--width", type=int, default=VECTOR_WIDTH, help="numbers per vector (default: %(default)s)")
-    run = add("run", _run, *preparing, *triaging, _client_options, output="folder for everything the run writes")
+    run = add("run", _run, *preparing, *triaging, _client_options, _sheet_options, output="folder for all it writes")
     run.add_argument("--stage", choices=STAGES, help="run only this stage")
     run.add_argument("--refresh", action="store_true", help="do all stages again if the corpus has changed")
     run.add_argument("--log", help="folder of a CSV log that several runs share")

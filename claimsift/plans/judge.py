@@ -25,6 +25,7 @@ from claimsift.operators.assessments import (
     is_valid,
 )
 from claimsift.operators.copies import first_per_key, last_per_key, one_per_key
+from claimsift.operators.edits import carry_over_edits
 from claimsift.operators.judge_audit import charge_calls
 from claimsift.operators.judging import DEFAULT_PROMPT, JudgePrompt, llm_judge
 from claimsift.operators.review import review_sheet
@@ -32,6 +33,7 @@ from claimsift.runtime.locations import PathLike
 from claimsift.runtime.workspace import observed, stored
 from claimsift.schemas import QUEUE_COLUMNS, queue_schema, require_columns
 from claimsift.sources.batches import in_waves
+from claimsift.sources.queue_files import read_earlier_sheets
 from claimsift.sources.review_csv import read_review_csv, write_review_csv
 from claimsift.sources.tables import read_or_empty
 
@@ -253,15 +255,21 @@ def run_judge(
     answers: AnswerSource,
     id_type: DataType | None = None,
     per: str | None = None,
+    keep_edits: bool = False,
 ) -> Sheets:
     """Turn queue CSV files into sheet CSV files, in place of earlier ones, and report how many rows fell back.
 
     With ``per="queue_id"``, queues in folders such as ``queue_id=7`` each get a sheet in a folder of the same name.
     A ``sheet_path`` that ends in ``.csv`` names the files themselves, as ``write_review_files`` describes.
+    With ``keep_edits``, the new sheets get the human cells of those that they replace, as they are once all calls are
+    made. If an entry cannot be carried over, the job stops with its replies saved and the sheets untouched.
     """
     # Several passes follow, and Parquet is much cheaper to read again than many small CSV files.
     queue = stored(read_review_csv(spark, queue_path, queue_schema(id_type), per))
-    return write_sheets(judge_for_review(queue, answers), sheet_path, per)
+    rows = judge_for_review(queue, answers)
+    if keep_edits and (earlier := read_earlier_sheets(queue, sheet_path, per)) is not None:
+        rows = carry_over_edits(rows, earlier, [per, "doc_id"] if per else "doc_id")
+    return write_sheets(rows, sheet_path, per)
 
 
 def write_sheets(sheet_rows: DataFrame, sheet_path: PathLike, per: str | None = None) -> Sheets:

@@ -40,6 +40,7 @@ class Workflow:
 
     The notes name the corpus files that the run began with. If those have changed since, a restart stops, so that no
     sheet under review is replaced unasked. With ``refresh`` it does all stages again instead, and still reuses replies.
+    With ``keep_edits``, what annotators have entered in the sheet stays when the judge stage writes it again.
     """
 
     spark: SparkSession
@@ -52,6 +53,7 @@ class Workflow:
     corpus_format: str = "parquet"
     log_path: PathLike | None = None
     refresh: bool = False
+    keep_edits: bool = False
 
     def run(self, stage: str | None = None) -> list[str]:
         """Run all stages or the named one, and return the names of those that had work to do."""
@@ -105,7 +107,8 @@ class Workflow:
     def _judge(self) -> Sheets:
         answers = ClientAnswers(self.judge, self._path("replies"), most_rows=self.triage.queue_size)
         id_type = self._working_set().schema["id"].dataType
-        return run_judge(self.spark, self._path("queue"), self._path("sheet"), answers, id_type)
+        queue, sheet = self._path("queue"), self._path("sheet")
+        return run_judge(self.spark, queue, sheet, answers, id_type, keep_edits=self.keep_edits)
 
     def _take_snapshot(self) -> None:
         """Note which corpus files the stages stand on. A corpus that is gone since it was prepared has not changed."""

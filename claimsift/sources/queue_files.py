@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -19,10 +20,11 @@ from claimsift.functions.csv_text import (
     whole_number,
 )
 from claimsift.operators.joins import attach_results
-from claimsift.runtime.locations import PathLike
+from claimsift.runtime.locations import Location, PathLike
 from claimsift.runtime.workspace import stored
-from claimsift.schemas import QUEUE_COLUMNS, queue_schema, sheet_schema
+from claimsift.schemas import QUEUE_COLUMNS, SHEET_COLUMNS, queue_schema, sheet_schema
 from claimsift.sources.csv_records import read_csv_records
+from claimsift.sources.review_csv import NULL_IN_PATHS
 from claimsift.sources.tables import write_table
 
 type CellReaders = Mapping[str, Callable[[Column], Column]]
@@ -55,6 +57,32 @@ def read_edited_sheets(spark: SparkSession, paths: Sequence[PathLike], schema: S
     return _typed(headed, "file", F.col("header"), schema or sheet_schema(), _SHEET_CELLS)
 
 
+def read_earlier_sheets(rows: DataFrame, path: PathLike, per: str | None = None) -> DataFrame | None:
+    """The rows of the sheets that writing ``rows`` to ``path`` would replace, or None if nothing is there.
+
+    The numeric column ``per`` is taken from the files' names. A broken record raises, as it may hold an entry.
+    """
+    spark, slot = rows.sparkSession, f"{{{per}}}"
+    has_slot = bool(per) and slot in str(path)
+    files = str(path).replace(slot, "*") if has_slot else str(path)
+    if not Location(spark, files).matches_any():
+        return None
+    records = read_edited_sheets(spark, [files], sheet_schema(rows.schema["doc_id"].dataType))
+    if per:
+        before, *after = (str(path) if has_slot else f"{per}={slot}/").split(slot)
+        name = "/" + rf"(0|-?[1-9]\d*|{NULL_IN_PATHS})".join(map(re.escape, [before.rpartition("/")[2], *after]))
+        value = F.regexp_extract("file", f".*{name}", 1).try_cast("bigint")
+        records = records.where(F.col("file").rlike(f"{name}$")) if has_slot else records
+        records = records.withColumn(per, value)
+    if has_slot:
+        # As a struct, a null value finds its equal too.
+        group = F.struct(F.col(per).cast("bigint").alias(per)).alias("_group")
+        records = attach_results(records.select("*", group), rows.select(group).distinct(), "_group", "inner")
+    if broken := records.where(F.isnotnull("defect")).select("file", "record_no", "defect").sort("file").first():
+        raise ValueError(f"record {broken.record_no} of {broken.file} cannot be read ({broken.defect}); mend it first")
+    return records.select(*([per] if per else []), *SHEET_COLUMNS)
+
+
 def import_queue_files(files: DataFrame, path: PathLike) -> tuple[DataFrame, DataFrame]:
     """Parse the files once into ``quarantined=false`` and ``quarantined=true`` under ``path``; return both parts."""
     records = read_queue_records(files).withColumn("quarantined", F.col("defect").isNotNull())

@@ -35,7 +35,7 @@ CSV_READING = CSV_DIALECT | {"multiLine": "true", "enforceSchema": "false", "mod
 ROWS_PER_TASK = 100_000
 
 # What Spark calls a null value in the name of a folder.
-_NULL_IN_PATHS = "__HIVE_DEFAULT_PARTITION__"
+NULL_IN_PATHS = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_review_csv(
@@ -129,7 +129,7 @@ def _csv_line(cells: list[Column]) -> Column:
 
 def _in_paths(name: str) -> Column:
     """A column's value as part of a file name, escaped so that it cannot lead to another folder."""
-    escaped = F.url_encode(F.coalesce(F.col(name).cast("string"), F.lit(_NULL_IN_PATHS)))
+    escaped = F.url_encode(F.coalesce(F.col(name).cast("string"), F.lit(NULL_IN_PATHS)))
     return F.replace(F.replace(escaped, F.lit("+"), F.lit("%20")), F.lit("."), F.lit("%2E"))
 
 
