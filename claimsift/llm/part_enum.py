@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.operators.joins import salted_join
+from claimsift.operators.joins import never_broadcast, salted_join
 from claimsift.runtime.workspace import Store
 
 MAX_DISTANCE = 2
@@ -35,7 +35,7 @@ def close_vectors(items: DataFrame, store: Store, n_parts: int = N_PARTS) -> Dat
         F.xxhash64(F.lit(number), *(F.col("parts")[part] for part in kept))
         for number, kept in enumerate(combinations(range(n_parts), n_parts - MAX_DISTANCE))
     ]
-    signed = parted.select("item", "bits", F.explode(F.array(*signatures)))
+    signed = never_broadcast(parted.select("item", "bits", F.explode(F.array(*signatures))))
     sides = [signed.toDF(side, f"{side}_bits", "signature") for side in ("first", "second")]
     is_close = F.bit_count(F.col("first_bits").bitwiseXOR(F.col("second_bits"))) <= MAX_DISTANCE
     pairs = salted_join(*sides, "signature").where(is_close & (F.col("first") < F.col("second")))

@@ -7,6 +7,7 @@
    so they are joined on those halves, and what meets there is verified letter by letter.
 
 No near word is lost and no group is capped. All joins salt their hot keys, and only DataFrame functions are used.
+Every table here grows with the vocabulary, so none is broadcast.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from claimsift.llm.columns import ascii_lower, column, text_of
 from claimsift.llm.part_enum import N_PARTS, close_vectors
-from claimsift.operators.joins import attach_results, salted_join
+from claimsift.operators.joins import attach_results, never_broadcast, salted_join
 from claimsift.runtime.workspace import Store, interim_tables, observed, stored
 
 # The inside of a character class: the ASCII letters and the upper quarter of Latin-1.
@@ -76,7 +77,7 @@ def group_spellings(
     with interim_tables(occurrences.sparkSession) as store:
         vocabulary = store(counted.withColumn("letters", letters))
         described = store(_with_forms(vocabulary, store(_near_pairs(vocabulary, n_parts, store)), rule.dominance))
-        rooted = described.join(_roots(described, store), "word", "left")
+        rooted = described.join(never_broadcast(_roots(described, store)), "word", "left")
         return stored(rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
 
 
@@ -112,11 +113,12 @@ def _near_pairs(vocabulary: DataFrame, n_parts: int, store: Store) -> DataFrame:
     partners = close.groupBy(F.col("first.id").alias("multiset")).agg(F.collect_set(partner).alias("partners"))
 
     words = vocabulary.select("word", "n", multiset.alias("multiset"))
-    seeking = attach_results(words, store(partners), "multiset", "inner").select("word", "n", F.inline("partners"))
+    partnered = attach_results(words, never_broadcast(store(partners)), "multiset", "inner")
+    seeking = partnered.select("word", "n", F.inline("partners"))
     probes = seeking.select("word", "n", F.explode(F.array(*_halves(F.col("id"), F.col("shorter")))).alias("half"))
     own_halves = [half for less in (0, 1) for half in _halves(F.col("multiset"), F.length("word") - less)]
     targets = words.select("word", "n", F.explode(F.array_distinct(F.array(*own_halves))))
-    met = salted_join(targets.toDF("other", "other_n", "half"), probes, "half")
+    met = salted_join(targets.toDF("other", "other_n", "half"), never_broadcast(probes), "half")
     return met.where(one_edit_apart(F.col("word"), F.col("other"))).select("word", "n", "other", "other_n").distinct()
 
 
@@ -142,7 +144,7 @@ def _with_forms(vocabulary: DataFrame, pairs: DataFrame, dominance: float) -> Da
     best = F.min(F.struct((-F.col("other_n")).alias("rank"), "other", "other_n"))
     summary = near.groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     form = F.when(F.col("best.other_n") >= dominance * F.col("n"), F.col("best"))
-    return vocabulary.join(summary, "word", "left").select(
+    return vocabulary.join(never_broadcast(summary), "word", "left").select(
         "word",
         "n",
         F.coalesce("n_near", F.lit(0)).alias("n_near"),
@@ -155,7 +157,8 @@ def _roots(described: DataFrame, store: Store) -> DataFrame:
     """``word`` and ``root`` of the words with a form. Each step doubles how far the forms have been followed."""
     roots = described.where(F.isnotnull("form")).select("word", F.col("form").alias("root"))
     while True:
-        followed, n_moved = observed(attach_results(roots, roots.toDF("root", "further"), "root"), F.count("further"))
+        onward = never_broadcast(roots.toDF("root", "further"))
+        followed, n_moved = observed(attach_results(roots, onward, "root"), F.count("further"))
         roots = store(followed.select("word", F.coalesce("further", "root").alias("root")))
         if n_moved() == [0]:
             return roots

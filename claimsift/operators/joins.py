@@ -27,6 +27,14 @@ def broadcast_if_small(narrow: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(narrow) if n_rows <= BROADCAST_ROWS else narrow
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Mark a table so that its next join shuffles both sides, however small Spark takes either to be.
+
+    Spark judges by the size of compressed files, and does not count what ``explode`` makes of their rows.
+    """
+    return df.hint("merge")
+
+
 def attach_results(
     df: DataFrame, results: DataFrame, key: Key, how: str = "left", most_rows: int | None = None
 ) -> DataFrame:
