@@ -29,6 +29,8 @@ PARALLEL_FITS = 8
 # the line search wastes dozens of passes on gains that a double cannot hold.
 _TOLERANCE = 1e-7
 _MIN_ROWS_PER_TASK = 2_500
+# MLlib caches the vectors of a task as one block of doubles, which this keeps to about 128 MB.
+_MAX_NUMBERS_PER_TASK = 2**24
 # Each running fit has its own copy of its rows, so fits only run side by side while cores would otherwise idle.
 _ROWS_THAT_FILL_A_CORE = 250_000
 
@@ -84,24 +86,34 @@ def fit_variants[K](
     row_weight = F.col(weight) if weight else F.lit(1)
 
     with cached(df.select(F.col(features).alias("vector"), row_weight.alias("weight"), *columns)) as rows:
-        census = rows.agg(F.count("*").alias("n_rows"), *map(_class_sizes, targets.values())).first()
+        sizes = [F.count("*").alias("n_rows"), F.sum(F.array_size("vector")).alias("n_numbers")]
+        census = rows.agg(*sizes, *map(_class_sizes, targets.values())).first()
         one_sided = {key: census[target] for key, target in targets.items() if not all(census[target])}
         if one_sided and not skip_missing_class:
             raise MissingClassError(f"training needs both labels, but the rows with 0 and with 1 number {one_sided}")
 
-        # Every iteration is a job, which nearly empty partitions would only slow down.
-        packed = rows.coalesce(1 + math.ceil(census["n_rows"] / _MIN_ROWS_PER_TASK))
+        cores = spark.sparkContext.defaultParallelism
+        packed = rows.coalesce(_tasks_per_pass(census["n_rows"], census["n_numbers"] or 0, cores))
 
         def fit(key: K) -> FittedModel:
             return _fit(packed, targets[key], census[targets[key]], variants[key].c, max_iter)
 
         fittable = [key for key in variants if key not in one_sided]
-        room = spark.sparkContext.defaultParallelism * _ROWS_THAT_FILL_A_CORE // max(census["n_rows"], 1)
+        room = cores * _ROWS_THAT_FILL_A_CORE // max(census["n_rows"], 1)
         with ThreadPoolExecutor(min(max(room, 1), PARALLEL_FITS)) as pool:
             fits = {key: pool.submit(inheritable_thread_target(spark)(fit), key) for key in fittable}
         return {key: future.result() for key, future in fits.items()}
 
 
+def _tasks_per_pass(n_rows: int, n_numbers: int, cores: int) -> int:
+    """One task per core, or fewer if they would be nearly empty. Further waves of them only keep tasks small enough.
+
+    Every task reports to the driver in every iteration, and its report is as large for few rows as for many.
+    """
+    waves = max(math.ceil(n_numbers / (cores * _MAX_NUMBERS_PER_TASK)), 1)
+    return min(1 + math.ceil(n_rows / _MIN_ROWS_PER_TASK), waves * cores)
+
+
 def _class_sizes(target: str) -> Column:
     sizes = [f"coalesce(sum(weight) FILTER (WHERE {target} = {value}), 0)" for value in (0, 1)]
     return F.expr(f"array({', '.join(sizes)}) AS {target}")

@@ -27,6 +27,9 @@ from claimsift.schemas import LABEL, VECTOR_WIDTH
 
 BATCH_SIZE = 32
 
+# A bitmap of ids passes through the driver each time it is used, which only pays if it holds most vectors back.
+_VECTORS_PER_ROW_WORTH_THINNING = 2
+
 
 def embed_text(
     df: DataFrame, encoder: TextEncoder, text: str = "text", batch_size: int = BATCH_SIZE, out: str = "embedding"
@@ -84,11 +87,11 @@ def vector_examples(working: DataFrame, vectors: DataFrame, width: int = VECTOR_
     """The working set's rows that have a usable stored vector: ``id``, ``split``, label, ``n_copies``, ``embedding``.
 
     Repeated rows are folded into ``n_copies``, which fitting and evaluation take as a weight. No vector is shuffled
-    for a small working set, and few but its own for a large one.
+    for a small working set. For a large one, a table of many more vectors is first thinned to few but its own.
     """
     n_rows = working.count()
     rows = broadcast_if_small(count_copies(working.select("id", "split", LABEL), ["id", "split"]), n_rows)
-    if n_rows > BROADCAST_ROWS:
+    if n_rows > BROADCAST_ROWS and vectors.count() > _VECTORS_PER_ROW_WORTH_THINNING * n_rows:
         vectors = likely_matches(vectors, working, "id", n_rows)
     return rows.join(vectors.select("id", "embedding").where(is_usable(F.col("embedding"), width)), "id")
 
