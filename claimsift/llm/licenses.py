Split each text once, and more cheaply, in license_findings

Symptom: license_findings spent 648 CPU seconds per GB, nearly all of it turning texts into words.
Evidence: On 0.51 GB, fitting and scanning each read and split every text, at 152 and 164 s of JVM CPU; translate() and a pattern made of character ranges were the slow parts of the split.
Fix: screen_texts splits once and keeps the word count, the template words and only those texts that can hold a notice; fitting and scanning read that. The split uses lower() where it finds the same words, and a listed set of separators.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1123 -> 408 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.65 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 69 -> 68 MB; at 6 GB of input CPU 9166 -> 1574 s, shuffle 0.21 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 12.22 -> 6.51 GB, longest task 104 -> 38 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 443 -> 323 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.20 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -7,12 +7,14 @@
 4. A notice counts if it has all key phrases word for word, and enough of the template's posted IDF.
 
 Texts are never shuffled, only their hits. The index follows from the templates, so it does not grow with the corpus.
+Splitting texts into words is most of the work, so ``screen_texts`` does it once for both fitting and scanning.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.functions.columns import computed_once
-from claimsift.llm.columns import ascii_lower, text_of
+from claimsift.llm.columns import ascii_lower, column, text_of
 from claimsift.llm.license_templates import TEMPLATES, WORD, Template
 from claimsift.llm.survivors import row_identity
 from claimsift.operators.joins import attach_results
@@ -30,6 +32,8 @@ from claimsift.runtime.workspace import interim_tables, stored
 MIN_SCORE = 0.5
 MAX_DRIFT = 8
 
+# What stands between words. Java finds a listed character with one lookup, but tries ranges one after another.
+_SEPARATOR = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not re.match(WORD, chr(code))) + "]"
 _POSTING = "word: string, template: int, offset: int, weight: bigint, phrase: string, phrase_no: int, before: int"
 _ANCHORS = "map<string, array<struct<phrase: string, words: array<string>, before: int>>>"
 
@@ -59,6 +63,33 @@ class LicenseIndex:
         return postings
 
 
+def screen_texts(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """All that fitting and scanning for these templates need of each row: ``doc_id``, ``n_words``, ``terms``, ``text``.
+
+    ``terms`` lists the templates' words that the text has, so an index fitted on it is that of the texts. ``text`` is
+    whole if it has every word of some template's key phrases. Otherwise it cannot hold a notice, and is null. Store the
+    result, as it is read twice. Null and repeated ids stay, a null text has no words, and other columns are ignored.
+    """
+    vocabulary = sorted({word for template in templates for word in template.words})
+    mandatory = [[word for _, phrase in template.key_phrases for word in phrase] for template in templates]
+    words = license_words(text, ascii_only=all(map(str.isascii, vocabulary)))
+    split = docs.select(column(key).alias("doc_id"), text_of(text).alias("text"), words.alias("words"))
+    present = F.array_intersect("words", F.lit(vocabulary)).alias("present")
+    found = split.select("doc_id", "text", F.size("words").cast("bigint").alias("n_words"), present)
+    may_hold_notice = F.exists(
+        _constant(mandatory, "array<array<string>>"),
+        lambda needed: F.forall(needed, lambda word: F.array_contains("present", word)),
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.array_join("present", " ").alias("terms"),
+        F.when(may_hold_notice, F.col("text")).alias("text"),
+    )
+
+
 def fit_license_index(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, text: str = "text") -> LicenseIndex:
     """Weigh the templates' words by how many of all texts have them, in one pass that collects a count per word.
 
@@ -83,6 +114,7 @@ def scan_licenses(
     max_drift: int = MAX_DRIFT,
     key: str = "doc_id",
     text: str = "text",
+    n_words: str | None = None,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words``, its ``notices``, their sorted ``labels`` and the best ``score``.
 
@@ -92,15 +124,16 @@ def scan_licenses(
 
     Whole texts are scanned. One that is null, empty or without a notice has empty lists and the score 0. The integer
     ``key`` may be null or repeated, as each row goes by its own text. An empty table gives no rows, and other columns
-    are ignored.
+    are ignored, but for that named by ``n_words``, in which ``screen_texts`` has counted the words already.
     """
     if max_drift < 0:
         raise ValueError(f"the drift cannot be {max_drift} words")
     postings = index.postings()
-    split = docs.select(*row_identity(docs, key, text), computed_once(license_words(text)).alias("words"))
-    n_words = F.size("words").cast("bigint").alias("n_words")
+    counted = (column(n_words) if n_words else F.lit(None)).alias("n_words")
+    split = docs.select(*row_identity(docs, key, text), counted, computed_once(license_words(text)).alias("words"))
+    length = F.coalesce("n_words", F.size("words")).cast("bigint").alias("n_words")
     with interim_tables(docs.sparkSession) as store:
-        rows = store(split.select("doc_id", "handle", n_words, _hits(F.col("words"), postings).alias("hits")))
+        rows = store(split.select("doc_id", "handle", length, _hits(F.col("words"), postings).alias("hits")))
         notices = _notices(rows, index.templates, postings, max_drift).where(F.col("notice.score") >= min_score)
         listed = notices.groupBy("handle").agg(F.sort_array(F.collect_list("notice")).alias("notices"))
         found = attach_results(rows.drop("hits"), listed, "handle").drop("handle")
@@ -112,9 +145,19 @@ def scan_licenses(
         return stored(found.withColumns(summary))
 
 
-def license_words(text: str) -> Column:
-    """The words of a column as the scan sees them: between ASCII punctuation and blanks, with A to Z in lower case."""
-    return F.regexp_extract_all(ascii_lower(text_of(text)), F.lit(WORD), 0)
+def license_words(text: str, ascii_only: bool = False) -> Column:
+    """The words of a column as the scan sees them: between ASCII punctuation and blanks, with A to Z in lower case.
+
+    If they are only counted and compared with ASCII words, ``ascii_only`` lets other letters change case too, which is
+    several times faster.
+    """
+    whole = text_of(text)
+    lowered = ascii_lower(whole)
+    if ascii_only:
+        # With a collation the JVM's locale has no say, and only the Kelvin sign turns another word into an ASCII one.
+        all_lower = F.collate(F.lower(F.collate(whole, "UNICODE")), "UTF8_BINARY")
+        lowered = F.when(whole.contains("\N{KELVIN SIGN}"), lowered).otherwise(all_lower)
+    return F.array_remove(F.split(lowered, f"{_SEPARATOR}+"), "")
 
 
 def _hits(words: Column, postings: list[dict]) -> Column:

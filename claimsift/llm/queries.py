@@ -11,7 +11,7 @@ from claimsift.llm.exact_dedup import exact_duplicates
 from claimsift.llm.jaccard_join import similarity_classes
 from claimsift.llm.language_id import fit_language_model, identify_language
 from claimsift.llm.license_templates import FAMILIES, TEMPLATES
-from claimsift.llm.licenses import fit_license_index, scan_licenses
+from claimsift.llm.licenses import fit_license_index, scan_licenses, screen_texts
 from claimsift.llm.mixing import mix_sources, tempered_weights
 from claimsift.llm.periodic_runs import find_periodic_runs
 from claimsift.llm.quality import QualityModel, assess_quality, fit_quality_model, trusted_documents
@@ -21,7 +21,7 @@ from claimsift.llm.token_files import read_token_files, write_token_files
 from claimsift.llm.url_aliases import customary_redirects, declared_links
 from claimsift.llm.url_filter import judge_urls, url_rules
 from claimsift.llm.warc import read_warc, write_warc
-from claimsift.runtime.workspace import scratch_folder, stored
+from claimsift.runtime.workspace import interim_tables, scratch_folder, stored
 from claimsift.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -102,7 +102,10 @@ def license_findings(spark: SparkSession, tables: str) -> DataFrame:
     docs = _documents(spark, tables)
     families = [TEMPLATES.index(template) for template in FAMILIES]
     base = F.filter("notices", lambda notice: notice["template"].isin(families))
-    return scan_licenses(docs, fit_license_index(docs)).select(
+    with interim_tables(spark) as store:
+        screened = store(screen_texts(docs))
+        scanned = scan_licenses(screened, fit_license_index(screened, text="terms"), n_words="n_words")
+    return scanned.select(
         "doc_id",
         "n_words",
         F.size(base).cast("bigint").alias("n_base"),

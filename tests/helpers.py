@@ -88,6 +88,18 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def counting_reads(df):
+    """``df``, and an accumulator of how many of its rows have been read."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), reads
+
+
 def metric_values(df, node_pattern, metric):
     """After running ``df``, a metric of each plan node whose name and output columns fit the pattern."""
     df.collect()

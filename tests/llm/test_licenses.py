@@ -1,14 +1,16 @@
 """The files and their copyright holders are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 
-from claimsift.llm.license_templates import GRANTS, TEMPLATES, Template
-from claimsift.llm.licenses import fit_license_index, scan_licenses
+from claimsift.llm import queries
+from claimsift.llm.license_templates import GRANTS, TEMPLATES, WORD, Template
+from claimsift.llm.licenses import fit_license_index, license_words, scan_licenses, screen_texts
 from claimsift.llm.queries import license_findings
-from tests.helpers import rows_of, sql_rows
+from tests.helpers import counting_reads, rows_of, sql_rows
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -111,8 +113,40 @@ def test_each_row_goes_by_its_own_text_whatever_its_id_and_other_columns(spark):
     assert rows_of(scanned) == [(None, 0, [], 0.0), (None, 1, ["mit"], 1.0), (1, 0, [], 0.0), cc_by, cc_by]
 
 
+def test_the_query_reads_each_text_once(spark, monkeypatch):
+    docs, reads = counting_reads(documents(spark, ["MIT License", "no notice", None]))
+    monkeypatch.setattr(queries, "read_table", lambda *_: docs)
+    assert rows_of(license_findings(spark, "").select("n_words", "labels")) == [(0, ""), (2, ""), (2, "mit")]
+    assert reads.value == 3
+
+
+def test_words_end_at_every_ascii_character_but_letters_and_digits(spark):
+    texts = [*ODD_TEXTS, *(f"{chr(code)}A{chr(code)}b{chr(code) * 2}" for code in range(256))]
+    expected = [(n, re.findall(WORD, (text or "").encode().lower().decode())) for n, text in enumerate(texts)]
+    assert rows_of(documents(spark, texts).select("doc_id", license_words("text"))) == expected
+
+
+@pytest.mark.parametrize("own", [Template("own", "{{Keep it}} safe"), Template("own", "{{Libre été}} Ärger")])
+def test_screened_texts_give_the_index_and_the_notices_of_whole_ones(spark, own):
+    texts = [*ODD_TEXTS, "KEEP IT safe é", "\N{KELVIN SIGN}eep it", "keep İt", "it, keep", "LIBRE été"]
+    texts += ["libre ÉTÉ ärger", "Ärger", "MIT LICENSE à", "MIT", "CC BY", "CC BY", "by cc", GRANT["mit"][:-30]]
+    ids = [None if n % 5 == 0 else n // 3 for n in range(len(texts))]
+    docs = with_clashing_columns(documents(spark, texts, ids), "words", "present", "terms", "n_words")
+    templates = [*TEMPLATES, own]
+    index, screened = fit_license_index(docs, templates), screen_texts(docs, templates)
+    assert fit_license_index(screened, templates, "terms") == index
+    assert rows_of(scan_licenses(screened, index, n_words="n_words")) == rows_of(scan_licenses(docs, index))
+
+
+def test_screening_keeps_only_texts_with_every_word_of_the_key_phrases(spark):
+    docs = documents(spark, ["The MIT License, xyz", "A license; a LICENSE", None])
+    expected = [(0, 4, "the mit license", "The MIT License, xyz"), (1, 4, "a license", None), (2, 0, "", None)]
+    assert rows_of(screen_texts(docs)) == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan(spark, []) == []
+    assert screen_texts(documents(spark, [])).collect() == []
 
 
 @pytest.mark.parametrize("text", ["no key phrase", "{{...}}"])
