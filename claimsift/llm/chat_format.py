@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.functions.columns import computed_once
-from claimsift.llm.chat_layouts import ASSISTANT
+from claimsift.llm.chat_layouts import ASSISTANT, canonical_turns
 from claimsift.llm.chunks import arrow_schema, chunk_slices
+from claimsift.llm.columns import text_of
 from claimsift.operators.copies import COPY_NO, N_COPIES, count_copies, expand_copies
 from claimsift.operators.joins import split_off_repeats
 from claimsift.operators.ordering import order_slicer, running_sums
@@ -31,6 +32,8 @@ CHARS_PER_PART = 2**20
 
 # Slices of a long conversation are cut by this many first characters of a role and a text.
 _CHARS_IN_BOUNDARIES = 200
+# JSON grows most in a list of messages like [0,0,0], where every two bytes become the twenty characters around a turn.
+_MAX_CHARS_PER_BYTE = 10
 
 
 @dataclass(frozen=True)
@@ -83,15 +86,30 @@ class ChatTemplate:
 DEFAULT_TEMPLATE = ChatTemplate()
 
 
+def format_records(records: DataFrame, order: str | None = None, chars_per_part: int = CHARS_PER_PART) -> DataFrame:
+    """``format_conversations`` of the ``canonical_turns`` of ``records``, with the built-in layouts and template.
+
+    Measuring a conversation means converting its records once more. That is left out where their size alone shows that
+    it fits in one part.
+    """
+    sizes = records.groupBy("conv_id").agg(F.sum(F.octet_length(text_of("record"))).alias("n_bytes"))
+    large = stored(sizes.where(F.col("n_bytes") * _MAX_CHARS_PER_BYTE > chars_per_part))
+    if not (n_large := large.count()):
+        return format_conversations(canonical_turns(records, order=order), chars_per_part=None)
+    short, long = (canonical_turns(some, order=order) for some in split_off_repeats(records, large, "conv_id", n_large))
+    uncut = format_conversations(short, chars_per_part=None)
+    return uncut.union(format_conversations(long, chars_per_part=chars_per_part))
+
+
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, chars_per_part: int = CHARS_PER_PART
+    turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, chars_per_part: int | None = CHARS_PER_PART
 ) -> DataFrame:
     """Format the rows of ``canonical_turns``, which are read once more to measure the conversations.
 
     Returns ``conv_id``, ``part_no``, ``n_turns``, the ``formatted`` text and its ``loss_spans``, each a ``start`` from
     0 and a ``length`` in code points. A conversation of up to ``chars_per_part`` characters is one row, however its
     turns are numbered, and is shuffled once. A longer one is cut between turns into rows of about that size, which are
-    in the order of ``part_no`` and made by many tasks.
+    in the order of ``part_no`` and made by many tasks. With ``chars_per_part=None``, none is measured or cut.
 
     Turns are in the order of their record and their place in it. Null record numbers come last, and ties are ordered
     by role and text. Repeated and empty turns stay, null is a conversation id like any other, and an empty table gives
@@ -151,12 +169,14 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = DEFAULT_
     return digested.union(_read_back(in_order, template).mapInArrow(digest, fields))
 
 
-def _with_parts(rows: DataFrame, length: Column, chars_per_part: int) -> DataFrame:
+def _with_parts(rows: DataFrame, length: Column, chars_per_part: int | None) -> DataFrame:
     """Add ``part_no`` by the characters of the conversation before each turn. The columns are in their sort order."""
-    sizes = rows.groupBy("conv_id").agg(F.sum(length).alias("n_chars"))
-    oversized = stored(sizes.where(F.col("n_chars") > chars_per_part))
     # A plain constant would be folded out of some of the later keys, and the rows then shuffled a second time.
     first_part = computed_once(F.lit(0).cast("bigint"))
+    if chars_per_part is None:
+        return rows.withColumn("part_no", first_part)
+    sizes = rows.groupBy("conv_id").agg(F.sum(length).alias("n_chars"))
+    oversized = stored(sizes.where(F.col("n_chars") > chars_per_part))
     if not (n_oversized := oversized.count()):
         return rows.withColumn("part_no", first_part)
     whole, to_cut = split_off_repeats(rows, oversized, "conv_id", n_oversized)

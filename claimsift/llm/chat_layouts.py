@@ -230,9 +230,11 @@ def _matcher(layouts: list[Layout], pinned: dict[str, str]) -> Callable[[pa.Arra
             return fingerprint, None, "no layout"
         return fingerprint, layout.name, next((f"unmapped {json.dumps(path)}" for path in layout.unmapped(paths)), None)
 
+    decoder = json.JSONDecoder(object_pairs_hook=_without_repeats, parse_constant=_refuse)
+
     def match(text: str) -> tuple[str | None, ...]:
         try:
-            record = json.loads(text, object_pairs_hook=_without_repeats, parse_constant=_refuse)
+            record = decoder.decode(text)
         except (ValueError, RecursionError):
             record = None
         if isinstance(record, dict):

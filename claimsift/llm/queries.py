@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.llm.chat_format import conversation_digests, format_conversations
-from claimsift.llm.chat_layouts import canonical_turns
+from claimsift.llm.chat_format import conversation_digests, format_records
 from claimsift.llm.exact_dedup import exact_duplicates
 from claimsift.llm.jaccard_join import similarity_classes
 from claimsift.llm.language_id import fit_language_model, identify_language
@@ -119,7 +118,7 @@ def license_findings(spark: SparkSession, tables: str) -> DataFrame:
 
 def chat_round_trip(records: DataFrame) -> DataFrame:
     """Format JSON chat records of any layouts in the order of ``turn``, store them and digest what is read back."""
-    return conversation_digests(stored(format_conversations(canonical_turns(records, order="turn"))))
+    return conversation_digests(stored(format_records(records, order="turn")))
 
 
 def periodic_run_report(docs: DataFrame) -> DataFrame:

@@ -10,12 +10,19 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from claimsift.llm.chat_format import DEFAULT_TEMPLATE, ChatTemplate, conversation_digests, format_conversations
+from claimsift.llm import chat_format
+from claimsift.llm.chat_format import (
+    DEFAULT_TEMPLATE,
+    ChatTemplate,
+    conversation_digests,
+    format_conversations,
+    format_records,
+)
 from claimsift.llm.chat_layouts import Fields, Layout, as_json, canonical_turns, layout_census, match_layouts
 from claimsift.llm.queries import chat_round_trip
 from claimsift.runtime.session import session_settings
 from claimsift.runtime.workspace import stored
-from tests.helpers import executed_plan, rows_of, sql_rows
+from tests.helpers import counting_reads, executed_plan, rows_of, sql_rows
 from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
 
 TURN_FIELDS = "conv_id long, record_no long, turn_no int, role string, text string"
@@ -174,8 +181,35 @@ def test_chat_round_trip(spark, sample_tables):
     assert rows_of(digested.drop("formatted_chars")) == [expected_digests(*one) for one in conversations]
 
 
+def test_the_records_of_short_conversations_are_converted_once(spark, monkeypatch):
+    counters = []
+
+    def counted_turns(records, **options):
+        records, reads = counting_reads(records)
+        counters.append(reads)
+        return canonical_turns(records, **options)
+
+    monkeypatch.setattr(chat_format, "canonical_turns", counted_turns)
+    records = records_of(spark, [json.dumps(record) for record, _ in RECORDS]).withColumn("turn", F.lit(0))
+    assert chat_round_trip(records).count() == len(RECORDS)
+    assert sum(reads.value for reads in counters) == len(RECORDS)
+
+
+def test_records_are_cut_into_the_same_parts_as_their_turns(spark):
+    # The kind of record that grows most when it is formatted.
+    padded = json.dumps({"messages": [MESSAGES[0], *[0] * 88]}, separators=(",", ":"))
+    rows = [(None, None, json.dumps(record)) for record, _ in RECORDS * 3] + [(1, 0, padded)]
+    rows += [(2, 0, json.dumps({"prompt": "x" * 500})), (3, 0, None), (4, 0, ""), (5, 0, None)]
+    rows += [(5, None, '{"prompt": "Hi"}')] * 2
+    records = spark.createDataFrame(rows, "conv_id long, turn int, record string")
+    expected = rows_of(format_conversations(canonical_turns(records, order="turn"), chars_per_part=1_700))
+    assert [row[0] for row in expected] == [None, None, 1, 1, 2, 5]
+    assert rows_of(format_records(with_clashing_columns(records, "n_bytes"), "turn", 1_700)) == expected
+
+
 def test_no_records_give_no_conversations(spark):
     assert digests(format_conversations(canonical_turns(records_of(spark, [])))) == []
+    assert digests(format_records(records_of(spark, []))) == []
 
 
 @pytest.mark.parametrize("markers", [("<a>", "<b>", "[c]"), ("<a<", "<b>", "<c>"), ("<a", "<ab", "<c"), ("", "", "")])
