@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from claimsift.functions.columns import computed_once
 from claimsift.llm.chat_layouts import ASSISTANT, canonical_turns
 from claimsift.llm.chunks import arrow_schema, chunk_slices
-from claimsift.llm.columns import text_of
+from claimsift.llm.columns import let, text_of
 from claimsift.operators.copies import COPY_NO, N_COPIES, count_copies, expand_copies
 from claimsift.operators.joins import split_off_repeats
 from claimsift.operators.ordering import order_slicer, running_sums
@@ -58,10 +58,11 @@ class ChatTemplate:
             raise ValueError("markers must differ, have no backslash and share a first character that none repeats")
 
     def escape(self, text: Column) -> Column:
-        return F.regexp_replace(text, rf"({re.escape(self.start[0])})(?=\\*+{self._tails})", r"$1\\")
+        return _replace_if_in(text, self.start[0], rf"({re.escape(self.start[0])})(?=\\*+{self._tails})", r"$1\\")
 
     def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, rf"({re.escape(self.start[0])})\\(?=\\*+{self._tails})", "$1")
+        escaped = rf"({re.escape(self.start[0])})\\(?=\\*+{self._tails})"
+        return let(text, lambda value: _replace_if_in(value, f"{self.start[0]}\\", escaped, "$1"))
 
     def parse(self, formatted: Column) -> Column:
         """The array of ``role`` and ``text`` that was formatted."""
@@ -70,8 +71,10 @@ class ChatTemplate:
             role, text = (self.unescape(F.substring_index(written, self.body, side)) for side in (1, -1))
             return F.struct(role.alias("role"), text.alias("text"))
 
-        turns = F.regexp_extract_all(formatted, F.lit(f"(?s){re.escape(self.start)}(.*?){re.escape(self.end)}"), 1)
-        return F.transform(turns, turn)
+        start, end, lead = map(re.escape, (self.start, self.end, self.start[0]))
+        # This finds what ".*?" would, but tries the end marker only where its first character stands.
+        up_to_end = f"[^{lead}]*(?:(?!{end}){lead}[^{lead}]*)*+"
+        return F.transform(F.regexp_extract_all(formatted, F.lit(f"{start}({up_to_end}){end}"), 1), turn)
 
     def masked_text(self, formatted: Column, spans: Column) -> Column:
         """All text under the loss mask, unescaped and with nothing between the turns."""
@@ -169,6 +172,11 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = DEFAULT_
     return digested.union(_read_back(in_order, template).mapInArrow(digest, fields))
 
 
+def _replace_if_in(text: Column, needed: str, pattern: str, replacement: str) -> Column:
+    """Replace a pattern that cannot match without ``needed``. Looking for that costs far less than running it."""
+    return F.when(text.contains(needed), F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
+
 def _with_parts(rows: DataFrame, length: Column, chars_per_part: int | None) -> DataFrame:
     """Add ``part_no`` by the characters of the conversation before each turn. The columns are in their sort order."""
     # A plain constant would be folded out of some of the later keys, and the rows then shuffled a second time.

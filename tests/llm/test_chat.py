@@ -142,6 +142,26 @@ def test_any_role_and_text_are_read_back(spark, template):
     assert digests(formatted, template) == [expected_digests(n, turns[n::40]) for n in range(40)]
 
 
+def test_only_closed_turns_are_parsed_however_many_marker_characters_they_hold(spark):
+    cases = {
+        "<turn>a<says>b</turn>\n<turn>c<says>cut off": [("a", "b")],
+        "x</turn><turn>a<turn>b<says></turn></turn>": [("a<turn>b", "")],
+        f"<turn><says>{'<\n' * 200_000}</turn>": [("", "<\n" * 200_000)],
+        "": [],
+        None: None,
+    }
+    texts = records_of(spark, cases)
+    parsed = rows_of(texts.select("conv_id", DEFAULT_TEMPLATE.parse(F.col("record"))))
+    assert parsed == list(enumerate(cases.values()))
+
+
+def test_a_text_without_the_start_of_a_marker_skips_the_patterns(spark):
+    text = F.col("record")
+    both = records_of(spark, ["plain", None]).select(DEFAULT_TEMPLATE.escape(text), DEFAULT_TEMPLATE.unescape(text))
+    assert rows_of(both) == [(None, None), ("plain", "plain")]
+    assert len(re.findall(r"WHEN Contains\([^()]*\) THEN regexp_replace", executed_plan(both))) == 2
+
+
 def test_ties_repeats_and_nulls_have_a_fixed_order(spark):
     rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "assistant", "z"), (None, 1, "user", "a")]
     rows += [(None, 1, "user", "a"), (None, -5_000, "system", "first")]
